@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.identity import linkage, names, persons
+from tarmac.model import PASSENGERS
 from tarmac.plans.star import Star
 from tarmac.sources.scratch import scratch_folder
 from tarmac.sources.tables import publish
@@ -10,12 +11,12 @@ from tarmac.sources.tables import publish
 
 def similar_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of passenger records with the same birth date and nearly the same name."""
-    return names.similar_passengers(*Star(spark, folder).stored("dim_passenger"))
+    return names.similar_passengers(*Star(spark, folder).stored(PASSENGERS))
 
 
 def passenger_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The stored mapping from each passenger record to the person it belongs to."""
-    clusters = persons.identity_clusters(*Star(spark, folder).stored("dim_passenger"))
+    clusters = persons.identity_clusters(*Star(spark, folder).stored(PASSENGERS))
     return publish(clusters, scratch_folder(spark, "persons"))
 
 

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.model import BOOKINGS, FLIGHTS
 from tarmac.network import journeys, timetable, traffic
 from tarmac.plans.star import Star
 
 
 def flight_connections(spark: SparkSession, folder: str) -> DataFrame:
     """The onward connections that each active flight offers, and the quickest of them."""
-    return timetable.flight_connections(*Star(spark, folder).stored("dim_flight"))
+    return timetable.flight_connections(*Star(spark, folder).stored(FLIGHTS))
 
 
 def overlapping_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that put one passenger on the same flight twice or on two flights at once."""
-    return timetable.overlapping_bookings(*Star(spark, folder).stored("fact_booking", "dim_flight"))
+    return timetable.overlapping_bookings(*Star(spark, folder).stored(BOOKINGS, FLIGHTS))
 
 
 def fewest_legs(spark: SparkSession, folder: str) -> DataFrame:

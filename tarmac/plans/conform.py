@@ -7,7 +7,6 @@ the values. Loads reduce the rows in between, so that only the surviving ones ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.parsing import empty_to_null
 from tarmac.functions.text import recode
 from tarmac.model import Entity, Feed
 from tarmac.operators.calendar import Calendar
@@ -23,13 +22,10 @@ def text_rows(source: FeedSource, entity: Entity) -> DataFrame:
     """
 
     def aligned(rank: int, feed: Feed) -> DataFrame:
-        records = source.records(feed).where(F.col("ragged_record").isNull())
-        return records.select(
-            *(F.lit(rank).alias(name) for name in precedence(entity)),
-            *(
-                empty_to_null(F.col(header)).alias(name)
-                for header, name in zip(feed.columns, entity.exported)
-            ),
+        records = source.records(feed).where("ragged_record IS NULL")
+        return records.selectExpr(
+            *(f"{rank} AS {name}" for name in precedence(entity)),
+            *(f"nullif({old}, '') AS {new}" for old, new in zip(feed.columns, entity.exported)),
             "snapshot_date",
             "file_path",
         )

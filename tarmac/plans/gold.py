@@ -57,6 +57,12 @@ def dim_passenger(silver_passengers: DataFrame, age_date: date = AGE_DATE) -> Da
     return aged.withColumn("age_bracket", dates.age_bracket(F.col("age")))
 
 
+def dimension(entity: Entity, silver_rows: DataFrame) -> DataFrame:
+    """The gold table of a snapshot entity. Inactive rows stay, so that old bookings find them."""
+    enrich = {FLIGHTS: dim_flight, PASSENGERS: dim_passenger}.get(entity)
+    return enrich(silver_rows) if enrich else silver_rows
+
+
 def fact_booking(silver_bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Every booking with its `amount_eur`, which is null without an amount or a usable rate."""
     return (
@@ -103,14 +109,11 @@ def seed_rates(warehouse: Warehouse) -> None:
 def publish_entity(warehouse: Warehouse, entity: Entity) -> None:
     """Replace an entity's gold table from its stored silver table."""
     silver = warehouse.silver(entity)
-    rows = silver.read()
-    if entity is FLIGHTS:
-        rows = dim_flight(rows)
-    elif entity is PASSENGERS:
-        rows = dim_passenger(rows)
-    elif entity is BOOKINGS:
+    if entity.is_snapshot:
+        rows = dimension(entity, silver.read())
+    else:
         seed_rates(warehouse)
-        rows = fact_booking(rows, warehouse.gold("dim_currency").read())
+        rows = fact_booking(silver.read(), warehouse.gold("dim_currency").read())
     warehouse.gold(GOLD_NAMES[entity]).replace(rows, silver.mark())
 
 

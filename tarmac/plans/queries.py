@@ -132,8 +132,8 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the inbox's booking files as text, bound by header name."""
-    records = _landed_inbox(spark, folder, BOOKINGS).bronze.records(BOOKING_FEED)
-    return records.where(F.col("ragged_record").isNull()).drop("ragged_record")
+    rows = conform.text_rows(_landed_inbox(spark, folder, BOOKINGS).bronze, BOOKINGS)
+    return rows.select("file_path", "snapshot_date", *BOOKINGS.columns)
 
 
 def csv_scan_passengers(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,22 +14,35 @@ from tarmac.operators.keys import first_per_key
 from tarmac.operators.snapshots import current_rows, merge_current
 from tarmac.plans import conform, quarantine
 from tarmac.plans.warehouse import Warehouse
-from tarmac.sources.feed_source import FeedSource
+from tarmac.sources.feed_source import FeedFrames, FeedSource
 
 
-def derive(source: FeedSource, entity: Entity, calendar: Calendar | None = None) -> DataFrame:
-    """The silver rows that the batches in `calendar`, by default all, give an empty table."""
-    attributes = conform.text_attributes(entity)
-    if entity.is_snapshot:
-        calendar = source.calendar(entity) if calendar is None else calendar
-        tie_break = attributes if source.snapshots_may_conflict else conform.precedence(entity)
-        snapshots = conform.keyed_rows(source, entity, calendar)
-        rows = current_rows(snapshots, entity.key, calendar, tie_break)
-    else:
-        sent = conform.keyed_rows(source, entity, calendar)
-        first_sent = first_per_key(sent, [entity.key], ["snapshot_date", *attributes])
-        rows = first_sent.withColumns(dict.fromkeys(AUDIT_COLUMNS, midnight(F.col("snapshot_date"))))
-    return conform.typed(rows, entity).select(*entity.silver_columns)
+def current_dimension(
+    source: FeedSource, entity: Entity, calendar: Calendar, repeats_are_copies: bool = False
+) -> DataFrame:
+    """The silver rows that the snapshots of `calendar` give an empty table.
+
+    Differing records for one key and day go by the precedence of their feeds, then by their text.
+    If a feed's `repeats_are_copies`, that needs no text, and unused columns are not even read.
+    """
+    tie_break = conform.precedence if repeats_are_copies else conform.text_attributes
+    snapshots = conform.keyed_rows(source, entity, calendar)
+    return conform.typed(current_rows(snapshots, entity.key, calendar, tie_break(entity)), entity)
+
+
+def first_sightings(
+    source: FeedSource, entity: Entity, calendar: Calendar | None = None
+) -> DataFrame:
+    """One silver row per key of an append-only entity: the smallest of its earliest batch."""
+    sent = conform.keyed_rows(source, entity, calendar)
+    first = first_per_key(sent, [entity.key], ["snapshot_date", *conform.text_attributes(entity)])
+    stamped = first.withColumns(dict.fromkeys(AUDIT_COLUMNS, midnight(F.col("snapshot_date"))))
+    return conform.typed(stamped.drop("snapshot_date"), entity)
+
+
+def derive(source: FeedSource, entity: Entity, calendar: Calendar) -> DataFrame:
+    """The silver rows of any entity that the batches of `calendar` give an empty table."""
+    return (current_dimension if entity.is_snapshot else first_sightings)(source, entity, calendar)
 
 
 def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Calendar) -> None:
@@ -44,8 +57,10 @@ def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Ca
     if entity.is_snapshot and loaded_through and calendar.first <= loaded_through:
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
 
-    quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
-    incoming = derive(source, entity, calendar)
+    # Both steps must see the same files, even if more are landed in between.
+    batches = FeedFrames({feed: source.records(feed) for feed in entity.feeds})
+    quarantine.keep(warehouse, entity, quarantine.defects(batches, entity, calendar))
+    incoming = derive(batches, entity, calendar)
     mark = max(calendar.last, loaded_through or calendar.last)
     if entity.is_snapshot:
         table.replace(merge_current(table.read(), incoming, entity.key, calendar), mark)

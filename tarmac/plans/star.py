@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.model import AIRPORTS, BOOKINGS, FLIGHTS, PASSENGERS
+from tarmac.model import BOOKINGS, FLIGHTS, PASSENGERS, Entity
 from tarmac.plans import gold, silver
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
@@ -12,10 +12,10 @@ from tarmac.sources.feed_tables import FeedTables
 
 
 class Star:
-    """The tables that a full load of the feeds in `folder` would publish, as lazy DataFrames.
+    """The tables that a full load of the feeds in `folder` would publish.
 
-    A job that reads a table once uses the attribute of that name. One that reads it several times
-    asks for it through `stored`.
+    The attributes are lazy DataFrames, for a job that reads a table once. A job that reads it
+    several times asks for it through `stored`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -24,47 +24,53 @@ class Star:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """A temporary warehouse for `stored` tables and for the results of the job."""
+        """The temporary warehouse that holds the `stored` tables."""
         return Warehouse.temporary(self.spark)
 
     @property
     def dim_currency(self) -> DataFrame:
         return gold.dim_currency(self.feeds.table("stored_rates"))
 
-    @property
-    def dim_airport(self) -> DataFrame:
-        return silver.derive(self.feeds, AIRPORTS)
-
     @property
     def dim_flight(self) -> DataFrame:
-        return gold.dim_flight(silver.derive(self.feeds, FLIGHTS))
+        return self.dimension(FLIGHTS)
 
     @property
     def dim_passenger(self) -> DataFrame:
-        return gold.dim_passenger(silver.derive(self.feeds, PASSENGERS))
+        return self.dimension(PASSENGERS)
 
     @property
     def silver_bookings(self) -> DataFrame:
         """The bookings without their euro amounts."""
-        return silver.derive(self.feeds, BOOKINGS)
+        return silver.first_sightings(self.feeds, BOOKINGS)
 
     @property
     def fact_booking(self) -> DataFrame:
         return gold.fact_booking(self.silver_bookings, self.dim_currency)
 
-    def stored(self, *names: str) -> list[DataFrame]:
-        """Publish the named tables side by side and return them, read back."""
+    def dimension(self, entity: Entity) -> DataFrame:
+        """A lazy dimension, of whose feed only the columns in use are read."""
+        calendar = self.feeds.calendar(entity)
+        rows = silver.current_dimension(self.feeds, entity, calendar, repeats_are_copies=True)
+        return gold.dimension(entity, rows)
+
+    def stored(self, *entities: Entity) -> list[DataFrame]:
+        """Publish the gold tables of `entities` side by side and return them, read back."""
         warehouse = self.warehouse
 
-        def store(name: str) -> DataFrame:
-            table = warehouse.gold(name)
-            table.replace(getattr(self, name))
+        def store(entity: Entity) -> DataFrame:
+            table = warehouse.gold(gold.GOLD_NAMES[entity])
+            if entity.is_snapshot:
+                rows = silver.current_dimension(self.feeds, entity, self.feeds.calendar(entity))
+                table.replace(gold.dimension(entity, rows))
+            else:
+                table.replace(self.fact_booking)
             return table.read()
 
-        return run_each(self.spark, store, names)
+        return run_each(self.spark, store, entities)
 
     def stored_aggregate(self) -> DataFrame:
         """Publish the fact and flight tables, then the revenue aggregate, and return that."""
-        self.stored("fact_booking", "dim_flight")
+        self.stored(BOOKINGS, FLIGHTS)
         gold.publish_aggregate(self.warehouse)
         return self.warehouse.gold("agg_revenue_daily_airline").read()

@@ -4,9 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.model import BOOKINGS, DIMENSIONS, ENTITIES, FEEDS, FLIGHTS, INITIAL_DATE, MONTH_END, Feed
+from tarmac.model import (
+    AIRPORTS,
+    BOOKINGS,
+    DIMENSIONS,
+    ENTITIES,
+    FEEDS,
+    FLIGHTS,
+    INITIAL_DATE,
+    MONTH_END,
+    Feed,
+)
 from tarmac.operators.keys import stack
-from tarmac.plans import conform, silver
+from tarmac.plans import conform
 from tarmac.plans.star import Star
 from tarmac.plans.warehouse import Warehouse
 from tarmac.quality import bookings, feeds, integrity, outliers
@@ -60,15 +70,15 @@ def late_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the bookings that were loaded before their flight, passenger or airport."""
-    tables = FeedTables(spark, folder)
-    dimensions = run_each(spark, partial(silver.derive, tables), DIMENSIONS)
-    return bookings.early_bookings(silver.derive(tables, BOOKINGS), dict(zip(DIMENSIONS, dimensions)))
+    star = Star(spark, folder)
+    dimensions = dict(zip(DIMENSIONS, run_each(spark, star.dimension, DIMENSIONS)))
+    return bookings.early_bookings(star.silver_bookings, dimensions)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that bookings or flights use but no dimension holds."""
     star = Star(spark, folder)
-    facts, flights, airports = star.stored("fact_booking", "dim_flight", "dim_airport")
+    facts, flights, airports = star.stored(BOOKINGS, FLIGHTS, AIRPORTS)
     return integrity.orphans(facts, flights, star.dim_passenger, airports, star.dim_currency)
 
 
@@ -81,4 +91,4 @@ def origin_airport_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose euro amount is far outside the usual range for their route and cabin."""
-    return outliers.fare_outliers(*Star(spark, folder).stored("fact_booking", "dim_flight"))
+    return outliers.fare_outliers(*Star(spark, folder).stored(BOOKINGS, FLIGHTS))

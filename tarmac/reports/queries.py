@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.model import AIRPORTS, BOOKINGS, FLIGHTS, PASSENGERS
 from tarmac.plans.star import Star
 from tarmac.reports import airlines, estimates, export, passengers, rates, sales
 from tarmac.sources.feed_tables import FeedTables
@@ -11,47 +12,47 @@ from tarmac.sources.tables import publish
 
 def revenue_by_month_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and revenue in the original currency, per month and currency."""
-    return sales.revenue_by_month_currency(*Star(spark, folder).stored("fact_booking"))
+    return sales.revenue_by_month_currency(*Star(spark, folder).stored(BOOKINGS))
 
 
 def top_airlines_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten airlines with the most revenue in euros."""
-    return sales.top_airlines_by_revenue(*Star(spark, folder).stored("fact_booking", "dim_flight"))
+    return sales.top_airlines_by_revenue(*Star(spark, folder).stored(BOOKINGS, FLIGHTS))
 
 
 def seat_class_share(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings per cabin class, with each class's percentage."""
-    return sales.seat_class_share(*Star(spark, folder).stored("fact_booking"))
+    return sales.seat_class_share(*Star(spark, folder).stored(BOOKINGS))
 
 
 def bookings_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings per day of the week."""
-    return sales.bookings_by_weekday(*Star(spark, folder).stored("fact_booking"))
+    return sales.bookings_by_weekday(*Star(spark, folder).stored(BOOKINGS))
 
 
 def top_departure_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The ten departure airports with the most bookings."""
-    return sales.top_departure_airports(*Star(spark, folder).stored("fact_booking", "dim_airport"))
+    return sales.top_departure_airports(*Star(spark, folder).stored(BOOKINGS, AIRPORTS))
 
 
 def daily_booking_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings per day of September 2025."""
-    return sales.daily_booking_trend(*Star(spark, folder).stored("fact_booking"))
+    return sales.daily_booking_trend(*Star(spark, folder).stored(BOOKINGS))
 
 
 def revenue_currency_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per currency and in total."""
-    return sales.revenue_currency_rollup(*Star(spark, folder).stored("fact_booking"))
+    return sales.revenue_currency_rollup(*Star(spark, folder).stored(BOOKINGS))
 
 
 def avg_duration_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     """The average duration of each airline's active flights."""
-    return sales.avg_duration_by_airline(*Star(spark, folder).stored("dim_flight"))
+    return sales.avg_duration_by_airline(*Star(spark, folder).stored(FLIGHTS))
 
 
 def revenue_by_age_bracket(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, euro revenue and average fare per passenger age bracket."""
-    tables = Star(spark, folder).stored("fact_booking", "dim_passenger")
+    tables = Star(spark, folder).stored(BOOKINGS, PASSENGERS)
     return sales.revenue_by_age_bracket(*tables)
 
 
@@ -110,7 +111,7 @@ def dated_rate_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """The published wide table of bookings with their flight, passenger and airports."""
-    tables = Star(spark, folder).stored("fact_booking", "dim_flight", "dim_passenger", "dim_airport")
+    tables = Star(spark, folder).stored(BOOKINGS, FLIGHTS, PASSENGERS, AIRPORTS)
     return export.publish_export(export.wide_bookings(*tables), scratch_folder(spark, "export"))
 
 

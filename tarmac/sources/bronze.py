@@ -107,14 +107,10 @@ class Bronze(FeedSource):
 
     def check_files(self) -> DataFrame:
         """Report each landed file's layout drift and ragged records, and store the report."""
-        files = self.files.read().select("file_path", "content", F.size("header").alias("width"))
         counts = (
-            csv_text.split_records(files)
+            csv_text.split_records(self.files.read())
             .groupBy("file_path")
-            .agg(
-                F.count("*").alias("nb_records"),
-                F.count_if(F.size("fields") != F.col("width")).alias("nb_ragged"),
-            )
+            .agg(F.count("*").alias("nb_records"), F.count_if("is_ragged").alias("nb_ragged"))
         )
         status = (
             F.when(F.size("missing") > 0, "missing_columns")

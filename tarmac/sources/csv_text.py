@@ -14,55 +14,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.parsing import empty_to_null
-
-# All quantifiers are possessive, so a long field costs no backtracking and no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD = rf"({_QUOTED}|[^,]*+),"
+# All repetition is possessive, so a long field costs no backtracking and no stack. A quote opens a
+# quoted field only at the start of a field. Group 1 of a field is its text without the outer quotes.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:(?<![^,\n])"{_INSIDE_QUOTES}"|[^"\r\n]++|"|\r(?!\n))++'
+_FIELD = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|[^,]*+)"?,'
 
 
 def header_names(content: Column) -> Column:
     """The names in the first record of a file; an empty array if the file has none."""
-    record = F.regexp_extract(_text(content), _RECORD, 0)
-    return F.when(record != "", F.transform(_fields(record), _unquoted)).otherwise(F.array())
+    records = F.array_remove(F.array(F.regexp_extract(_text(content), _RECORD, 0)), "")
+    names = F.flatten(F.transform(records, _fields))
+    return F.transform(names, lambda name: F.replace(name, F.lit('""'), F.lit('"')))
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record after the header: its text as `record` and its still quoted `fields`.
+    """One row per record after the header, with its text as `record`, its `fields` and `is_ragged`.
 
-    `files` has a binary `content` column; its other columns are carried along.
+    A ragged record has more or fewer fields than the header. `files` has a binary `content` and its
+    `header`; all other columns are carried along.
     """
-    carried = [name for name in files.columns if name != "content"]
-    all_records = F.regexp_extract_all(_text(F.col("content")), F.lit(_RECORD), 0)
-    records = files.select(*carried, F.posexplode(all_records).alias("position", "record"))
-    # Filters are not pushed below a generator, so no later filter splits a record a second time.
-    fields = F.explode(F.array(_fields(F.col("record"))))
-    return records.where(F.col("position") > 0).select(*carried, "record", fields.alias("fields"))
+    text = F.col("text")
+    records = F.when(
+        text.contains('"') | text.contains("\r"), F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    ).otherwise(F.array_remove(F.split(text, "\n"), ""))
+    return (
+        files.withColumns({"text": _text(F.col("content")), "width": F.size("header")})
+        .select("*", F.posexplode(records).alias("position", "record"))
+        .where("position > 0")
+        # Spark copies a plain expression into each filter that uses it, but runs a generator once.
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumn("is_ragged", F.size("fields") != F.col("width"))
+        .drop("content", "header", "text", "width", "position")
+    )
 
 
 def bind_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record, with `columns` as text and empty fields as null.
+    """One row per record of `files`, with the fields that its header calls `columns`.
 
-    `files` has `content` and `header`; its other columns are carried along. A file that lacks one
-    of `columns` gives no rows. A record with more or fewer fields than its header has null in all
-    `columns` and its text in `ragged_record`.
+    A file that lacks one of `columns` gives no rows. A ragged record has null in all of them and
+    its text in `ragged_record`.
     """
     carried = [name for name in files.columns if name not in ("content", "header")]
-    header = F.col("header")
-    layouts = files.where(F.size(F.array_except(F.lit(list(columns)), header)) == 0).select(
-        *carried,
-        "content",
-        F.size(header).alias("width"),
-        *(F.array_position(header, name).cast("int").alias(f"{name}_at") for name in columns),
-    )
-    fits = F.size("fields") == F.col("width")
-    quoted = split_records(layouts).select(
-        *carried,
-        *(F.when(fits, F.try_element_at("fields", f"{name}_at")).alias(name) for name in columns),
-        F.when(~fits, F.col("record")).alias("ragged_record"),
-    )
-    return quoted.withColumns({name: empty_to_null(_unquoted(F.col(name))) for name in columns})
+    is_complete = " AND ".join(f"array_contains(header, '{name}')" for name in columns)
+    positions = [f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in columns]
+    values = [
+        f"""if(is_ragged, NULL, replace(get(fields, {name}_at), '""', '"')) AS {name}"""
+        for name in columns
+    ]
+    records = split_records(files.where(is_complete).selectExpr("*", *positions))
+    return records.selectExpr(*carried, *values, "if(is_ragged, record, NULL) AS ragged_record")
 
 
 def _text(content: Column) -> Column:
@@ -72,10 +73,6 @@ def _text(content: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",", -1))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    """The fields of a record, without their outer quotes but with inner ones still doubled."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))

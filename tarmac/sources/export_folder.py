@@ -79,7 +79,7 @@ class ExportFolder:
                 escape='"',
                 ignoreLeadingWhiteSpace=False,
                 ignoreTrailingWhiteSpace=False,
-                compression="none",
+                emptyValue="",
             )
         )
         nb_chunks = Counter()

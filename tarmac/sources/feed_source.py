@@ -21,9 +21,6 @@ class Batch(NamedTuple):
 
 
 class FeedSource(ABC):
-    # Whether one batch of a snapshot feed can hold differing rows for the same key.
-    snapshots_may_conflict = True
-
     @abstractmethod
     def records(self, feed: Feed) -> DataFrame:
         """A feed's raw records: `file_path`, `snapshot_date`, its text columns, `ragged_record`.

@@ -31,8 +31,6 @@ class FeedTables(FeedSource):
     In the four snapshot feeds, rows with the same key and date must be copies of each other.
     """
 
-    snapshots_may_conflict = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

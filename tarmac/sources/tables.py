@@ -93,7 +93,8 @@ class Table:
         """Make `rows` the only rows of each `upsert_key` that they hold; other keys stay."""
         if not self.upsert_key:
             raise ValueError(f"{self.path} has no upsert key")
-        if len(_since_last_replace(self.writes())) <= MAX_PENDING_UPSERTS:
+        nb_pending = sum(write.mode == "upsert" for write in _since_last_replace(self.writes()))
+        if nb_pending < MAX_PENDING_UPSERTS:
             return self._write(rows, "upsert", mark)
         key = F.struct(*self.upsert_key)
         upserted = rows.select(key.alias("upserted"))

@@ -15,6 +15,7 @@ from tarmac.model import (
     BOOKINGS,
     ENGLISH_PASSENGER_FEED,
     FLIGHT_FEED,
+    FLIGHTS,
     FRENCH_PASSENGER_FEED,
     PASSENGERS,
     Feed,
@@ -46,7 +47,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_airline_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per booking date and airline, kept current as booking files arrive."""
     star = Star(spark, folder)
-    view = AirlineRevenue(star.warehouse, *star.stored("dim_flight", "dim_currency"))
+    view = AirlineRevenue(star.warehouse, *star.stored(FLIGHTS), star.dim_currency)
     return _maintained(star, view)
 
 
