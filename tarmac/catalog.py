@@ -1,4 +1,4 @@
-"""The jobs that can be run by name on a folder of feed tables."""
+"""The jobs that can be run by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,14 +6,77 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.identity import names, persons
+from tarmac.model import GOLD_COLUMNS
+from tarmac.network import journeys, timetable, traffic
+from tarmac.plans.warehouse import Warehouse
+from tarmac.quality import bookings, integrity, outliers
+from tarmac.reports import airlines, estimates, export, passengers, sales
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "reports", "quality", "history", "streaming", "network", "identity", "models")
+# Jobs that need nothing but gold tables. Their parameters are named after the tables they take.
+REPORTS = {
+    "revenue_by_month_currency": sales.revenue_by_month_currency,
+    "top_airlines_by_revenue": sales.top_airlines_by_revenue,
+    "seat_class_share": sales.seat_class_share,
+    "bookings_by_weekday": sales.bookings_by_weekday,
+    "top_departure_airports": sales.top_departure_airports,
+    "daily_booking_trend": sales.daily_booking_trend,
+    "revenue_currency_rollup": sales.revenue_currency_rollup,
+    "avg_duration_by_airline": sales.avg_duration_by_airline,
+    "revenue_by_age_bracket": sales.revenue_by_age_bracket,
+    "top_routes_per_airline": airlines.top_routes_per_airline,
+    "rolling_airline_revenue": airlines.rolling_airline_revenue,
+    "booking_curve": airlines.booking_curve,
+    "bookings_on_inactive_flights": airlines.bookings_on_inactive_flights,
+    "revenue_cube": airlines.revenue_cube,
+    "passenger_value": passengers.passenger_value,
+    "age_at_booking_revenue": passengers.age_at_booking_revenue,
+    "signup_cohort_activity": passengers.signup_cohort_activity,
+    "booking_star_export": export.wide_bookings,
+    "approx_distinct_passengers": estimates.distinct_passengers,
+    "approx_fare_quantiles": estimates.fare_quantiles,
+    "orphan_references": integrity.orphans,
+    "rate_coverage": integrity.rate_coverage,
+    "late_bookings": bookings.arrival_delays,
+    "fare_outliers": outliers.fare_outliers,
+    "flight_connections": timetable.flight_connections,
+    "overlapping_bookings": timetable.overlapping_bookings,
+    "fewest_legs": journeys.fewest_legs,
+    "earliest_arrival": journeys.earliest_arrival,
+    "airport_rank": traffic.airport_rank,
+    "similar_passengers": names.similar_passengers,
+    "passenger_identity_clusters": persons.identity_clusters,
+}
+
+# Every public function of these modules takes a session and a folder of feed tables.
+QUERY_MODULES = (
+    "plans.queries",
+    "reports.queries",
+    "quality.queries",
+    "history.queries",
+    "streaming.queries",
+    "network.queries",
+    "identity.queries",
+    "models.queries",
+    "extracts.bookings",
+    "extracts.dry_runs",
+    "extracts.flights",
+    "extracts.passengers",
+)
+
+
+def run_report(name: str, warehouse: Warehouse) -> DataFrame:
+    """Run one of the `REPORTS` on the current gold tables."""
+    report = REPORTS[name]
+    tables = [table for table in inspect.signature(report).parameters if table in GOLD_COLUMNS]
+    return report(**{table: warehouse.gold(table).read() for table in tables})
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each package's `queries` module, by name."""
-    modules = [import_module(f"tarmac.{package}.queries") for package in PACKAGES]
+    """Every job that runs on a folder of feed tables, by name."""
+    modules = [import_module(f"tarmac.{name}") for name in QUERY_MODULES]
     return {
         name: function
         for module in modules

@@ -1,0 +1 @@
+SELECT * FROM booking_ledger WHERE currency <> 'EUR'

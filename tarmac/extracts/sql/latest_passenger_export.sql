@@ -1,0 +1,4 @@
+SELECT *
+FROM conform_passengers
+WHERE passenger_id IS NOT NULL
+    AND snapshot_date = (SELECT max(snapshot_date) FROM snapshot_days WHERE entity = 'passengers')

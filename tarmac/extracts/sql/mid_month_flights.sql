@@ -1,0 +1,8 @@
+-- Each flight's last row up to 15 September, and whether it was active then.
+SELECT
+    * EXCLUDE (snapshot_date),
+    snapshot_date = (SELECT max(snapshot_date) FROM flights WHERE snapshot_date <= '2025-09-15')
+        AS was_active
+FROM flight_snapshots
+WHERE snapshot_date <= '2025-09-15'
+QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY snapshot_date DESC) = 1

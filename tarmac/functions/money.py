@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # From this size on a double no longer resolves cents, and decimal arithmetic gains nothing.
 _BEYOND_CENTS = 1e14
+# A generous bound on the error of a product of three doubles.
+_RELATIVE_ERROR = 1e-14
 
 
 def to_cents(euros: str) -> Column:
@@ -64,11 +66,16 @@ def sum_amounts(amount: str = "amount") -> Column:
 def convert(amount: Column, rate: Column) -> Column:
     """`amount` times `rate`, rounded to cents; null if the rate is missing or not finite.
 
-    The product is taken in decimals, because in binary 1.005 lies just below the half cent.
+    Doubles decide all but the products that lie on a half cent to within their own error, as 1.005
+    does. Only those are taken again in decimals, which are exact but far slower.
     """
+    cents = amount * rate * 100
+    nearest = F.rint(cents)
+    is_doubtful = 0.5 - F.abs(cents - nearest) <= F.abs(cents) * _RELATIVE_ERROR
     exact = amount.try_cast("decimal(21,7)") * rate.try_cast("decimal(16,12)")
-    rounded = F.coalesce(F.round(exact, 2).cast("double"), F.round(amount * rate, 2))
-    return F.when(is_finite(rate), rounded)
+    rounded = F.coalesce(F.when(is_doubtful, F.round(exact, 2).cast("double")), to_euros(nearest))
+    # Adding zero turns the negative zero of a tiny refund into a plain one.
+    return F.when(is_finite(rate), rounded + 0.0)
 
 
 def is_finite(number: Column) -> Column:

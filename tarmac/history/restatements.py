@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import money
+from tarmac.functions.aggregates import sum_where
 from tarmac.model import FLIGHTS
 from tarmac.operators import periods
 from tarmac.operators.calendar import Calendar
@@ -50,7 +51,7 @@ def revenue_restatements(facts: DataFrame, airlines: DataFrame, report_days: Cal
     )
 
     def figures(state: str, counts: Column) -> list[Column]:
-        cents = F.coalesce(F.sum(F.when(counts, money.to_cents("amount_eur"))), F.lit(0))
+        cents = sum_where(counts, money.to_cents("amount_eur"))
         return [
             F.count_if(counts).alias(f"{state}_bookings"),
             money.to_euros(cents).alias(f"{state}_revenue_eur"),

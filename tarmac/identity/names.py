@@ -42,7 +42,7 @@ def similar_passengers(dim_passenger: DataFrame, max_edits: int = 2) -> DataFram
     id_a, id_b = F.col("a.passenger_id"), F.col("b.passenger_id")
     # The number is explicit because Spark would merge these partitions, which are small until
     # they are exploded.
-    nb_tasks = dim_passenger.sparkSession.sparkContext.defaultParallelism
+    nb_tasks = int(dim_passenger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         pairs.repartition(nb_tasks, "birth_date", "text_a", "text_b", "tile_a", "tile_b")
         .withColumn("a", F.explode("a"))

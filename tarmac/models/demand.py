@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import sum_where
 from tarmac.models import TRAINING_END
 from tarmac.models.training import report
 from tarmac.plans.gold import with_flight
@@ -49,7 +50,7 @@ def _week_ahead(history: DataFrame) -> DataFrame:
     days_ago, span = -F.col("days_ahead"), 7 * TREND_WEEKS
 
     def bookings(when: Column) -> Column:
-        return F.sum(F.when(when & (days_ago < 2 * span), F.col("nb_bookings")).otherwise(0))
+        return sum_where(when & (days_ago < 2 * span), F.col("nb_bookings"))
 
     # Weekdays are counted from the day after the cutoff, so their shares include a week's growth.
     weekday = F.pmod(F.col("days_ahead") - 1, 7)

@@ -2,65 +2,62 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import match_form
 from tarmac.models import TRAINING_END
-from tarmac.models.training import Features, fit_and_store, report
+from tarmac.models.training import LinearModel, report
 from tarmac.plans.gold import with_flight
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import publish
 
 
-def price_bookings(
-    fact_booking: DataFrame, dim_flight: DataFrame, folder: str, cutoff: date = TRAINING_END
-) -> DataFrame:
-    """Learn fares from bookings up to `cutoff`, and give each later one its `predicted_eur`.
+def log_fare_model(folder: str) -> LinearModel:
+    """The model of the logarithm of a fare, since cabin, airline and lead time each scale it.
 
-    Cabin, airline and lead time scale a fare, so the model is linear in its logarithm. That also
-    keeps the rare hundredfold amounts from pulling the fit. Training is a single pass.
+    The logarithm also keeps the rare hundredfold amounts from pulling the fit. Duration and lead
+    time count both as numbers and as categories, which lets the model bend their curves.
     """
-    flight_columns = ["airline", "aircraft_type", "flight_date", "flight_duration_min"]
-    sales = fact_booking.where("amount_eur > 0")
-    sales = with_flight(sales, dim_flight, *flight_columns, how="inner")
-    history = sales.where(F.col("booking_date") <= cutoff).withColumn("label", F.log("amount_eur"))
+    bands = {
+        "duration": F.floor(6 * F.log1p("flight_duration_min")),
+        "lead_time": F.floor(3 * F.log1p(F.abs(F.datediff("flight_date", "booking_date")))),
+    }
+    labels = {name: match_form(name) for name in ("airline", "seat_class", "booking_channel")}
+    return LinearModel(folder, numbers=bands, categories=bands | labels)
 
-    features = _fare_features()
-    estimator = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
-    model = fit_and_store(estimator, features, history, folder)
 
-    later = model.transform(features.add_to(sales.where(F.col("booking_date") > cutoff)))
+def price_bookings(
+    fact_booking: DataFrame, dim_flight: DataFrame, folder: str, cutoff: date = TRAINING_END
+) -> DataFrame:
+    """Learn fares from bookings up to `cutoff`, and give each later one its `predicted_eur`."""
+    paid = fact_booking.where("amount_eur > 0").select(
+        "booking_id", "flight_id", "booking_date", "seat_class", "booking_channel", "amount_eur"
+    )
+    sales = materialize(
+        with_flight(paid, dim_flight, "airline", "flight_date", "flight_duration_min", how="inner")
+    )
+    history = sales.where(F.col("booking_date") <= cutoff)
+    model = log_fare_model(folder)
+    model.fit(history.withColumn("label", F.log("amount_eur")), "gaussian", penalty=1e-3)
+
+    later = model.predict(sales.where(F.col("booking_date") > cutoff))
     priced = later.select("booking_id", "amount_eur", F.exp("prediction").alias("predicted_eur"))
     priced = publish(priced, f"{folder}/scores")
 
-    median_fare = history.agg(F.percentile_approx("amount_eur", 0.5, 1000)).scalar()
+    median_fare = history.agg(_median(F.col("amount_eur"))).scalar()
     errors = priced.withColumn("baseline_eur", median_fare).agg(
         F.count("*").alias("nb_bookings"),
-        _median_error("predicted_eur").alias("median_error"),
-        _median_error("baseline_eur").alias("baseline_median_error"),
+        _median(_relative_error("predicted_eur")).alias("median_error"),
+        _median(_relative_error("baseline_eur")).alias("baseline_median_error"),
     )
     report(errors, folder)
     return priced
 
 
-def _fare_features() -> Features:
-    log_minutes = F.log1p("flight_duration_min")
-    log_lead = F.log1p(F.abs(F.datediff("flight_date", "booking_date")))
-    return Features(
-        numbers={"minutes": log_minutes, "lead": log_lead},
-        # The two numbers come in bands as well, which lets the model bend their curves.
-        categories={
-            "cabin": match_form("seat_class"),
-            "airline": match_form("airline"),
-            "aircraft": F.col("aircraft_type"),
-            "channel": F.col("booking_channel"),
-            "currency": F.col("currency"),
-            "minutes": F.floor(log_minutes * 3),
-            "lead": F.floor(log_lead * 3),
-        },
-    )
+def _relative_error(estimate: str) -> Column:
+    return F.abs(F.col(estimate) / F.col("amount_eur") - 1)
 
 
-def _median_error(estimate: str) -> Column:
-    return F.percentile_approx(F.abs(F.col(estimate) / F.col("amount_eur") - 1), 0.5, 1000)
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import sum_where
 from tarmac.model import PREMIUM_CABINS
 from tarmac.models import TRAINING_END
-from tarmac.models.training import Features, classify
+from tarmac.models.training import LinearModel, classify
 from tarmac.sources.scratch import materialize
 
 RECENT_WEEKS = 4
@@ -32,10 +33,10 @@ def premium_propensity(
     )
     counts = ("nb_history", "nb_premium", "nb_recent", "nb_recent_premium")
     premium_share = F.col("nb_premium") / (F.col("nb_history") + 1)
-    features = Features({name: F.log1p(name) for name in counts} | {"share": premium_share})
-    scored = classify(features, _habits(weeks, -1), _habits(weeks, 0), folder, penalty=1e-3)
-    return scored.select(
-        "passenger_id", "nb_history", F.col("label").alias("booked_premium"), "score"
+    features = {name: F.log1p(name) for name in counts} | {"premium_share": premium_share}
+    scored = classify(LinearModel(folder, features), _habits(weeks, -1), _habits(weeks, 0), folder)
+    return scored.selectExpr(
+        "passenger_id", "nb_history", "label AS booked_premium", "prediction AS score"
     )
 
 
@@ -43,18 +44,15 @@ def _habits(weeks: DataFrame, last_week: int) -> DataFrame:
     """Each passenger's bookings up to `last_week`, labelled by the week that followed."""
     weeks_ago = last_week - F.col("week")
     is_past, is_recent = weeks_ago >= 0, weeks_ago.between(0, RECENT_WEEKS - 1)
-
-    def total(count: str, when: Column) -> Column:
-        return F.sum(F.when(when, F.col(count)).otherwise(0))
-
+    bookings, premium = F.col("bookings"), F.col("premium")
     return (
         weeks.groupBy("passenger_id")
         .agg(
-            total("bookings", is_past).alias("nb_history"),
-            total("premium", is_past).alias("nb_premium"),
-            total("bookings", is_recent).alias("nb_recent"),
-            total("premium", is_recent).alias("nb_recent_premium"),
-            (total("premium", weeks_ago == -1) > 0).alias("label"),
+            sum_where(is_past, bookings).alias("nb_history"),
+            sum_where(is_past, premium).alias("nb_premium"),
+            sum_where(is_recent, bookings).alias("nb_recent"),
+            sum_where(is_recent, premium).alias("nb_recent_premium"),
+            (sum_where(weeks_ago == -1, premium) > 0).alias("label"),
         )
         .where("nb_history > 0")
     )

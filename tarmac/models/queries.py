@@ -5,7 +5,6 @@ Every run stores its model and its held-out metrics in a scratch folder of its o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.model import BOOKINGS, FLIGHTS
 from tarmac.models.demand import forecast_demand
 from tarmac.models.fares import price_bookings
 from tarmac.models.propensity import premium_propensity
@@ -19,8 +18,8 @@ from tarmac.sources.scratch import scratch_folder
 
 def fare_model(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's bookings with their actual and their predicted euro amount."""
-    tables = Star(spark, folder).stored(BOOKINGS, FLIGHTS)
-    return price_bookings(*tables, scratch_folder(spark, "fare-model"))
+    star = Star(spark, folder)
+    return price_bookings(star.fact_booking, star.dim_flight, scratch_folder(spark, "fare-model"))
 
 
 def premium_cabin_propensity(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import heaviest
 from tarmac.models import TRAINING_END
 from tarmac.models.training import report
 from tarmac.operators.keys import lookup
@@ -39,7 +40,7 @@ def recommend_destinations(
         usage.where("nb_uses > 0")
         .groupBy("passenger_id")
         .agg(
-            F.min(F.struct(-F.col("nb_uses"), "airport"))["airport"].alias("home"),
+            heaviest(F.col("airport"), F.col("nb_uses")).alias("home"),
             F.count_if("was_visited").alias("nb_visited"),
         )
     )

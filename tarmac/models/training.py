@@ -1,17 +1,16 @@
 """What the supervised models share: features, fitting, storage and evaluation."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import running
 from tarmac.sources.literals import literal_rows
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import publish
 
 logger = logging.getLogger(__name__)
@@ -19,75 +18,84 @@ logger = logging.getLogger(__name__)
 HASHED_FEATURES = 512
 
 
-class Features:
-    """Named expressions that make up a feature vector.
+class LinearModel:
+    """A generalised linear model over named expressions, stored in `folder`.
 
     Categories are hashed. No list of their values is collected or stored, and one that training
     never saw needs no special care. A missing number counts as 0.
     """
 
-    def __init__(self, numbers: Mapping[str, Column], categories: Mapping[str, Column] | None = None):
-        self.numbers = {
+    def __init__(
+        self,
+        folder: str,
+        numbers: Mapping[str, Column],
+        categories: Mapping[str, Column] | None = None,
+    ):
+        self._path = f"{folder}/model"
+        self._numbers = {
             f"number_{name}": F.coalesce(value.cast("double"), F.lit(0.0))
             for name, value in numbers.items()
         }
-        self.categories = {
+        self._categories = {
             f"category_{name}": F.coalesce(value.cast("string"), F.lit(""))
             for name, value in (categories or {}).items()
         }
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the vector column `features`."""
-        parts = list(self.numbers)
-        described = rows.withColumns(self.numbers | self.categories)
-        if self.categories:
+        self._features = self._numbers | self._categories
+
+    def fit(self, examples: DataFrame, family: str, penalty: float) -> None:
+        """Fit the model to the `label` of `examples` and store it.
+
+        Examples with equal features are first reduced to their number and mean label. That gives
+        the same fit, and the solver iterates over a small table. One blank example of next to no
+        weight keeps the fit defined when there are no others, or when all have the same label.
+        """
+        blank = literal_rows(examples.sparkSession, ["label", "weight"], [(0.5, 1e-3)])
+        cells = materialize(
+            examples.withColumns({"label": F.col("label").cast("double"), "weight": F.lit(1.0)})
+            .unionByName(blank, allowMissingColumns=True)
+            .withColumns(self._features)
+            .groupBy(*self._features)
+            .agg(F.avg("label").alias("label"), F.sum("weight").alias("weight"))
+        )
+        estimator = GeneralizedLinearRegression(
+            family=family, regParam=penalty, weightCol="weight", tol=1e-3
+        )
+        estimator.fit(self._vectors(cells)).save(self._path)
+
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """`cases` with the stored model's `prediction` of their label."""
+        model = GeneralizedLinearRegressionModel.load(self._path)
+        predicted = model.transform(self._vectors(cases.withColumns(self._features)))
+        return predicted.select(*cases.columns, "prediction")
+
+    def _vectors(self, rows: DataFrame) -> DataFrame:
+        parts = list(self._numbers)
+        if self._categories:
             parts.append("hashed")
-            described = FeatureHasher(
-                numFeatures=HASHED_FEATURES, inputCols=list(self.categories), outputCol="hashed"
-            ).transform(described)
-        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(described)
-        return assembled.select(*rows.columns, "features")
-
-
-def fit_and_store(
-    estimator: Estimator, features: Features, examples: DataFrame, folder: str
-) -> Model:
-    """Fit to the `label` of `examples`, store the model in `folder` and return it, loaded back.
-
-    Two blank examples of next to no weight keep the fit defined when there are no others, or when
-    all of them have the same label.
-    """
-    blanks = literal_rows(examples.sparkSession, ["label", "weight"], [(0.0, 1e-6), (1.0, 1e-6)])
-    weighted = examples.withColumns({"label": F.col("label").cast("double"), "weight": F.lit(1.0)})
-    training = features.add_to(weighted.unionByName(blanks, allowMissingColumns=True))
-    model = estimator.setWeightCol("weight").fit(training)
-    model.save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+            rows = FeatureHasher(
+                numFeatures=HASHED_FEATURES, inputCols=list(self._categories), outputCol="hashed"
+            ).transform(rows)
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
 
 
-def classify(
-    features: Features, examples: DataFrame, cases: DataFrame, folder: str, penalty: float
-) -> DataFrame:
-    """Learn a logistic model from `examples` and add its `score`, from 0 to 1, to `cases`.
+def classify(model: LinearModel, examples: DataFrame, cases: DataFrame, folder: str) -> DataFrame:
+    """Fit a logistic `model` to `examples`, and store `cases` with its `prediction` from 0 to 1.
 
-    The `label` of `cases` serves only to report how well the scores rank them.
+    The `label` of `cases` serves only to report how well the predictions rank them.
     """
-    estimator = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
-    model = fit_and_store(estimator, features, examples, folder)
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    scored = model.transform(features.add_to(cases)).select(*cases.columns, score)
-    scored = publish(scored, f"{folder}/scores")
+    model.fit(examples, "binomial", penalty=0.01)
+    scored = publish(model.predict(cases), f"{folder}/scores")
     report(ranking_quality(scored), folder)
     return scored
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The chance, as `auc`, that a row with a true `label` outscores one with a false label.
+    """The chance, as `auc`, that a true `label` has a higher `prediction` than a false one.
 
-    Ties count half. Scores lie between 0 and 1, and the result is exact.
+    Ties count half, and the result is exact.
     """
     label = F.col("label")
-    per_score = scored.groupBy("score").agg(
+    per_score = scored.groupBy(F.col("prediction").alias("score")).agg(
         F.count_if(label).alias("nb_true"), F.count_if(~label).alias("nb_false")
     )
     block = F.floor(F.col("score") * 4096)

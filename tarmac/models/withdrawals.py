@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.dates import minute_of_day
 from tarmac.functions.text import match_form
-from tarmac.model import FLIGHTS
-from tarmac.models.training import Features, classify
+from tarmac.model import FLIGHTS, MID_MONTH
+from tarmac.models.training import LinearModel, classify
 from tarmac.operators.calendar import Calendar
 from tarmac.plans import conform, silver
 from tarmac.sources.feed_source import FeedSource
 from tarmac.sources.scratch import materialize
 
-MID_MONTH = date(2025, 9, 15)
-
 
 def withdrawal_risk(source: FeedSource, folder: str, cutoff: date = MID_MONTH) -> DataFrame:
     """Score the flights of the last snapshot up to `cutoff`, beside whether the final one has them.
@@ -30,7 +28,8 @@ def withdrawal_risk(source: FeedSource, folder: str, cutoff: date = MID_MONTH) -
     still_listed = final.select("flight_id", F.lit(False).alias("label")).distinct()
     cases = flights.where("is_active").join(still_listed, "flight_id", "left").fillna(True, "label")
 
-    features = Features(
+    model = LinearModel(
+        folder,
         # A flight that has been listed for longer has had more occasions to vanish.
         numbers={"days_listed": F.log1p(F.datediff(F.lit(cutoff), "insert_timestamp"))},
         categories={
@@ -42,5 +41,5 @@ def withdrawal_risk(source: FeedSource, folder: str, cutoff: date = MID_MONTH) -
     )
     # All flights on sale have the same time ahead of them, so they are scored as equally old.
     cases = cases.withColumn("insert_timestamp", calendar.day_at(0))
-    scored = classify(features, examples, cases, folder, penalty=1e-3)
-    return scored.select("flight_id", F.col("label").alias("withdrawn"), F.col("score").alias("risk"))
+    scored = classify(model, examples, cases, folder)
+    return scored.selectExpr("flight_id", "label AS withdrawn", "prediction AS risk")

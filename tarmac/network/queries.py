@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.model import BOOKINGS, FLIGHTS
+from tarmac.model import FLIGHTS
 from tarmac.network import journeys, timetable, traffic
 from tarmac.plans.star import Star
 
@@ -14,7 +14,8 @@ def flight_connections(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings that put one passenger on the same flight twice or on two flights at once."""
-    return timetable.overlapping_bookings(*Star(spark, folder).stored(BOOKINGS, FLIGHTS))
+    star = Star(spark, folder)
+    return timetable.overlapping_bookings(star.silver_bookings, star.dim_flight)
 
 
 def fewest_legs(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ are answered with running counts along a timeline of minutes instead, so no pair
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import sum_where
 from tarmac.functions.dates import MINUTES_PER_DAY, epoch_minute
 from tarmac.operators.keys import lookup
 from tarmac.plans.gold import with_flight
@@ -71,15 +72,17 @@ def overlapping_bookings(fact_booking: DataFrame, dim_flight: DataFrame) -> Data
     """
     flights = timed_flights(dim_flight).where("arrives > departs")
     bookings = fact_booking.select("booking_id", "passenger_id", "flight_id").dropna()
-    trips = with_flight(bookings, flights, "departs", "arrives", how="inner")
+    trips = materialize(with_flight(bookings, flights, "departs", "arrives", how="inner"))
     seats = materialize(trips.groupBy("passenger_id", "flight_id", "departs", "arrives").count())
 
     so_far = Window.partitionBy("passenger_id").orderBy("minute")
-    started, ended = (F.when(F.col("end") == end, F.col("count")) for end in ("departs", "arrives"))
+    is_start, count = F.col("end") == "departs", F.col("count")
     timeline = materialize(
         seats.unpivot(["passenger_id", "count"], ["departs", "arrives"], "end", "minute")
         .groupBy("passenger_id", "minute")
-        .agg(F.sum(started.otherwise(0)).alias("started"), F.sum(ended.otherwise(0)).alias("ended"))
+        .agg(
+            sum_where(is_start, count).alias("started"), sum_where(~is_start, count).alias("ended")
+        )
         .select(
             "passenger_id",
             "minute",
@@ -87,8 +90,8 @@ def overlapping_bookings(fact_booking: DataFrame, dim_flight: DataFrame) -> Data
             F.sum("ended").over(so_far).alias("ended_by"),
         )
     )
-    for end, count in (("arrives", "started_before"), ("departs", "ended_by")):
-        counts = timeline.select("passenger_id", F.col("minute").alias(end), count)
+    for end, total in (("arrives", "started_before"), ("departs", "ended_by")):
+        counts = timeline.select("passenger_id", F.col("minute").alias(end), total)
         seats = lookup(seats, counts, ["passenger_id", end], "inner")
     clashing = seats.selectExpr(
         "passenger_id",
@@ -96,7 +99,7 @@ def overlapping_bookings(fact_booking: DataFrame, dim_flight: DataFrame) -> Data
         "started_before - ended_by - 1 AS nb_clashes",
         "count - 1 AS nb_same_flight",
     ).where("nb_clashes > 0")
-    return lookup(bookings, clashing, ["passenger_id", "flight_id"], "inner")
+    return lookup(trips.select(*bookings.columns), clashing, ["passenger_id", "flight_id"], "inner")
 
 
 def _timeline(flights: DataFrame, min_wait: int, max_wait: int) -> DataFrame:

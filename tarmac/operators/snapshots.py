@@ -52,25 +52,29 @@ def current_rows(
 
 
 def merge_current(stored: DataFrame, newer: DataFrame, key: str, calendar: Calendar) -> DataFrame:
-    """Merge `newer`, the `current_rows` of the later snapshots in `calendar`, into `stored`.
+    """Merge `newer`, the `current_rows` of the later snapshots in `calendar`, into `stored`."""
+    return transitions(stored, newer, key, calendar).select(key, "after.*")
+
+
+def transitions(stored: DataFrame, newer: DataFrame, key: str, calendar: Calendar) -> DataFrame:
+    """Each key with its row `before` the merge, which is null for a new key, and `after` it.
 
     A key in `newer` takes all its values from there, nulls included, and keeps its first
     `insert_timestamp`. An active key that is not there was deleted by the first of the snapshots.
     """
-    if not calendar:
-        return stored
     values = [name for name in stored.columns if name != key]
-    both = stored.select(key, F.struct(*values).alias("old")).join(
+    both = stored.select(key, F.struct(*values).alias("before")).join(
         newer.select(key, F.struct(*values).alias("new")), key, "full"
     )
-    old, new = F.col("old"), F.col("new")
+    old, new = F.col("before"), F.col("new")
     upserted = new.withField(
-        "insert_timestamp", F.coalesce("old.insert_timestamp", "new.insert_timestamp")
+        "insert_timestamp", F.coalesce("before.insert_timestamp", "new.insert_timestamp")
     )
     deactivated = (
         old.withField("is_active", F.lit(False))
         .withField("deleted_date", calendar.day_at(0))
         .withField("update_timestamp", midnight(calendar.day_at(0)))
     )
-    merged = F.when(new.isNotNull(), upserted).when(old["is_active"], deactivated).otherwise(old)
-    return both.select(key, merged.alias("merged")).select(key, "merged.*")
+    has_left = old["is_active"] & F.lit(bool(calendar))
+    after = F.when(new.isNotNull(), upserted).when(has_left, deactivated).otherwise(old)
+    return both.select(key, "before", after.alias("after"))

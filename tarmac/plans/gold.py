@@ -107,14 +107,15 @@ def seed_rates(warehouse: Warehouse) -> None:
 
 
 def publish_entity(warehouse: Warehouse, entity: Entity) -> None:
-    """Replace an entity's gold table from its stored silver table."""
+    """Replace an entity's gold table from silver, and mark it with the silver write it reflects."""
     silver = warehouse.silver(entity)
+    writes = silver.writes()
     if entity.is_snapshot:
-        rows = dimension(entity, silver.read())
+        rows = dimension(entity, silver.read(writes))
     else:
         seed_rates(warehouse)
-        rows = fact_booking(silver.read(), warehouse.gold("dim_currency").read())
-    warehouse.gold(GOLD_NAMES[entity]).replace(rows, silver.mark())
+        rows = fact_booking(silver.read(writes), warehouse.gold("dim_currency").read())
+    warehouse.gold(GOLD_NAMES[entity]).replace(rows, writes[-1].number if writes else None)
 
 
 def publish_aggregate(warehouse: Warehouse) -> None:

@@ -36,7 +36,8 @@ def day_actions(warehouse: Warehouse, day: date) -> DataFrame:
                 .otherwise("updated")
             )
         else:
-            sent = conform.keyed_rows(warehouse.bronze, entity, Calendar([day]))
+            loaded = Calendar([day] if table.marked_day() == day else [])
+            sent = conform.keyed_rows(warehouse.bronze, entity, loaded)
             rows = table.read().join(sent.select(entity.key).distinct(), entity.key, "left_semi")
             action = inserted.otherwise("ignored")
         return rows.select(*_identity(entity), action.alias("action"), *AUDIT_COLUMNS)

@@ -8,6 +8,7 @@ batches are skipped and unfinished writes are invisible.
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,12 +188,10 @@ def backfill(
     gold.publish(warehouse, DIMENSIONS)
 
 
-def rebuild(warehouse: Warehouse) -> None:
+def rebuild(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
     """Make silver and gold anew from bronze alone. This takes in files once refused as stale."""
-    run_each(
-        warehouse.spark, lambda entity: silver.rebuild(warehouse, warehouse.bronze, entity), ENTITIES
-    )
-    gold.publish(warehouse)
+    run_each(warehouse.spark, partial(silver.rebuild, warehouse, warehouse.bronze), entities)
+    gold.publish(warehouse, entities)
 
 
 def _unfinished(

@@ -19,6 +19,7 @@ from tarmac.model import (
     FLIGHT_FEED,
     FLIGHTS,
     INITIAL_DATE,
+    MID_MONTH,
     PASSENGERS,
     Entity,
 )
@@ -33,7 +34,7 @@ from tarmac.sources.feed_tables import FeedTables, LoggedFeedTables
 from tarmac.sources.scratch import scratch_folder
 from tarmac.sources.tables import publish
 
-MID_MONTH_STOP = loads.LoadPoint(date(2025, 9, 15), PASSENGERS)
+MID_MONTH_STOP = loads.LoadPoint(MID_MONTH, PASSENGERS)
 
 
 def month_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +80,16 @@ def resume_after_stop(
     return load_reports.rows_by_insert_day(loads.replay(spark, exports, stopped.folder))
 
 
+def rebuilt_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a flight dimension that missed the first half of the month by one made from bronze."""
+    warehouse = Warehouse.temporary(spark)
+    exports = _export(FeedTables(spark, folder), [FLIGHTS])
+    loads.replay(spark, exports, warehouse.folder, first=MID_MONTH, entities=[FLIGHTS])
+    loads.land(warehouse, exports)
+    loads.rebuild(warehouse, [FLIGHTS])
+    return warehouse.gold("dim_flight").read()
+
+
 def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Load all dimension snapshots, empty ones included; returns the lifecycle of every key."""
     warehouse = Warehouse.temporary(spark)

@@ -9,7 +9,6 @@ After a change of rates, use `gold.publish` instead.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import midnight
 from tarmac.model import BOOKINGS, FLIGHTS
 from tarmac.operators.keys import lookup
 from tarmac.plans import gold
@@ -30,12 +29,11 @@ def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     bookings = warehouse.silver(BOOKINGS)
     flights = warehouse.silver(FLIGHTS).read()
 
-    new_bookings = bookings.read()
-    if published_through := facts.mark():
-        is_new = F.col("insert_timestamp") > midnight(F.lit(published_through))
-        new_bookings = new_bookings.where(is_new)
+    appends = bookings.writes_missing_from(facts)
+    if any(write.mode != "append" for write in appends):
+        raise RuntimeError("the silver bookings were rebuilt, so gold must be published in full")
     rates = gold.dim_currency(warehouse.gold("dim_currency").read())
-    new_facts = gold.fact_booking(new_bookings, rates)
+    new_facts = gold.fact_booking(bookings.read(appends), rates)
 
     reassigned = _reassigned_flights(warehouse.gold("dim_flight").read(), flights)
     restated_facts = lookup(facts.read(), reassigned, ["flight_id"], "left_semi")
@@ -47,7 +45,8 @@ def refresh_revenue(warehouse: Warehouse) -> DataFrame:
 
     # The aggregate goes first: until the other two follow, a retry finds the same dates again.
     aggregate.upsert(gold.stamped(_on_days(fresh, changes), new_facts, flights))
-    facts.append(new_facts, bookings.mark())
+    if appends:
+        facts.append(new_facts, appends[-1].number)
     gold.publish_entity(warehouse, FLIGHTS)
     return changes
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import money
+from tarmac.functions.aggregates import sum_where
 from tarmac.functions.text import names_where
 from tarmac.model import BOOKINGS, INITIAL_DATE, Entity
-from tarmac.operators.keys import lookup
+from tarmac.operators.keys import lookup, stack
 from tarmac.sources.scratch import materialize
 
 
@@ -51,19 +52,15 @@ def reconciliation(raw: DataFrame, facts: DataFrame) -> DataFrame:
     loaded = facts.select("booking_id", _batch_date().alias("loaded_on"), "amount_eur")
     nb_rows, batch = F.col("nb_rows"), F.col("snapshot_date")
     is_loaded = batch == F.col("loaded_on")
-
-    def rows_where(condition: Column, count: Column = nb_rows) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
     return (
         lookup(sent, loaded, ["booking_id"])
         .withColumn("loaded_eur", F.when(is_loaded, F.col("amount_eur")))
         .groupBy("snapshot_date")
         .agg(
             F.sum(nb_rows).alias("nb_raw"),
-            rows_where(F.col("booking_id").isNull()).alias("nb_keyless"),
-            rows_where(batch > F.col("loaded_on")).alias("nb_resent"),
-            rows_where(is_loaded, nb_rows - 1).alias("nb_repeated"),
+            sum_where(F.col("booking_id").isNull(), nb_rows).alias("nb_keyless"),
+            sum_where(batch > F.col("loaded_on"), nb_rows).alias("nb_resent"),
+            sum_where(is_loaded, nb_rows - 1).alias("nb_repeated"),
             F.count_if(is_loaded).alias("nb_loaded"),
             F.count_if(is_loaded & F.col("amount_eur").isNull()).alias("nb_unpriced"),
             money.sum_euros("loaded_eur").alias("revenue_eur"),
@@ -71,11 +68,11 @@ def reconciliation(raw: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(facts: DataFrame) -> DataFrame:
+def arrival_delays(fact_booking: DataFrame) -> DataFrame:
     """How many days after their booking date bookings reach the warehouse, initial batch aside."""
     delay = F.datediff(_batch_date(), "booking_date")
     delays = (
-        facts.where((_batch_date() > INITIAL_DATE) & delay.isNotNull())
+        fact_booking.where((_batch_date() > INITIAL_DATE) & delay.isNotNull())
         .groupBy(delay.alias("delay_days"))
         .agg(F.count("*").alias("nb_bookings"), money.sum_euros().alias("revenue_eur"))
     )
@@ -88,18 +85,24 @@ def arrival_delays(facts: DataFrame) -> DataFrame:
 
 def early_bookings(bookings: DataFrame, dimensions: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per dimension and batch: bookings loaded before the key they use, and the longest wait."""
-    rows = bookings.select(_batch_date().alias("snapshot_date"), *(each.key for each in dimensions))
-    for entity, dimension in dimensions.items():
-        arrivals = dimension.select(entity.key, _batch_date().alias(entity.name))
-        rows = lookup(rows, arrivals, [entity.key])
-    wait = F.datediff("arrived_on", "snapshot_date")
+    keys = [F.col(entity.key).alias(entity.name) for entity in dimensions]
+    uses = (
+        bookings.unpivot(_batch_date().alias("snapshot_date"), keys, "entity", "key")
+        .groupBy("entity", "key", "snapshot_date")
+        .count()
+    )
+    arrivals = stack(
+        rows.select(F.lit(entity.name), entity.key, _batch_date()).toDF("entity", "key", "arrived")
+        for entity, rows in dimensions.items()
+    )
+    wait, count = F.datediff("arrived", "snapshot_date"), F.col("count")
     return (
-        rows.unpivot("snapshot_date", [each.name for each in dimensions], "entity", "arrived_on")
+        uses.join(arrivals, ["entity", "key"], "left")
         .groupBy("entity", "snapshot_date")
         .agg(
-            F.count("*").alias("nb_bookings"),
-            F.count_if(wait > 0).alias("nb_early"),
-            F.count_if(wait.isNull()).alias("nb_unresolved"),
+            F.sum(count).alias("nb_bookings"),
+            sum_where(wait > 0, count).alias("nb_early"),
+            sum_where(wait.isNull(), count).alias("nb_unresolved"),
             F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
         )
     )

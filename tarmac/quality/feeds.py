@@ -1,13 +1,14 @@
 """What the raw feeds look like: their columns, their keys and which of their batches came."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import heaviest, sum_where
 from tarmac.functions.parsing import empty_to_null
-from tarmac.model import FEEDS, Entity, Feed
+from tarmac.model import Entity, Feed
 from tarmac.operators import periods
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import stack
@@ -16,26 +17,35 @@ from tarmac.sources.export_paths import export_path
 from tarmac.sources.feed_source import FeedSource
 
 
-def profile(source: FeedSource) -> DataFrame:
-    """Per feed and column: missing and distinct values, the longest and the most frequent one."""
+def profile(source: FeedSource, feeds: Sequence[Feed]) -> DataFrame:
+    """Per feed and column: missing and distinct values, the longest and the most frequent one.
+
+    All columns are counted in one scan. They are numbered on the way, to keep the shuffle narrow.
+    """
+    names = [(feed.name, name) for feed in feeds for name in feed.columns]
     cells = stack(
         source.records(feed)
-        .unpivot([], list(feed.columns), "column_name", "value")
-        .withColumn("feed", F.lit(feed.name))
-        for feed in FEEDS
+        .select(F.posexplode(F.array(*feed.columns)).alias("index", "value"))
+        .withColumn("index", F.col("index") + names.index((feed.name, feed.key)))
+        for feed in feeds
     )
-    counts = cells.groupBy("feed", "column_name", empty_to_null(F.col("value")).alias("value")).count()
     value, count = F.col("value"), F.col("count")
-    filled_count = F.when(value.isNotNull(), count)
-    most_frequent = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-    return counts.groupBy("feed", "column_name").agg(
-        F.sum(count).alias("nb_rows"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("nb_missing"),
-        F.count(value).alias("nb_distinct"),
-        F.max(F.length(value)).alias("max_length"),
-        most_frequent["value"].alias("top_value"),
-        F.coalesce(F.max(filled_count), F.lit(0)).alias("top_count"),
+    figures = (
+        cells.groupBy("index", empty_to_null(value).alias("value"))
+        .count()
+        .groupBy("index")
+        .agg(
+            F.sum(count).alias("nb_rows"),
+            sum_where(value.isNull(), count).alias("nb_missing"),
+            F.count(value).alias("nb_distinct"),
+            F.max(F.length(value)).alias("max_length"),
+            heaviest(value, count).alias("top_value"),
+            F.max(F.when(value.isNull(), 0).otherwise(count)).alias("top_count"),
+        )
     )
+    feed_name, column_name = (F.get(F.lit(list(labels)), "index") for labels in zip(*names))
+    named = figures.select(feed_name.alias("feed"), column_name.alias("column_name"), "*")
+    return named.drop("index")
 
 
 def key_violations(source: FeedSource, entity: Entity) -> DataFrame:

@@ -32,6 +32,12 @@ def orphans(
     )
 
 
+def rate_coverage(fact_booking: DataFrame, dim_currency: DataFrame) -> DataFrame:
+    """Each booked currency with its bookings and its rate, null if they cannot be converted."""
+    booked = fact_booking.groupBy("currency").agg(F.count("*").alias("nb_bookings"))
+    return booked.join(dim_currency, "currency", "left")
+
+
 def origin_mismatches(bookings: DataFrame, flights: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Bookings whose airport is not their flight's latest origin.
 

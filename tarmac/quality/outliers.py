@@ -20,10 +20,10 @@ def fare_outliers(
 
     Routes and cabins with fewer than `min_peers` bookings have no usual range and are skipped.
     """
-    fares = (
+    fares = materialize(
         with_flight(fact_booking, dim_flight, *_ROUTE, how="inner")
         .dropna(subset=[*_PEERS, "amount_eur"])
-        .withColumn("cents", money.to_cents("amount_eur"))
+        .select("booking_id", *_PEERS, money.to_cents("amount_eur").alias("cents"))
     )
     cents, q1, q3 = F.col("cents"), F.col("q1"), F.col("q3")
     reach = fence * (q3 - q1)
@@ -33,7 +33,7 @@ def fare_outliers(
         .where(side.isNotNull())
         .select(
             "booking_id",
-            "amount_eur",
+            money.to_euros(cents).alias("amount_eur"),
             money.to_euros(q1).alias("q1_eur"),
             money.to_euros(q3).alias("q3_eur"),
             side.alias("side"),

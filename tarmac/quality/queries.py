@@ -26,7 +26,7 @@ from tarmac.sources.feed_tables import FeedTables
 
 def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, distinct values, long values and skew in every column of the five raw feeds."""
-    return feeds.profile(FeedTables(spark, folder))
+    return feeds.profile(FeedTables(spark, folder), FEEDS)
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +82,12 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphans(facts, flights, star.dim_passenger, airports, star.dim_currency)
 
 
+def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the booked currencies have a rate once the defaults are seeded."""
+    star = Star(spark, folder)
+    return integrity.rate_coverage(star.silver_bookings, star.dim_currency)
+
+
 def origin_airport_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose departure airport is not their flight's origin."""
     star = Star(spark, folder)
@@ -91,4 +97,5 @@ def origin_airport_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose euro amount is far outside the usual range for their route and cabin."""
-    return outliers.fare_outliers(*Star(spark, folder).stored(BOOKINGS, FLIGHTS))
+    star = Star(spark, folder)
+    return outliers.fare_outliers(star.fact_booking, star.dim_flight)

@@ -25,15 +25,12 @@ def revenue_by_month_currency(fact_booking: DataFrame) -> DataFrame:
 def top_airlines_by_revenue(fact_booking: DataFrame, dim_flight: DataFrame, top: int = 10) -> DataFrame:
     """The airlines with the most euro revenue. Bookings on unknown flights are left out."""
     revenue = _revenue_by(fact_booking, dim_flight, "flight_id", "airline").drop("avg_amount_eur")
-    return _largest(revenue, "revenue_eur", ["airline"], top)
+    return largest(revenue, "revenue_eur", ["airline"], top)
 
 
 def seat_class_share(fact_booking: DataFrame) -> DataFrame:
     """Bookings per cabin class and their percentage of all bookings, largest first."""
-    counts = fact_booking.groupBy("seat_class").agg(F.count("*").alias("nb_bookings"))
-    total = counts.agg(F.sum("nb_bookings")).scalar()
-    pct = money.rounded_ratio(100 * F.col("nb_bookings"), total, places=1)
-    return counts.withColumn("pct", pct).orderBy(F.desc("nb_bookings"), "seat_class")
+    return share_of_bookings(fact_booking, "seat_class")
 
 
 def bookings_by_weekday(fact_booking: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def top_departure_airports(fact_booking: DataFrame, dim_airport: DataFrame, top:
         .groupBy(*labels)
         .agg(F.sum("count").alias("nb_bookings"))
     )
-    return _largest(counts, "nb_bookings", labels, top)
+    return largest(counts, "nb_bookings", labels, top)
 
 
 def daily_booking_trend(
@@ -116,6 +113,19 @@ def revenue_by_age_bracket(fact_booking: DataFrame, dim_passenger: DataFrame) ->
     return revenue.orderBy("age_bracket")
 
 
+def share_of_bookings(bookings: DataFrame, label: str) -> DataFrame:
+    """The bookings per value of `label` with their percentage of all, largest first."""
+    counts = bookings.groupBy(label).agg(F.count("*").alias("nb_bookings"))
+    total = counts.agg(F.sum("nb_bookings")).scalar()
+    pct = money.rounded_ratio(100 * F.col("nb_bookings"), total, places=1)
+    return counts.withColumn("pct", pct).orderBy(F.desc("nb_bookings"), label)
+
+
+def largest(groups: DataFrame, measure: str, labels: list[str], top: int) -> DataFrame:
+    """The `top` groups by `measure`. Ties go by the labels, so the cut is the same in every run."""
+    return groups.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, labels)).limit(top)
+
+
 def _revenue_by(facts: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
     return (
         facts.groupBy(key)
@@ -125,8 +135,3 @@ def _revenue_by(facts: DataFrame, dimension: DataFrame, key: str, label: str) ->
         .agg(*money.summed_totals())
         .select(label, *money.revenue_figures())
     )
-
-
-def _largest(groups: DataFrame, measure: str, labels: list[str], top: int) -> DataFrame:
-    """The `top` groups by `measure`. Ties go by the labels, so the cut is the same in every run."""
-    return groups.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, labels)).limit(top)

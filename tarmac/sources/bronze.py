@@ -54,22 +54,25 @@ class Bronze(FeedSource):
     def land(self, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Store the export files of `feeds` that are not landed yet, and return those.
 
-        `files` has one row per `file_path`, with `delivered_at`, `content` and, if the delivery
-        has one, a `file_id`. A landed file is never refreshed, even if its source changes.
+        `files` has one row per `file_path`, with `delivered_at` and `content`. A landed file is
+        never refreshed, even if its source changes, and days without new files are not even read.
         """
-        if "file_id" not in files.columns:
-            files = files.withColumn("file_id", F.lit(None))
-        exports = identify_exports(files).where(F.col("feed").isin([feed.name for feed in feeds]))
-        new = unseen(exports, self.files.read(), ["file_path"])
-        header = csv_text.header_names(F.col("content").cast("binary"))
-        return self.files.read([self.files.append(new.withColumn("header", header))])
+        exports = _exports_of(files, feeds).withColumn("file_id", F.lit(None))
+        if self.files.writes():
+            new = self._not_landed(exports)
+            exports = exports.where(Calendar.of(new).holds()).join(new, "file_path", "left_semi")
+        return self._store(exports)
 
     def land_inbox(self, inbox: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """Land the first delivery of each export path in `inbox`, and list the strays apart."""
+        """Like `land`, for deliveries with a `file_id`, of which the first per path counts.
+
+        Deliveries whose path names no export are listed in `strays`.
+        """
         deliveries = inbox.drop("content")
         self.strays.append(unseen(stray_files(deliveries), self.strays.read(), ["file_id"]))
         first = first_per_key(deliveries, ["file_path"], ["delivered_at", "file_id"])
-        return self.land(inbox.join(first, "file_id", "left_semi"), feeds)
+        new = inbox.join(self._not_landed(first), "file_id", "left_semi")
+        return self._store(_exports_of(new, feeds))
 
     def store_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Store a feed that came as rows instead of files, one folder per day, and read it back."""
@@ -138,3 +141,15 @@ class Bronze(FeedSource):
 
     def _files_of(self, feed: Feed) -> DataFrame:
         return self.files.read().where(F.col("feed") == feed.name)
+
+    def _not_landed(self, files: DataFrame) -> DataFrame:
+        """The list of new files. It is worked out apart, so that their content is not shuffled."""
+        return materialize(unseen(files.drop("content"), self.files.read(), ["file_path"]))
+
+    def _store(self, exports: DataFrame) -> DataFrame:
+        header = csv_text.header_names(F.col("content").cast("binary"))
+        return self.files.read([self.files.append(exports.withColumn("header", header))])
+
+
+def _exports_of(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return identify_exports(files).where(F.col("feed").isin([feed.name for feed in feeds]))

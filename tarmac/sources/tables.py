@@ -63,6 +63,11 @@ class Table:
         mark = self.mark()
         return date.fromisoformat(mark) if mark else None
 
+    def writes_missing_from(self, follower: "Table") -> list[Write]:
+        """The writes that `follower` lacks, whose mark is the number of the last one it took in."""
+        included = int(follower.mark() or 0)
+        return [write for write in self.writes() if write.number > included]
+
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The current rows, or those that some of the `writes` make up.
 

@@ -9,6 +9,7 @@ from tarmac.model import BOOKING_FEED, BOOKINGS
 from tarmac.operators.calendar import Calendar
 from tarmac.plans import silver
 from tarmac.plans.warehouse import Warehouse
+from tarmac.session import run_each
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.feed_source import FeedFrames
 from tarmac.sources.tables import Table
@@ -40,8 +41,7 @@ class BookingView(ABC):
         """The view as its readers see it."""
 
     def catch_up(self) -> None:
-        included = int(self.table.mark() or 0)
-        writes = [write for write in self._bookings.writes() if write.number > included]
+        writes = self._bookings.writes_missing_from(self.table)
         if not writes:
             return
         bookings, mark = self._bookings.read(writes), writes[-1].number
@@ -66,7 +66,11 @@ def ingest_bookings(
             silver.apply(warehouse, source, BOOKINGS, Calendar.of(records))
         finally:
             records.unpersist()
-        for view in views:
-            view.catch_up()
+        update_views()
 
+    def update_views() -> None:
+        run_each(warehouse.spark, BookingView.catch_up, views)
+
+    # Other jobs may have added to silver since the last run, whether or not files have come.
+    update_views()
     drain(exports.stream(BOOKING_FEED), f"{warehouse.folder}/streams/bookings/checkpoint", load)

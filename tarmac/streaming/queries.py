@@ -5,7 +5,7 @@ checkpoint and the stored tables.
 """
 
 from collections.abc import Iterator, Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tarmac.model import (
     FLIGHT_FEED,
     FLIGHTS,
     FRENCH_PASSENGER_FEED,
+    MID_MONTH,
     PASSENGERS,
     Feed,
 )
@@ -32,14 +33,11 @@ from tarmac.streaming.passengers import merge_passengers
 from tarmac.streaming.views import AirlineRevenue, AirportDemand, BookingSessions
 from tarmac.streaming.withdrawals import WithdrawalAlerts
 
-FIRST_INSTALMENT_END = date(2025, 9, 15)
-LAGGING_INSTALMENT_END = date(2025, 9, 12)
-
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The silver bookings, loaded exactly once from files that arrive between runs."""
     warehouse = Warehouse.temporary(spark)
-    for exports in _instalments(FeedTables(spark, folder), {BOOKING_FEED: FIRST_INSTALMENT_END}):
+    for exports in _instalments(FeedTables(spark, folder), {BOOKING_FEED: MID_MONTH}):
         ingest_bookings(exports, warehouse)
     return warehouse.silver(BOOKINGS).read()
 
@@ -67,8 +65,8 @@ def stream_passenger_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The silver passengers, merged from two streams of which the French one lags at the restart."""
     warehouse = Warehouse.temporary(spark)
     first_ends = {
-        ENGLISH_PASSENGER_FEED: FIRST_INSTALMENT_END,
-        FRENCH_PASSENGER_FEED: LAGGING_INSTALMENT_END,
+        ENGLISH_PASSENGER_FEED: MID_MONTH,
+        FRENCH_PASSENGER_FEED: MID_MONTH - timedelta(days=3),
     }
     for exports in _instalments(FeedTables(spark, folder), first_ends):
         merge_passengers(exports, warehouse)
@@ -78,7 +76,7 @@ def stream_passenger_merge(spark: SparkSession, folder: str) -> DataFrame:
 def stream_flight_changes(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each time that a snapshot moved a flight's departure."""
     warehouse = Warehouse.temporary(spark)
-    for exports in _instalments(FeedTables(spark, folder), {FLIGHT_FEED: FIRST_INSTALMENT_END}):
+    for exports in _instalments(FeedTables(spark, folder), {FLIGHT_FEED: MID_MONTH}):
         DepartureAlerts(warehouse).run(exports)
     return DepartureAlerts(warehouse).read()
 
@@ -86,14 +84,14 @@ def stream_flight_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_withdrawal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each booking and withdrawal of its flight."""
     warehouse = Warehouse.temporary(spark)
-    first_ends = dict.fromkeys((FLIGHT_FEED, BOOKING_FEED), FIRST_INSTALMENT_END)
+    first_ends = dict.fromkeys((FLIGHT_FEED, BOOKING_FEED), MID_MONTH)
     for exports in _instalments(FeedTables(spark, folder), first_ends):
         WithdrawalAlerts(warehouse).run(exports)
     return WithdrawalAlerts(warehouse).read()
 
 
 def _maintained(star: Star, view: BookingView) -> DataFrame:
-    for exports in _instalments(star.feeds, {BOOKING_FEED: FIRST_INSTALMENT_END}):
+    for exports in _instalments(star.feeds, {BOOKING_FEED: MID_MONTH}):
         ingest_bookings(exports, star.warehouse, [view])
     return view.read()
 
