@@ -21,7 +21,8 @@ def booking_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of the reporting month."""
-    return booking_ledger(spark, folder).where(F.col("booking_date").between(MONTH_START, MONTH_END))
+    in_month = F.col("booking_date").between(MONTH_START, MONTH_END)
+    return booking_ledger(spark, folder).where(in_month)
 
 
 def foreign_currency_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def fare_per_flight_hour(spark: SparkSession, folder: str) -> DataFrame:
     star = Star(spark, folder)
     cents_per_hour = money.rounded_ratio(60 * money.sum_cents(), F.sum("flight_duration_min"))
     return (
-        with_flight(star.fact_booking, star.dim_flight, "airline", "flight_duration_min", how="inner")
+        with_flight(star.fact_booking, star.dim_flight, "airline", "flight_duration_min")
         .where("amount_eur IS NOT NULL AND flight_duration_min > 0")
         .groupBy("airline")
         .agg(money.to_euros(cents_per_hour).alias("eur_per_hour"))

@@ -18,7 +18,8 @@ def pending_flight_upserts(spark: SparkSession, folder: str, after: date = MID_M
         F.struct(*(f"{side}.{name}" for name in FLIGHTS.attributes)) for side in ("before", "after")
     )
     is_upserted = F.col("before").isNull() | (old != new)
-    return _flight_transitions(spark, folder, after).where(is_upserted).select("flight_id", "after.*")
+    flights = _flight_transitions(spark, folder, after)
+    return flights.where(is_upserted).select("flight_id", "after.*")
 
 
 def pending_deactivations(spark: SparkSession, folder: str, after: date = MID_MONTH) -> DataFrame:
@@ -47,4 +48,5 @@ def _flight_transitions(spark: SparkSession, folder: str, after: date) -> DataFr
     calendar = feeds.calendar(FLIGHTS)
     loaded, pending = calendar.between(last=after), calendar.after(after)
     stored = silver.current_dimension(feeds, FLIGHTS, loaded)
-    return transitions(stored, silver.current_dimension(feeds, FLIGHTS, pending), "flight_id", pending)
+    incoming = silver.current_dimension(feeds, FLIGHTS, pending)
+    return transitions(stored, incoming, "flight_id", pending)

@@ -40,7 +40,7 @@ def change_feed(history: DataFrame, entity: Entity, calendar: Calendar) -> DataF
 
 
 def absences(presence: DataFrame, key: str) -> DataFrame:
-    """Each time a key left: its `deleted_date` and its `returned_date`, null if it is still gone."""
+    """Each time a key left: its `deleted_date`, and its `returned_date` if it came back."""
     returned_date = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
     return presence.select(
         key, F.col("valid_to").alias("deleted_date"), returned_date.alias("returned_date")

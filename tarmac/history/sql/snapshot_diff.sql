@@ -8,7 +8,9 @@ WITH all_rows AS (
 cells AS (
     SELECT *
     FROM (SELECT COLUMNS(* EXCLUDE (snapshot_date))::VARCHAR, snapshot_date FROM all_rows)
-    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (entity, entity_id, snapshot_date))))
+    UNPIVOT INCLUDE NULLS (
+        value FOR name IN (COLUMNS(* EXCLUDE (entity, entity_id, snapshot_date)))
+    )
 ),
 later AS (
     SELECT entity, entity_id, snapshot_date, name, value AS new_value, true AS is_held

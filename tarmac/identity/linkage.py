@@ -47,7 +47,7 @@ _EM_STEPS = 200
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """`m` and `u` by field and level, and the `prior` chance that any two records are one person."""
+    """`m` and `u` by field and level, and the `prior` chance that two records are one person."""
 
     m: np.ndarray
     u: np.ndarray
@@ -137,7 +137,7 @@ def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _random_pairs(records: DataFrame, nb_records: int) -> DataFrame:
-    """Deal the records into shuffled decks of about a thousand, and pair each with its neighbours."""
+    """Deal the records into shuffled decks of about 1,000, and pair each with its neighbours."""
     shuffled = F.xxhash64("left.passenger_id")
     deck = Window.partitionBy(F.pmod(shuffled, nb_records // 1000 + 1)).orderBy(shuffled)
     neighbours = [F.lag("left", step + 1).over(deck) for step in range(STRANGERS_PER_RECORD)]

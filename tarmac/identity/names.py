@@ -24,7 +24,9 @@ def similar_passengers(dim_passenger: DataFrame, max_edits: int = 2) -> DataFram
     """
     name = ["birth_date", "text"]
     passengers = dim_passenger.select(
-        "birth_date", full_name().alias("text"), F.struct("passenger_id", "source_system").alias("who")
+        "birth_date",
+        full_name().alias("text"),
+        F.struct("passenger_id", "source_system").alias("who"),
     ).dropna(subset=name)
     names = materialize(passengers.groupBy(*name).count())
 

@@ -39,7 +39,7 @@ def links_by(passengers: DataFrame, *fields: str, max_holders: int | None = None
 
 
 def persons(passengers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each passenger's `person_id`: the smallest id to which `links` connect it, at any distance."""
+    """Each passenger's `person_id`: the smallest id that a chain of `links` connects them to."""
     components = connected_components(links).withColumnRenamed("node", "passenger_id")
     members = materialize(
         passengers.select("passenger_id", "source_system").join(components, "passenger_id", "left")

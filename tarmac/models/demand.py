@@ -46,7 +46,7 @@ def forecast_demand(
 
 
 def _week_ahead(history: DataFrame) -> DataFrame:
-    """Per airline and `days_ahead` from 1 to 7: the `forecast`, and the recent mean as `baseline`."""
+    """Per airline and `days_ahead` from 1 to 7: the `forecast`, and the recent mean `baseline`."""
     days_ago, span = -F.col("days_ahead"), 7 * TREND_WEEKS
 
     def bookings(when: Column) -> Column:

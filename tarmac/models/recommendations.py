@@ -33,7 +33,7 @@ def recommend_destinations(
     cutoff: date = TRAINING_END,
     nb_picks: int = 5,
 ) -> DataFrame:
-    """The best destinations that each passenger had not booked by `cutoff`, as stored in `folder`."""
+    """The best destinations that each passenger had not booked by `cutoff`, stored in `folder`."""
     usage = materialize(_airport_usage(fact_booking, dim_flight, cutoff))
     visited = usage.where("was_visited").select(*_VISIT)
     passengers = materialize(
@@ -49,11 +49,12 @@ def recommend_destinations(
     picks = _picks(passengers, F.array("home", F.lit(_EVERYONE)), rankings, visited, nb_picks)
     picks = publish(picks, f"{folder}/recommendations")
 
-    discoveries = usage.where("is_booked_later AND NOT was_visited").join(rankings, "airport", "semi")
+    first_visits = usage.where("is_booked_later AND NOT was_visited")
+    discoveries = lookup(first_visits, rankings.select("airport"), ["airport"], "semi")
     testers = passengers.join(discoveries, "passenger_id", "semi")
     popular = _picks(testers, F.array(F.lit(_EVERYONE)), rankings, visited, nb_picks)
     report(_hits(discoveries, picks, popular), folder)
-    return picks.select("passenger_id", "pick_rank", F.col("airport").alias("destination_airport_id"))
+    return picks.selectExpr("passenger_id", "pick_rank", "airport AS destination_airport_id")
 
 
 def _airport_usage(bookings: DataFrame, flights: DataFrame, cutoff: date) -> DataFrame:
@@ -121,7 +122,8 @@ def _picks(
 def _hits(discoveries: DataFrame, picks: DataFrame, popular: DataFrame) -> DataFrame:
     """Of the passengers who later booked a new destination, how many booked one of their picks."""
     for name, offered in (("is_pick", picks), ("is_popular", popular)):
-        discoveries = discoveries.join(offered.select(*_VISIT, F.lit(True).alias(name)), _VISIT, "left")
+        flags = offered.select(*_VISIT, F.lit(True).alias(name))
+        discoveries = discoveries.join(flags, _VISIT, "left")
     return (
         discoveries.groupBy("passenger_id")
         .agg(F.bool_or("is_pick").alias("hit"), F.bool_or("is_popular").alias("baseline_hit"))

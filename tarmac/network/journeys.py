@@ -36,7 +36,8 @@ def fewest_legs(dim_flight: DataFrame) -> DataFrame:
         return F.struct(nb_legs.alias("nb_legs"), flying_min.alias("flying_min"))
 
     def one_more_leg(journeys: DataFrame) -> DataFrame:
-        legs = lookup(journeys.withColumnRenamed("to_airport_id", "origin"), routes, ["origin"], "inner")
+        waiting = journeys.withColumnRenamed("to_airport_id", "origin")
+        legs = lookup(waiting, routes, ["origin"], "inner")
         longer = cost(F.col("cost.nb_legs") + 1, F.col("cost.flying_min") + F.col("minutes"))
         return _journeys(legs, "from_airport_id", longer)
 
@@ -66,7 +67,7 @@ def earliest_arrival(
 
     def one_more_flight(journeys: DataFrame) -> DataFrame:
         ready = F.col("cost") + min_wait
-        waiting = journeys.withColumnRenamed("to_airport_id", "origin").withColumn("slot", slot(ready))
+        waiting = journeys.withColumns({"origin": F.col("to_airport_id"), "slot": slot(ready)})
         is_best = ready.between(F.col("ready_from"), F.col("departs"))
         onward = lookup(waiting, choices, ["origin", "slot"], "inner", where=is_best)
         return _journeys(onward, "from_airport_id", F.col("arrives"))
@@ -91,7 +92,8 @@ def _worth_taking(flights: DataFrame, start_minute: int) -> DataFrame:
     later = on_route.orderBy(F.desc("departs")).rowsBetween(Window.unboundedPreceding, -1)
     previous_departure = F.lead("departs").over(on_route.orderBy(F.desc("departs")))
     return (
-        flights.where((F.col("departs") >= start_minute) & (F.col("origin") != F.col("destination")))
+        flights.where(F.col("departs") >= start_minute)
+        .where("origin != destination")
         .groupBy("origin", "destination", "departs")
         .agg(F.min("arrives").alias("arrives"))
         .withColumn("rival", F.min("arrives").over(later))

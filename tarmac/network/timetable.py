@@ -121,7 +121,8 @@ def _timeline(flights: DataFrame, min_wait: int, max_wait: int) -> DataFrame:
         event(_COMES_ON_OFFER, first, nb_flights), event(_GOES_OFF_OFFER, last, -nb_flights)
     )
     departures = (
-        flights.groupBy(F.col("origin").alias("airport"), F.col("destination").alias("other"), "departs")
+        flights.withColumnsRenamed({"origin": "airport", "destination": "other"})
+        .groupBy("airport", "other", "departs")
         .agg(F.count("*").alias("nb_flights"), F.min("flight_id").alias("flight_id"))
         .withColumn("day", F.explode(F.sequence(day_of(first), day_of(last))))
         .select("airport", "day", "other", "flight_id", F.inline(offer))

@@ -49,7 +49,7 @@ def pagerank(
         )
         total, change = ranks.agg(F.sum("rank"), F.sum("change")).first()
         if nb_blocks == 1 or change <= tolerance * total:
-            return ranks.select(F.col("source").alias("node"), (F.col("rank") / total).alias("score"))
+            return ranks.select("source", F.col("rank") / total).toDF("node", "score")
         ranked_links = lookup(links, ranks.drop("change"), ["source"])
 
 

@@ -71,7 +71,9 @@ def typed(rows: DataFrame, entity: Entity) -> DataFrame:
 def _readings(entity: Entity, feed: Feed) -> dict[str, Column]:
     """The expression for each column of `entity` that `feed` does not supply as plain text."""
     names = dict(zip(feed.columns, entity.exported))
-    readings = {names[header]: parse(F.col(names[header])) for header, parse in feed.parsers.items()}
+    readings = {}
+    for header, parse in feed.parsers.items():
+        readings[names[header]] = parse(F.col(names[header]))
     for header, replacements in feed.recodes.items():
         readings[names[header]] = recode(F.col(names[header]), replacements)
     if feed.source_system:

@@ -72,7 +72,9 @@ def fact_booking(silver_bookings: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def with_flight(bookings: DataFrame, flights: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+def with_flight(
+    bookings: DataFrame, flights: DataFrame, *columns: str, how: str = "left"
+) -> DataFrame:
     """Add `columns` of each booking's flight. An inner join drops bookings on unknown flights."""
     return lookup(bookings, flights.select("flight_id", *columns), ["flight_id"], how)
 
@@ -91,7 +93,8 @@ def daily_airline_revenue(facts: DataFrame, flights: DataFrame) -> DataFrame:
 
     A booking counts for its flight's latest airline, and for the null airline if that is unknown.
     """
-    return revenue_totals(facts, flights).select("booking_date", "airline", *money.revenue_figures())
+    totals = revenue_totals(facts, flights)
+    return totals.select("booking_date", "airline", *money.revenue_figures())
 
 
 def stamped(rows: DataFrame, *inputs: DataFrame) -> DataFrame:

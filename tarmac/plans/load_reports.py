@@ -27,7 +27,7 @@ def day_actions(warehouse: Warehouse, day: date) -> DataFrame:
         table = warehouse.silver(entity)
         if entity.is_snapshot:
             before = table.read([write for write in table.writes() if write.mark < str(day)])
-            inactive = before.where("NOT is_active").select(entity.key, F.lit(True).alias("was_gone"))
+            inactive = before.where("NOT is_active").selectExpr(entity.key, "true AS was_gone")
             rows = table.read().where(F.col("update_timestamp") == run_time)
             rows = rows.join(inactive, entity.key, "left")
             action = (

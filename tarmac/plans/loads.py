@@ -151,7 +151,9 @@ def load_initial(
     return replay(spark, source_folder, warehouse_folder, INITIAL_DATE, INITIAL_DATE, entities)
 
 
-def load_day(spark: SparkSession, source_folder: str, warehouse_folder: str, day: date) -> Warehouse:
+def load_day(
+    spark: SparkSession, source_folder: str, warehouse_folder: str, day: date
+) -> Warehouse:
     """Apply one day's exports. The latest day may be repeated; an older one is refused."""
     warehouse = Warehouse(spark, warehouse_folder)
     newest = max(filter(None, map(warehouse.loaded_through, ENTITIES)), default=day)

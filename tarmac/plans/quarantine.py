@@ -63,7 +63,7 @@ def defects(source: FeedSource, entity: Entity, calendar: Calendar) -> DataFrame
 
 
 def keep(warehouse: Warehouse, entity: Entity, found: DataFrame) -> None:
-    """Add defects to the quarantine. A file that is there already is skipped, so retries are safe."""
+    """Add defects to the quarantine. Files that are there already are skipped, as on a retry."""
     table = warehouse.quarantine(entity)
     file = ["feed", "snapshot_date", "file_path"]
     table.append(unseen(found, table.read().select(*file).distinct(), file))

@@ -81,7 +81,7 @@ def resume_after_stop(
 
 
 def rebuilt_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace a flight dimension that missed the first half of the month by one made from bronze."""
+    """Rebuild from bronze a flight dimension that had missed the first half of the month."""
     warehouse = Warehouse.temporary(spark)
     exports = _export(FeedTables(spark, folder), [FLIGHTS])
     loads.replay(spark, exports, warehouse.folder, first=MID_MONTH, entities=[FLIGHTS])
@@ -239,7 +239,9 @@ def _new_warehouse(feeds: FeedTables) -> Warehouse:
     return warehouse
 
 
-def _export(feeds: FeedTables, entities: Sequence[Entity] = ENTITIES, day: date | None = None) -> str:
+def _export(
+    feeds: FeedTables, entities: Sequence[Entity] = ENTITIES, day: date | None = None
+) -> str:
     """Write the batches of one day, or of all days, to a new export folder and return its path."""
     exports = ExportFolder(feeds.spark, scratch_folder(feeds.spark, "exports"))
     wanted = F.col("snapshot_date") == day if day else F.lit(True)

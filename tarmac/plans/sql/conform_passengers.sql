@@ -18,7 +18,8 @@ SELECT
     CASE WHEN regexp_full_match(date_naissance, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
         AND date_naissance NOT LIKE '%0000' THEN try_strptime(date_naissance, '%d/%m/%Y')::DATE END,
     CASE WHEN regexp_full_match(date_inscription, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-        AND date_inscription NOT LIKE '%0000' THEN try_strptime(date_inscription, '%d/%m/%Y')::DATE END,
+        AND date_inscription NOT LIKE '%0000'
+        THEN try_strptime(date_inscription, '%d/%m/%Y')::DATE END,
     'FR',
     snapshot_date
 FROM passengers_fr

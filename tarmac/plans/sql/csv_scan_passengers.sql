@@ -21,7 +21,9 @@ SELECT
     record['id_passager'],
     record['prenom'],
     record['nom'],
-    CASE record['genre'] WHEN 'Homme' THEN 'Male' WHEN 'Femme' THEN 'Female' ELSE record['genre'] END,
+    CASE record['genre']
+        WHEN 'Homme' THEN 'Male' WHEN 'Femme' THEN 'Female' ELSE record['genre']
+    END,
     record['nationalite'],
     record['email'],
     CASE WHEN regexp_full_match(born, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')

@@ -1,4 +1,6 @@
-WITH latest AS (SELECT max(snapshot_date) AS day FROM raw_keys WHERE feed IN ('bookings', 'flights')),
+WITH latest AS (
+    SELECT max(snapshot_date) AS day FROM raw_keys WHERE feed IN ('bookings', 'flights')
+),
 old_flights AS (
     SELECT flight_id, arg_max_null(airline, snapshot_date) AS airline
     FROM flight_snapshots

@@ -1,5 +1,7 @@
 -- Each landed file as its header, its records as lists of fields, and the names its feed expects.
-WITH expected AS (SELECT feed, list(DISTINCT column_name) AS expected FROM raw_values GROUP BY feed),
+WITH expected AS (
+    SELECT feed, list(DISTINCT column_name) AS expected FROM raw_values GROUP BY feed
+),
 parsed AS (
     SELECT
         file_path,
@@ -16,5 +18,5 @@ parsed AS (
         ] AS lines
     FROM landed_files
 )
-SELECT file_path, feed, snapshot_date, expected, coalesce(lines[1], []) AS header, lines[2:] AS records
+SELECT * EXCLUDE (lines), coalesce(lines[1], []) AS header, lines[2:] AS records
 FROM parsed JOIN expected USING (feed)

@@ -59,7 +59,7 @@ class Warehouse:
         return self.silver(entity).marked_day()
 
     def summary(self) -> DataFrame:
-        """Control totals: the rows, inactive rows and euro revenue of each silver and gold table."""
+        """Control totals: rows, inactive rows and euro revenue of each silver and gold table."""
         tables = {f"silver_{entity.name}": self.silver(entity) for entity in ENTITIES}
         tables |= {name: self.gold(name) for name in GOLD_COLUMNS}
         return stack(_control_totals(name, table) for name, table in tables.items())

@@ -42,7 +42,7 @@ def fare_outliers(
 
 
 def _quartiles(fares: DataFrame, min_peers: int) -> DataFrame:
-    """Exact quartiles from each group's fare histogram; Spark's own hold a whole group in memory."""
+    """Exact quartiles from each group's histogram. Spark's own hold a whole group in memory."""
     histogram = fares.groupBy(*_PEERS, "cents").count()
     cumulated = running.running(
         histogram,

@@ -11,7 +11,9 @@ _ROUTE = ["origin_airport_id", "destination_airport_id"]
 _CUBE_AXES = ["month", "airline", "seat_class", "booking_channel"]
 
 
-def top_routes_per_airline(fact_booking: DataFrame, dim_flight: DataFrame, top: int = 3) -> DataFrame:
+def top_routes_per_airline(
+    fact_booking: DataFrame, dim_flight: DataFrame, top: int = 3
+) -> DataFrame:
     """Each airline's best routes by euro revenue, with their share of its revenue."""
     flights = dim_flight.select("flight_id", "airline", *_ROUTE).dropna()
     routes = materialize(

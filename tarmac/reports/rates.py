@@ -25,9 +25,8 @@ def dated_rate_conversion(fact_booking: DataFrame, daily_rates: DataFrame) -> Da
     """
     rates = usable_rates(daily_rates)
     next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    by_day = rates.withColumn("until", F.coalesce(F.date_sub(next_date, 1), "rate_date")).withColumn(
-        "day", F.explode(F.sequence("rate_date", "until"))
-    )
+    spans = rates.withColumn("until", F.coalesce(F.date_sub(next_date, 1), "rate_date"))
+    by_day = spans.withColumn("day", F.explode(F.sequence("rate_date", "until")))
     last_dates = rates.groupBy("currency").agg(F.max("rate_date").alias("last_rate_date"))
 
     booked = F.col("booking_date")

@@ -22,7 +22,9 @@ def revenue_by_month_currency(fact_booking: DataFrame) -> DataFrame:
     )
 
 
-def top_airlines_by_revenue(fact_booking: DataFrame, dim_flight: DataFrame, top: int = 10) -> DataFrame:
+def top_airlines_by_revenue(
+    fact_booking: DataFrame, dim_flight: DataFrame, top: int = 10
+) -> DataFrame:
     """The airlines with the most euro revenue. Bookings on unknown flights are left out."""
     revenue = _revenue_by(fact_booking, dim_flight, "flight_id", "airline").drop("avg_amount_eur")
     return largest(revenue, "revenue_eur", ["airline"], top)
@@ -47,7 +49,9 @@ def bookings_by_weekday(fact_booking: DataFrame) -> DataFrame:
     )
 
 
-def top_departure_airports(fact_booking: DataFrame, dim_airport: DataFrame, top: int = 10) -> DataFrame:
+def top_departure_airports(
+    fact_booking: DataFrame, dim_airport: DataFrame, top: int = 10
+) -> DataFrame:
     """The departure airports with the most bookings. Airports with equal labels count together."""
     labels = ["iata_code", "airport_name", "city"]
     counts = (

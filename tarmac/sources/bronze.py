@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model import FEEDS, Feed
+from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import first_per_key, stack, unseen
 from tarmac.sources import csv_text
 from tarmac.sources.export_paths import identify_exports, stray_files
 from tarmac.sources.feed_source import FeedSource
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Table, publish
 
 _FILE_COLUMNS = {
@@ -87,7 +89,7 @@ class Bronze(FeedSource):
         return self.layouts(feed).select("snapshot_date", lacks_columns.alias("lacks_columns"))
 
     def layouts(self, feed: Feed) -> DataFrame:
-        """A feed's files, with the sorted names that are `missing` from or `extra` in the header."""
+        """A feed's files, with the sorted names that are `missing` or `extra` in the header."""
         expected = F.lit(list(feed.columns))
         return self._files_of(feed).select(
             "file_path",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # All repetition is possessive, so a long field costs no backtracking and no stack. A quote opens a
-# quoted field only at the start of a field. Group 1 of a field is its text without the outer quotes.
+# quoted field only at the start of a field. A field's group 1 is its text without the outer quotes.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:(?<![^,\n])"{_INSIDE_QUOTES}"|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|[^,]*+)"?,'

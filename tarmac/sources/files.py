@@ -19,9 +19,6 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def create(self) -> None:
-        self._system.mkdirs(self._hadoop_path(self.path))
-
     def touch(self, name: str) -> None:
         """Create an empty file unless it exists."""
         self._system.createNewFile(self._child(name))

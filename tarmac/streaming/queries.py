@@ -62,7 +62,7 @@ def stream_booking_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_passenger_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver passengers, merged from two streams of which the French one lags at the restart."""
+    """The silver passengers, merged from two streams of which the French one runs behind."""
     warehouse = Warehouse.temporary(spark)
     first_ends = {
         ENGLISH_PASSENGER_FEED: MID_MONTH,
@@ -97,7 +97,7 @@ def _maintained(star: Star, view: BookingView) -> DataFrame:
 
 
 def _instalments(tables: FeedTables, first_ends: Mapping[Feed, date]) -> Iterator[ExportFolder]:
-    """Yield an export folder with each feed's batches up to its date, and again with all of them."""
+    """Yield an export folder with each feed's batches up to its date, and then with all."""
     exports = ExportFolder(tables.spark, scratch_folder(tables.spark, "exports"))
     day = F.col("snapshot_date")
     last_day = tables.latest_day(first_ends)

@@ -45,7 +45,8 @@ class HeldFeeds(FeedSource):
         return complete_through
 
     def records(self, feed: Feed) -> DataFrame:
-        texts = ", ".join(f"{name} string" for name in ("file_path", *feed.columns, "ragged_record"))
+        names = ("file_path", *feed.columns, "ragged_record")
+        texts = ", ".join(f"{name} string" for name in names)
         reader = self.exports.spark.read.schema(f"{texts}, snapshot_date date")
         return reader.parquet(self._path(feed))
 

@@ -1,7 +1,8 @@
 WITH gaps AS (
     SELECT
         *,
-        booking_date - lag(booking_date) OVER (PARTITION BY passenger_id ORDER BY booking_date) AS gap
+        booking_date - lag(booking_date) OVER (PARTITION BY passenger_id ORDER BY booking_date)
+            AS gap
     FROM fact_booking
     WHERE passenger_id IS NOT NULL AND booking_date IS NOT NULL
 ),

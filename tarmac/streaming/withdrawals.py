@@ -27,7 +27,7 @@ _ALERT_COLUMNS = {
 
 
 class WithdrawalAlerts:
-    """One alert per booking and withdrawal of its flight, unless that ended before the booking came.
+    """One alert per booking and withdrawal of its flight that had not ended when the booking came.
 
     An alert is dated by the later of the two events and depends on nothing after that day. Alerts
     are therefore settled up to the day that both feeds have completed, and how the feeds interleave
@@ -58,7 +58,8 @@ class WithdrawalAlerts:
         complete_through = held.take_in(FLIGHTS.feeds)
         days = held.calendar(FLIGHTS).between(last=complete_through)
         if days := days.after(self._listings.marked_day()):
-            listed = periods.fragments(conform.keyed_rows(held, FLIGHTS, days), "flight_id", [], days)
+            snapshots = conform.keyed_rows(held, FLIGHTS, days)
+            listed = periods.fragments(snapshots, "flight_id", [], days)
             pieces = periods.continued(self._listings.read(), listed, days)
             self._listings.replace(periods.join_adjacent(pieces, "flight_id", []), days.last)
         return complete_through

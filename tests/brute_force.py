@@ -11,7 +11,8 @@ def edit_distance(left: str, right: str) -> int:
     for row, letter in enumerate(left, start=1):
         above, costs = costs, [row]
         for column, other in enumerate(right):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != other)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 
@@ -31,11 +32,12 @@ def pagerank(edges: list[tuple], damping: float = 0.85) -> dict:
         weights[nodes.index(target), nodes.index(source)] = weight
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    jump = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(system, jump)))
 
 
 def dijkstra(start: str, start_cost: object, moves: Callable[[str, object], Iterable]) -> dict:
-    """The least cost of every other node; `moves` yields the (cost, node) pairs one step further."""
+    """The least cost of every other node; `moves` gives the (cost, node) pairs a step further."""
     best, queue = {}, [(start_cost, start)]
     while queue:
         cost, node = heapq.heappop(queue)

@@ -66,7 +66,9 @@ def as_csv(columns: list[str], rows: list[dict], **dialect) -> str:
     return text.getvalue()
 
 
-def write_export(folder: Path, feed: str, day_number: int, rows: list[dict], chunk: str = "") -> Path:
+def write_export(
+    folder: Path, feed: str, day_number: int, rows: list[dict], chunk: str = ""
+) -> Path:
     """Deliver one CSV file to an export folder."""
     path = folder / f"{export_stem(FEED[feed], day(day_number))}{chunk}.csv"
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -96,7 +98,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     days = [0, 1, 2, 9, 13, 15, 16, 22, 29, 30]
     clocks = ["00:00", "00:45:59", "01:30", "01:30:00", "07:30", "08:15", "23:15", "23:59", "24:00"]
     names = ["Ann", " ann", "Anne", "Zoé", "ZOÉ", "Zoe", 'Jo "J", Jr', "a\\b\nc", "李", "NA", " "]
-    births = [(2000, 2, 29), (2007, 9, 30), (2007, 10, 1), (2026, 10, 1), (1990, 2, 31), (1900, 1, 1)]
+    births = [(2000, 2, 29), (2007, 9, 30), (2007, 10, 1)]
+    births += [(2026, 10, 1), (1990, 2, 31), (1900, 1, 1)]
     emails = [f"{name}{n}@mail.example" for n in range(20) for name in ("user", " USER")]
     people = [names, names, ["Male", "Homme", "Femme", "femme"], ["Landish", "Landais"], emails]
     iso_dates = [form.format(*birth) for birth in births for form in ("{}-{}-{}", "{}-{:02}-{:02}")]

@@ -85,5 +85,6 @@ def test_heavy_keys(spark, folder):
 def test_heavy_keys_among_far_more_values_than_counters(spark):
     slot = F.col("id") % 1000
     key = F.when(slot < 5, "heavy").when(slot < 8, "light").otherwise(F.col("id").cast("string"))
-    (found,) = estimates.heavy_keys(spark.range(400_000).select(key.alias("key")), ["key"]).collect()
+    rows = spark.range(400_000).select(key.alias("key"))
+    (found,) = estimates.heavy_keys(rows, ["key"]).collect()
     assert tuple(found) == ("key", "heavy", pytest.approx(2000, abs=400))

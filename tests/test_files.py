@@ -83,8 +83,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert rows_of(read_csv(spark, [content], ["a", "b"])) == [(long_text, "x", None)]
 
 
-def test_exported_rows_come_back_unchanged_from_bronze_and_from_a_stream(spark, warehouse, tmp_path):
-    names = [" pad ", 'q"q', '""', "a,b", "l\nf", "c\rr", "c\r\nl", "back\\", "#", "NA", "\0", "", None]
+def test_exported_rows_come_back_unchanged_from_bronze_and_a_stream(spark, warehouse, tmp_path):
+    names = [" pad ", 'q"q', '""', "a,b", "l\nf", "c\rr", "c\r\nl", "back\\", "#", "NA", "\0"]
+    names += ["", None]
     rows = [row("airports", name, number % 3, city=name) for number, name in enumerate(names)]
     tables = FeedTables(spark, write_tables(tmp_path / "tables", airports=rows))
     exports = ExportFolder(spark, str(tmp_path / "exports"))
@@ -110,7 +111,7 @@ def test_a_landed_file_is_never_refreshed(warehouse, tmp_path):
     assert (landed.nb_bytes, landed.sha256) == (len(original), hashlib.sha256(original).hexdigest())
 
 
-def test_an_inbox_lands_first_deliveries_once_and_lists_strays_and_missing_columns(spark, warehouse):
+def test_an_inbox_lands_first_deliveries_once_and_lists_what_is_wrong(spark, warehouse):
     files = inbox(
         ("init/airports.csv", "airport_id,iata_code,city\n"),
         ("init/airports.csv", AIRPORT_HEADER),

@@ -40,7 +40,7 @@ def evaluate(spark, function, schema: str, cases) -> list:
         ),
     ],
 )
-def test_parsers_accept_only_the_exported_forms(spark, configure, ansi, parse, readable, unreadable):
+def test_parsers_accept_only_exported_forms(spark, configure, ansi, parse, readable, unreadable):
     configure({"spark.sql.ansi.enabled": ansi})
     expected = readable | dict.fromkeys([*unreadable, None])
     assert evaluate(spark, parse, "raw string", expected) == list(expected.values())
@@ -57,7 +57,8 @@ def test_duration_counts_minute_boundaries_and_rolls_over_midnight(spark):
     }
 
     def timing(departure, arrival):
-        return F.struct(dates.duration_minutes(departure, arrival), dates.is_overnight(departure, arrival))
+        minutes = dates.duration_minutes(departure, arrival)
+        return F.struct(minutes, dates.is_overnight(departure, arrival))
 
     assert evaluate(spark, timing, "a string, b string", expected) == list(expected.values())
 
@@ -72,7 +73,8 @@ def test_completed_years_around_birthdays(spark):
         (date(2026, 9, 30), date(2025, 9, 30)): -1,
         (None, date(2025, 9, 30)): None,
     }
-    assert evaluate(spark, dates.completed_years, "a date, b date", expected) == [*expected.values()]
+    found = evaluate(spark, dates.completed_years, "a date, b date", expected)
+    assert found == list(expected.values())
 
 
 def test_age_brackets_at_their_borders(spark):
@@ -106,7 +108,8 @@ def test_conversion_of_extreme_values(spark):
 
 
 def test_totals_and_means_are_exact(spark):
-    fares = spark.createDataFrame([(0.1,), (0.2,), (None,), (-4.31,), (-0.01,)], "amount_eur double")
+    amounts = [(0.1,), (0.2,), (None,), (-4.31,), (-0.01,)]
+    fares = spark.createDataFrame(amounts, "amount_eur double")
     figures = fares.agg(*money.additive_totals()).select(*money.revenue_figures())
     assert tuple(figures.first()) == (5, -4.02, -1.01)
 

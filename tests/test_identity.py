@@ -49,7 +49,8 @@ def test_identity_clusters_equal_the_closure_of_all_links(spark, folder):
 def test_an_email_links_twenty_passengers_but_not_twenty_one(spark, tmp_path):
     def holders(count: int) -> list[dict]:
         email = f"desk{count}@mail.example"
-        return [row("passengers_en", f"{count}-{n}", 0, email=email, last_name="") for n in range(count)]
+        keys = [f"{count}-{n}" for n in range(count)]
+        return [row("passengers_en", key, 0, email=email, last_name="") for key in keys]
 
     french = [row("passengers_fr", "alone", 0)]
     folder = write_tables(tmp_path, passengers_en=holders(20) + holders(21), passengers_fr=french)
@@ -63,7 +64,8 @@ def test_namesakes_are_all_paired_across_tiles(spark, tmp_path, monkeypatch):
     english = [row("passengers_en", f"E{n}", 0, first_name=spellings[n % 4]) for n in range(30)]
     french = [row("passengers_fr", "F1", 0, prenom="Ánn", nom="Lee")]
     folder = write_tables(tmp_path, passengers_en=english, passengers_fr=french)
-    assert_matches_statement(queries.similar_passengers(spark, folder), folder, "similar_passengers")
+    pairs = queries.similar_passengers(spark, folder)
+    assert_matches_statement(pairs, folder, "similar_passengers")
 
 
 def test_linkage_finds_altered_copies_and_not_relatives(spark, tmp_path):
@@ -77,14 +79,16 @@ def test_linkage_finds_altered_copies_and_not_relatives(spark, tmp_path):
 
     first_names, countries = [word() for _ in range(40)], [word() for _ in range(8)]
     people = [
-        [rng.choice(first_names), word(), rng.choice(countries), f"{word()}@mail.example", birthday()]
+        [rng.choice(first_names), word(), rng.choice(countries), f"{word()}@x.example", birthday()]
         for _ in range(600)
     ]
     copies = [list(person) for person in people[:100]]
     for number, copy in enumerate(copies):
         field, altered = [(0, copy[0][:-1]), (1, word()), (3, None), (4, birthday())][number % 4]
         copy[field] = altered
-    relatives = [[word(), last, country, None, birthday()] for _, last, country, *_ in people[100:160]]
+    relatives = [
+        [word(), last, country, None, birthday()] for _, last, country, *_ in people[100:160]
+    ]
     born_together = [[first, word(), word(), word(), born] for first, *_, born in people[160:180]]
 
     english = [

@@ -97,7 +97,7 @@ def test_an_unreadable_value_is_quarantined_with_its_row(replayed):
     assert json.loads(defect.raw_row)["flight_id"] == "gone"
 
 
-def test_loading_day_by_day_equals_a_replay_and_is_safe_to_repeat(spark, exports, replayed, warehouse):
+def test_loading_day_by_day_equals_a_replay_and_can_repeat(spark, exports, replayed, warehouse):
     loads.load_initial(spark, exports, warehouse.folder)
     for number in (1, 3, 3):
         loads.load_day(spark, exports, warehouse.folder, day(number))

@@ -86,7 +86,8 @@ def test_forecast_beats_the_four_week_mean(gold_tables, tmp_path):
 
     found = rows_of(forecast_demand(*gold_tables, str(tmp_path)))
     assert [row[:3] for row in found] == [(a, d, counts[a, d]) for a in airlines for d in week]
-    means = {a: np.mean([counts[a, TRAINING_END - timedelta(n)] for n in range(28)]) for a in airlines}
+    four_weeks = [TRAINING_END - timedelta(days) for days in range(28)]
+    means = {airline: np.mean([counts[airline, d] for d in four_weeks]) for airline in airlines}
     error = sum(abs(forecast - actual) for _, _, actual, forecast in found)
     assert error <= 0.9 * sum(abs(means[airline] - actual) for airline, _, actual, _ in found)
 
@@ -122,7 +123,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, tmp_path, t
     nb_hits = nb_baseline_hits = 0
     for passenger, visited in before.items():
         candidates = [airport for airport in by_popularity if airport not in visited]
-        assert len(picks[passenger]) == len({*picks[passenger]} & {*candidates}) == len(candidates[:5])
+        valid_picks = set(picks[passenger]) & set(candidates)
+        assert len(picks[passenger]) == len(valid_picks) == len(candidates[:5])
         nb_hits += bool(later[passenger] & set(picks[passenger]))
         nb_baseline_hits += bool(later[passenger] & set(candidates[:5]))
     assert nb_hits >= min_lift * nb_baseline_hits

@@ -64,7 +64,10 @@ def test_earliest_arrival(spark, folder):
 
 
 def test_airport_rank(spark, folder):
-    ends = "SELECT flight_id, origin_airport_id a, destination_airport_id b FROM result WHERE a <> b"
+    ends = """
+        SELECT flight_id, origin_airport_id, destination_airport_id FROM result
+        WHERE origin_airport_id <> destination_airport_id
+    """
     routes = {flight: (a, b) for flight, a, b in stated(folder, "dim_flight", ends)}
     booked = stated(folder, "silver_bookings", "SELECT flight_id FROM result")
     trips = [routes[flight] for (flight,) in booked if flight in routes]

@@ -3,7 +3,6 @@
 import itertools
 import random
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,7 +83,8 @@ def test_turnover_equals_set_differences(spark, long_history):
         expected.append((day(number), *counts))
         before, seen = held, seen | held
     calendar = Calendar(map(day, long_history))
-    assert_same_rows(periods.turnover(snapshot_rows(spark, long_history), "key", calendar), expected)
+    found = periods.turnover(snapshot_rows(spark, long_history), "key", calendar)
+    assert_same_rows(found, expected)
 
 
 def test_running_folds_carry_across_blocks(spark):
@@ -143,5 +143,4 @@ def test_pagerank_solves_the_linear_system_in_one_block_or_many(spark, edges_per
     frame = spark.createDataFrame(edges, "source string, target string, weight int")
     found = dict(pagerank(frame, damping, 1e-7, edges_per_block).collect())
     expected = brute_force.pagerank(edges, damping)
-    assert found.keys() == expected.keys()
-    assert np.allclose([found[node] for node in expected], list(expected.values()), rtol=1e-6, atol=0)
+    assert found == pytest.approx(expected, rel=1e-6)

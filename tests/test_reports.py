@@ -24,7 +24,8 @@ def test_labels_ascend_with_nulls_last(gold_tables):
     assert (weekdays[0], weekdays[-2:]) == ("Monday", ["Sunday", None])
     days = column(sales.daily_booking_trend(facts), "booking_date")
     assert days == sorted(days)
-    assert column(sales.revenue_by_age_bracket(facts, passengers), "age_bracket")[-2:] == ["65+", "<18"]
+    brackets = column(sales.revenue_by_age_bracket(facts, passengers), "age_bracket")
+    assert brackets[-2:] == ["65+", "<18"]
 
 
 def test_measures_descend(gold_tables):

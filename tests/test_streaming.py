@@ -99,7 +99,8 @@ def test_a_late_booking_unites_two_sessions(exports, deliver, warehouse):
 def test_a_passenger_day_waits_until_both_systems_have_completed_it(exports, deliver, warehouse):
     def merged() -> dict:
         merge_passengers(exports, warehouse)
-        return dict(warehouse.silver(PASSENGERS).read().select("passenger_id", "is_active").collect())
+        stored = warehouse.silver(PASSENGERS).read()
+        return dict(stored.select("passenger_id", "is_active").collect())
 
     for number, keys in enumerate([["E1", "E2"], ["skipped"], ["E1"]]):
         deliver("passengers_en", number, *keys)

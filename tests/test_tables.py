@@ -48,7 +48,8 @@ def test_a_failed_write_changes_neither_rows_nor_mark(table, frame):
 
 def test_data_files_of_an_unfinished_write_are_ignored(table, frame):
     table.append(frame(("a", 1)))
-    unmarked = frame(("b", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    success_marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = frame(("b", 2)).write.option(success_marker, False)
     unmarked.parquet(f"{table.path}/write=000002_append__0badc0de")
     table.append(frame(("c", 3)))
     assert rows_of(table.read()) == [("a", 1), ("c", 3)]
