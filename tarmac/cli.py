@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "inbox": {"help": "Parquet table of file_id, file_path, delivered_at and content"},
     "tables": {"help": "folder with one Parquet table per feed"},
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "statement": {"help": "for example: SELECT count(*) FROM fact_booking"},
     "stream": {"choices": ["bookings", "passengers", "departures", "withdrawals"]},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first batch date"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last batch date"},
@@ -59,6 +60,13 @@ def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
     ).summary()
 
 
+def _land(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy export files into bronze without loading them, and count what is there."""
+    warehouse = Warehouse(spark, args.warehouse)
+    loads.land(warehouse, args.exports, args.first, args.last, _entities(args))
+    return warehouse.bronze.files.read().groupBy("feed").count()
+
+
 def _inbox(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land and load a table of delivered files."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -104,6 +112,12 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.run_report(args.name, Warehouse(spark, args.warehouse))
 
 
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a Spark SQL statement on the silver and gold tables of a warehouse."""
+    Warehouse(spark, args.warehouse).create_views()
+    return spark.sql(args.statement)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job from start to end on a folder of feed tables, without a warehouse."""
     return catalog.all_queries()[args.name](spark, args.tables)
@@ -134,11 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init, "exports", "warehouse", "--only")
     add("day", _day, "exports", "warehouse", "day")
     add("replay", _replay, "exports", "warehouse", "--first", "--last", "--only", "--strict")
+    add("land", _land, "exports", "warehouse", "--first", "--last", "--only")
     add("inbox", _inbox, "inbox", "warehouse")
     add("rebuild", _rebuild, "warehouse", "--only")
     add("refresh", _refresh, "warehouse")
     add("follow", _follow, "stream", "exports", "warehouse")
     add("report", _report, "warehouse", jobs=catalog.REPORTS)
+    add("sql", _sql, "warehouse", "statement")
     add("query", _query, "tables", jobs=catalog.all_queries())
     return parser
 

@@ -5,48 +5,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model import BOOKINGS, FLIGHTS, MID_MONTH
+from tarmac.model import BOOKINGS, FLIGHTS, LIFECYCLE_COLUMNS, MID_MONTH
 from tarmac.operators.keys import unseen
 from tarmac.operators.snapshots import transitions
 from tarmac.plans import conform, silver
 from tarmac.sources.feed_tables import FeedTables
 
 
-def pending_flight_upserts(spark: SparkSession, folder: str, after: date = MID_MONTH) -> DataFrame:
+def pending_flight_upserts(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The flights that would be inserted, or overwritten with different values."""
-    old, new = (
-        F.struct(*(f"{side}.{name}" for name in FLIGHTS.attributes)) for side in ("before", "after")
-    )
+    old, new = (F.col(side).dropFields(*LIFECYCLE_COLUMNS) for side in ("before", "after"))
     is_upserted = F.col("before").isNull() | (old != new)
-    flights = _flight_transitions(spark, folder, after)
+    flights = _flight_transitions(spark, folder, day)
     return flights.where(is_upserted).select("flight_id", "after.*")
 
 
-def pending_deactivations(spark: SparkSession, folder: str, after: date = MID_MONTH) -> DataFrame:
+def pending_deactivations(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The active flights that would be soft-deleted."""
-    flights = _flight_transitions(spark, folder, after)
+    flights = _flight_transitions(spark, folder, day)
     return flights.where("before.is_active AND NOT after.is_active").select("flight_id", "after.*")
 
 
-def pending_reactivations(spark: SparkSession, folder: str, after: date = MID_MONTH) -> DataFrame:
+def pending_reactivations(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The soft-deleted flights that would be active again."""
-    flights = _flight_transitions(spark, folder, after)
+    flights = _flight_transitions(spark, folder, day)
     return flights.where("after.is_active AND NOT before.is_active").select("flight_id", "after.*")
 
 
-def pending_bookings(spark: SparkSession, folder: str, after: date = MID_MONTH) -> DataFrame:
+def pending_bookings(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The bookings that would be appended, because no earlier batch had their id."""
     feeds = FeedTables(spark, folder)
     calendar = feeds.calendar(BOOKINGS)
-    loaded = conform.keyed_rows(feeds, BOOKINGS, calendar.between(last=after))
-    incoming = silver.first_sightings(feeds, BOOKINGS, calendar.after(after))
+    loaded = conform.keyed_rows(feeds, BOOKINGS, calendar.between(last=day))
+    incoming = silver.first_sightings(feeds, BOOKINGS, calendar.after(day))
     return unseen(incoming, loaded.select("booking_id").distinct(), ["booking_id"])
 
 
-def _flight_transitions(spark: SparkSession, folder: str, after: date) -> DataFrame:
+def _flight_transitions(spark: SparkSession, folder: str, day: date) -> DataFrame:
     feeds = FeedTables(spark, folder)
     calendar = feeds.calendar(FLIGHTS)
-    loaded, pending = calendar.between(last=after), calendar.after(after)
+    loaded, pending = calendar.between(last=day), calendar.after(day)
     stored = silver.current_dimension(feeds, FLIGHTS, loaded)
     incoming = silver.current_dimension(feeds, FLIGHTS, pending)
     return transitions(stored, incoming, "flight_id", pending)

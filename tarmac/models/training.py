@@ -58,7 +58,7 @@ class LinearModel:
             .agg(F.avg("label").alias("label"), F.sum("weight").alias("weight"))
         )
         estimator = GeneralizedLinearRegression(
-            family=family, regParam=penalty, weightCol="weight", tol=1e-3
+            family=family, regParam=penalty, weightCol="weight", tol=1e-3, maxIter=10
         )
         estimator.fit(self._vectors(cells)).save(self._path)
 

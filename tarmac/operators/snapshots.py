@@ -14,7 +14,7 @@ month of snapshots therefore takes one aggregation and one join, the same as a s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import midnight
@@ -62,19 +62,26 @@ def transitions(stored: DataFrame, newer: DataFrame, key: str, calendar: Calenda
     A key in `newer` takes all its values from there, nulls included, and keeps its first
     `insert_timestamp`. An active key that is not there was deleted by the first of the snapshots.
     """
-    values = [name for name in stored.columns if name != key]
-    both = stored.select(key, F.struct(*values).alias("before")).join(
-        newer.select(key, F.struct(*values).alias("new")), key, "full"
-    )
-    old, new = F.col("before"), F.col("new")
-    upserted = new.withField(
-        "insert_timestamp", F.coalesce("before.insert_timestamp", "new.insert_timestamp")
-    )
-    deactivated = (
-        old.withField("is_active", F.lit(False))
-        .withField("deleted_date", calendar.day_at(0))
-        .withField("update_timestamp", midnight(calendar.day_at(0)))
+    names = [name for name in stored.columns if name != key]
+    old = {name: F.col(f"old.{name}") for name in names}
+    new = {name: F.col(f"new.{name}") for name in names}
+    new["insert_timestamp"] = F.coalesce(old["insert_timestamp"], new["insert_timestamp"])
+    deactivated = {
+        "is_active": F.lit(False),
+        "deleted_date": calendar.day_at(0),
+        "update_timestamp": midnight(calendar.day_at(0)),
+    }
+    is_seen = new["is_active"].isNotNull()
+
+    def after(name: str) -> Column:
+        value = F.when(is_seen, new[name])
+        if calendar and name in deactivated:
+            value = value.when(old["is_active"], deactivated[name])
+        return value.otherwise(old[name]).alias(name)
+
+    both = stored.alias("old").join(newer.alias("new"), key, "full")
+    return both.select(
+        key,
+        F.when(old["is_active"].isNotNull(), F.struct(*old.values())).alias("before"),
+        F.struct(*map(after, names)).alias("after"),
     )
-    has_left = old["is_active"] & F.lit(bool(calendar))
-    after = F.when(new.isNotNull(), upserted).when(has_left, deactivated).otherwise(old)
-    return both.select(key, "before", after.alias("after"))

@@ -26,7 +26,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     judged = running.running(
         deliveries.withColumn("claim", claim),
         ["feed"],
-        F.to_date("delivered_at"),
+        F.struct(F.to_date("delivered_at"), F.hour("delivered_at")),
         order,
         {"leader": running.minimum("claim")},
     )

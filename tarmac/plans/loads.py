@@ -7,7 +7,7 @@ batches are skipped and unfinished writes are invisible.
 
 import logging
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -120,6 +120,7 @@ def load_silver_strictly(
     if stop:
         _, found = findings[stop.entity]
         quarantine.keep(warehouse, stop.entity, found.where(Calendar([stop.day]).holds()))
+        _record_refusals(warehouse, [Refusal(stop.entity.name, stop.day, "defects")])
         raise BadBatchError(stop)
 
 
@@ -191,7 +192,10 @@ def backfill(
 
 
 def rebuild(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Make silver and gold anew from bronze alone. This takes in files once refused as stale."""
+    """Make silver and gold anew from bronze alone. This takes in files once refused as stale.
+
+    Streams do not pass through bronze, so `land` their files first.
+    """
     run_each(warehouse.spark, partial(silver.rebuild, warehouse, warehouse.bronze), entities)
     gold.publish(warehouse, entities)
 
@@ -199,12 +203,9 @@ def rebuild(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None
 def _unfinished(
     warehouse: Warehouse, source: FeedSource, entity: Entity, first: date, last: date
 ) -> list[Batch]:
-    loaded_through = warehouse.loaded_through(entity)
-    return [
-        batch
-        for batch in source.batches(entity)
-        if first <= batch.day <= last and (loaded_through is None or batch.day > loaded_through)
-    ]
+    if loaded_through := warehouse.loaded_through(entity):
+        first = max(first, loaded_through + timedelta(days=1))
+    return source.batches(entity, first, last)
 
 
 def _loadable(batches: Iterable[Batch]) -> Calendar:

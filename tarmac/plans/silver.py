@@ -16,6 +16,9 @@ from tarmac.plans import conform, quarantine
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feed_source import FeedFrames, FeedSource
 
+# Keys are broadcast as 8-byte hashes, so this many take about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def current_dimension(
     source: FeedSource, entity: Entity, calendar: Calendar, repeats_are_copies: bool = False
@@ -45,14 +48,22 @@ def derive(source: FeedSource, entity: Entity, calendar: Calendar) -> DataFrame:
     return (current_dimension if entity.is_snapshot else first_sightings)(source, entity, calendar)
 
 
-def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Calendar) -> None:
+def apply(
+    warehouse: Warehouse,
+    source: FeedSource,
+    entity: Entity,
+    calendar: Calendar,
+    nb_records: int | None = None,
+) -> None:
     """Load the batches in `calendar` into the stored table, all of them or none.
 
-    Snapshots must be newer than the stored state. Bookings may be of any date.
+    Snapshots must be newer than the stored state. Bookings may be of any date. If the caller has
+    counted `nb_records` and they are few, the stored bookings are scanned but not shuffled.
     """
+    table = warehouse.silver(entity)
     if not calendar:
+        table.create_if_missing()
         return
-    table = warehouse.silver(entity)
     loaded_through = warehouse.loaded_through(entity)
     if entity.is_snapshot and loaded_through and calendar.first <= loaded_through:
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
@@ -65,11 +76,22 @@ def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Ca
     if entity.is_snapshot:
         table.replace(merge_current(table.read(), incoming, entity.key, calendar), mark)
     else:
-        table.append(incoming.join(table.read(), entity.key, "left_anti"), mark)
+        stored = table.read()
+        if nb_records is not None and nb_records <= MAX_BROADCAST_KEYS:
+            stored = _possible_matches(stored, conform.keyed_rows(batches, entity), entity.key)
+        table.append(incoming.join(stored, entity.key, "left_anti"), mark)
 
 
 def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
     """Replace the stored table with what all batches of `source` give."""
     calendar = source.calendar(entity)
+    loaded_through = warehouse.loaded_through(entity)
+    if loaded_through and loaded_through not in calendar.days:
+        raise ValueError(f"a rebuild would lose the {entity.name} of {loaded_through}")
     quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
     warehouse.silver(entity).replace(derive(source, entity, calendar), calendar.last)
+
+
+def _possible_matches(stored: DataFrame, sent: DataFrame, key: str) -> DataFrame:
+    hashes = F.broadcast(sent.select(F.xxhash64(key).alias("sent_hash")))
+    return stored.join(hashes, F.xxhash64(key) == F.col("sent_hash"), "left_semi")

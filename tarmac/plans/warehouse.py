@@ -58,11 +58,19 @@ class Warehouse:
         """The date of the entity's last finished batch. Earlier batches are finished too."""
         return self.silver(entity).marked_day()
 
+    def tables(self) -> dict[str, Table]:
+        """The four silver and six gold tables by name."""
+        silver = {f"silver_{entity.name}": self.silver(entity) for entity in ENTITIES}
+        return silver | {name: self.gold(name) for name in GOLD_COLUMNS}
+
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def summary(self) -> DataFrame:
         """Control totals: rows, inactive rows and euro revenue of each silver and gold table."""
-        tables = {f"silver_{entity.name}": self.silver(entity) for entity in ENTITIES}
-        tables |= {name: self.gold(name) for name in GOLD_COLUMNS}
-        return stack(_control_totals(name, table) for name, table in tables.items())
+        return stack(_control_totals(name, table) for name, table in self.tables().items())
 
 
 def _control_totals(name: str, table: Table) -> DataFrame:

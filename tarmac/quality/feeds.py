@@ -15,6 +15,7 @@ from tarmac.operators.keys import stack
 from tarmac.plans import conform
 from tarmac.sources.export_paths import export_path
 from tarmac.sources.feed_source import FeedSource
+from tarmac.sources.literals import literal_rows
 
 
 def profile(source: FeedSource, feeds: Sequence[Feed]) -> DataFrame:
@@ -40,12 +41,13 @@ def profile(source: FeedSource, feeds: Sequence[Feed]) -> DataFrame:
             F.count(value).alias("nb_distinct"),
             F.max(F.length(value)).alias("max_length"),
             heaviest(value, count).alias("top_value"),
-            F.max(F.when(value.isNull(), 0).otherwise(count)).alias("top_count"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
         )
     )
-    feed_name, column_name = (F.get(F.lit(list(labels)), "index") for labels in zip(*names))
-    named = figures.select(feed_name.alias("feed"), column_name.alias("column_name"), "*")
-    return named.drop("index")
+    numbered = [(index, *name) for index, name in enumerate(names)]
+    columns = literal_rows(cells.sparkSession, ["index", "feed", "column_name"], numbered)
+    counts = ["nb_rows", "nb_missing", "nb_distinct", "top_count"]
+    return columns.join(figures, "index", "left").fillna(0, counts).drop("index")
 
 
 def key_violations(source: FeedSource, entity: Entity) -> DataFrame:
@@ -109,7 +111,9 @@ def batch_status(
         .select(F.explode(F.lit([feed.name for feed in records])).alias("feed"))
         .withColumn("snapshot_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
     )
-    delivered = deliveries.groupBy(*batch).agg(F.min("delivered_at").alias("first_delivered_at"))
+    delivered = deliveries.groupBy("file_path").agg(
+        F.min("delivered_at").alias("first_delivered_at")
+    )
     status = (
         F.when(F.col("count") > 0, "ready")
         .when(F.col("first_delivered_at").isNotNull(), "empty")
@@ -117,10 +121,11 @@ def batch_status(
     )
     return (
         expected.join(counts, batch, "full")
-        .join(delivered, batch, "left")
+        .withColumn("file_path", export_path(F.col("feed"), F.col("snapshot_date")))
+        .join(delivered, "file_path", "left")
         .select(
             *batch,
-            export_path(F.col("feed"), F.col("snapshot_date")).alias("file_path"),
+            "file_path",
             F.coalesce("count", F.lit(0)).alias("nb_rows"),
             "first_delivered_at",
             status.alias("status"),

@@ -49,7 +49,7 @@ def snapshot_select(spark: SparkSession, folder: str) -> DataFrame:
         return bronze.store_rows(feed, tables.table(feed.name))
 
     records = dict(zip(FEEDS, run_each(spark, stored, FEEDS)))
-    return feeds.batch_status(records, tables.deliveries(), INITIAL_DATE, MONTH_END)
+    return feeds.batch_status(records, tables.table("deliveries"), INITIAL_DATE, MONTH_END)
 
 
 def ignored_resends(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
 def bookings_on_inactive_flights(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings, passengers and revenue that sit on each withdrawn flight."""
     star = Star(spark, folder)
-    return airlines.bookings_on_inactive_flights(star.fact_booking, star.dim_flight)
+    return airlines.bookings_on_inactive_flights(star.fact_booking, *star.stored(FLIGHTS))
 
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:

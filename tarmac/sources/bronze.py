@@ -61,7 +61,8 @@ class Bronze(FeedSource):
         """
         exports = _exports_of(files, feeds).withColumn("file_id", F.lit(None))
         if self.files.writes():
-            new = self._not_landed(exports)
+            landed = self.files.read().where(Calendar.of(exports).holds())
+            new = _list_new(exports, landed)
             exports = exports.where(Calendar.of(new).holds()).join(new, "file_path", "left_semi")
         return self._store(exports)
 
@@ -73,7 +74,7 @@ class Bronze(FeedSource):
         deliveries = inbox.drop("content")
         self.strays.append(unseen(stray_files(deliveries), self.strays.read(), ["file_id"]))
         first = first_per_key(deliveries, ["file_path"], ["delivered_at", "file_id"])
-        new = inbox.join(self._not_landed(first), "file_id", "left_semi")
+        new = inbox.join(_list_new(first, self.files.read()), "file_id", "left_semi")
         return self._store(_exports_of(new, feeds))
 
     def store_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
@@ -144,14 +145,15 @@ class Bronze(FeedSource):
     def _files_of(self, feed: Feed) -> DataFrame:
         return self.files.read().where(F.col("feed") == feed.name)
 
-    def _not_landed(self, files: DataFrame) -> DataFrame:
-        """The list of new files. It is worked out apart, so that their content is not shuffled."""
-        return materialize(unseen(files.drop("content"), self.files.read(), ["file_path"]))
-
     def _store(self, exports: DataFrame) -> DataFrame:
         header = csv_text.header_names(F.col("content").cast("binary"))
         return self.files.read([self.files.append(exports.withColumn("header", header))])
 
 
+def _list_new(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """The files that are not landed. The list is made apart, so that no content is shuffled."""
+    return materialize(unseen(files.drop("content"), landed, ["file_path"]))
+
+
 def _exports_of(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return identify_exports(files).where(F.col("feed").isin([feed.name for feed in feeds]))

@@ -1,18 +1,23 @@
 """A folder of CSV exports, laid out the way the source systems deliver it."""
 
-import re
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model import INITIAL_DATE, Feed
-from tarmac.sources.export_paths import export_date, export_stem, relative_path
+from tarmac.sources.export_paths import (
+    MONTH_GLOB,
+    export_date,
+    export_glob,
+    export_stem,
+    globbed_date,
+    relative_path,
+)
 from tarmac.sources.files import Folder
 
 # A file is the unit of reading, so batches are cut into chunks of some megabytes.
-ROWS_PER_CHUNK = 50_000
+ROWS_PER_CHUNK = 100_000
 
 
 class ExportFolder:
@@ -28,9 +33,9 @@ class ExportFolder:
 
         The range is applied to the folder listing, so other files are never opened.
         """
-        folders = self._folder.glob("{init,[0-9][0-9][0-9][0-9]-[0-9][0-9]}")
+        folders = self._folder.glob(f"{{init,{MONTH_GLOB}}}")
         paths = [f"{self.path}/{name}" for name in folders] or [self.path]
-        listed = self.spark.read.format("binaryFile").load(paths)
+        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=bool(folders))
         path = relative_path(F.col("_metadata.file_path"))
         return listed.where(export_date(path).between(str(first), str(last))).select(
             path.alias("file_path"),
@@ -45,28 +50,26 @@ class ExportFolder:
         """
         schema = ", ".join(f"{name} string" for name in (*feed.columns, "ragged_record"))
         records = self.spark.readStream.schema(schema).csv(
-            f"{self.path}/*/",
+            f"{self.path}/{export_glob(feed)}",
             header=True,
             enforceSchema=False,
             multiLine=True,
             escape='"',
             columnNameOfCorruptRecord="ragged_record",
-            pathGlobFilter=f"{feed.name}*.csv",
         )
-        path = relative_path(F.col("_metadata.file_path"))
         fits = F.col("ragged_record").isNull()
-        return records.where(export_date(path).isNotNull()).select(
-            path.alias("file_path"),
-            export_date(path).alias("snapshot_date"),
+        return records.select(
+            F.col("_metadata.file_name").alias("file_path"),
+            globbed_date(feed, F.col("_metadata.file_path")).alias("snapshot_date"),
             *(F.when(fits, F.col(name)).alias(name) for name in feed.columns),
             "ragged_record",
-        )
+        ).where("snapshot_date IS NOT NULL")
 
     def write(self, feed: Feed, rows: DataFrame) -> None:
-        """Export a feed's rows as chunked CSV files, one batch per `snapshot_date`.
+        """Export a feed's rows as CSV files, one folder of chunks per `snapshot_date`.
 
-        Spark cannot choose file names, so the chunks are written aside and then renamed. A reader
-        of the folder thereby never sees half a file.
+        All days are written aside in one job and then renamed in date order, so that a reader sees
+        each batch appear as a whole.
         """
         staging = self._folder.temporary_child("_writing")
         (
@@ -82,11 +85,9 @@ class ExportFolder:
                 emptyValue="",
             )
         )
-        nb_chunks = Counter()
-        for chunk in self._folder.glob(f"{staging}/chunks/snapshot_date=*/part-*"):
-            day = date.fromisoformat(re.search(r"snapshot_date=([^/]+)/", chunk)[1])
-            nb_chunks[day] += 1
-            self._folder.move(chunk, f"{export_stem(feed, day)}.{nb_chunks[day]:06d}.csv")
+        for batch in self._folder.glob(f"{staging}/chunks/snapshot_date=*"):
+            day = date.fromisoformat(batch.rpartition("=")[2])
+            self._folder.move(batch, f"{export_stem(feed, day)}.csv")
 
     def declare_complete(self, feed: Feed, day: date) -> None:
         """Tell readers that no further file of `feed` dated `day` or earlier will come."""

@@ -2,6 +2,9 @@
 
 The initial batch is `init/FEED.csv` and a daily one `YYYY-MM/FEED_YYYY-MM-DD.csv`. A large export
 comes as numbered chunks, each with its own header: `2025-10/flights_2025-10-01.000017.csv`.
+
+A batch that a Spark job exported is a folder of that name with `part-` files in it. These count as
+its chunks.
 """
 
 from datetime import date
@@ -13,9 +16,12 @@ from tarmac.functions.dates import year_month
 from tarmac.functions.parsing import parse_iso_date
 from tarmac.model import FEEDS, INITIAL_DATE, Feed
 
+MONTH_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
+
 _FEED = "(" + "|".join(feed.name for feed in FEEDS) + ")"
 _INITIAL_STEM = rf"\Ainit/{_FEED}"
 _DAILY_STEM = rf"\A([0-9]{{4}}-[0-9]{{2}})/{_FEED}_(\1-[0-9]{{2}})"
+_PART_FILE = r"\.csv/part-([0-9]+)-[^/]*[.-]c([0-9]+)\.csv\z"
 
 
 def export_stem(feed: Feed, day: date) -> str:
@@ -32,8 +38,8 @@ def export_path(feed: Column, day: Column) -> Column:
 
 
 def relative_path(location: Column) -> Column:
-    """The export path of a file: the last two parts of its full location."""
-    return F.substring_index(location, "/", -2)
+    """The export path of the file at a full `location`."""
+    return F.substring_index(F.regexp_replace(location, _PART_FILE, ".$1$2.csv"), "/", -2)
 
 
 def export_date(path: Column, chunks: bool = True) -> Column:
@@ -43,6 +49,20 @@ def export_date(path: Column, chunks: bool = True) -> Column:
     return F.when(path.rlike(_INITIAL_STEM + ending), F.lit(INITIAL_DATE)).otherwise(daily)
 
 
+def export_glob(feed: Feed) -> str:
+    """A pattern for the batches of one feed, whole or in chunks."""
+    return f"{{init/{feed.name},{MONTH_GLOB}/{feed.name}_{MONTH_GLOB}-[0-9][0-9]}}{{,.[0-9]*}}.csv"
+
+
+def globbed_date(feed: Feed, location: Column) -> Column:
+    """The `export_date` of a file that `export_glob` matched, cheap enough to take for each row."""
+    after_feed = F.substring_index(location, f"/{feed.name}", -1)
+    month, day = F.substring(after_feed, 2, 7), F.substring(after_feed, 2, 10)
+    is_in_its_month = location.endswith(F.concat(month, F.lit(f"/{feed.name}"), after_feed))
+    initial = F.when(after_feed.startswith("."), F.lit(INITIAL_DATE))
+    return initial.when(is_in_its_month, day.try_cast("date"))
+
+
 def identify_exports(files: DataFrame, chunks: bool = True) -> DataFrame:
     """Keep the rows whose `file_path` names an export, and add its `feed` and `snapshot_date`."""
     return files.select(

@@ -33,12 +33,13 @@ class FeedSource(ABC):
         """One or more rows per `snapshot_date` on which a feed came, with `lacks_columns`."""
         return self.records(feed).select("snapshot_date", F.lit(False).alias("lacks_columns"))
 
-    def batches(self, entity: Entity) -> list[Batch]:
-        """An entity's batches in date order. There is at most one per calendar day."""
+    def batches(self, entity: Entity, first: date = date.min, last: date = date.max) -> list[Batch]:
+        """An entity's batches from `first` to `last`, in order. There is at most one per day."""
         arrivals = stack(
             self.arrivals(feed).withColumn("feed", F.lit(feed.name)) for feed in entity.feeds
         )
-        seen = arrivals.distinct().collect()
+        in_range = F.col("snapshot_date").between(str(first), str(last))
+        seen = arrivals.where(in_range).distinct().collect()
         delivered = {(row.snapshot_date, row.feed) for row in seen}
         malformed = {row.snapshot_date for row in seen if row.lacks_columns}
 

@@ -24,7 +24,7 @@ class Folder:
         self._system.createNewFile(self._child(name))
 
     def move(self, source: str, target: str) -> None:
-        """Give a file a new name. An existing file is never replaced."""
+        """Give a file or folder a new name. Nothing that exists is ever replaced."""
         destination = self._child(target)
         if self._system.exists(destination):
             raise FileExistsError(f"{self.path}/{target}")

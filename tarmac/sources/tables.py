@@ -86,6 +86,11 @@ class Table:
             rows = rows.withColumn("is_latest", is_latest).where("is_latest")
         return rows.select(*self.columns)
 
+    def create_if_missing(self) -> None:
+        """Store the empty table, so that other tools find its schema."""
+        if not self.writes():
+            self.append(self.read())
+
     def replace(self, rows: DataFrame, mark: object = None) -> Write:
         """Make `rows` the whole table."""
         return self._write(rows, "replace", mark)

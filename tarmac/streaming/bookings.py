@@ -63,7 +63,7 @@ def ingest_bookings(
         records.persist()
         try:
             source = FeedFrames({BOOKING_FEED: records})
-            silver.apply(warehouse, source, BOOKINGS, Calendar.of(records))
+            silver.apply(warehouse, source, BOOKINGS, Calendar.of(records), records.count())
         finally:
             records.unpersist()
         update_views()

@@ -90,15 +90,14 @@ class BookingSessions(BookingView):
             .agg(F.count("*").alias("nb_bookings"), money.sum_cents().alias("cents"))
             .withColumn("last_date", F.col("first_date"))
         )
-        of_passenger = Window.partitionBy("passenger_id")
-        in_order = of_passenger.orderBy("first_date", "is_new")
+        bookers = bookings.select("passenger_id").distinct()
+        in_order = Window.partitionBy("passenger_id").orderBy("first_date")
         reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            _old_and_new(stored, days)
+            stored.join(bookers, "passenger_id", "left_semi")
+            .unionByName(days)
             .withColumn("after_gap", F.datediff("first_date", reached) > self.max_gap_days)
             .withColumn("session", F.count_if("after_gap").over(in_order))
-            .withColumn("is_touched", F.bool_or("is_new").over(of_passenger))
-            .where("is_touched")
             .groupBy("passenger_id", "session")
             .agg(
                 F.min("first_date").alias("first_date"),
@@ -113,16 +112,11 @@ class BookingSessions(BookingView):
         return sessions.withColumn("revenue_eur", money.to_euros(F.col("cents"))).drop("cents")
 
 
-def _old_and_new(stored: DataFrame, added: DataFrame) -> DataFrame:
-    old = stored.withColumn("is_new", F.lit(False))
-    return old.unionByName(added.withColumn("is_new", F.lit(True)))
-
-
 def _add_up(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in `added`."""
     totals = [F.sum(name).alias(name) for name in stored.columns if name not in key]
     return (
-        _old_and_new(stored, added)
+        stored.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy(*key)
         .agg(*totals, F.bool_or("is_new").alias("is_touched"))
         .where("is_touched")

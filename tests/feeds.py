@@ -168,7 +168,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return [any_row(feed, key, number) for key in rng.choices(keys, k=len(keys))]
 
     logged = [f"{export_stem(feed, day(n))}.csv" for feed in FEEDS for n in [*days, 5, 9, 30]]
-    logged = rng.sample(logged, len(logged) - 8) + ["2025-09/flights_2025-09-31.csv", "notes.txt"]
+    logged = rng.sample(logged, len(logged) - 8)
+    logged += ["2025-08/flights_2025-08-31.csv", "2025-09/flights_2025-09-31.csv", "notes.txt"]
     return {
         "airports": snapshots("airports", airports, skipped=22),
         "flights": snapshots("flights", flights, skipped=9),

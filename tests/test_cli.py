@@ -27,6 +27,8 @@ def test_a_warehouse_is_set_up_followed_refreshed_and_reported_on(spark, tmp_pat
         assert main(["refresh", folders[1]]) == 0
     assert main(["report", "top_airlines_by_revenue", folders[1], "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("Zed Air", 3, 332.0)]
+    assert main(["sql", folders[1], "SELECT max(booking_id) || '!' FROM fact_booking"]) == 0
+    assert "B3!" in capsys.readouterr().out
 
 
 def test_a_refused_load_ends_with_an_error_status(tmp_path, caplog):

@@ -99,6 +99,15 @@ def test_exported_rows_come_back_unchanged_from_bronze_and_a_stream(spark, wareh
         assert_same_rows(conform.text_rows(source, AIRPORTS).drop("file_path"), expected)
 
 
+def test_a_stream_passes_over_stray_files(spark, tmp_path):
+    path = write_export(tmp_path, "airports", 1, [row("airports", "A1", 1)], ".7")
+    for stray in ("2025-09-31.csv", "2025-10-01.csv", "2025-09-02.csv.tmp", "2025-09-02.old.csv"):
+        path.with_name(f"airports_{stray}").write_bytes(path.read_bytes())
+    held = HeldFeeds(ExportFolder(spark, str(tmp_path)), str(tmp_path / "stream"))
+    held.take_in([AIRPORT_FEED])
+    assert rows_of(held.records(AIRPORT_FEED).select("snapshot_date")) == [(day(1),)]
+
+
 def test_a_landed_file_is_never_refreshed(warehouse, tmp_path):
     exports = tmp_path / "exports"
     original = write_export(exports, "airports", 1, [row("airports", "A1", 1)]).read_bytes()

@@ -140,6 +140,12 @@ def test_silver_and_gold_are_rebuilt_from_bronze_alone(exports, replayed, wareho
     assert contents(warehouse) == contents(replayed)
 
 
+def test_a_rebuild_is_refused_if_bronze_lacks_the_latest_batch(replayed, warehouse):
+    loads.load_silver(warehouse, replayed.bronze, entities=[AIRPORTS])
+    with pytest.raises(ValueError, match="would lose"):
+        loads.rebuild(warehouse, [AIRPORTS])
+
+
 def test_a_strict_replay_stops_before_the_first_bad_batch(spark, exports, warehouse):
     with pytest.raises(loads.BadBatchError) as failure:
         loads.replay(spark, exports, warehouse.folder, strict=True)
