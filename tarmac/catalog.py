@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.identity import names, persons
 from tarmac.model import GOLD_COLUMNS
+from tarmac.models import demand, fares, propensity, recommendations, segments, withdrawals
 from tarmac.network import journeys, timetable, traffic
 from tarmac.plans.warehouse import Warehouse
-from tarmac.quality import bookings, integrity, outliers
+from tarmac.quality import bookings, feeds, integrity, outliers
 from tarmac.reports import airlines, estimates, export, passengers, sales
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-# Jobs that need nothing but gold tables. Their parameters are named after the tables they take.
+# Jobs that run on a warehouse. A parameter is named after the gold table that it takes, or is
+# `source` for the landed files.
 REPORTS = {
     "revenue_by_month_currency": sales.revenue_by_month_currency,
     "top_airlines_by_revenue": sales.top_airlines_by_revenue,
@@ -37,6 +39,8 @@ REPORTS = {
     "booking_star_export": export.wide_bookings,
     "approx_distinct_passengers": estimates.distinct_passengers,
     "approx_fare_quantiles": estimates.fare_quantiles,
+    "feed_profile": feeds.profile,
+    "defect_rates": feeds.defect_rates,
     "orphan_references": integrity.orphans,
     "rate_coverage": integrity.rate_coverage,
     "late_bookings": bookings.arrival_delays,
@@ -50,6 +54,16 @@ REPORTS = {
     "passenger_identity_clusters": persons.identity_clusters,
 }
 
+# Like reports, but they also take a `folder` for the model and its held-out metrics.
+MODELS = {
+    "fare_model": fares.price_bookings,
+    "premium_cabin_propensity": propensity.premium_propensity,
+    "flight_withdrawal_risk": withdrawals.withdrawal_risk,
+    "demand_forecast": demand.forecast_demand,
+    "passenger_segments": segments.segment_passengers,
+    "destination_recommendations": recommendations.recommend_destinations,
+}
+
 # Every public function of these modules takes a session and a folder of feed tables.
 QUERY_MODULES = (
     "plans.queries",
@@ -67,11 +81,14 @@ QUERY_MODULES = (
 )
 
 
-def run_report(name: str, warehouse: Warehouse) -> DataFrame:
-    """Run one of the `REPORTS` on the current gold tables."""
-    report = REPORTS[name]
-    tables = [table for table in inspect.signature(report).parameters if table in GOLD_COLUMNS]
-    return report(**{table: warehouse.gold(table).read() for table in tables})
+def run_on(warehouse: Warehouse, job: Callable[..., DataFrame], **arguments: object) -> DataFrame:
+    """Run one of the `REPORTS` or `MODELS` on the current tables of a warehouse."""
+    for name in inspect.signature(job).parameters:
+        if name in GOLD_COLUMNS:
+            arguments[name] = warehouse.gold(name).read()
+        elif name == "source":
+            arguments[name] = warehouse.bronze
+    return job(**arguments)
 
 
 def all_queries() -> dict[str, Query]:

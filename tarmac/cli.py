@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import catalog
-from tarmac.model import ENTITIES, Entity
+from tarmac.history import versions
+from tarmac.model import DIMENSIONS, ENTITIES, Entity
+from tarmac.operators.keys import stack
 from tarmac.plans import gold, load_reports, loads, refresh
 from tarmac.plans.warehouse import Warehouse
-from tarmac.session import start_session
+from tarmac.session import run_each, start_session
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.streaming import views
 from tarmac.streaming.bookings import ingest_bookings
@@ -30,6 +32,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "warehouse folder; it is created if it is missing"},
     "inbox": {"help": "Parquet table of file_id, file_path, delivered_at and content"},
     "tables": {"help": "folder with one Parquet table per feed"},
+    "folder": {"help": "new folder for the model, its results and its held-out metrics"},
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "statement": {"help": "for example: SELECT count(*) FROM fact_booking"},
     "stream": {"choices": ["bookings", "passengers", "departures", "withdrawals"]},
@@ -86,6 +89,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.refresh_revenue(Warehouse(spark, args.warehouse))
 
 
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Extend the stored versions of each dimension with the snapshots that have been loaded."""
+    warehouse = Warehouse(spark, args.warehouse)
+
+    def extended(entity: Entity) -> DataFrame:
+        table = versions.history_table(warehouse, entity)
+        landed = warehouse.bronze.calendar(entity)
+        loaded = landed.between(last=warehouse.loaded_through(entity) or date.min)
+        versions.extend_history(table, warehouse.bronze, entity, loaded)
+        return table.read().selectExpr(f"'{entity.name}' AS entity", "count(*) AS nb_versions")
+
+    return stack(run_each(spark, extended, DIMENSIONS))
+
+
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a stream over the files that arrived since its last run."""
     exports, warehouse = ExportFolder(spark, args.exports), Warehouse(spark, args.warehouse)
@@ -108,8 +125,14 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a report on the gold tables of a warehouse."""
-    return catalog.run_report(args.name, Warehouse(spark, args.warehouse))
+    """Run a report on a warehouse."""
+    return catalog.run_on(Warehouse(spark, args.warehouse), catalog.REPORTS[args.name])
+
+
+def _train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and apply a model on a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return catalog.run_on(warehouse, catalog.MODELS[args.name], folder=args.folder)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,8 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     add("inbox", _inbox, "inbox", "warehouse")
     add("rebuild", _rebuild, "warehouse", "--only")
     add("refresh", _refresh, "warehouse")
+    add("history", _history, "warehouse")
     add("follow", _follow, "stream", "exports", "warehouse")
     add("report", _report, "warehouse", jobs=catalog.REPORTS)
+    add("train", _train, "warehouse", "folder", jobs=catalog.MODELS)
     add("sql", _sql, "warehouse", "statement")
     add("query", _query, "tables", jobs=catalog.all_queries())
     return parser

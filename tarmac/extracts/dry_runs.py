@@ -5,31 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model import BOOKINGS, FLIGHTS, LIFECYCLE_COLUMNS, MID_MONTH
-from tarmac.operators.keys import unseen
+from tarmac.model import BOOKINGS, DIMENSIONS, FLIGHTS, LIFECYCLE_COLUMNS, MID_MONTH, Entity
+from tarmac.operators.keys import stack, unseen
 from tarmac.operators.snapshots import transitions
 from tarmac.plans import conform, silver
+from tarmac.session import run_each
 from tarmac.sources.feed_tables import FeedTables
 
 
 def pending_flight_upserts(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
     """The flights that would be inserted, or overwritten with different values."""
     old, new = (F.col(side).dropFields(*LIFECYCLE_COLUMNS) for side in ("before", "after"))
-    is_upserted = F.col("before").isNull() | (old != new)
-    flights = _flight_transitions(spark, folder, day)
-    return flights.where(is_upserted).select("flight_id", "after.*")
+    flights = _transitions(FeedTables(spark, folder), FLIGHTS, day)
+    return flights.where(~old.eqNullSafe(new)).select("flight_id", "after.*")
 
 
 def pending_deactivations(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
-    """The active flights that would be soft-deleted."""
-    flights = _flight_transitions(spark, folder, day)
-    return flights.where("before.is_active AND NOT after.is_active").select("flight_id", "after.*")
+    """The active airports, flights and passengers that would be soft-deleted."""
+    return _keys_where(FeedTables(spark, folder), day, "before.is_active AND NOT after.is_active")
 
 
 def pending_reactivations(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
-    """The soft-deleted flights that would be active again."""
-    flights = _flight_transitions(spark, folder, day)
-    return flights.where("after.is_active AND NOT before.is_active").select("flight_id", "after.*")
+    """The soft-deleted airports, flights and passengers that would be active again."""
+    return _keys_where(FeedTables(spark, folder), day, "after.is_active AND NOT before.is_active")
 
 
 def pending_bookings(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
@@ -41,10 +39,21 @@ def pending_bookings(spark: SparkSession, folder: str, day: date = MID_MONTH) ->
     return unseen(incoming, loaded.select("booking_id").distinct(), ["booking_id"])
 
 
-def _flight_transitions(spark: SparkSession, folder: str, day: date) -> DataFrame:
-    feeds = FeedTables(spark, folder)
-    calendar = feeds.calendar(FLIGHTS)
+def _transitions(feeds: FeedTables, entity: Entity, day: date) -> DataFrame:
+    calendar = feeds.calendar(entity)
     loaded, pending = calendar.between(last=day), calendar.after(day)
-    stored = silver.current_dimension(feeds, FLIGHTS, loaded)
-    incoming = silver.current_dimension(feeds, FLIGHTS, pending)
-    return transitions(stored, incoming, "flight_id", pending)
+    stored = silver.current_dimension(feeds, entity, loaded, repeats_are_copies=True)
+    incoming = silver.current_dimension(feeds, entity, pending, repeats_are_copies=True)
+    return transitions(stored, incoming, entity.key, pending)
+
+
+def _keys_where(feeds: FeedTables, day: date, condition: str) -> DataFrame:
+    def matching(entity: Entity) -> DataFrame:
+        keys = _transitions(feeds, entity, day).where(condition)
+        return keys.select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.key).alias("entity_id"),
+            *(f"after.{name}" for name in LIFECYCLE_COLUMNS),
+        )
+
+    return stack(run_each(feeds.spark, matching, DIMENSIONS))

@@ -1,3 +1,3 @@
-SELECT f.*
-FROM silver_flights f JOIN mid_month_flights USING (flight_id)
-WHERE was_active AND NOT is_active
+SELECT * EXCLUDE (last_seen)
+FROM key_lifecycles SEMI JOIN mid_month_keys USING (entity, entity_id)
+WHERE NOT is_active

@@ -1,3 +1,3 @@
-SELECT f.*
-FROM silver_flights f JOIN mid_month_flights USING (flight_id)
-WHERE is_active AND NOT was_active
+SELECT * EXCLUDE (last_seen)
+FROM key_lifecycles ANTI JOIN mid_month_keys USING (entity, entity_id)
+WHERE is_active AND insert_timestamp <= '2025-09-15'

@@ -1,12 +1,13 @@
 """The history jobs, each run from start to end on a folder of feed tables."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.history import changes, restatements, versions
-from tarmac.model import BOOKINGS, DIMENSIONS, FLIGHTS, PASSENGERS, Entity
+from tarmac.model import BOOKINGS, DIMENSIONS, FLIGHTS, MID_MONTH, PASSENGERS, Entity
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import stack
 from tarmac.plans.star import Star
@@ -26,6 +27,11 @@ def flight_history(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def flights_as_of(spark: SparkSession, folder: str, day: date = MID_MONTH) -> DataFrame:
+    """The schedule and aircraft that each flight had on a past day, from the stored history."""
+    return versions.as_of(flight_history(spark, folder), day)
+
+
 def passenger_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored passenger history after the final snapshot is merged into that of the others."""
     feeds = FeedTables(spark, folder)

@@ -4,6 +4,8 @@ A version is a longest run of consecutive snapshots that hold a key with equal t
 A change of format alone is no new version. An absence ends one, even if the key returns unchanged.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def extend_history(table: Table, source: FeedSource, entity: Entity, calendar: C
         table.replace(versions(source, entity, new_days, table.read()), new_days.last)
 
 
+def as_of(history: DataFrame, day: date) -> DataFrame:
+    """The rows of a dimension as they were listed on `day`."""
+    return history.where(periods.valid_on(F.lit(day))).drop("valid_to", "is_current")
+
+
 def aircraft_at_booking(bookings: DataFrame, history: DataFrame, calendar: Calendar) -> DataFrame:
     """Each booking with its flight's version on the booking date, and whether the aircraft changed.
 

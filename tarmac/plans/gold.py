@@ -43,6 +43,7 @@ def dim_currency(stored: DataFrame, defaults: Mapping[str, float] = DEFAULT_RATE
 
 
 def dim_flight(silver_flights: DataFrame) -> DataFrame:
+    """Flights with their duration. An arrival before the departure is on the next day."""
     departure, arrival = F.col("departure_time"), F.col("arrival_time")
     return silver_flights.withColumns(
         {
@@ -53,6 +54,7 @@ def dim_flight(silver_flights: DataFrame) -> DataFrame:
 
 
 def dim_passenger(silver_passengers: DataFrame, age_date: date = AGE_DATE) -> DataFrame:
+    """Passengers with their age. An unknown birth date falls into the oldest bracket."""
     aged = silver_passengers.withColumn("age", dates.completed_years("birth_date", F.lit(age_date)))
     return aged.withColumn("age_bracket", dates.age_bracket(F.col("age")))
 
@@ -105,8 +107,9 @@ def stamped(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
 
 
 def seed_rates(warehouse: Warehouse) -> None:
+    """Create the rate table if it is missing, and add the default rates that it lacks."""
     table = warehouse.gold("dim_currency")
-    table.replace(dim_currency(table.read()).coalesce(1))
+    table.replace(dim_currency(table.read()))
 
 
 def publish_entity(warehouse: Warehouse, entity: Entity) -> None:

@@ -88,6 +88,9 @@ def load_silver(
         ]
         calendar = _loadable(batches)
         silver.apply(warehouse, source, entity, calendar)
+        if malformed := _malformed(batches):
+            files = quarantine.file_defects(warehouse.bronze, entity)
+            quarantine.keep(warehouse, entity, files.where(malformed.holds()))
         logger.info("%s: applied %d batches", entity.name, len(calendar))
         return [Refusal(entity.name, *batch) for batch in batches if batch.problem]
 
@@ -110,8 +113,8 @@ def load_silver_strictly(
     def inspect(entity: Entity) -> tuple[list[LoadPoint], DataFrame]:
         batches = _unfinished(warehouse, source, entity, first, last)
         found = materialize(quarantine.defects(source, entity, _loadable(batches)))
-        malformed = [batch.day for batch in batches if batch.problem == "missing_columns"]
-        return [LoadPoint(day, entity) for day in Calendar.of(found).days + malformed], found
+        bad_days = Calendar.of(found).days + _malformed(batches).days
+        return [LoadPoint(day, entity) for day in bad_days], found
 
     findings = dict(zip(entities, run_each(warehouse.spark, inspect, entities)))
     bad_points = [point for points, _ in findings.values() for point in points]
@@ -212,6 +215,10 @@ def _loadable(batches: Iterable[Batch]) -> Calendar:
     return Calendar(batch.day for batch in batches if not batch.problem)
 
 
+def _malformed(batches: Iterable[Batch]) -> Calendar:
+    return Calendar(batch.day for batch in batches if batch.problem == "missing_columns")
+
+
 def _record_refusals(warehouse: Warehouse, refusals: Sequence[Refusal]) -> None:
     if not refusals:
         return

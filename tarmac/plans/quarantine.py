@@ -66,7 +66,9 @@ def keep(warehouse: Warehouse, entity: Entity, found: DataFrame) -> None:
     """Add defects to the quarantine. Files that are there already are skipped, as on a retry."""
     table = warehouse.quarantine(entity)
     file = ["feed", "snapshot_date", "file_path"]
-    table.append(unseen(found, table.read().select(*file).distinct(), file))
+    not_applicable = {name: F.lit(None) for name in table.columns if name not in found.columns}
+    new = unseen(found, table.read().select(*file).distinct(), file)
+    table.append(new.withColumns(not_applicable))
 
 
 def _defects_in(records: DataFrame, feed: Feed) -> DataFrame:

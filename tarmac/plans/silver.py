@@ -16,7 +16,7 @@ from tarmac.plans import conform, quarantine
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feed_source import FeedFrames, FeedSource
 
-# Keys are broadcast as 8-byte hashes, so this many take about 100 MB as a hash table.
+# Keys are broadcast as 8-byte hashes, so their number alone bounds the size of the broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
 

@@ -24,7 +24,10 @@ QUARANTINE_COLUMNS = {
 }
 REFUSAL_COLUMNS = {"entity": "string", "snapshot_date": "date", "reason": "string"}
 
-_UPSERT_KEYS = {"agg_revenue_daily_airline": ("booking_date",)}
+_GOLD_LAYOUTS = {
+    "fact_booking": {"sort_by": ["booking_date"]},
+    "agg_revenue_daily_airline": {"upsert_key": ["booking_date"]},
+}
 _REVENUE_COLUMNS = {"fact_booking": "amount_eur", "agg_revenue_daily_airline": "revenue_eur"}
 
 
@@ -48,11 +51,13 @@ class Warehouse:
         return Table(self.spark, path, entity.silver_columns)
 
     def quarantine(self, entity: Entity) -> Table:
+        """The defects found in an entity's raw records."""
         return Table(self.spark, f"{self.folder}/quarantine/{entity.name}", QUARANTINE_COLUMNS)
 
     def gold(self, name: str) -> Table:
+        """One of the tables in `GOLD_COLUMNS`."""
         path = f"{self.folder}/gold/{name}"
-        return Table(self.spark, path, GOLD_COLUMNS[name], upsert_key=_UPSERT_KEYS.get(name, ()))
+        return Table(self.spark, path, GOLD_COLUMNS[name], **_GOLD_LAYOUTS.get(name, {}))
 
     def loaded_through(self, entity: Entity) -> date | None:
         """The date of the entity's last finished batch. Earlier batches are finished too."""

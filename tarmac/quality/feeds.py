@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.aggregates import heaviest, sum_where
 from tarmac.functions.parsing import empty_to_null
-from tarmac.model import Entity, Feed
+from tarmac.model import ENTITIES, FEEDS, Entity, Feed
 from tarmac.operators import periods
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import stack
-from tarmac.plans import conform
+from tarmac.plans import conform, quarantine
 from tarmac.sources.export_paths import export_path
 from tarmac.sources.feed_source import FeedSource
 from tarmac.sources.literals import literal_rows
 
 
-def profile(source: FeedSource, feeds: Sequence[Feed]) -> DataFrame:
+def profile(source: FeedSource, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Per feed and column: missing and distinct values, the longest and the most frequent one.
 
     All columns are counted in one scan. They are numbered on the way, to keep the shuffle narrow.
@@ -76,6 +76,23 @@ def key_violations(source: FeedSource, entity: Entity) -> DataFrame:
     )
 
 
+def defect_rates(source: FeedSource, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Per feed, day and reason: the defects that a load would quarantine, per 1,000 records."""
+    batch = ["feed", "snapshot_date"]
+    sizes = stack(
+        source.records(feed).groupBy(F.lit(feed.name).alias("feed"), "snapshot_date").count()
+        for entity in entities
+        for feed in entity.feeds
+    )
+    return (
+        stack(quarantine.record_defects(source, entity) for entity in entities)
+        .groupBy(*batch, "reason")
+        .agg(F.count("*").alias("nb_defects"))
+        .join(sizes.withColumnRenamed("count", "nb_records"), batch)
+        .withColumn("per_thousand", 1000 * F.col("nb_defects") / F.col("nb_records"))
+    )
+
+
 def day_overlap(source: FeedSource, feed: Feed) -> DataFrame:
     """Compare each batch's keys with the previous batch's, to tell snapshots from new rows."""
     records = source.records(feed)

@@ -26,7 +26,7 @@ from tarmac.sources.feed_tables import FeedTables
 
 def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, distinct values, long values and skew in every column of the five raw feeds."""
-    return feeds.profile(FeedTables(spark, folder), FEEDS)
+    return feeds.profile(FeedTables(spark, folder))
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,11 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return stack(feeds.key_violations(tables, entity) for entity in ENTITIES)
 
 
+def defect_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each feed's records are defective, day by day, so that a failing source shows."""
+    return feeds.defect_rates(FeedTables(spark, folder))
+
+
 def feed_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many keys each batch of each feed shares with the one before it."""
     return stack(run_each(spark, partial(feeds.day_overlap, FeedTables(spark, folder)), FEEDS))

@@ -41,6 +41,8 @@ _LARGE_ROW_OPTIONS = {
 
 
 class Bronze(FeedSource):
+    """The landed files under one folder, and their records."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -21,6 +21,8 @@ class Batch(NamedTuple):
 
 
 class FeedSource(ABC):
+    """The raw records of each feed, and the batches that they make up."""
+
     @abstractmethod
     def records(self, feed: Feed) -> DataFrame:
         """A feed's raw records: `file_path`, `snapshot_date`, its text columns, `ragged_record`.

@@ -38,12 +38,16 @@ class Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with fixed `columns`, given as name and SQL type. It starts out empty."""
+    """A stored table with fixed `columns`, given as name and SQL type. It starts out empty.
+
+    `sort_by` orders the rows within each file, so that a filter on it skips most of the pages.
+    """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -122,9 +126,10 @@ class Table:
         label = "" if mark is None else str(mark)
         write = Write(number, mode, label, f"write={number:06d}_{mode}_{label}_{uuid4().hex[:8]}")
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        typed = rows.selectExpr(*casts)
+        ordered = typed.sortWithinPartitions(*self.sort_by) if self.sort_by else typed
         (
-            rows.selectExpr(*casts)
-            .write.options(**self.write_options)
+            ordered.write.options(**self.write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .parquet(f"{self.path}/{write.folder}")

@@ -29,6 +29,10 @@ def test_a_warehouse_is_set_up_followed_refreshed_and_reported_on(spark, tmp_pat
     assert rows_of(spark.read.parquet(output)) == [("Zed Air", 3, 332.0)]
     assert main(["sql", folders[1], "SELECT max(booking_id) || '!' FROM fact_booking"]) == 0
     assert "B3!" in capsys.readouterr().out
+    assert main(["history", folders[1]]) == 0
+    assert "|flights|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["train", "demand_forecast", folders[1], str(tmp_path / "model")]) == 0
+    assert spark.read.parquet(str(tmp_path / "model" / "forecasts")).count() == 7
 
 
 def test_a_refused_load_ends_with_an_error_status(tmp_path, caplog):
@@ -44,7 +48,9 @@ def test_the_help_says_what_each_job_does(capsys):
     assert "fewest_legs\n    Which airports" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", catalog.REPORTS)
-def test_reports_need_nothing_but_gold_tables(name):
-    for parameter in inspect.signature(catalog.REPORTS[name]).parameters.values():
-        assert parameter.name in GOLD_COLUMNS or parameter.default is not parameter.empty
+@pytest.mark.parametrize(("jobs", "given"), [(catalog.REPORTS, []), (catalog.MODELS, ["folder"])])
+def test_a_warehouse_supplies_every_input_of_its_jobs(jobs, given):
+    for name, job in jobs.items():
+        parameters = inspect.signature(job).parameters.values()
+        required = {each.name for each in parameters if each.default is each.empty}
+        assert required <= {*GOLD_COLUMNS, "source", *given}, name

@@ -177,6 +177,8 @@ def test_refused_inbox_batches_are_recorded_once_and_change_nothing(spark, expor
     assert [warehouse.silver(entity).read().count() for entity in ENTITIES] == [1, 0, 0, 1]
     defects = warehouse.quarantine(BOOKINGS).read().select("reason", "raw_row")
     assert rows_of(defects) == [("ragged_record", "too,short")]
+    lacking = warehouse.quarantine(FLIGHTS).read().groupBy("file_path", "reason").count()
+    assert rows_of(lacking) == [("2025-09/flights_2025-09-04.2.csv", "missing_column", 8)]
 
 
 def test_two_backfills_equal_one(spark, warehouse, messy_folder):

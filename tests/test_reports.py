@@ -2,9 +2,11 @@
 
 import pytest
 
+from tarmac.extracts.flights import departure_board, flights_by_withdrawal_date
 from tarmac.model import BOOKINGS, FLIGHTS, PASSENGERS
 from tarmac.plans.star import Star
 from tarmac.reports import airlines, sales
+from tests.comparing import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,18 @@ def test_labels_ascend_with_nulls_last(gold_tables):
     assert brackets[-2:] == ["65+", "<18"]
 
 
+def test_flights_still_on_sale_come_after_the_withdrawn_ones(spark, messy_folder):
+    *days, on_sale = column(flights_by_withdrawal_date(spark, messy_folder), "deleted_date")
+    assert (days, on_sale) == (sorted(days), None)
+
+
+def test_the_departure_board_runs_by_airport_date_and_time(spark, messy_folder):
+    order = ["origin_airport_id", "flight_date", "departure_time", "flight_id"]
+    board = departure_board(spark, messy_folder).collect()
+    entries = [tuple(flight[name] for name in order) for flight in board]
+    assert entries == rows_of(entries)
+
+
 def test_measures_descend(gold_tables):
     facts, flights, _ = gold_tables
     for report, measure in [
