@@ -12,6 +12,7 @@ passengers there are, and the fit works on those counts alone.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.identity.names import full_name
 from tarmac.identity.persons import MAX_EMAIL_HOLDERS, comparable, links_by
-from tarmac.operators.keys import lookup, stack
+from tarmac.operators.keys import lookup
 from tarmac.operators.similarity import close_texts
 from tarmac.sources.literals import literal_rows
 from tarmac.sources.scratch import materialize
@@ -31,14 +32,9 @@ DIFFERENT, CLOSE, EQUAL = range(len(LEVELS))
 # cover a typo, a lost accent and most differences between English and French nationalities.
 CLOSE_WITHIN = {"first_name": 2, "last_name": 2, "email": 2, "birth_date": 1, "nationality": 2}
 
-# Records that agree on all fields of any one of these are candidates, as are near namesakes.
-BLOCKING_RULES = (
-    ("email",),
-    ("first_name", "last_name"),
-    ("first_name", "birth_date"),
-    ("last_name", "birth_date"),
-    ("first_name", "last_name", "birth_date"),
-)
+# Records form a block if they agree on their email, or on any two or more of these fields.
+_IDENTIFYING = ("first_name", "last_name", "birth_date", "email")
+BLOCKING_RULES = [("email",), *(rule for n in (2, 3, 4) for rule in combinations(_IDENTIFYING, n))]
 
 STRANGERS_PER_RECORD = 4
 _FIRST_GUESS = np.array([0.1, 0.1, 0.8])
@@ -115,7 +111,23 @@ def _without_placeholders(records: DataFrame) -> DataFrame:
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs of ids `a` and `b` worth scoring. Each blocking rule gives a record one partner."""
+    """The pairs of ids `a` and `b` to score: each block's members with its first, and near names.
+
+    Members need not be paired with each other. Whatever fields two records agree on, there is a
+    block for just those, whose first member agrees on them with both and so connects them.
+    """
+
+    def block(rule: tuple[str, ...]) -> Column:
+        is_filled = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in rule))
+        return F.when(is_filled, F.xxhash64(F.lit(",".join(rule)), *rule))
+
+    blocks = F.explode(F.array(*map(block, BLOCKING_RULES)))
+    exact = links_by(records.withColumn("block", blocks), "block")
+    return exact.unionByName(_near_namesakes(records)).distinct()
+
+
+def _near_namesakes(records: DataFrame) -> DataFrame:
+    """For each two close names with one birth date, the first record of either."""
     names = materialize(
         records.groupBy("birth_date", full_name().alias("text"))
         .agg(F.min("passenger_id").alias("passenger_id"))
@@ -125,8 +137,7 @@ def _candidates(records: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         holders = names.toDF("birth_date", f"text_{side}", side)
         near = lookup(near, holders, ["birth_date", f"text_{side}"], "inner")
-    near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stack([near, *(links_by(records, *fields) for fields in BLOCKING_RULES)]).distinct()
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:

@@ -48,10 +48,15 @@ def age_at_booking_revenue(fact_booking: DataFrame, dim_passenger: DataFrame) ->
     passengers = dim_passenger.select("passenger_id", "birth_date", "age_bracket")
     bracket = dates.age_bracket(F.col("booking_age"), unknown="unknown")
     return (
-        lookup(fact_booking, passengers, ["passenger_id"], "inner")
+        fact_booking.groupBy("passenger_id", "booking_date")
+        .agg(*money.additive_totals())
+        .join(passengers, "passenger_id")
         .withColumn("booking_age", dates.completed_years("birth_date", "booking_date"))
         .groupBy(bracket.alias("booking_bracket"), "age_bracket")
-        .agg(F.count("*").alias("nb_bookings"), money.sum_euros().alias("revenue_eur"))
+        .agg(
+            F.sum("nb_bookings").alias("nb_bookings"),
+            money.to_euros(F.sum("cents")).alias("revenue_eur"),
+        )
     )
 
 
