@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import money
-from tarmac.model import MONTH_END, MONTH_START
+from tarmac.model import FLIGHTS, MONTH_END, MONTH_START, ROUTE
 from tarmac.plans.gold import with_flight
 from tarmac.plans.star import Star
 from tarmac.reports import sales
@@ -33,24 +33,26 @@ def foreign_currency_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def bookings_with_airline(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking with its airline and flight number, which are null for an unknown flight."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, "airline", "flight_number")
     bookings = star.silver_bookings.select("booking_id", "flight_id")
-    return with_flight(bookings, star.dim_flight, "airline", "flight_number")
+    return with_flight(bookings, flights, "airline", "flight_number")
 
 
 def bookings_to_rebook(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings on withdrawn flights, with the route and date to find a replacement for."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, *ROUTE, "flight_date", "is_active")
     bookings = star.silver_bookings.select("booking_id", "passenger_id", "flight_id")
-    wanted = ["origin_airport_id", "destination_airport_id", "flight_date"]
-    return with_flight(bookings, star.dim_flight.where("NOT is_active"), *wanted, how="inner")
+    return with_flight(bookings, flights.where("NOT is_active"), *ROUTE, "flight_date", how="inner")
 
 
 def booking_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """How many days before its flight each booking was made, and whether that is last-minute."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, "flight_date")
     bookings = star.silver_bookings.select("booking_id", "flight_id", "booking_date")
     return (
-        with_flight(bookings, star.dim_flight, "flight_date")
+        with_flight(bookings, flights, "flight_date")
         .withColumn("lead_days", F.datediff("flight_date", "booking_date"))
         .withColumn("is_last_minute", F.col("lead_days") <= LAST_MINUTE_DAYS)
     )
@@ -89,9 +91,10 @@ def average_fare_by_cabin(spark: SparkSession, folder: str) -> DataFrame:
 def fare_per_flight_hour(spark: SparkSession, folder: str) -> DataFrame:
     """What each airline earns per passenger and hour in the air, rounded to cents."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, "airline", "flight_duration_min")
     cents_per_hour = money.rounded_ratio(60 * money.sum_cents(), F.sum("flight_duration_min"))
     return (
-        with_flight(star.fact_booking, star.dim_flight, "airline", "flight_duration_min")
+        with_flight(star.fact_booking, flights, "airline", "flight_duration_min")
         .where("amount_eur IS NOT NULL AND flight_duration_min > 0")
         .groupBy("airline")
         .agg(money.to_euros(cents_per_hour).alias("eur_per_hour"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import dates
-from tarmac.model import FLIGHTS
+from tarmac.model import FLIGHTS, ROUTE
 from tarmac.plans.star import Star
 
-_ROUTE = ["origin_airport_id", "destination_airport_id"]
-_SCHEDULE = ["flight_id", "flight_number", *_ROUTE, "flight_date", "departure_time", "arrival_time"]
+_SCHEDULE = ["flight_id", "flight_number", *ROUTE, "flight_date", "departure_time", "arrival_time"]
 
 
 def flight_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +75,7 @@ def route_durations(spark: SparkSession, folder: str) -> DataFrame:
     """The quickest and the slowest active flight of each route, in minutes."""
     return (
         _active(spark, folder)
-        .groupBy(*_ROUTE)
+        .groupBy(*ROUTE)
         .agg(
             F.min("flight_duration_min").alias("quickest_min"),
             F.max("flight_duration_min").alias("slowest_min"),

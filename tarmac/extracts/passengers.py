@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import dates
-from tarmac.model import AUDIT_COLUMNS, PASSENGERS
+from tarmac.model import AUDIT_COLUMNS, FLIGHTS, PASSENGERS
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
 from tarmac.plans import conform
@@ -35,8 +35,9 @@ def age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
 def minors_on_board(spark: SparkSession, folder: str) -> DataFrame:
     """The bookings of passengers who are under age on the day of their flight."""
     star = Star(spark, folder)
-    births = star.dim_passenger.select("passenger_id", "birth_date")
-    trips = with_flight(star.silver_bookings, star.dim_flight, "flight_date", how="inner")
+    flights = star.lookup_table(FLIGHTS, "flight_date")
+    births = star.lookup_table(PASSENGERS, "birth_date")
+    trips = with_flight(star.silver_bookings, flights, "flight_date", how="inner")
     return (
         lookup(trips, births, ["passenger_id"], "inner", where=F.expr("birth_date <= flight_date"))
         .withColumn("age", dates.completed_years("birth_date", "flight_date"))

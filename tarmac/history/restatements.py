@@ -11,6 +11,7 @@ from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
 from tarmac.plans import conform
 from tarmac.sources.feed_source import FeedSource
+from tarmac.sources.scratch import materialize
 
 
 def airline_periods(source: FeedSource) -> DataFrame:
@@ -46,7 +47,7 @@ def revenue_restatements(facts: DataFrame, airlines: DataFrame, report_days: Cal
         F.struct(F.col("final_airline").alias("airline"), F.lit(True).alias("is_final")),
         F.struct(reported_airline.alias("airline"), F.lit(False).alias("is_final")),
     )
-    entries = lookup(bookings, airlines, ["flight_id"], where=valid).select(
+    entries = lookup(bookings, materialize(airlines), ["flight_id"], where=valid).select(
         "booking_date", "amount_eur", is_late.alias("is_late"), F.inline(states)
     )
 

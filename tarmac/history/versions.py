@@ -16,6 +16,7 @@ from tarmac.operators.keys import lookup
 from tarmac.plans import conform
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feed_source import FeedSource
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Table
 
 VERSION_COLUMNS = {
@@ -72,6 +73,7 @@ def aircraft_at_booking(bookings: DataFrame, history: DataFrame, calendar: Calen
     )
     booked = F.col("booking_date")
     day = F.when(booked.isNotNull(), F.greatest(booked, calendar.day_at(0)))
-    return lookup(bookings, flight_versions, ["flight_id"], where=periods.valid_on(day)).select(
+    is_valid = periods.valid_on(day)
+    return lookup(bookings, materialize(flight_versions), ["flight_id"], where=is_valid).select(
         "booking_id", "flight_id", "booking_date", *schedule, "aircraft_changed"
     )

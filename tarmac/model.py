@@ -15,6 +15,7 @@ MONTH_START = date(2025, 9, 1)
 MID_MONTH = date(2025, 9, 15)
 MONTH_END = date(2025, 9, 30)
 
+ROUTE = ("origin_airport_id", "destination_airport_id")
 PREMIUM_CABINS = ("Business", "First")
 ONLINE_CHANNELS = ("Web", "Mobile")
 

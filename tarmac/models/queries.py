@@ -5,6 +5,7 @@ Every run stores its model and its held-out metrics in a scratch folder of its o
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.model import FLIGHTS, ROUTE
 from tarmac.models.demand import forecast_demand
 from tarmac.models.fares import price_bookings
 from tarmac.models.propensity import premium_propensity
@@ -19,7 +20,8 @@ from tarmac.sources.scratch import scratch_folder
 def fare_model(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's bookings with their actual and their predicted euro amount."""
     star = Star(spark, folder)
-    return price_bookings(star.fact_booking, star.dim_flight, scratch_folder(spark, "fare-model"))
+    flights = star.lookup_table(FLIGHTS, "airline", "flight_date", "flight_duration_min")
+    return price_bookings(star.fact_booking, flights, scratch_folder(spark, "fare-model"))
 
 
 def premium_cabin_propensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,8 @@ def flight_withdrawal_risk(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each airline's forecast and actual bookings on each day of the last week."""
     star = Star(spark, folder)
-    return forecast_demand(star.silver_bookings, star.dim_flight, scratch_folder(spark, "forecast"))
+    flights = star.lookup_table(FLIGHTS, "airline")
+    return forecast_demand(star.silver_bookings, flights, scratch_folder(spark, "forecast"))
 
 
 def passenger_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,5 +50,6 @@ def passenger_segments(spark: SparkSession, folder: str) -> DataFrame:
 def destination_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five destinations for each passenger that they have not booked before."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, *ROUTE)
     results = scratch_folder(spark, "recommendations")
-    return recommend_destinations(star.silver_bookings, star.dim_flight, results)
+    return recommend_destinations(star.silver_bookings, flights, results)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.aggregates import heaviest
+from tarmac.model import ROUTE
 from tarmac.models import TRAINING_END
 from tarmac.models.training import report
 from tarmac.operators.keys import lookup
@@ -59,12 +60,12 @@ def recommend_destinations(
 
 def _airport_usage(bookings: DataFrame, flights: DataFrame, cutoff: date) -> DataFrame:
     """Per passenger and airport: its uses in history, and whether it was a destination by then."""
-    ends = ["origin_airport_id", "destination_airport_id"]
-    is_history, is_destination = F.col("booking_date") <= cutoff, F.col("end") == ends[1]
+    is_history = F.col("booking_date") <= cutoff
+    is_destination = F.col("end") == "destination_airport_id"
     return (
-        with_flight(bookings, flights, *ends, how="inner")
+        with_flight(bookings, flights, *ROUTE, how="inner")
         .dropna(subset=["passenger_id", "booking_date", "destination_airport_id"])
-        .unpivot(["passenger_id", "booking_date"], ends, "end", "airport")
+        .unpivot(["passenger_id", "booking_date"], list(ROUTE), "end", "airport")
         .where(F.col("airport").isNotNull())
         .groupBy(*_VISIT)
         .agg(

@@ -58,9 +58,8 @@ def segment_passengers(fact_booking: DataFrame, folder: str, nb_segments: int =
 
 def _tightest_clustering(points: DataFrame, nb_segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=nb_segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment").fit(
-            points
-        )
+        estimator = KMeans(k=nb_segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment")
+        return estimator.fit(points)
 
     models = run_each(points.sparkSession, fit, SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -70,7 +70,7 @@ def overlapping_bookings(fact_booking: DataFrame, dim_flight: DataFrame) -> Data
     A trip clashes with those that start before it ends, less those that are over when it starts. A
     passenger's timeline has at most one row per minute, however many bookings they hold.
     """
-    flights = timed_flights(dim_flight).where("arrives > departs")
+    flights = materialize(timed_flights(dim_flight).where("arrives > departs"))
     bookings = fact_booking.select("booking_id", "passenger_id", "flight_id").dropna()
     trips = materialize(with_flight(bookings, flights, "departs", "arrives", how="inner"))
     seats = materialize(trips.groupBy("passenger_id", "flight_id", "departs", "arrives").count())

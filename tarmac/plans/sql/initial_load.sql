@@ -1,4 +1,7 @@
-WITH first_keys AS (SELECT entity FROM raw_keys WHERE snapshot_date = '2025-08-31'
+WITH first_keys AS (
+    SELECT entity
+    FROM raw_keys
+    WHERE snapshot_date = '2025-08-31'
         AND entity_id IS NOT NULL
         AND entity IN (SELECT entity FROM snapshot_days WHERE snapshot_date = '2025-08-31')
     GROUP BY entity, entity_id

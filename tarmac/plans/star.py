@@ -9,6 +9,7 @@ from tarmac.plans import gold, silver
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
 from tarmac.sources.feed_tables import FeedTables
+from tarmac.sources.scratch import materialize
 
 
 class Star:
@@ -54,6 +55,13 @@ class Star:
         rows = silver.current_dimension(self.feeds, entity, calendar, repeats_are_copies=True)
         return gold.dimension(entity, rows)
 
+    def lookup_table(self, entity: Entity, *columns: str) -> DataFrame:
+        """The key and some `columns` of a dimension, written out for a join with every booking.
+
+        Spark then knows their true size in advance. If it is small, the bookings are not shuffled.
+        """
+        return materialize(self.dimension(entity).select(entity.key, *columns))
+
     def stored(self, *entities: Entity) -> list[DataFrame]:
         """Publish the gold tables of `entities` side by side and return them, read back."""
         warehouse = self.warehouse

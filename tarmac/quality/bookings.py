@@ -32,14 +32,13 @@ def ignored_resends(raw: DataFrame) -> DataFrame:
         )
     )
     kept = F.min(F.struct("first_batch", *columns, "nb_copies"))
+    differing = names_where({name: F.min(name) < F.max(name) for name in columns})
     return variants.groupBy("booking_id").agg(
         F.min("first_batch").alias("first_batch"),
         F.max("last_batch").alias("last_batch"),
         (F.sum("nb_copies") - 1).alias("nb_ignored"),
         (F.sum("nb_copies") - kept["nb_copies"]).alias("nb_differing"),
-        names_where({name: F.min(name) < F.max(name) for name in columns}).alias(
-            "differing_columns"
-        ),
+        differing.alias("differing_columns"),
     )
 
 

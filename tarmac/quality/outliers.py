@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import money
+from tarmac.model import ROUTE
 from tarmac.operators import running
 from tarmac.operators.keys import lookup
 from tarmac.plans.gold import with_flight
 from tarmac.sources.scratch import materialize
 
-_ROUTE = ["origin_airport_id", "destination_airport_id"]
-_PEERS = [*_ROUTE, "seat_class"]
+_PEERS = [*ROUTE, "seat_class"]
 
 
 def fare_outliers(
@@ -21,7 +21,7 @@ def fare_outliers(
     Routes and cabins with fewer than `min_peers` bookings have no usual range and are skipped.
     """
     fares = materialize(
-        with_flight(fact_booking, dim_flight, *_ROUTE, how="inner")
+        with_flight(fact_booking, dim_flight, *ROUTE, how="inner")
         .dropna(subset=[*_PEERS, "amount_eur"])
         .select("booking_id", *_PEERS, money.to_cents("amount_eur").alias("cents"))
     )

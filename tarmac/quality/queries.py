@@ -13,6 +13,7 @@ from tarmac.model import (
     FLIGHTS,
     INITIAL_DATE,
     MONTH_END,
+    ROUTE,
     Feed,
 )
 from tarmac.operators.keys import stack
@@ -96,11 +97,13 @@ def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def origin_airport_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose departure airport is not their flight's origin."""
     star = Star(spark, folder)
+    flights = star.lookup_table(FLIGHTS, "origin_airport_id")
     snapshots = conform.keyed_rows(star.feeds, FLIGHTS)
-    return integrity.origin_mismatches(star.silver_bookings, star.dim_flight, snapshots)
+    return integrity.origin_mismatches(star.silver_bookings, flights, snapshots)
 
 
 def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings whose euro amount is far outside the usual range for their route and cabin."""
     star = Star(spark, folder)
-    return outliers.fare_outliers(star.fact_booking, star.dim_flight)
+    flights = star.lookup_table(FLIGHTS, *ROUTE)
+    return outliers.fare_outliers(star.fact_booking, flights)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import dates, money
+from tarmac.model import ROUTE
 from tarmac.plans.gold import with_flight
 from tarmac.sources.scratch import materialize
 
-_ROUTE = ["origin_airport_id", "destination_airport_id"]
 _CUBE_AXES = ["month", "airline", "seat_class", "booking_channel"]
 
 
@@ -15,16 +15,16 @@ def top_routes_per_airline(
     fact_booking: DataFrame, dim_flight: DataFrame, top: int = 3
 ) -> DataFrame:
     """Each airline's best routes by euro revenue, with their share of its revenue."""
-    flights = dim_flight.select("flight_id", "airline", *_ROUTE).dropna()
+    flights = dim_flight.select("flight_id", "airline", *ROUTE).dropna()
     routes = materialize(
         fact_booking.where(F.col("amount_eur").isNotNull())
         .groupBy("flight_id")
         .agg(*money.additive_totals())
         .join(flights, "flight_id")
-        .groupBy("airline", *_ROUTE)
+        .groupBy("airline", *ROUTE)
         .agg(*money.summed_totals())
     )
-    best_first = Window.partitionBy("airline").orderBy(F.desc("cents"), *_ROUTE)
+    best_first = Window.partitionBy("airline").orderBy(F.desc("cents"), *ROUTE)
     totals = routes.groupBy("airline").agg(F.sum("cents").alias("airline_cents"))
     return (
         routes.withColumn("route_rank", F.row_number().over(best_first))
@@ -33,7 +33,7 @@ def top_routes_per_airline(
         .select(
             "airline",
             "route_rank",
-            *_ROUTE,
+            *ROUTE,
             "nb_bookings",
             money.to_euros(F.col("cents")).alias("revenue_eur"),
             F.try_divide("cents", "airline_cents").alias("revenue_share"),

@@ -70,7 +70,8 @@ def rolling_airline_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How far ahead of departure each airline sells, and at what fare."""
     star = Star(spark, folder)
-    return airlines.booking_curve(star.fact_booking, star.dim_flight)
+    flights = star.lookup_table(FLIGHTS, "airline", "flight_date")
+    return airlines.booking_curve(star.fact_booking, flights)
 
 
 def bookings_on_inactive_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,8 @@ def bookings_on_inactive_flights(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, passengers and revenue by month, airline, cabin and channel, with all subtotals."""
     star = Star(spark, folder)
-    return airlines.revenue_cube(star.fact_booking, star.dim_flight)
+    flights = star.lookup_table(FLIGHTS, "airline")
+    return airlines.revenue_cube(star.fact_booking, flights)
 
 
 def passenger_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +120,8 @@ def booking_star_export(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct passengers per airline and month."""
     star = Star(spark, folder)
-    return estimates.distinct_passengers(star.silver_bookings, star.dim_flight)
+    flights = star.lookup_table(FLIGHTS, "airline")
+    return estimates.distinct_passengers(star.silver_bookings, flights)
 
 
 def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +133,8 @@ def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated fare quantiles per airline and cabin."""
     star = Star(spark, folder)
-    return estimates.fare_quantiles(star.fact_booking, star.dim_flight)
+    flights = star.lookup_table(FLIGHTS, "airline")
+    return estimates.fare_quantiles(star.fact_booking, flights)
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
