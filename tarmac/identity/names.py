@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.keys import lookup
 from tarmac.operators.similarity import close_texts
+from tarmac.session import shuffle_partitions
 from tarmac.sources.scratch import materialize
 
 # Namesakes are paired up in tiles of about this many, so that a common name is spread over tasks.
@@ -44,7 +45,7 @@ def similar_passengers(dim_passenger: DataFrame, max_edits: int = 2) -> DataFram
     id_a, id_b = F.col("a.passenger_id"), F.col("b.passenger_id")
     # The number is explicit because Spark would merge these partitions, which are small until
     # they are exploded.
-    nb_tasks = int(dim_passenger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nb_tasks = shuffle_partitions(dim_passenger.sparkSession)
     return (
         pairs.repartition(nb_tasks, "birth_date", "text_a", "text_b", "tile_a", "tile_b")
         .withColumn("a", F.explode("a"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import dates, money
 from tarmac.model import ROUTE
 from tarmac.plans.gold import with_flight
+from tarmac.session import shuffle_partitions
 from tarmac.sources.scratch import materialize
 
 _CUBE_AXES = ["month", "airline", "seat_class", "booking_channel"]
@@ -109,36 +110,47 @@ def revenue_cube(fact_booking: DataFrame, dim_flight: DataFrame) -> DataFrame:
 
     `total_level` has one bit per rolled-up column, from 8 for the month to 1 for the channel.
 
-    `cube` with a distinct count would shuffle sixteen copies of every booking. Here the bookings
-    are reduced to one row per passenger and cell and then partitioned by passenger. The sixteen
-    copies are made and deduplicated within that partitioning, and only their totals move again.
+    `cube` with a distinct count would shuffle sixteen copies of every booking. Here each cell's
+    passengers are packed into bit masks, which roll up by OR and are counted exactly. The sixteen
+    copies of a mask are made and merged where it already lies, and only totals move again.
     """
-    cells = (
-        with_flight(fact_booking, dim_flight, "airline")
-        .withColumn("month", F.trunc("booking_date", "month"))
-        .groupBy("passenger_id", *_CUBE_AXES)
-        .agg(*money.additive_totals())
-        .repartition("passenger_id")
-    )
+    bookings = with_flight(fact_booking, dim_flight, "airline")
+    cells = _passenger_masks(bookings.withColumn("month", F.trunc("booking_date", "month")))
     nb_levels = 2 ** len(_CUBE_AXES)
 
     def unless_rolled_up(index: int, axis: str) -> Column:
         is_kept = F.bit_get("total_level", F.lit(len(_CUBE_AXES) - 1 - index)) == 0
         return F.when(is_kept, F.col(axis)).alias(axis)
 
+    axes = [unless_rolled_up(index, axis) for index, axis in enumerate(_CUBE_AXES)]
     return (
-        cells.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(nb_levels - 1))))
-        .groupBy(
-            "passenger_id",
-            "total_level",
-            *(unless_rolled_up(index, axis) for index, axis in enumerate(_CUBE_AXES)),
-        )
-        .agg(*money.summed_totals())
+        cells.withColumn("total_level", F.explode(F.lit(list(range(nb_levels)))))
+        .groupBy("shard", "word", "total_level", *axes)
+        .agg(F.bit_or("passengers").alias("passengers"), *money.summed_totals())
         .groupBy("total_level", *_CUBE_AXES)
         .agg(
             F.sum("nb_bookings").alias("nb_bookings"),
-            F.count("passenger_id").alias("nb_passengers"),
+            F.sum(F.bit_count("passengers")).alias("nb_passengers"),
             money.to_euros(F.sum("cents")).alias("revenue_eur"),
         )
         .withColumn("month", dates.year_month("month"))
     )
+
+
+def _passenger_masks(bookings: DataFrame) -> DataFrame:
+    """Totals per cell and set of 64 passengers, with a bit in `passengers` for each who booked.
+
+    Passengers are hashed into shards and numbered within them; a set is one `word` of one `shard`.
+    Adding up per cell first keeps the busiest passenger from swelling their shard.
+    """
+    nb_shards = 16 * shuffle_partitions(bookings.sparkSession)
+    number = F.dense_rank().over(Window.partitionBy("shard").orderBy("passenger_id"))
+    bit = F.expr("if(passenger_id IS NULL, 0, shiftleft(1L, number % 64))")
+    return (
+        bookings.groupBy("passenger_id", *_CUBE_AXES)
+        .agg(*money.additive_totals())
+        .withColumn("shard", F.pmod(F.xxhash64("passenger_id"), nb_shards))
+        .withColumn("number", number)
+        .groupBy("shard", F.expr("number DIV 64").alias("word"), *_CUBE_AXES)
+        .agg(F.bit_or(bit).alias("passengers"), *money.summed_totals())
+    )

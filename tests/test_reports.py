@@ -1,6 +1,7 @@
 """Row order, ties and empty inputs, which the comparison with SQL statements does not cover."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.extracts.flights import departure_board, flights_by_withdrawal_date
 from tarmac.model import BOOKINGS, FLIGHTS, PASSENGERS
@@ -66,6 +67,26 @@ def test_the_grand_total_comes_after_the_null_currency(gold_tables):
     assert total.revenue_eur == pytest.approx(sum(group.revenue_eur or 0 for group in groups))
 
 
+def test_the_cube_counts_exactly_when_passengers_fill_several_masks(spark, gold_tables):
+    facts = spark.range(60_000).selectExpr(
+        "nullif(string(id % 20011), '0') AS passenger_id",
+        "'F' || id % 3 AS flight_id",
+        "date_add(DATE '2025-08-25', int(id % 11)) AS booking_date",
+        "if(id % 7 = 0, 'First', NULL) AS seat_class",
+        "'Web' AS booking_channel",
+        "1.5D AS amount_eur",
+    )
+    flights = gold_tables[1]
+    expected = (
+        facts.join(flights, "flight_id", "left")
+        .withColumn("month", F.date_format("booking_date", "yyyy-MM"))
+        .cube("month", "airline", "seat_class", "booking_channel")
+        .agg(F.grouping_id().alias("total_level"), F.count_distinct("passenger_id"))
+    )
+    found = airlines.revenue_cube(facts, flights).select(*expected.columns[:-1], "nb_passengers")
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_reports_without_bookings(warehouse):
     facts, flights = warehouse.gold("fact_booking").read(), warehouse.gold("dim_flight").read()
     assert [tuple(row) for row in sales.revenue_currency_rollup(facts).collect()] == [(None,) * 3]
