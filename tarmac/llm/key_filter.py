@@ -1,0 +1,45 @@
+"""A Bloom filter made of DataFrame operations, for picking wide rows without shuffling them."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarmac.sources.scratch import materialize
+
+FILTER_WORDS = 1 << 21
+BITS_PER_KEY = 4
+
+
+class KeyFilter:
+    """The values that the `columns` of `keys` hold, as at most `words` 64-bit words.
+
+    That bound is what makes the filter safe to broadcast. It never misses a key. It lets about one
+    other key in a hundred through at 12 million keys and ever more beyond, so it can only save
+    work: whoever uses it must treat a match as a suspicion.
+    """
+
+    def __init__(self, keys: DataFrame, *columns: str, words: int = FILTER_WORDS):
+        code = F.xxhash64(*columns)
+        self._word = F.shiftrightunsigned(code, 6 * BITS_PER_KEY) % words
+        places = (F.shiftright(code, 6 * at).bitwiseAND(63) for at in range(BITS_PER_KEY))
+        one = F.lit(1).cast("long")
+        self._bits = reduce(
+            Column.bitwiseOR,
+            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+        )
+        by_word = keys.groupBy(self._word.alias("filter_word"))
+        self._words = materialize(by_word.agg(F.bit_or(self._bits).alias("filter_bits")))
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._join(rows, "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        all_set = F.col("filter_bits").bitwiseAND(self._bits) == self._bits
+        found = (self._word == F.col("filter_word")) & all_set
+        return rows.join(F.broadcast(self._words), found, how)
