@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tarmac.operators.keys import lookup
 from tarmac.sources.scratch import materialize
 
+# The first steps go by the ids. A component's smallest id then absorbs all its neighbours each
+# time, which folds a star in two steps, where a fresh order would only thin it out.
+STEPS_BY_ID = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a` to `b` with its `component`, which is one of its members."""
@@ -33,8 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        # The first step goes by the ids, which folds a star around its smallest id all at once.
-        priority = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        priority = F.lit(0) if step < STEPS_BY_ID else F.xxhash64(F.lit(step), node)
         return F.struct(priority.alias("priority"), F.col(node).alias("id"))
 
     return (

@@ -1,4 +1,4 @@
-"""Running totals and minima that never sort a whole group in one task."""
+"""Running totals and extremes that never sort a whole group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -25,6 +25,10 @@ def minimum(column: str) -> Fold:
     return Fold(column, F.min, F.least)
 
 
+def maximum(column: str) -> Fold:
+    return Fold(column, F.max, F.greatest)
+
+
 def magnitude_block(value: Column, per_doubling: int) -> Column:
     """Blocks for values of unknown range: narrow near zero, wide far out, and few in all."""
     return F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * per_doubling)
