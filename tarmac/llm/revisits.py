@@ -11,10 +11,10 @@ spread over many tasks. Bodies are joined last, and only those that some revisit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.key_filter import KeyFilter
 from tarmac.llm.urls import canonical_url
+from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import first_per_key, lookup
-from tarmac.operators.running import Fold, running
+from tarmac.operators.running import maximum, running
 from tarmac.sources.scratch import materialize
 
 # One row per WARC record: its WARC-* fields, then the HTTP message that it holds.
@@ -129,7 +129,7 @@ def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.max("response_time").alias("response_time"), F.max("asked").alias("asked"))
     ).dropna(subset=["url", "time"])
     hour = F.floor(F.col("time") / _HOUR_MICROS)
-    newest = {"response_time": Fold("response_time", F.max, F.greatest)}
+    newest = {"response_time": maximum("response_time")}
     return (
         running(timeline, ["url"], hour, ["time"], newest)
         .where("asked AND response_time IS NOT NULL")

@@ -16,7 +16,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tiktoken_en
         for at, lang in enumerate(["aa", "bb"] * 100)
     ]
     odd = [(None, prose(rng, 120), None, None), (200, prose(rng, 30_000), "aa", "large")]
-    foreign = [(300, prose(rng, 99, "cc"), None, "large"), (301, None, "aa", None), (302, "", None, "")]
+    foreign = [(300, prose(rng, 99, "cc"), None, "large")]
+    foreign += [(301, None, "aa", None), (302, "", None, "")]
     copies = [clean[0], (400, clean[1][1].replace(" ", "\n"), "bb", "large")]
     near_copies = [(500, edited(rng, clean[2][1], 1) + " kata", "aa", "large")]
     docs = table(spark, SCHEMA, clean + odd + foreign + copies + near_copies)

@@ -70,7 +70,8 @@ def test_unseen_texts_are_named_and_foreign_ones_rejected(spark, identifier):
     known = [row for row in results if row.lang in ("aa", "bb")]
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in known)
     assert sum(row.rejected for row in known) <= 4
-    assert all(row.rejected and row.lang_pred in ("aa", "bb") for row in results if row not in known)
+    foreign = [row for row in results if row.lang in ("cc", "noise")]
+    assert all(row.rejected and row.lang_pred in ("aa", "bb") for row in foreign)
 
 
 def test_odd_rows_get_their_stated_results(spark, identifier):
@@ -81,7 +82,8 @@ def test_odd_rows_get_their_stated_results(spark, identifier):
     docs = with_clashing_columns(docs, "lang_pred score rejected")
     results = sorted(identify_languages(docs, identifier).collect())
     assert [row.lang_pred for row in results] == ["und", "und", "und", "aa", "aa", "bb"]
-    assert {(row.score, row.cross_entropy, row.rejected) for row in results[:3]} == {(0, None, True)}
+    for row in results[:3]:
+        assert (row.score, row.cross_entropy, row.rejected) == (0, None, True)
     assert results[-1].scored_chars == pytest.approx(len(long), abs=10)
 
 
@@ -89,7 +91,8 @@ def test_the_bound_on_the_models_holds_and_ties_go_to_the_first_language(spark):
     rng = random.Random(5)
     twin, other = prose(rng, 500, "aa"), prose(rng, 500, "bb")
     docs = table(spark, SCHEMA, [(1, twin, "y"), (2, twin, "x"), (3, other, "z")])
-    whole, pruned = train_identifier(docs), train_identifier(docs.where("doc_id > 1"), max_ngrams=200)
+    whole = train_identifier(docs)
+    pruned = train_identifier(docs.where("doc_id > 1"), max_ngrams=200)
     assert sum(len(model.discounted.hashes) for model in pruned.models.values()) == 200
     for identifier, score in ((whole, 0.5), (pruned, 1)):
         results = sorted(identify_languages(docs, identifier).collect())

@@ -26,7 +26,7 @@ def reshared(sizes: dict, weights: dict) -> dict:
         left = sum(sizes.values()) - sum(targets.values())
         rest = {source: weight for source, weight in weights.items() if source not in targets}
         shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        above = {source: 3.0 * sizes[source] for source in rest if shares[source] > 3 * sizes[source]}
+        above = {name: 3.0 * sizes[name] for name in rest if shares[name] > 3 * sizes[name]}
         if not above:
             return targets | shares
         targets |= above

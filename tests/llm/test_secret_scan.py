@@ -81,7 +81,11 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
 
 def test_the_query_matches_plain_patterns_and_spares_prose(spark, sample_folder, vocabulary):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    forms = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    forms = [
+        ("assign", assignment, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
 
     def summary(doc: dict) -> tuple:
         spans = sorted(
