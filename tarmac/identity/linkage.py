@@ -2,26 +2,28 @@
 
 This is the model of Fellegi and Sunter. On each field two records are `equal`, `close` or
 `different`, and a missing value says nothing. Strangers reach each level with a probability u,
-which is measured on randomly paired records. Records of one person reach it with a probability m,
-which expectation maximisation learns from the candidate pairs. A pair's match weight is the sum of
-log2(m / u) over its fields.
-
-Spark counts the pairs per combination of levels. There are at most 4**5 combinations, however many
-passengers there are, and the fit works on those counts alone.
+which is measured on randomly paired records. For `equal`, u is instead the share of records that
+hold the very value, so a common name or a counter's email proves little. Records of one person
+reach a level with a probability m, which expectation maximisation learns from the candidate pairs.
+A pair's match weight is the sum of log2(m / u) over its fields.
+
+Every pair within a block is a candidate. Pairs are formed in tiles and never stored: Spark counts
+them per combination of levels and whole bits of rarity, and the fit works on those counts alone.
+There are at most 4**5 combinations of levels and a few hundred rarities, however many passengers.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.identity.names import full_name
-from tarmac.identity.persons import MAX_EMAIL_HOLDERS, comparable, links_by
+from tarmac.identity.names import namesakes
+from tarmac.identity.persons import comparable
 from tarmac.operators.keys import lookup
-from tarmac.operators.similarity import close_texts
+from tarmac.operators.pairs import member_pairs
+from tarmac.session import run_each
 from tarmac.sources.literals import literal_rows
 from tarmac.sources.scratch import materialize
 
@@ -32,9 +34,14 @@ DIFFERENT, CLOSE, EQUAL = range(len(LEVELS))
 # cover a typo, a lost accent and most differences between English and French nationalities.
 CLOSE_WITHIN = {"first_name": 2, "last_name": 2, "email": 2, "birth_date": 1, "nationality": 2}
 
-# Records form a block if they agree on their email, or on any two or more of these fields.
-_IDENTIFYING = ("first_name", "last_name", "birth_date", "email")
-BLOCKING_RULES = [("email",), *(rule for n in (2, 3, 4) for rule in combinations(_IDENTIFYING, n))]
+# Records form a block if they agree on all fields of a rule. Records with one birth date and nearly
+# the same name are candidates too.
+BLOCKING_RULES = [
+    ("email",),
+    ("first_name", "last_name"),
+    ("first_name", "birth_date"),
+    ("last_name", "birth_date"),
+]
 
 STRANGERS_PER_RECORD = 4
 _FIRST_GUESS = np.array([0.1, 0.1, 0.8])
@@ -50,11 +57,10 @@ class LinkageModel:
     prior: float
 
     def score(self, compared: DataFrame) -> DataFrame:
-        """Add `match_weight` and `match_probability` to pairs that have a level for each field."""
-        weights = np.log2(self.m / self.u)
-        weight = sum(
+        """Add `match_weight` and `match_probability` to pairs with their levels and `rarity`."""
+        weight = F.col("rarity") + sum(
             F.coalesce(F.get(F.lit(field_weights.tolist()), field), F.lit(0.0))
-            for field, field_weights in zip(CLOSE_WITHIN, weights)
+            for field, field_weights in zip(CLOSE_WITHIN, _level_weights(self.m, self.u))
         )
         odds_against = (1 - self.prior) / self.prior * F.pow(2.0, -F.col("match_weight"))
         weighted = compared.withColumn("match_weight", weight)
@@ -69,13 +75,19 @@ class LinkageModel:
         return literal_rows(spark, ["field", "level", "m", "u", "prior"], rows)
 
 
-def link_passengers(dim_passenger: DataFrame) -> tuple[DataFrame, LinkageModel]:
-    """Fit the model and score the candidate pairs, with the level of agreement on each field."""
-    records = materialize(_without_placeholders(comparable(dim_passenger)))
+def link_passengers(
+    dim_passenger: DataFrame, min_probability: float = 0.001
+) -> tuple[DataFrame, LinkageModel]:
+    """Fit the model and score all candidate pairs, with the level of agreement on each field.
+
+    The pairs that score under `min_probability` are not listed; pass 0 to see them too.
+    """
+    records = materialize(_with_rarities(materialize(comparable(dim_passenger))))
     nb_records = records.count()
-    candidates = materialize(_compare(_with_records(_candidates(records), records)))
+    candidates = _compare(_candidates(records))
     strangers = _compare(_random_pairs(records, nb_records))
-    model = fit(_level_counts(candidates), _level_counts(strangers), nb_records)
+    counts = run_each(records.sparkSession, _level_counts, [candidates, strangers])
+    model = fit(*counts, nb_records)
     scored = model.score(candidates).select(
         "passenger_a",
         "passenger_b",
@@ -84,109 +96,113 @@ def link_passengers(dim_passenger: DataFrame) -> tuple[DataFrame, LinkageModel]:
         "match_weight",
         "match_probability",
     )
-    return scored, model
+    return scored.where(F.col("match_probability") >= min_probability), model
 
 
 def fit(candidates: Sequence[tuple], strangers: Sequence[tuple], nb_records: int) -> LinkageModel:
-    """Fit the model to rows of one level per field, followed by the number of such pairs."""
-    levels, counts = _one_hot(strangers)
+    """Fit the model to rows of one level per field, a rarity, and the number of such pairs."""
+    levels, _, counts = _one_hot(strangers)
     u = _shares(np.tensordot(counts, levels, 1) + 0.5)
 
-    levels, counts = _one_hot(candidates)
+    levels, rarities, counts = _one_hot(candidates)
     nb_pairs = nb_records * (nb_records - 1) / 2
-    m, matches = np.tile(_FIRST_GUESS, (len(CLOSE_WITHIN), 1)), counts / 2
+    # Large blocks are mostly strangers, so the first guess is at most one match per two records.
+    m = np.tile(_FIRST_GUESS, (len(CLOSE_WITHIN), 1))
+    nb_matches = min(counts.sum(), nb_records) / 2
     for _ in range(_EM_STEPS):
-        prior = (matches.sum() + 0.5) / (nb_pairs + 1)
-        odds = prior / (1 - prior) * np.exp((levels * np.log(m / u)).sum(axis=(1, 2)))
-        matches = counts * odds / (1 + odds)
-        m = _shares(np.tensordot(matches, levels, 1) + _FIRST_GUESS)
+        prior = (nb_matches + 0.5) / (nb_pairs + 1)
+        weights = rarities + np.tensordot(levels, _level_weights(m, u))
+        matches = counts / (1 + (1 - prior) / prior * np.exp2(-weights))
+        m, nb_matches = _shares(np.tensordot(matches, levels, 1) + _FIRST_GUESS), matches.sum()
     return LinkageModel(m, u, float(prior))
 
 
-def _without_placeholders(records: DataFrame) -> DataFrame:
-    holders = records.dropna(subset=["email"]).groupBy("email").count()
-    placeholders = holders.where(F.col("count") > MAX_EMAIL_HOLDERS)
-    email = F.when(F.col("count").isNull(), F.col("email"))
-    return lookup(records, placeholders, ["email"]).withColumn("email", email).drop("count")
-
+def _level_weights(m: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """log2(m / u), without the u of `equal`, which is in a pair's rarity."""
+    return np.log2(m / np.where(np.arange(len(LEVELS)) == EQUAL, 1, u))
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs of ids `a` and `b` to score: each block's members with its first, and near names.
-
-    Members need not be paired with each other. Whatever fields two records agree on, there is a
-    block for just those, whose first member agrees on them with both and so connects them.
-    """
 
-    def block(rule: tuple[str, ...]) -> Column:
-        is_filled = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in rule))
-        return F.when(is_filled, F.xxhash64(F.lit(",".join(rule)), *rule))
+def _with_rarities(records: DataFrame) -> DataFrame:
+    """Add to each field its value's rarity: -log2 of its share among the records that have one."""
+    filled = records.agg(*map(F.count, CLOSE_WITHIN)).first()
+    rated = records
+    for field, nb_filled in zip(CLOSE_WITHIN, filled):
+        rarity = F.log2(nb_filled / F.count("*")).alias(f"{field}_rarity")
+        rated = lookup(rated, records.groupBy(field).agg(rarity), [field])
+    return rated
 
-    blocks = F.explode(F.array(*map(block, BLOCKING_RULES)))
-    exact = links_by(records.withColumn("block", blocks), "block")
-    return exact.unionByName(_near_namesakes(records)).distinct()
 
+def _candidates(records: DataFrame) -> DataFrame:
+    """The records `a` and `b` of each pair to score, once, under the first rule that they meet."""
+    record = F.struct(*records.columns)
 
-def _near_namesakes(records: DataFrame) -> DataFrame:
-    """For each two close names with one birth date, the first record of either."""
-    names = materialize(
-        records.groupBy("birth_date", full_name().alias("text"))
-        .agg(F.min("passenger_id").alias("passenger_id"))
-        .dropna()
+    def block(number: int, rule: tuple[str, ...]) -> Column:
+        is_filled = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in rule))
+        name = F.struct(F.lit(number).alias("rule"), F.xxhash64(*rule).alias("values"))
+        return F.when(is_filled, name)
+
+    def meets(rule: tuple[str, ...]) -> Column:
+        return F.expr(" AND ".join(f"a.{field} = b.{field}" for field in rule))
+
+    rules = list(enumerate(BLOCKING_RULES))
+    first_rule = F.coalesce(*(F.when(meets(rule), number) for number, rule in rules))
+    blocks = F.array_compact(F.array(*(block(number, rule) for number, rule in rules)))
+    members = records.select(F.explode(blocks).alias("group"), record.alias("member"))
+    shared = members.groupBy("group").count().where("count > 1")
+    in_blocks = member_pairs(members, shared.selectExpr("group AS group_a", "group AS group_b"))
+    return (
+        in_blocks.where(first_rule == F.col("group_a.rule"))
+        .select("a", "b")
+        .union(namesakes(records, record).where(first_rule.isNull()).select("a", "b"))
     )
-    near = close_texts(names, ["birth_date"])
-    for side in ("a", "b"):
-        holders = names.toDF("birth_date", f"text_{side}", side)
-        near = lookup(near, holders, ["birth_date", f"text_{side}"], "inner")
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    packed = records.select("passenger_id", F.struct(*records.columns))
-    for side, record in (("a", "left"), ("b", "right")):
-        pairs = lookup(pairs, packed.toDF(side, record), [side], "inner")
-    return pairs
 
 
 def _random_pairs(records: DataFrame, nb_records: int) -> DataFrame:
     """Deal the records into shuffled decks of about 1,000, and pair each with its neighbours."""
-    shuffled = F.xxhash64("left.passenger_id")
+    shuffled = F.xxhash64("a.passenger_id")
     deck = Window.partitionBy(F.pmod(shuffled, nb_records // 1000 + 1)).orderBy(shuffled)
-    neighbours = [F.lag("left", step + 1).over(deck) for step in range(STRANGERS_PER_RECORD)]
+    neighbours = [F.lag("a", step + 1).over(deck) for step in range(STRANGERS_PER_RECORD)]
     return (
-        records.select(F.struct(*records.columns).alias("left"))
+        records.select(F.struct(*records.columns).alias("a"))
         .withColumn("neighbours", F.array(*neighbours))
-        .select("left", F.explode("neighbours").alias("right"))
-        .where(F.col("right").isNotNull())
+        .select("a", F.explode("neighbours").alias("b"))
+        .where(F.col("b").isNotNull())
     )
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    """The level of each field for pairs of `left` and `right` records; null if either lacks it."""
-    left, right = F.col("left"), F.col("right")
+    """The level of each field, null if a record lacks it, and the `rarity` of all that is equal."""
+    a, b = F.col("a"), F.col("b")
 
     def level(field: str, max_edits: int) -> Column:
-        ours, theirs = left[field].cast("string"), right[field].cast("string")
+        ours, theirs = a[field].cast("string"), b[field].cast("string")
         is_close = F.levenshtein(ours, theirs, max_edits) >= 0
         if field == "birth_date":
-            is_close |= F.date_format(left[field], "yyyy-dd-MM") == theirs
+            is_close |= F.date_format(a[field], "yyyy-dd-MM") == theirs
         return F.when(ours == theirs, EQUAL).when(is_close, CLOSE).when(ours != theirs, DIFFERENT)
 
+    def rarity(field: str) -> Column:
+        return F.when(a[field] == b[field], a[f"{field}_rarity"]).otherwise(0.0)
+
     return pairs.select(
-        left["passenger_id"].alias("passenger_a"),
-        right["passenger_id"].alias("passenger_b"),
-        (left["source_system"] != right["source_system"]).alias("cross_system"),
+        F.least(a["passenger_id"], b["passenger_id"]).alias("passenger_a"),
+        F.greatest(a["passenger_id"], b["passenger_id"]).alias("passenger_b"),
+        (a["source_system"] != b["source_system"]).alias("cross_system"),
         *(level(field, max_edits).alias(field) for field, max_edits in CLOSE_WITHIN.items()),
+        sum(map(rarity, CLOSE_WITHIN)).alias("rarity"),
     )
 
 
 def _level_counts(compared: DataFrame) -> list[tuple]:
-    return sorted(compared.groupBy(*CLOSE_WITHIN).count().fillna(-1).collect())
+    rounded = compared.withColumn("rarity", F.round("rarity"))
+    return sorted(rounded.groupBy(*CLOSE_WITHIN, "rarity").count().fillna(-1).collect())
 
 
-def _one_hot(level_counts: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """The levels as an array by combination, field and level, and each combination's count."""
-    table = np.array(level_counts, dtype=float).reshape(-1, len(CLOSE_WITHIN) + 1)
-    return (table[:, :-1, None] == np.arange(len(LEVELS))).astype(float), table[:, -1]
+def _one_hot(level_counts: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The levels as an array by combination, field and level, then the rarities and the counts."""
+    table = np.array(level_counts, dtype=float).reshape(-1, len(CLOSE_WITHIN) + 2)
+    levels = table[:, :-2, None] == np.arange(len(LEVELS))
+    return levels.astype(float), table[:, -2], table[:, -1]
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

@@ -3,58 +3,47 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.keys import lookup
+from tarmac.operators.pairs import member_pairs
 from tarmac.operators.similarity import close_texts
-from tarmac.session import shuffle_partitions
 from tarmac.sources.scratch import materialize
 
-# Namesakes are paired up in tiles of about this many, so that a common name is spread over tasks.
-TILE_SIZE = 256
-
 
 def full_name() -> Column:
     """First and last name without their outer spaces, in lower case; null if either is."""
     return F.lower(F.concat(F.trim("first_name"), F.lit(" "), F.trim("last_name")))
 
 
-def similar_passengers(dim_passenger: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Each pair of passengers born on the same day whose names are at most `max_edits` apart.
+def namesakes(passengers: DataFrame, member: Column, max_edits: int = 2) -> DataFrame:
+    """The `member` values `a` and `b` of each two passengers with one birth date and close names.
 
-    Only distinct names are compared. Passengers are paired at the very end, and every pair formed
-    then is a row of the result.
+    `distance` is the number of edits between the names. Only distinct names are compared.
+    Passengers are paired at the very end, and every pair formed then is a row of the result.
     """
-    name = ["birth_date", "text"]
-    passengers = dim_passenger.select(
-        "birth_date",
-        full_name().alias("text"),
-        F.struct("passenger_id", "source_system").alias("who"),
-    ).dropna(subset=name)
-    names = materialize(passengers.groupBy(*name).count())
 
+    def group(text: str) -> Column:
+        return F.struct("birth_date", F.col(text).alias("text"))
+
+    named = passengers.select("birth_date", full_name().alias("text"), member.alias("member"))
+    named = named.dropna(subset=["birth_date", "text"])
+    names = materialize(named.groupBy("birth_date", "text").count())
     shared_names = names.where("count > 1").selectExpr(
         "birth_date", "text AS text_a", "text AS text_b", "0 AS distance"
     )
-    pairs = close_texts(names, ["birth_date"], max_edits).unionByName(shared_names)
-
-    tile = F.pmod(F.xxhash64("who"), F.ceil(F.col("count") / TILE_SIZE))
-    tiles = lookup(passengers, names, name).groupBy(*name, tile).agg(F.collect_list("who"))
-    for side in ("a", "b"):
-        holders = tiles.toDF("birth_date", f"text_{side}", f"tile_{side}", side)
-        pairs = lookup(pairs, holders, ["birth_date", f"text_{side}"], "inner")
-
-    id_a, id_b = F.col("a.passenger_id"), F.col("b.passenger_id")
-    # The number is explicit because Spark would merge these partitions, which are small until
-    # they are exploded.
-    nb_tasks = shuffle_partitions(dim_passenger.sparkSession)
-    return (
-        pairs.repartition(nb_tasks, "birth_date", "text_a", "text_b", "tile_a", "tile_b")
-        .withColumn("a", F.explode("a"))
-        .withColumn("b", F.explode("b"))
-        .where((F.col("distance") > 0) | (id_a < id_b))
-        .select(
-            F.least(id_a, id_b).alias("passenger_a"),
-            F.greatest(id_a, id_b).alias("passenger_b"),
-            "distance",
-            (F.col("a.source_system") != F.col("b.source_system")).alias("cross_system"),
-        )
+    links = (
+        close_texts(names, ["birth_date"], max_edits)
+        .unionByName(shared_names)
+        .select(group("text_a").alias("group_a"), group("text_b").alias("group_b"), "distance")
+    )
+    members = named.select(group("text").alias("group"), "member")
+    return member_pairs(members, links).select("a", "b", "distance")
+
+
+def similar_passengers(dim_passenger: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each pair of passengers born on the same day whose names are at most `max_edits` apart."""
+    pairs = namesakes(dim_passenger, F.struct("passenger_id", "source_system"), max_edits)
+    return pairs.select(
+        F.least("a.passenger_id", "b.passenger_id").alias("passenger_a"),
+        F.greatest("a.passenger_id", "b.passenger_id").alias("passenger_b"),
+        "distance",
+        (F.col("a.source_system") != F.col("b.source_system")).alias("cross_system"),
     )

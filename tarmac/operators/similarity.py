@@ -5,8 +5,10 @@ the other text at one of very few places (Li, Deng, Wang and Feng, "Pass-Join",
 texts that share such a piece meet in a bucket and are compared.
 
 A common piece, such as a popular first name, makes a crowded bucket. Its texts are still within k
-edits once that piece is taken out, so their rests are cut up in the same way, until every bucket is
-small. No candidate is dropped on the way, and the result is exact.
+edits once that piece is taken out, so their rests are cut up in the same way. Texts that are nearly
+equal stay together however they are cut, so each cut that fails to halve a bucket raises the size
+from which another is worth trying. Buckets that stay crowded are compared in tiles, and only once
+if they hold the same texts. No candidate is dropped on the way, and the result is exact.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.keys import lookup, stack
+from tarmac.operators.pairs import TILE_SIZE
 from tarmac.sources.scratch import materialize
 
 
@@ -24,8 +27,8 @@ def close_texts(
     """Each pair of different texts in one `block` that are at most `max_edits` apart, once.
 
     `texts` has distinct rows of the `block` columns and `text`. The result has the `block` columns,
-    `text_a`, `text_b` and their edit `distance` in code points. A bucket is cut up further while
-    more than `crowd` texts of one length share it.
+    `text_a`, `text_b` and their edit `distance` in code points. A bucket is crowded if more than
+    `crowd` texts of one length share it.
     """
     # A text looks for partners that are `gap` characters shorter. The entries cut from its own
     # length without any shift are its anchors, which the longer or shifted entries of others find.
@@ -37,23 +40,40 @@ def close_texts(
                 "bucket": F.xxhash64(*block, F.length("text") - F.col("gap")),
                 "rest": F.col("text"),
                 "is_anchor": F.col("gap") == 0,
+                "size": F.lit(None).cast("long"),
+                "limit": F.lit(crowd).cast("long"),
             }
         )
     )
     settled = []
     while True:
         entries = _cut(entries, max_edits)
-        crowded = materialize(
-            entries.where(F.col("is_anchor") & (F.length("rest") > max_edits))
-            .groupBy("bucket")
-            .count()
-            .where(F.col("count") > crowd)
-            .select("bucket")
+        crowded = materialize(_crowded(entries, block, max_edits, crowd))
+        entries = lookup(entries.drop("size", "limit"), crowded, ["bucket"])
+        settled.append(entries.where("cut_again IS NOT true"))
+        if crowded.where("cut_again").isEmpty():
+            return _verified(stack(settled), block, max_edits)
+        entries = materialize(entries.where("cut_again").drop("cut_again", "members").distinct())
+
+
+def _crowded(entries: DataFrame, block: Sequence[str], max_edits: int, crowd: int) -> DataFrame:
+    """The buckets of over `crowd` anchors, with their `size` and a hash of their `members`."""
+    barely_shrank = 2 * F.col("size") > F.col("size_before")
+    return (
+        entries.where("is_anchor")
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64(*block, "text")).alias("members"),
+            F.max("size").alias("size_before"),
+            F.max("limit").alias("limit"),
+            F.max(F.length("rest")).alias("length"),
         )
-        if crowded.isEmpty():
-            return _verified(stack([*settled, entries]), block, max_edits)
-        settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
-        entries = materialize(lookup(entries, crowded, ["bucket"], "left_semi"))
+        .where(F.col("size") > crowd)
+        .withColumn("limit", F.col("limit") * F.when(barely_shrank, 4).otherwise(1))
+        .withColumn("cut_again", (F.col("size") > F.col("limit")) & (F.col("length") > max_edits))
+        .drop("size_before", "length")
+    )
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -85,13 +105,27 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _verified(entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    keys = ["bucket", *block]
-    anchors = entries.where("is_anchor").select(*keys, F.col("text").alias("text_a"))
-    probes = entries.select(*keys, "gap", F.col("text").alias("text_b"))
+    columns = [*block, "text", "gap", "is_anchor"]
+    entries = materialize(entries.select(*columns, "bucket", "members", "size"))
+    sparse = entries.where("size IS NULL").select(*columns, "bucket", F.lit(1).alias("tiles"))
+    dense = entries.where("size IS NOT NULL").select(
+        *columns, "members", F.ceil(F.col("size") / TILE_SIZE)
+    )
+    entries = sparse.union(dense.distinct())
+
+    keys = ["bucket", "tile", *block]
+    anchors = entries.where("is_anchor").withColumn("tile", F.pmod(F.xxhash64("text"), "tiles"))
+    probes = entries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     once = (F.col("gap") > 0) | (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", max_edits)
     return (
-        lookup(probes, anchors, keys, "inner", where=once & (distance > 0))
+        lookup(
+            probes.select(*keys, "gap", F.col("text").alias("text_b")),
+            anchors.select(*keys, F.col("text").alias("text_a")),
+            keys,
+            "inner",
+            where=once & (distance > 0),
+        )
         .select(*block, "text_a", "text_b")
         .distinct()
         .withColumn("distance", distance)

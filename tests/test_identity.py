@@ -8,7 +8,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from tarmac.identity import names, queries
+from tarmac.identity import linkage, queries
+from tarmac.operators import pairs as tiling
+from tarmac.plans.star import Star
 from tests import brute_force
 from tests.comparing import assert_matches_statement, assert_same_rows, stated
 from tests.feeds import row, write_tables
@@ -59,7 +61,7 @@ def test_an_email_links_twenty_passengers_but_not_twenty_one(spark, tmp_path):
 
 
 def test_namesakes_are_all_paired_across_tiles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(names, "TILE_SIZE", 3)
+    monkeypatch.setattr(tiling, "TILE_SIZE", 3)
     spellings = ["Ann", " ANN ", "Anne", "Annika"]
     english = [row("passengers_en", f"E{n}", 0, first_name=spellings[n % 4]) for n in range(30)]
     french = [row("passengers_fr", "F1", 0, prenom="Ánn", nom="Lee")]
@@ -109,3 +111,33 @@ def test_linkage_finds_altered_copies_and_not_relatives(spark, tmp_path):
     true_pairs = {(f"E{n}", f"F{n}") for n in range(len(copies))}
     assert len(found & true_pairs) >= 0.97 * len(true_pairs)
     assert len(found & true_pairs) >= 0.97 * len(found)
+
+
+def test_linkage_scores_every_pair_of_a_block_and_discounts_common_values(spark, tmp_path):
+    rng = random.Random(3)
+
+    def person(key: str, **values: str) -> dict:
+        first, last, email = ("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(3))
+        born = str(date(1950, 1, 1) + timedelta(days=rng.randrange(20_000)))
+        made_up = dict(first_name=first, last_name=last, email=email, birth_date=born)
+        return row("passengers_en", key, 0, **made_up | values)
+
+    smith = dict(first_name="John", last_name="Smith")
+    english = [
+        person("A stranger", **smith),
+        person("Smith 1", **smith, email="jsmith@mail.example", birth_date="1980-03-04"),
+        person("Smith 2", **smith, email="j.smith@mail.example", birth_date="1980-04-03"),
+        *(row("passengers_en", f"Triplet {n}", 0, email="ann@mail.example") for n in range(3)),
+        *(person(f"Desk {n}", email="desk@agency.example") for n in range(40)),
+        *(person(f"Other {n}") for n in range(200)),
+    ]
+    french = [row("passengers_fr", "F", 0)]
+    folder = write_tables(tmp_path, passengers_en=english, passengers_fr=french)
+    scored, _ = linkage.link_passengers(Star(spark, folder).dim_passenger, min_probability=0)
+    pairs = scored.select("passenger_a", "passenger_b", "match_probability").collect()
+    chance = {(a, b): probability for a, b, probability in pairs}
+
+    assert len(pairs) == len(chance) == 3 + 3 + 40 * 39 // 2
+    assert min(p for (a, _), p in chance.items() if a.startswith(("Triplet", "Smith"))) > 0.99
+    assert chance["A stranger", "Smith 1"] < chance["Smith 1", "Smith 2"]
+    assert max(p for (a, _), p in chance.items() if a.startswith("Desk")) < 0.5
