@@ -1,72 +1,82 @@
-"""Weighted PageRank by block iteration.
-
-Plain power iteration takes over a hundred shuffles to converge. Here the nodes are dealt into
-blocks of bounded size. Each task iterates its own block to convergence, holding the inflow from
-other blocks fixed, and a shuffle is needed only to exchange that inflow.
+"""Weighted PageRank by joins and aggregations.
 
 The ranks solve `rank = 1 + damping * inflow` and are scaled to a sum of 1 at the end. That equals
 spreading the score of nodes without outgoing edges evenly, but needs no global sum on the way.
+
+Plain power iteration takes some two hundred shuffles to converge. Here a few steps are taken at a
+time, and the next ones start from the blend of their results that moves least (reduced rank
+extrapolation). Finding that blend takes only the sums of products of the steps' changes.
 """
 
-from collections.abc import Callable
-from math import ceil
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.keys import lookup
 from tarmac.sources.scratch import materialize
 
+STEPS_PER_BLEND = 8
+
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    edges_per_block: int = 250_000,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The `score` of each `node` in `edges`, which has one row per `source`, `target` and `weight`.
 
-    Iteration stops once a pass moves less than `tolerance` of the total score.
+    Iteration stops once a step moves less than `tolerance` of the total score.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    links = materialize(lookup(edges, outgoing, ["source"]).withColumn("share", share))
-    nb_blocks = max(ceil(links.count() / edges_per_block), 1)
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    # A link to itself without a share keeps each node, and its earlier ranks, in every step.
+    loops = nodes.selectExpr("source", "source AS target", "double(NULL) AS share")
+    links = lookup(edges, outgoing, ["source"]).select("source", "target", share)
+    links = materialize(links.union(loops))
 
-    # A link to itself that carries nothing keeps a node in its block even if nothing leads to it.
-    nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    links = links.select(*loops.columns).unionByName(loops)
-
-    ranked_links = links.withColumn("rank", F.lit(1.0))
+    changes = [f"(rank{step + 1} - rank{step})" for step in range(STEPS_PER_BLEND)]
+    ranks = nodes.withColumn("rank0", F.lit(1 / (1 - damping)))
     while True:
-        ranks = materialize(
-            ranked_links.groupBy(F.pmod(F.xxhash64("target"), nb_blocks)).applyInPandas(
-                _block_solver(tolerance), "source string, rank double, change double"
-            )
-        )
-        total, change = ranks.agg(F.sum("rank"), F.sum("change")).first()
-        if nb_blocks == 1 or change <= tolerance * total:
-            return ranks.select("source", F.col("rank") / total).toDF("node", "score")
-        ranked_links = lookup(links, ranks.drop("change"), ["source"])
-
-
-def _block_solver(tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def solve(links: pd.DataFrame) -> pd.DataFrame:
-        """New ranks for the targets of `links`, given the current `rank` of each link's source."""
-        targets, nodes = pd.factorize(links["target"])
-        sources = nodes.get_indexer(links["source"])
-        is_inner = sources >= 0
-        share, given = links["share"].to_numpy(), links["rank"].to_numpy()
-
-        start = np.empty(len(nodes))
-        start[sources[is_inner]] = given[is_inner]
-        rank, moved = start, np.inf
-        while moved > tolerance * rank.sum() / 10:
-            inflow = np.bincount(targets, share * np.where(is_inner, rank[sources], given))
-            rank, moved = 1 + inflow, np.abs(1 + inflow - rank).sum()
-        return pd.DataFrame({"source": nodes, "rank": rank, "change": np.abs(rank - start)})
-
-    return solve
+        for _ in changes:
+            ranks = _step(ranks, links)
+        ranks = materialize(ranks)
+        weights = _steadiest_blend(ranks, changes)
+        # Keeping the last step when the blend is no better makes convergence certain.
+        options = {
+            _weighted(ranks.columns[2:], weights): _weighted(changes, weights),
+            ranks.columns[-1]: changes[-1],
+        }
+        sums = [f"(sum(abs({change})), sum({rank}))" for rank, change in options.items()]
+        (moved, total), rank = min(zip(ranks.selectExpr(*sums).first(), options))
+        if not moved or moved <= tolerance * total:
+            return ranks.select("source", F.expr(rank) / total).toDF("node", "score")
+        ranks = ranks.selectExpr("source", f"{rank} AS rank0")
+
+
+def _step(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """`ranks` with one more column, for one more step from its last."""
+    earlier = ranks.columns[1:]
+    kept = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in earlier]
+    new = F.expr(f"1 + coalesce(sum(share * {earlier[-1]}), 0) AS rank{len(earlier)}")
+    flows = lookup(links, ranks, ["source"], "inner")
+    return flows.groupBy(F.col("target").alias("source")).agg(*kept, new)
+
+
+def _steadiest_blend(ranks: DataFrame, changes: list[str]) -> np.ndarray:
+    """The weights, adding up to 1, under which the `changes` cancel best."""
+    pairs = combinations_with_replacement(changes, 2)
+    sums = ranks.selectExpr(*(f"coalesce(sum({left} * {right}), 0)" for left, right in pairs))
+    products = np.zeros((len(changes), len(changes)))
+    products[np.triu_indices(len(changes))] = sums.first()
+    products += np.triu(products, 1).T
+    # The changes shrink by orders of magnitude, so they are brought to one length first.
+    scale = 1 / np.sqrt(products.diagonal() + 1e-100)
+    angles = products * np.outer(scale, scale) + 1e-14 * np.eye(len(changes))
+    weights = scale * np.linalg.solve(angles, scale)
+    return weights / weights.sum()
+
+
+def _weighted(columns: list[str], weights: np.ndarray) -> str:
+    """The weighted mean of `columns`, as the last plus small differences to keep its precision."""
+    *others, last = columns
+    terms = (f"{weight:.17e} * ({name} - {last})" for name, weight in zip(others, weights))
+    return f"{' + '.join(terms)} + {last}"

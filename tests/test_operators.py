@@ -2,13 +2,14 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarmac.operators import periods, running
+from tarmac.operators import periods, running, similarity
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.components import connected_components
 from tarmac.operators.pagerank import pagerank
@@ -135,12 +136,21 @@ def test_close_texts_finds_every_pair_however_crowded_the_buckets(spark, max_edi
     assert_same_rows([(block, *sorted([a, b]), edits) for block, a, b, edits in found], expected)
 
 
-@pytest.mark.parametrize(("edges_per_block", "damping"), [(1000, 0.85), (3, 0.3)])
-def test_pagerank_solves_the_linear_system_in_one_block_or_many(spark, edges_per_block, damping):
+def test_long_texts_that_no_cut_separates_are_not_cut_on_and_on(spark, monkeypatch):
+    cuts = Mock(wraps=similarity._cut)
+    monkeypatch.setattr(similarity, "_cut", cuts)
+    monkeypatch.setattr(similarity, "TILE_SIZE", 16)
+    texts = spark.range(40).selectExpr("1 AS block", "repeat('ab c', 500) || chr(48 + id) AS text")
+    assert close_texts(texts, ["block"]).count() == 780
+    assert cuts.call_count == 2
+
+
+@pytest.mark.parametrize("damping", [0.85, 0.3])
+def test_pagerank_solves_the_linear_system(spark, damping):
     dead_end, island = [("b", "d", 1)], [("x", "y", 2), ("y", "x", 9)]
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1), ("s", "a", 4)]
     edges += dead_end + island
     frame = spark.createDataFrame(edges, "source string, target string, weight int")
-    found = dict(pagerank(frame, damping, 1e-7, edges_per_block).collect())
+    found = dict(pagerank(frame, damping, 1e-7).collect())
     expected = brute_force.pagerank(edges, damping)
     assert found == pytest.approx(expected, rel=1e-6)
