@@ -8,8 +8,8 @@ integer, cannot overflow. Halves always round away from zero.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From this size on a double no longer resolves cents, and decimal arithmetic gains nothing.
-_BEYOND_CENTS = 1e14
+# Ten billion amounts of this size still fit a decimal sum.
+_DECIMAL_RANGE = 1e18
 # A generous bound on the error of a product of three doubles.
 _RELATIVE_ERROR = 1e-14
 
@@ -58,9 +58,14 @@ def revenue_figures() -> list[Column]:
 
 
 def sum_amounts(amount: str = "amount") -> Column:
-    """Aggregate: the total of amounts with any number of decimals, rounded to cents at the end."""
-    exact = F.round(F.try_sum(F.col(amount).try_cast("decimal(38,10)")), 2).cast("double")
-    return F.when(F.max(F.abs(amount)) < _BEYOND_CENTS, exact).otherwise(F.sum(amount))
+    """Aggregate: the total of amounts taken to ten decimals, rounded to cents at the end.
+
+    Amounts too large for a decimal sum are added on their own, so that they blur no other cents.
+    """
+    value, fits = F.col(amount), F.abs(amount) < _DECIMAL_RANGE
+    exact = F.round(F.sum(F.when(fits, value.cast("decimal(38,10)"))), 2).cast("double")
+    huge = F.sum(F.when(~fits, value))
+    return F.coalesce(exact + huge, exact, huge)
 
 
 def convert(amount: Column, rate: Column) -> Column:
@@ -72,8 +77,9 @@ def convert(amount: Column, rate: Column) -> Column:
     cents = amount * rate * 100
     nearest = F.rint(cents)
     is_doubtful = 0.5 - F.abs(cents - nearest) <= F.abs(cents) * _RELATIVE_ERROR
-    exact = amount.try_cast("decimal(21,7)") * rate.try_cast("decimal(16,12)")
-    rounded = F.coalesce(F.when(is_doubtful, F.round(exact, 2).cast("double")), to_euros(nearest))
+    (digits, power), (rate_digits, rate_power) = _decimal_parts(amount), _decimal_parts(rate)
+    exact = F.concat_ws("E", digits * rate_digits, power + rate_power).try_cast("decimal(38,2)")
+    rounded = F.coalesce(F.when(is_doubtful, exact.cast("double")), to_euros(nearest))
     # Adding zero turns the negative zero of a tiny refund into a plain one.
     return F.when(is_finite(rate), rounded + 0.0)
 
@@ -87,3 +93,12 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 0) -> Co
     """The quotient of two whole numbers, exactly rounded; null if the denominator is 0."""
     scale = 10**places
     return F.round(F.try_divide(numerator * scale, denominator)) / scale
+
+
+def _decimal_parts(number: Column) -> tuple[Column, Column]:
+    """All digits of a double as a whole number, and the power of ten that they stand at."""
+    text = number.cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    exponent = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    decimals = F.length(F.substring_index(mantissa, ".", -1))
+    return F.replace(mantissa, F.lit(".")).try_cast("decimal(18,0)"), exponent - decimals

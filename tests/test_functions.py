@@ -95,6 +95,8 @@ def test_epoch_minutes_ignore_the_session_time_zone(spark, configure):
 
 def test_conversion_equals_decimal_arithmetic(spark):
     cases = [(mills / 1000, rate) for mills in range(-2500, 2500, 5) for rate in (1.0, 0.92, 1.125)]
+    cases += [(1.0, 10_000.125), (2.5e-9, 2e6), (-4e10, 1.25e-13), (1.00499999999999, 1.0)]
+    cases += [(1.0, 0.004999999999999999), (123_456_789_012.345, 1.0)]
     expected = [
         float((Decimal(str(amount)) * Decimal(str(rate))).quantize(Decimal("0.01"), ROUND_HALF_UP))
         for amount, rate in cases
@@ -114,6 +116,12 @@ def test_totals_and_means_are_exact(spark):
     assert tuple(figures.first()) == (5, -4.02, -1.01)
 
 
+@pytest.mark.parametrize("large", [1e14, 1e17, 1e300])
+def test_large_amounts_do_not_blur_the_cents_of_a_total(spark, large):
+    amounts = spark.createDataFrame([(large,), (0.004,), (10.01,), (-large,)], "amount double")
+    assert amounts.agg(money.sum_amounts()).first()[0] == 10.01
+
+
 def test_recoding_matches_exact_values_only(spark):
     def gender(label):
         return text.recode(label, {"Homme": "Male", "Femme": "Female"})
