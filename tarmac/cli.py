@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from tarmac import catalog
 from tarmac.history import versions
 from tarmac.model import DIMENSIONS, ENTITIES, Entity
 from tarmac.operators.keys import stack
-from tarmac.plans import gold, load_reports, loads, refresh
+from tarmac.plans import gold, ledger, load_reports, loads, refresh
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each, start_session
 from tarmac.sources.export_folder import ExportFolder
@@ -27,6 +27,12 @@ logger = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+
+def _run_time(text: str) -> datetime:
+    time = loads.current_time() if text == "now" else datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 _ARGUMENTS = {
     "exports": {"help": "folder with init/FEED.csv and YYYY-MM/FEED_YYYY-MM-DD.csv"},
     "warehouse": {"help": "warehouse folder; it is created if it is missing"},
@@ -40,40 +46,64 @@ _ARGUMENTS = {
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last batch date"},
     "--only": {"nargs": "+", "choices": [entity.name for entity in ENTITIES], "help": "entities"},
     "--strict": {"action": "store_true", "help": "stop at the first batch with a defect"},
+    "--rates": {"help": "Parquet table of currency and rate_to_eur to store first"},
+    "--late": {"action": "store_true", "help": "accept late bookings and late chunks"},
+    "--run-ts": {"type": _run_time, "help": "audit time: ISO 8601, by default in UTC, or 'now'"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
 }
 
 
 def _init(spark: SparkSession, args: Arguments) -> DataFrame:
     """Set up a warehouse from the initial batch."""
-    return loads.load_initial(spark, args.exports, args.warehouse, _entities(args)).summary()
+    folders = args.exports, args.warehouse
+    return loads.load_initial(spark, *folders, _entities(args), args.run_ts).summary()
 
 
 def _day(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply one day's exports, and count what happened to the keys."""
-    warehouse = loads.load_day(spark, args.exports, args.warehouse, args.day)
+    warehouse = loads.load_day(spark, args.exports, args.warehouse, args.day, args.run_ts)
     actions = load_reports.day_actions(warehouse, args.day)
     return actions.groupBy("entity", "action").count().orderBy("entity", "action")
 
 
 def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load all unfinished batches of a date range; this also resumes a stopped load."""
-    return loads.replay(
-        spark, args.exports, args.warehouse, args.first, args.last, _entities(args), args.strict
-    ).summary()
+    """Load all new and late files of a date range; this also resumes a stopped load."""
+    folders, days = (args.exports, args.warehouse), (args.first, args.last)
+    return loads.replay(spark, *folders, *days, _entities(args), args.strict, args.run_ts).summary()
 
 
 def _land(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy export files into bronze without loading them, and count what is there."""
     warehouse = Warehouse(spark, args.warehouse)
     loads.land(warehouse, args.exports, args.first, args.last, _entities(args))
-    return warehouse.bronze.files.read().groupBy("feed").count()
+    return ledger.file_statuses(warehouse).groupBy("feed", "status").count()
+
+
+def _silver(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the landed files of a date range into silver, stamped with the current time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    loads.silver_stage(warehouse, args.first, args.last, _entities(args), args.run_ts)
+    return load_reports.progress(warehouse)
+
+
+def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish gold from silver and the stored rates, stamped with the current time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.rates:
+        gold.set_rates(warehouse, spark.read.parquet(args.rates))
+    loads.gold_stage(warehouse, _entities(args), args.run_ts)
+    return warehouse.summary()
+
+
+def _files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List each landed file as applied, waiting, or refused with its reason."""
+    return ledger.file_statuses(Warehouse(spark, args.warehouse)).orderBy("file_path")
 
 
 def _inbox(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land and load a table of delivered files."""
     warehouse = Warehouse(spark, args.warehouse)
-    loads.load_inbox(warehouse, spark.read.parquet(args.inbox))
+    loads.load_inbox(warehouse, spark.read.parquet(args.inbox), args.late, args.run_ts)
     return warehouse.summary()
 
 
@@ -86,7 +116,7 @@ def _rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry new silver bookings and flights into gold, and list the revenue rows that change."""
-    return refresh.refresh_revenue(Warehouse(spark, args.warehouse))
+    return refresh.refresh_revenue(Warehouse(spark, args.warehouse), args.run_ts)
 
 
 def _history(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -168,13 +198,17 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments, "--output"):
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("init", _init, "exports", "warehouse", "--only")
-    add("day", _day, "exports", "warehouse", "day")
-    add("replay", _replay, "exports", "warehouse", "--first", "--last", "--only", "--strict")
-    add("land", _land, "exports", "warehouse", "--first", "--last", "--only")
-    add("inbox", _inbox, "inbox", "warehouse")
+    batches = "--first", "--last", "--only"
+    add("init", _init, "exports", "warehouse", "--only", "--run-ts")
+    add("day", _day, "exports", "warehouse", "day", "--run-ts")
+    add("replay", _replay, "exports", "warehouse", *batches, "--strict", "--run-ts")
+    add("land", _land, "exports", "warehouse", *batches)
+    add("silver", _silver, "warehouse", *batches, "--run-ts")
+    add("gold", _gold, "warehouse", "--only", "--rates", "--run-ts")
+    add("files", _files, "warehouse")
+    add("inbox", _inbox, "inbox", "warehouse", "--late", "--run-ts")
     add("rebuild", _rebuild, "warehouse", "--only")
-    add("refresh", _refresh, "warehouse")
+    add("refresh", _refresh, "warehouse", "--run-ts")
     add("history", _history, "warehouse")
     add("follow", _follow, "stream", "exports", "warehouse")
     add("report", _report, "warehouse", jobs=catalog.REPORTS)

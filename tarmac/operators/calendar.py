@@ -1,21 +1,32 @@
-"""The days on which a feed has a batch."""
+"""The days on which a feed has a batch, and when each batch is loaded."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.dates import midnight
+
 
 class Calendar:
     """An ordered set of batch dates, with column expressions to step through it.
 
     The batch after a day is not always the next day's. A calendar has at most one entry per day,
     however large the batches are, so it is inlined in the plan and a lookup needs no join.
+
+    Batches are loaded in date order, each at its own midnight, unless `run_times` gives the time
+    of each in their order of loading.
     """
 
-    def __init__(self, days: Iterable[date]):
+    def __init__(self, days: Iterable[date], run_times: Mapping[date, datetime] | None = None):
         self.days = sorted(set(days))
+        self._run_times = run_times or {}
+
+    @classmethod
+    def at(cls, days: Sequence[date], run_ts: datetime | None) -> "Calendar":
+        """Batches that one run loads at `run_ts`, or each at its midnight if that is None."""
+        return cls(days, dict.fromkeys(sorted(days), run_ts) if run_ts else None)
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Calendar":
@@ -33,21 +44,29 @@ class Calendar:
     def last(self) -> date | None:
         return self.days[-1] if self.days else None
 
+    @property
+    def load_order(self) -> list[date]:
+        return [day for day in self._run_times if day in self.days] or self.days
+
+    def only(self, days: Iterable[date]) -> "Calendar":
+        """Some of the days, with their run times."""
+        return Calendar(days, self._run_times)
+
     def between(self, first: date = date.min, last: date = date.max) -> "Calendar":
         """The days from `first` to `last`, both included."""
-        return Calendar(day for day in self.days if first <= day <= last)
+        return self.only(day for day in self.days if first <= day <= last)
 
     def after(self, start: date | None) -> "Calendar":
         """The days later than `start`; all of them if it is None."""
-        return Calendar(day for day in self.days if start is None or day > start)
+        return self.only(day for day in self.days if start is None or day > start)
 
     def before(self, end: date | None) -> "Calendar":
         """The days earlier than `end`; all of them if it is None."""
-        return Calendar(day for day in self.days if end is None or day < end)
+        return self.only(day for day in self.days if end is None or day < end)
 
     def holds(self, day: str = "snapshot_date") -> Column:
         """A filter on these days that Spark can use to prune partitions."""
-        return F.expr(f"`{day}` IN ({self._literals()})") if self.days else F.lit(False)
+        return F.expr(f"`{day}` IN ({_literals(self.days)})") if self.days else F.lit(False)
 
     def position(self, day: Column) -> Column:
         """How many of the calendar's days come before `day`, which must be one of them."""
@@ -61,12 +80,26 @@ class Calendar:
         """The batch date after `day`, or null if that is the last one."""
         return self.day_at(self.position(day) + 1)
 
+    def run_time(self, day: Column) -> Column:
+        """When the batch of `day` is loaded."""
+        if not self._run_times:
+            return midnight(day)
+        times = ", ".join(f"TIMESTAMP_NTZ '{self._run_times[day]}'" for day in self.days)
+        return F.get(F.expr(f"CAST(array({times}) AS ARRAY<TIMESTAMP_NTZ>)"), self.position(day))
+
+    def turn(self, day: Column) -> Column:
+        """A value that sorts the batches in their order of loading."""
+        if self.load_order == self.days:
+            return day
+        return F.array_position(F.expr(f"array({_literals(self.load_order)})"), day)
+
     def explode(self) -> Column:
         """A generator of one row per day."""
         return F.explode(self._array())
 
     def _array(self) -> Column:
-        return F.expr(f"CAST(array({self._literals()}) AS ARRAY<DATE>)")
+        return F.expr(f"CAST(array({_literals(self.days)}) AS ARRAY<DATE>)")
+
 
-    def _literals(self) -> str:
-        return ", ".join(f"DATE '{day}'" for day in self.days)
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in days)

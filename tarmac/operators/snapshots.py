@@ -1,6 +1,6 @@
 """Merges full snapshots into a table of current rows with soft deletes.
 
-One snapshot moves each key as follows, where "now" is the snapshot's date at midnight:
+One snapshot moves each key as follows, where "now" is the run time that its calendar gives:
 
     stored row   in snapshot   attributes   is_active   deleted_date   inserted   updated
     none         yes           new          true        null           now        now
@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import midnight
 from tarmac.operators.calendar import Calendar
 
 
@@ -46,8 +45,8 @@ def current_rows(
         *others,
         deleted_date.isNull().alias("is_active"),
         deleted_date.alias("deleted_date"),
-        midnight(F.col("first_seen")).alias("insert_timestamp"),
-        midnight(F.coalesce(deleted_date, "last_seen")).alias("update_timestamp"),
+        calendar.run_time(F.col("first_seen")).alias("insert_timestamp"),
+        calendar.run_time(F.coalesce(deleted_date, "last_seen")).alias("update_timestamp"),
     )
 
 
@@ -69,7 +68,7 @@ def transitions(stored: DataFrame, newer: DataFrame, key: str, calendar: Calenda
     deactivated = {
         "is_active": F.lit(False),
         "deleted_date": calendar.day_at(0),
-        "update_timestamp": midnight(calendar.day_at(0)),
+        "update_timestamp": calendar.run_time(calendar.day_at(0)),
     }
     is_seen = new["is_active"].isNotNull()
 

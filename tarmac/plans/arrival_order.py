@@ -1,4 +1,4 @@
-"""Loads snapshots in the order they were delivered, without letting an old one undo a newer one."""
+"""Loads files in the order they were delivered, without letting an old one undo a newer one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +7,30 @@ from tarmac.model import Entity
 from tarmac.operators import periods, running
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
-from tarmac.plans import conform, silver
+from tarmac.plans import conform, ledger, loads, silver
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.feed_source import FeedSource
 from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import publish
 
 
+def load_as_delivered(warehouse: Warehouse, source_folder: str, deliveries: DataFrame) -> DataFrame:
+    """Take export files to gold as if a run had followed each delivery; returns each file's status.
+
+    `deliveries` logs each file's `feed`, `snapshot_date`, `delivered_at` and `delivery_id`. Only
+    the first delivery of a file counts, and its time is the run time. All of it takes one pass.
+    """
+    first = F.min(F.struct("delivered_at", "delivery_id")).alias("first")
+    files = deliveries.dropna(subset=["delivered_at"]).groupBy("feed", "snapshot_date").agg(first)
+    arrivals = {
+        (feed, day): first.delivered_at for feed, day, first in files.orderBy("first").collect()
+    }
+    loads.land(warehouse, source_folder)
+    loads.load_silver(warehouse, warehouse.bronze, run_ts=arrivals)
+    loads.gold_stage(warehouse, run_ts=max(arrivals.values(), default=None))
+    return publish(ledger.file_statuses(warehouse), f"{warehouse.folder}/control/file_statuses")
+
+
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     """Give each delivery its `outcome` and the `newest_date` that is applied once it is in.
 

@@ -1,7 +1,7 @@
 """The gold layer: a star schema around the booking fact, and daily revenue per airline."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,10 +99,13 @@ def daily_airline_revenue(facts: DataFrame, flights: DataFrame) -> DataFrame:
     return totals.select("booking_date", "airline", *money.revenue_figures())
 
 
-def stamped(rows: DataFrame, *inputs: DataFrame) -> DataFrame:
-    """Add audit columns that hold the run time of the newest batch behind any of `inputs`."""
-    updates = stack(table.select("update_timestamp") for table in inputs)
-    run_time = updates.agg(F.max("update_timestamp")).scalar()
+def stamped(rows: DataFrame, run_ts: datetime | None, *inputs: DataFrame) -> DataFrame:
+    """Add audit columns that hold `run_ts`, or else that of the newest batch behind `inputs`."""
+    if run_ts:
+        run_time = F.expr(f"TIMESTAMP_NTZ '{run_ts}'")
+    else:
+        updates = stack(table.select("update_timestamp") for table in inputs)
+        run_time = updates.agg(F.max("update_timestamp")).scalar()
     return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, run_time))
 
 
@@ -112,6 +115,12 @@ def seed_rates(warehouse: Warehouse) -> None:
     table.replace(dim_currency(table.read()))
 
 
+def set_rates(warehouse: Warehouse, rates: DataFrame) -> None:
+    """Add or overwrite the rates of some currencies, even with null. The next publish uses them."""
+    table = warehouse.gold("dim_currency")
+    table.replace(insert_if_absent(rates.select(*table.columns), table.read(), ["currency"]))
+
+
 def publish_entity(warehouse: Warehouse, entity: Entity) -> None:
     """Replace an entity's gold table from silver, and mark it with the silver write it reflects."""
     silver = warehouse.silver(entity)
@@ -124,17 +133,19 @@ def publish_entity(warehouse: Warehouse, entity: Entity) -> None:
     warehouse.gold(GOLD_NAMES[entity]).replace(rows, writes[-1].number if writes else None)
 
 
-def publish_aggregate(warehouse: Warehouse) -> None:
+def publish_aggregate(warehouse: Warehouse, run_ts: datetime | None = None) -> None:
     """Replace the revenue aggregate from the stored fact and flight tables."""
     facts, flights = warehouse.gold("fact_booking").read(), warehouse.gold("dim_flight").read()
-    revenue = stamped(daily_airline_revenue(facts, flights), facts, flights)
+    revenue = stamped(daily_airline_revenue(facts, flights), run_ts, facts, flights)
     ordered = revenue.orderBy(F.asc_nulls_last("booking_date"), F.asc_nulls_last("airline"))
     warehouse.gold("agg_revenue_daily_airline").replace(ordered)
 
 
-def publish(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
+def publish(
+    warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES, run_ts: datetime | None = None
+) -> None:
     """Replace the gold tables of `entities`, then the aggregate if it depends on any of them."""
     run_each(warehouse.spark, lambda entity: publish_entity(warehouse, entity), entities)
     has_facts = warehouse.gold("fact_booking").writes()
     if has_facts and (BOOKINGS in entities or FLIGHTS in entities):
-        publish_aggregate(warehouse)
+        publish_aggregate(warehouse, run_ts)

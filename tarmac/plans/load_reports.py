@@ -1,5 +1,6 @@
 """What loads have done, read from the stored tables."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import midnight
 from tarmac.model import AUDIT_COLUMNS, DIMENSIONS, ENTITIES, LIFECYCLE_COLUMNS, Entity
 from tarmac.operators.calendar import Calendar
+from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import stack
 from tarmac.plans import conform
+from tarmac.plans.gold import GOLD_NAMES
 from tarmac.plans.loads import LoadPoint
 from tarmac.plans.warehouse import Warehouse
+from tarmac.sources.scratch import materialize
+from tarmac.sources.tables import Write
 
 
 def day_actions(warehouse: Warehouse, day: date) -> DataFrame:
@@ -37,14 +42,59 @@ def day_actions(warehouse: Warehouse, day: date) -> DataFrame:
             )
         else:
             loaded = Calendar([day] if table.marked_day() == day else [])
-            sent = conform.keyed_rows(warehouse.bronze, entity, loaded)
-            rows = table.read().join(sent.select(entity.key).distinct(), entity.key, "left_semi")
+            sent = conform.keyed_rows(warehouse.bronze, entity, loaded).select(entity.key)
+            sent = materialize(sent.distinct())
+            rows = KeyFilter(sent, entity.key).matches(table.read()).join(sent, entity.key, "semi")
             action = inserted.otherwise("ignored")
         return rows.select(*_identity(entity), action.alias("action"), *AUDIT_COLUMNS)
 
     return stack(map(touched, ENTITIES))
 
 
+def changes_since(warehouse: Warehouse, earlier: Mapping[Entity, Sequence[Write]]) -> DataFrame:
+    """Each key whose silver row differs from what the `earlier` writes of its table held.
+
+    `action` is `inserted`, `reactivated`, `deactivated` or `updated`.
+    """
+
+    def changed(entity: Entity, writes: Sequence[Write]) -> DataFrame:
+        table = warehouse.silver(entity)
+        if not entity.is_snapshot:
+            added = table.read([write for write in table.writes() if write not in writes])
+            rows = added.withColumn("deleted_date", F.lit(None).cast("date"))
+            action = F.lit("inserted")
+        else:
+            row = F.struct(*table.columns)
+            before = table.read(writes).select(entity.key, row.alias("before"))
+            rows = table.read().join(before, entity.key, "left")
+            rows = rows.where(~row.eqNullSafe(F.col("before")))
+            action = (
+                F.when(F.isnull("before"), "inserted")
+                .when(F.col("is_active") == F.col("before.is_active"), "updated")
+                .when(F.col("is_active"), "reactivated")
+                .otherwise("deactivated")
+            )
+        rows = rows.withColumn("action", action)
+        return rows.select(*_identity(entity), "action", "deleted_date", *AUDIT_COLUMNS)
+
+    return stack(changed(entity, writes) for entity, writes in earlier.items())
+
+
+def published_keys(warehouse: Warehouse) -> DataFrame:
+    """Every key in the dimensions and the fact, with its state or euro amount and timestamps."""
+    wanted = {"is_active": "boolean", "deleted_date": "date", "amount_eur": "double"}
+
+    def keys(entity: Entity) -> DataFrame:
+        table = warehouse.gold(GOLD_NAMES[entity])
+        values = [
+            name if name in table.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in wanted.items()
+        ]
+        return table.read().select(*_identity(entity), *values, *AUDIT_COLUMNS)
+
+    return stack(map(keys, ENTITIES))
+
+
 def key_lifecycles(warehouse: Warehouse) -> DataFrame:
     """The state and audit timestamps of every airport, flight and passenger."""
     return stack(

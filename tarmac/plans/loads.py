@@ -1,13 +1,13 @@
 """The jobs that load a warehouse.
 
-Each layer reads only what the layer before it stored, and each silver table remembers its last
-batch. Every job can therefore be repeated, or restarted after a crash at any point: finished
-batches are skipped and unfinished writes are invisible.
+Each layer reads only what the layer before it stored, and each silver table remembers its newest
+batch and the files that it holds. Every job can therefore be repeated, or restarted after a crash
+at any point: finished batches are skipped and unfinished writes are invisible.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.model import DIMENSIONS, ENTITIES, INITIAL_DATE, Entity
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import unseen
-from tarmac.plans import gold, quarantine, silver
+from tarmac.plans import gold, ledger, quarantine, silver
 from tarmac.plans.warehouse import REFUSAL_COLUMNS, Warehouse
 from tarmac.session import run_each
+from tarmac.sources.bronze import Bronze
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.feed_source import Batch, FeedSource
 from tarmac.sources.literals import literal_rows
@@ -26,6 +27,10 @@ from tarmac.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# When batches count as loaded: all at one time, each at its own midnight (None), or as their files
+# came, given as the time of each feed name and day in the order of arrival.
+RunTime = datetime | Mapping[tuple[str, date], datetime] | None
+
 
 class LoadPoint(NamedTuple):
     """One entity's batch of one day, as a place in the order of loading."""
@@ -64,7 +69,7 @@ def land(
 ) -> None:
     """Copy the export files of a date range into bronze, unless they are there already."""
     feeds = [feed for entity in entities for feed in entity.feeds]
-    warehouse.bronze.land(ExportFolder(warehouse.spark, source_folder).files(first, last), feeds)
+    warehouse.bronze.land(ExportFolder(warehouse.spark, source_folder), first, last, feeds)
 
 
 def load_silver(
@@ -73,22 +78,28 @@ def load_silver(
     first: date = date.min,
     last: date = date.max,
     entities: Sequence[Entity] = ENTITIES,
+    run_ts: RunTime = None,
     stop_before: LoadPoint | None = None,
+    accept_late: bool = True,
 ) -> None:
     """Apply the unfinished batches of a date range, up to `stop_before` if it is given.
 
     Defective records are quarantined. A batch that lacks a feed or a column is refused as a whole.
+
+    A batch that gains a file in bronze is unfinished again. Its unseen bookings are appended, and a
+    snapshot is applied anew if it is still the newest; an older one is refused as stale. Without
+    `accept_late`, so is every batch that is not newer than the stored state.
     """
+    source = source.frozen()
 
     def load(entity: Entity) -> list[Refusal]:
-        batches = [
-            batch
-            for batch in _unfinished(warehouse, source, entity, first, last)
-            if not stop_before or LoadPoint(batch.day, entity).sort_key() < stop_before.sort_key()
-        ]
-        calendar = _loadable(batches)
+        batches, runs = _unfinished(warehouse, source, entity, first, last, run_ts, accept_late)
+        if stop_before:
+            stop = stop_before.sort_key()
+            batches = [batch for batch in batches if LoadPoint(batch.day, entity).sort_key() < stop]
+        calendar = runs.only(_days(batches))
         silver.apply(warehouse, source, entity, calendar)
-        if malformed := _malformed(batches):
+        if malformed := Calendar(_days(batches, "missing_columns")):
             files = quarantine.file_defects(warehouse.bronze, entity)
             quarantine.keep(warehouse, entity, files.where(malformed.holds()))
         logger.info("%s: applied %d batches", entity.name, len(calendar))
@@ -104,22 +115,24 @@ def load_silver_strictly(
     first: date = date.min,
     last: date = date.max,
     entities: Sequence[Entity] = ENTITIES,
+    run_ts: RunTime = None,
 ) -> None:
     """Like `load_silver`, but stop at the first batch with any defect and raise `BadBatchError`.
 
     The batches before it are loaded, and its defects are written to the quarantine.
     """
+    source = source.frozen()
 
     def inspect(entity: Entity) -> tuple[list[LoadPoint], DataFrame]:
-        batches = _unfinished(warehouse, source, entity, first, last)
-        found = materialize(quarantine.defects(source, entity, _loadable(batches)))
-        bad_days = Calendar.of(found).days + _malformed(batches).days
+        batches, _ = _unfinished(warehouse, source, entity, first, last, run_ts)
+        found = materialize(quarantine.defects(source, entity, Calendar(_days(batches))))
+        bad_days = Calendar.of(found).days + _days(batches, "missing_columns")
         return [LoadPoint(day, entity) for day in bad_days], found
 
     findings = dict(zip(entities, run_each(warehouse.spark, inspect, entities)))
     bad_points = [point for points, _ in findings.values() for point in points]
     stop = min(bad_points, key=LoadPoint.sort_key, default=None)
-    load_silver(warehouse, source, first, last, entities, stop_before=stop)
+    load_silver(warehouse, source, first, last, entities, run_ts, stop_before=stop)
     if stop:
         _, found = findings[stop.entity]
         quarantine.keep(warehouse, stop.entity, found.where(Calendar([stop.day]).holds()))
@@ -135,55 +148,83 @@ def replay(
     last: date = date.max,
     entities: Sequence[Entity] = ENTITIES,
     strict: bool = False,
+    run_ts: datetime | None = None,
 ) -> Warehouse:
-    """Take the export files of a date range through bronze, silver and gold."""
+    """Take the export files of a date range through bronze, silver and gold, late ones included.
+
+    Rows are stamped with `run_ts`, or else as if each batch had been loaded at its midnight.
+    """
     warehouse = Warehouse(spark, warehouse_folder)
     land(warehouse, source_folder, first, last, entities)
     load = load_silver_strictly if strict else load_silver
-    load(warehouse, warehouse.bronze, first, last, entities)
-    gold.publish(warehouse, entities)
+    load(warehouse, warehouse.bronze, first, last, entities, run_ts)
+    gold.publish(warehouse, entities, run_ts)
     return warehouse
 
 
+def silver_stage(
+    warehouse: Warehouse,
+    first: date = date.min,
+    last: date = date.max,
+    entities: Sequence[Entity] = ENTITIES,
+    run_ts: datetime | None = None,
+) -> None:
+    """Load what is landed but not applied into silver, at `run_ts` or else the current time."""
+    load_silver(warehouse, warehouse.bronze, first, last, entities, run_ts or current_time())
+
+
+def gold_stage(
+    warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES, run_ts: datetime | None = None
+) -> None:
+    """Publish gold from silver and the stored rates, at `run_ts` or else the current time."""
+    gold.publish(warehouse, entities, run_ts or current_time())
+
+
+def current_time() -> datetime:
+    """Now in UTC, without a zone, as the audit columns hold it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def load_initial(
     spark: SparkSession,
     source_folder: str,
     warehouse_folder: str,
     entities: Sequence[Entity] = ENTITIES,
+    run_ts: datetime | None = None,
 ) -> Warehouse:
     """Set up a warehouse from the undated files under `init/`."""
-    return replay(spark, source_folder, warehouse_folder, INITIAL_DATE, INITIAL_DATE, entities)
+    day = INITIAL_DATE
+    return replay(spark, source_folder, warehouse_folder, day, day, entities, run_ts=run_ts)
 
 
 def load_day(
-    spark: SparkSession, source_folder: str, warehouse_folder: str, day: date
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str,
+    day: date,
+    run_ts: datetime | None = None,
 ) -> Warehouse:
-    """Apply one day's exports. The latest day may be repeated; an older one is refused."""
+    """Apply one day's exports. The latest day may be repeated or completed, an older one not."""
     warehouse = Warehouse(spark, warehouse_folder)
     newest = max(filter(None, map(warehouse.loaded_through, ENTITIES)), default=day)
     if day < newest:
         raise StaleDayError(f"{day} is older than the stored state of {newest}")
-    return replay(spark, source_folder, warehouse_folder, day, day)
+    return replay(spark, source_folder, warehouse_folder, day, day, run_ts=run_ts)
 
 
-def load_inbox(warehouse: Warehouse, inbox: DataFrame) -> None:
-    """Take delivered files to gold. Files of a day that is already loaded are landed, but refused.
+def load_inbox(
+    warehouse: Warehouse,
+    inbox: DataFrame,
+    accept_late: bool = False,
+    run_ts: datetime | None = None,
+) -> None:
+    """Take delivered files to gold. Those of a loaded day are refused, unless `accept_late`.
 
     `inbox` has one row per delivery: `file_id`, `file_path`, `delivered_at` and `content`.
     """
-    landed = warehouse.bronze.land_inbox(inbox).select("feed", "snapshot_date").distinct().collect()
-    stale = set()
-    for entity in ENTITIES:
-        loaded_through = warehouse.loaded_through(entity) or date.min
-        feeds = {feed.name for feed in entity.feeds}
-        stale |= {
-            Refusal(entity.name, day, "stale")
-            for feed, day in landed
-            if feed in feeds and day <= loaded_through
-        }
-    _record_refusals(warehouse, sorted(stale))
-    load_silver(warehouse, warehouse.bronze)
-    gold.publish(warehouse)
+    warehouse.bronze.land_inbox(inbox)
+    load_silver(warehouse, warehouse.bronze, run_ts=run_ts, accept_late=accept_late)
+    gold.publish(warehouse, run_ts=run_ts)
 
 
 def backfill(
@@ -199,24 +240,51 @@ def rebuild(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None
 
     Streams do not pass through bronze, so `land` their files first.
     """
-    run_each(warehouse.spark, partial(silver.rebuild, warehouse, warehouse.bronze), entities)
+    bronze = warehouse.bronze.frozen()
+    run_each(warehouse.spark, partial(silver.rebuild, warehouse, bronze), entities)
     gold.publish(warehouse, entities)
 
 
 def _unfinished(
-    warehouse: Warehouse, source: FeedSource, entity: Entity, first: date, last: date
-) -> list[Batch]:
-    if loaded_through := warehouse.loaded_through(entity):
-        first = max(first, loaded_through + timedelta(days=1))
-    return source.batches(entity, first, last)
-
-
-def _loadable(batches: Iterable[Batch]) -> Calendar:
-    return Calendar(batch.day for batch in batches if not batch.problem)
-
-
-def _malformed(batches: Iterable[Batch]) -> Calendar:
-    return Calendar(batch.day for batch in batches if batch.problem == "missing_columns")
+    warehouse: Warehouse,
+    source: FeedSource,
+    entity: Entity,
+    first: date,
+    last: date,
+    run_ts: RunTime,
+    accept_late: bool = True,
+) -> tuple[list[Batch], Calendar]:
+    """The batches that are new or have gained a file, in their order of loading, and their runs."""
+    newest = warehouse.loaded_through(entity) or date.min
+    problems = dict(source.batches(entity, first, last))
+    days = [day for day in problems if day > newest]
+    if isinstance(source, Bronze) and len(days) < len(problems):
+        unapplied = Calendar.of(ledger.unapplied(warehouse, source, entity))
+        days += unapplied.between(first, min(last, newest)).days
+
+    runs, batches = _runs(entity, days, run_ts), []
+    for day in runs.load_order:
+        is_stale = (entity.is_snapshot and day < newest) if accept_late else day <= newest
+        batches.append(Batch(day, problems[day] or ("stale" if is_stale else None)))
+        if not batches[-1].problem:
+            newest = max(newest, day)
+    return batches, runs
+
+
+def _runs(entity: Entity, days: Sequence[date], run_ts: RunTime) -> Calendar:
+    if not isinstance(run_ts, Mapping):
+        return Calendar.at(days, run_ts)
+    feeds, times = {feed.name for feed in entity.feeds}, {}
+    for (feed, day), arrival in run_ts.items():
+        if feed in feeds and day in days:
+            # A batch of several feeds takes the place and time of the last to arrive.
+            times.pop(day, None)
+            times[day] = arrival
+    return Calendar(times, times)
+
+
+def _days(batches: Iterable[Batch], problem: str | None = None) -> list[date]:
+    return [batch.day for batch in batches if batch.problem == problem]
 
 
 def _record_refusals(warehouse: Warehouse, refusals: Sequence[Refusal]) -> None:

@@ -5,9 +5,10 @@ job starts from CSV files, the feed tables are first exported the way the source
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model import (
@@ -16,25 +17,33 @@ from tarmac.model import (
     BOOKING_FEED,
     BOOKINGS,
     ENTITIES,
+    FEEDS,
     FLIGHT_FEED,
     FLIGHTS,
     INITIAL_DATE,
     MID_MONTH,
     PASSENGERS,
     Entity,
+    Feed,
 )
-from tarmac.operators.keys import stack
+from tarmac.operators.calendar import Calendar
+from tarmac.operators.keys import first_per_key, lookup, stack
 from tarmac.plans import conform, gold, load_reports, loads, quarantine, refresh
-from tarmac.plans.arrival_order import load_in_arrival_order
+from tarmac.plans.arrival_order import load_as_delivered, load_in_arrival_order
 from tarmac.plans.star import Star
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.feed_tables import FeedTables, LoggedFeedTables
-from tarmac.sources.scratch import scratch_folder
+from tarmac.sources.scratch import materialize, scratch_folder
 from tarmac.sources.tables import publish
 
 MID_MONTH_STOP = loads.LoadPoint(MID_MONTH, PASSENGERS)
+# When the first of two runs takes place, for the delivery log and for the inbox.
+FIRST_DELIVERY_RUN = datetime(2025, 10, 2)
+FIRST_INBOX_RUN = datetime(2025, 10, 2, 4)
+# When gold is published before and after the rates change.
+PUBLISH_TIMES = datetime(2025, 10, 1, 6), datetime(2025, 10, 2, 9, 30)
 
 
 def month_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +78,53 @@ def inbox_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.gold("agg_revenue_daily_airline").read().drop(*AUDIT_COLUMNS)
 
 
+def late_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files as they really came, stamped with those times; returns every key in gold."""
+    feeds = FeedTables(spark, folder)
+    warehouse = _new_warehouse(feeds)
+    exports = ExportFolder(spark, scratch_folder(spark, "exports"))
+
+    def deliver(deliveries: DataFrame, feed: Feed) -> None:
+        days = Calendar.of(deliveries.where(F.col("feed") == feed.name))
+        exports.write(feed, feeds.records(feed).where(days.holds()), days.days)
+
+    order = ["delivered_at", "delivery_id"]
+    firsts = materialize(first_per_key(feeds.deliveries(), ["feed", "snapshot_date"], order))
+    is_early = _delivered_before(FIRST_DELIVERY_RUN)
+    for deliveries in (firsts.where(is_early), firsts.where(~is_early)):
+        run_each(spark, partial(deliver, deliveries), FEEDS)
+        load_as_delivered(warehouse, exports.path, deliveries)
+    return load_reports.published_keys(warehouse)
+
+
+def late_chunk_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inbox before and after all chunks have come; returns the keys that changed."""
+    feeds = FeedTables(spark, folder)
+    warehouse, inbox = _new_warehouse(feeds), feeds.table("inbox_files")
+    loads.load_silver(warehouse, feeds)
+    loads.load_inbox(warehouse, inbox.where(_delivered_before(FIRST_INBOX_RUN)), accept_late=True)
+    before = {entity: warehouse.silver(entity).writes() for entity in ENTITIES}
+    loads.load_inbox(warehouse, inbox, accept_late=True)
+    return load_reports.changes_since(warehouse, before)
+
+
+def gold_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish gold again after the rates change; returns the aggregate with its earlier revenue."""
+    feeds, warehouse = FeedTables(spark, folder), Warehouse.temporary(spark)
+    entities, group = (FLIGHTS, BOOKINGS), ["booking_date", "airline"]
+    aggregate = warehouse.gold("agg_revenue_daily_airline")
+    loads.land(warehouse, _export(feeds, entities))
+    loads.load_silver(warehouse, warehouse.bronze, entities=entities)
+    loads.gold_stage(warehouse, entities, PUBLISH_TIMES[0])
+    previous = aggregate.read().select(*group, F.col("revenue_eur").alias("previous_revenue_eur"))
+    previous = materialize(previous)
+
+    gold.set_rates(warehouse, feeds.table("stored_rates"))
+    loads.gold_stage(warehouse, entities, PUBLISH_TIMES[1])
+    both = lookup(aggregate.read(), previous, group)
+    return both.select(*both.drop(*AUDIT_COLUMNS).columns, *AUDIT_COLUMNS)
+
+
 def resume_after_stop(
     spark: SparkSession, folder: str, stop: loads.LoadPoint = MID_MONTH_STOP
 ) -> DataFrame:
@@ -131,7 +187,7 @@ def bronze_land(spark: SparkSession, folder: str) -> DataFrame:
     bronze = Warehouse.temporary(spark).bronze
     bronze.land_inbox(inbox)
     deliveries = inbox.groupBy("file_path").agg(F.count("*").alias("nb_deliveries"))
-    return bronze.manifest().join(deliveries, "file_path")
+    return bronze.manifest().drop("segment").join(deliveries, "file_path")
 
 
 def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,6 +288,10 @@ def agg_revenue_daily_airline(spark: SparkSession, folder: str) -> DataFrame:
     return Star(spark, folder).stored_aggregate()
 
 
+def _delivered_before(time: datetime) -> Column:
+    return F.expr(f"delivered_at < TIMESTAMP_NTZ '{time}'")
+
+
 def _new_warehouse(feeds: FeedTables) -> Warehouse:
     """A temporary warehouse that holds nothing but the stored rates."""
     warehouse = Warehouse.temporary(feeds.spark)

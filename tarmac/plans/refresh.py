@@ -3,23 +3,28 @@
 New bookings are appended to the fact table. In the revenue aggregate, only the booking dates that
 got a new booking, or that hold a booking on a flight whose airline changed, are computed again.
 They are recomputed and not incremented, so a repeated or interrupted refresh counts nothing twice.
+The fact table is sorted by booking date, so the pages of all other dates are skipped unread.
 After a change of rates, use `gold.publish` instead.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.model import BOOKINGS, FLIGHTS
+from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
 from tarmac.plans import gold
 from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.scratch import materialize
+from tarmac.sources.tables import Table
 
 _GROUP = ["booking_date", "airline"]
 _FIGURES = ["nb_bookings", "revenue_eur", "avg_amount_eur"]
 
 
-def refresh_revenue(warehouse: Warehouse) -> DataFrame:
+def refresh_revenue(warehouse: Warehouse, run_ts: datetime | None = None) -> DataFrame:
     """Carry what is new in silver into the fact, flight and revenue tables.
 
     Returns the aggregate rows that were `inserted`, `updated` or `deleted`, with their new figures.
@@ -36,21 +41,37 @@ def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     new_facts = gold.fact_booking(bookings.read(appends), rates)
 
     reassigned = _reassigned_flights(warehouse.gold("dim_flight").read(), flights)
-    restated_facts = lookup(facts.read(), reassigned, ["flight_id"], "left_semi")
-    days = materialize(new_facts.unionByName(restated_facts).select("booking_date").distinct())
+    restated = lookup(_booked_days(warehouse), reassigned, ["flight_id"], "left_semi")
+    days = new_facts.select("booking_date").union(restated.select(F.inline("days")))
+    is_affected = _on_days_of(days)
 
-    affected_facts = _on_days(facts.read().unionByName(new_facts), days)
+    affected_facts = facts.read().where(is_affected).unionByName(new_facts)
     fresh = materialize(gold.daily_airline_revenue(affected_facts, flights))
-    changes = _differences(_on_days(aggregate.read(), days), fresh)
+    changes = materialize(_differences(aggregate.read().where(is_affected), fresh))
 
     # The aggregate goes first: until the other two follow, a retry finds the same dates again.
-    aggregate.upsert(gold.stamped(_on_days(fresh, changes), new_facts, flights))
+    if not changes.isEmpty():
+        is_changed = _on_days_of(changes)
+        untouched = aggregate.read().where(~is_changed.eqNullSafe(True))
+        renewed = gold.stamped(fresh.where(is_changed), run_ts, new_facts, flights)
+        aggregate.replace(untouched.unionByName(renewed))
     if appends:
         facts.append(new_facts, appends[-1].number)
     gold.publish_entity(warehouse, FLIGHTS)
     return changes
 
 
+def _booked_days(warehouse: Warehouse) -> DataFrame:
+    """The `days` on which each flight was booked. The index is extended from new bookings alone."""
+    columns = {"flight_id": "string", "days": "array<struct<booking_date date>>"}
+    index = Table(warehouse.spark, f"{warehouse.folder}/control/booked_days", columns)
+    bookings = warehouse.silver(BOOKINGS)
+    if writes := bookings.writes_missing_from(index):
+        days = F.collect_set(F.struct("booking_date")).alias("days")
+        index.append(bookings.read(writes).groupBy("flight_id").agg(days), writes[-1].number)
+    return index.read()
+
+
 def _reassigned_flights(published: DataFrame, current: DataFrame) -> DataFrame:
     """Flights whose bookings change airline. Those of an unpublished flight had the null one."""
     before = published.select("flight_id", F.col("airline").alias("published_airline"))
@@ -61,8 +82,11 @@ def _reassigned_flights(published: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return lookup(rows, days.select("booking_date"), ["booking_date"], "left_semi")
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter on the booking dates in `rows`, as literals so that it reaches the Parquet scan."""
+    days = [day for (day,) in rows.select("booking_date").distinct().collect()]
+    dated = Calendar(filter(None, days)).holds("booking_date")
+    return dated | F.isnull("booking_date") if None in days else dated
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

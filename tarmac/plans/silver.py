@@ -1,23 +1,27 @@
 """The silver layer: one typed current row per key.
 
 Snapshot entities are merged with soft deletes, and bookings are appended on their first sighting.
-A batch's run time is its own date at midnight, so a replay reproduces the audit timestamps.
+Audit timestamps are the run times of the calendar. By default these are the batches' own midnights,
+so that a replay reproduces them.
 """
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import midnight
-from tarmac.model import AUDIT_COLUMNS, Entity
+from tarmac.model import AUDIT_COLUMNS, Entity, Feed
 from tarmac.operators.calendar import Calendar
+from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import first_per_key
 from tarmac.operators.snapshots import current_rows, merge_current
-from tarmac.plans import conform, quarantine
+from tarmac.plans import conform, ledger, quarantine
 from tarmac.plans.warehouse import Warehouse
+from tarmac.session import run_each
+from tarmac.sources.bronze import Bronze
 from tarmac.sources.feed_source import FeedFrames, FeedSource
-
-# Keys are broadcast as 8-byte hashes, so their number alone bounds the size of the broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
+from tarmac.sources.scratch import materialize
 
 
 def current_dimension(
@@ -36,10 +40,11 @@ def current_dimension(
 def first_sightings(
     source: FeedSource, entity: Entity, calendar: Calendar | None = None
 ) -> DataFrame:
-    """One silver row per key of an append-only entity: the smallest of its earliest batch."""
+    """One silver row per key of an append-only entity: the smallest of the first batch loaded."""
     sent = conform.keyed_rows(source, entity, calendar)
-    first = first_per_key(sent, [entity.key], ["snapshot_date", *conform.text_attributes(entity)])
-    stamped = first.withColumns(dict.fromkeys(AUDIT_COLUMNS, midnight(F.col("snapshot_date"))))
+    runs, day = calendar or Calendar([]), F.col("snapshot_date")
+    first = first_per_key(sent, [entity.key], [runs.turn(day), *conform.text_attributes(entity)])
+    stamped = first.withColumns(dict.fromkeys(AUDIT_COLUMNS, runs.run_time(day)))
     return conform.typed(stamped.drop("snapshot_date"), entity)
 
 
@@ -48,38 +53,30 @@ def derive(source: FeedSource, entity: Entity, calendar: Calendar) -> DataFrame:
     return (current_dimension if entity.is_snapshot else first_sightings)(source, entity, calendar)
 
 
-def apply(
-    warehouse: Warehouse,
-    source: FeedSource,
-    entity: Entity,
-    calendar: Calendar,
-    nb_records: int | None = None,
-) -> None:
+def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Calendar) -> None:
     """Load the batches in `calendar` into the stored table, all of them or none.
 
-    Snapshots must be newer than the stored state. Bookings may be of any date. If the caller has
-    counted `nb_records` and they are few, the stored bookings are scanned but not shuffled.
+    Snapshots must not be older than the stored state. The newest may come again with more rows,
+    which brings back the keys that it lacked. Bookings may be of any date. The stored booking ids
+    are scanned through a filter of the incoming ones, so only likely resends are shuffled.
     """
     table = warehouse.silver(entity)
     if not calendar:
         table.create_if_missing()
         return
     loaded_through = warehouse.loaded_through(entity)
-    if entity.is_snapshot and loaded_through and calendar.first <= loaded_through:
+    if entity.is_snapshot and loaded_through and calendar.first < loaded_through:
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
 
-    # Both steps must see the same files, even if more are landed in between.
-    batches = FeedFrames({feed: source.records(feed) for feed in entity.feeds})
-    quarantine.keep(warehouse, entity, quarantine.defects(batches, entity, calendar))
-    incoming = derive(batches, entity, calendar)
-    mark = max(calendar.last, loaded_through or calendar.last)
+    batches, mark = _take_in(warehouse, source, entity, calendar)
+    stored, incoming = table.read(), derive(batches, entity, calendar)
     if entity.is_snapshot:
-        table.replace(merge_current(table.read(), incoming, entity.key, calendar), mark)
-    else:
-        stored = table.read()
-        if nb_records is not None and nb_records <= MAX_BROADCAST_KEYS:
-            stored = _possible_matches(stored, conform.keyed_rows(batches, entity), entity.key)
-        table.append(incoming.join(stored, entity.key, "left_anti"), mark)
+        table.replace(merge_current(stored, incoming, entity.key, calendar), mark)
+        return
+    if loaded_through:
+        sent = conform.keyed_rows(batches, entity, calendar)
+        stored = KeyFilter(sent, entity.key).matches(stored)
+    table.append(incoming.join(stored, entity.key, "left_anti"), mark)
 
 
 def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
@@ -88,10 +85,27 @@ def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
     loaded_through = warehouse.loaded_through(entity)
     if loaded_through and loaded_through not in calendar.days:
         raise ValueError(f"a rebuild would lose the {entity.name} of {loaded_through}")
-    quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
-    warehouse.silver(entity).replace(derive(source, entity, calendar), calendar.last)
+    batches, mark = _take_in(warehouse, source, entity, calendar)
+    warehouse.silver(entity).replace(derive(batches, entity, calendar), mark)
+
 
+def _take_in(
+    warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Calendar
+) -> tuple[FeedSource, object]:
+    """Quarantine the defects of the batches; returns their records and the mark that commits them.
 
-def _possible_matches(stored: DataFrame, sent: DataFrame, key: str) -> DataFrame:
-    hashes = F.broadcast(sent.select(F.xxhash64(key).alias("sent_hash")))
-    return stored.join(hashes, F.xxhash64(key) == F.col("sent_hash"), "left_semi")
+    Landed files are listed in the ledger, and parsed once for everything that reads their records.
+    """
+    mark = max(filter(None, (calendar.last, warehouse.loaded_through(entity))), default=None)
+    if isinstance(source, Bronze) and calendar:
+        bronze = source.frozen()
+
+        def parse(feed: Feed) -> DataFrame:
+            return materialize(bronze.records(feed).where(calendar.holds()))
+
+        jobs = [partial(ledger.enter, warehouse, bronze, entity, calendar, mark)]
+        jobs += [partial(parse, feed) for feed in entity.feeds]
+        mark, *records = run_each(warehouse.spark, call, jobs)
+        source = FeedFrames(dict(zip(entity.feeds, records)))
+    quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
+    return source, mark

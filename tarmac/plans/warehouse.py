@@ -24,10 +24,6 @@ QUARANTINE_COLUMNS = {
 }
 REFUSAL_COLUMNS = {"entity": "string", "snapshot_date": "date", "reason": "string"}
 
-_GOLD_LAYOUTS = {
-    "fact_booking": {"sort_by": ["booking_date"]},
-    "agg_revenue_daily_airline": {"upsert_key": ["booking_date"]},
-}
 _REVENUE_COLUMNS = {"fact_booking": "amount_eur", "agg_revenue_daily_airline": "revenue_eur"}
 
 
@@ -46,7 +42,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def silver(self, entity: Entity) -> Table:
-        """An entity's typed table. Its mark is the date of the last batch applied."""
+        """An entity's typed table. Its mark starts with the date of the newest batch applied."""
         path = f"{self.folder}/silver/silver_{entity.name}"
         return Table(self.spark, path, entity.silver_columns)
 
@@ -55,12 +51,17 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/quarantine/{entity.name}", QUARANTINE_COLUMNS)
 
     def gold(self, name: str) -> Table:
-        """One of the tables in `GOLD_COLUMNS`."""
-        path = f"{self.folder}/gold/{name}"
-        return Table(self.spark, path, GOLD_COLUMNS[name], **_GOLD_LAYOUTS.get(name, {}))
+        """One of the tables in `GOLD_COLUMNS`. Its folder holds the current rows and no others."""
+        return Table(
+            self.spark,
+            f"{self.folder}/gold/{name}",
+            GOLD_COLUMNS[name],
+            sort_by=["booking_date"] if name == "fact_booking" else [],
+            archive=f"{self.folder}/archive/{name}",
+        )
 
     def loaded_through(self, entity: Entity) -> date | None:
-        """The date of the entity's last finished batch. Earlier batches are finished too."""
+        """The date of the entity's newest loaded batch."""
         return self.silver(entity).marked_day()
 
     def tables(self) -> dict[str, Table]:

@@ -1,19 +1,22 @@
 """The bronze layer: every export file, once and byte for byte, so that all can be replayed.
 
-Files are rows of a Parquet table partitioned by feed and date. One day of one feed can be read
-alone, millions of small chunks do not burden the file system, and the names and headers of landed
-files can be read without their content.
+Files are rows of a Parquet table partitioned by feed and date, a large file one row per segment.
+One day of one feed can be read alone, millions of small chunks do not burden the file system, and
+the names and headers of landed files can be read without their content.
 """
 
 from collections.abc import Sequence
+from copy import copy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.model import FEEDS, Feed
+from tarmac.model import FEEDS, Entity, Feed
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import first_per_key, stack, unseen
-from tarmac.sources import csv_text
+from tarmac.sources import csv_text, segments
+from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.export_paths import identify_exports, stray_files
 from tarmac.sources.feed_source import FeedSource
 from tarmac.sources.scratch import materialize
@@ -26,11 +29,12 @@ _FILE_COLUMNS = {
     "file_id": "bigint",
     "delivered_at": "timestamp_ntz",
     "header": "array<string>",
+    "segment": "int",
     "content": "binary",
 }
 _STRAY_COLUMNS = {"file_id": "bigint", "file_path": "string", "delivered_at": "timestamp_ntz"}
 
-# A row is a whole file. Parquet must check the size of a row group every few rows, not every few
+# A row is megabytes long. Parquet must check the size of a row group every few rows, not every few
 # thousand, or one group would outgrow the memory of the task that reads it.
 _LARGE_ROW_OPTIONS = {
     "parquet.block.size": str(8 * 1024 * 1024),
@@ -54,38 +58,65 @@ class Bronze(FeedSource):
             write_options=_LARGE_ROW_OPTIONS,
         )
         self.strays = Table(spark, f"{folder}/strays", _STRAY_COLUMNS)
-
-    def land(self, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        """Store the export files of `feeds` that are not landed yet, and return those.
-
-        `files` has one row per `file_path`, with `delivered_at` and `content`. A landed file is
-        never refreshed, even if its source changes, and days without new files are not even read.
+        self._snapshot: DataFrame | None = None
+
+    def frozen(self) -> "Bronze":
+        """A view of the files that are landed now, which later landings do not change."""
+        view = copy(self)
+        view._snapshot = self._segments()
+        return view
+
+    def land(
+        self,
+        exports: ExportFolder,
+        first: date = date.min,
+        last: date = date.max,
+        feeds: Sequence[Feed] = FEEDS,
+    ) -> None:
+        """Store the export files of a date range that are not landed yet.
+
+        A landed file is never refreshed, even if its source changes, and days without new files are
+        not even read.
         """
-        exports = _exports_of(files, feeds).withColumn("file_id", F.lit(None))
+        files = _exports_of(exports.files(first, last), feeds)
+        new = days = None
         if self.files.writes():
-            landed = self.files.read().where(Calendar.of(exports).holds())
-            new = _list_new(exports, landed)
-            exports = exports.where(Calendar.of(new).holds()).join(new, "file_path", "left_semi")
-        return self._store(exports)
+            new = _list_new(files, self.files.read().where(Calendar.of(files).holds()))
+            days = Calendar.of(new)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if new is None else rows.where(days.holds()).join(new, "file_path", "semi")
+
+        is_large = F.col("file_size") > segments.SEGMENT_BYTES
+        rows = segments.whole_files(wanted(files.where(~is_large)))
+        if not wanted(files.where(is_large)).isEmpty():
+            lines = wanted(_exports_of(exports.lines(first, last), feeds).where(is_large))
+            rows = rows.unionByName(segments.cut_files(lines), allowMissingColumns=True)
+        self.files.append(rows.withColumn("file_id", F.lit(None)))
 
     def land_inbox(self, inbox: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Like `land`, for deliveries with a `file_id`, of which the first per path counts.
 
-        Deliveries whose path names no export are listed in `strays`.
+        Returns the newly landed files. Deliveries whose path names no export go to `strays`.
         """
         deliveries = inbox.drop("content")
         self.strays.append(unseen(stray_files(deliveries), self.strays.read(), ["file_id"]))
         first = first_per_key(deliveries, ["file_path"], ["delivered_at", "file_id"])
         new = inbox.join(_list_new(first, self.files.read()), "file_id", "left_semi")
-        return self._store(_exports_of(new, feeds))
+        return self.files.read([self.files.append(segments.whole_files(_exports_of(new, feeds)))])
 
     def store_rows(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Store a feed that came as rows instead of files, one folder per day, and read it back."""
         return publish(rows, f"{self.folder}/rows/{feed.name}", partition_by=["snapshot_date"])
 
     def records(self, feed: Feed) -> DataFrame:
-        files = self._files_of(feed).select("file_path", "snapshot_date", "header", "content")
-        return csv_text.bind_columns(files, feed.columns)
+        rows = self._segments(feed).drop("feed", "file_id", "delivered_at")
+        return csv_text.bind_columns(rows, feed.columns)
+
+    def listing(self, entity: Entity) -> DataFrame:
+        """The `file_path`, `feed` and `snapshot_date` of each of an entity's files."""
+        files = self._segments(*entity.feeds).where("segment = 0")
+        return files.select("file_path", "feed", "snapshot_date")
 
     def arrivals(self, feed: Feed) -> DataFrame:
         lacks_columns = F.size("missing") > 0
@@ -94,7 +125,8 @@ class Bronze(FeedSource):
     def layouts(self, feed: Feed) -> DataFrame:
         """A feed's files, with the sorted names that are `missing` or `extra` in the header."""
         expected = F.lit(list(feed.columns))
-        return self._files_of(feed).select(
+        files = self._segments(feed).where("segment = 0")
+        return files.select(
             "file_path",
             "feed",
             "snapshot_date",
@@ -103,12 +135,13 @@ class Bronze(FeedSource):
         )
 
     def manifest(self) -> DataFrame:
-        """One row per landed file, with the size and digest of the stored bytes."""
+        """One row per landed file and segment, with the size and digest of the stored bytes."""
         return self.files.read().select(
             "file_path",
             "feed",
             "snapshot_date",
             "file_id",
+            "segment",
             F.octet_length("content").cast("bigint").alias("nb_bytes"),
             F.sha2("content", 256).alias("sha256"),
         )
@@ -144,12 +177,9 @@ class Bronze(FeedSource):
         )
         return publish(report, f"{self.folder}/file_report")
 
-    def _files_of(self, feed: Feed) -> DataFrame:
-        return self.files.read().where(F.col("feed") == feed.name)
-
-    def _store(self, exports: DataFrame) -> DataFrame:
-        header = csv_text.header_names(F.col("content").cast("binary"))
-        return self.files.read([self.files.append(exports.withColumn("header", header))])
+    def _segments(self, *feeds: Feed) -> DataFrame:
+        rows = self.files.read() if self._snapshot is None else self._snapshot
+        return rows.where(F.col("feed").isin([feed.name for feed in feeds])) if feeds else rows
 
 
 def _list_new(files: DataFrame, landed: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def header_names(content: Column) -> Column:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record after the header, with its text as `record`, its `fields` and `is_ragged`.
 
-    A ragged record has more or fewer fields than the header. `files` has a binary `content` and its
-    `header`; all other columns are carried along.
+    A ragged record has more or fewer fields than the header. `files` has a binary `content`, the
+    number of that `segment` and the file's `header`; all other columns are carried along.
     """
     text = F.col("text")
     records = F.when(
@@ -41,11 +41,11 @@ def split_records(files: DataFrame) -> DataFrame:
     return (
         files.withColumns({"text": _text(F.col("content")), "width": F.size("header")})
         .select("*", F.posexplode(records).alias("position", "record"))
-        .where("position > 0")
+        .where("position > 0 OR segment > 0")
         # Spark copies a plain expression into each filter that uses it, but runs a generator once.
         .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
         .withColumn("is_ragged", F.size("fields") != F.col("width"))
-        .drop("content", "header", "text", "width", "position")
+        .drop("content", "segment", "header", "text", "width", "position")
     )
 
 
@@ -55,7 +55,7 @@ def bind_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     A file that lacks one of `columns` gives no rows. A ragged record has null in all of them and
     its text in `ragged_record`.
     """
-    carried = [name for name in files.columns if name not in ("content", "header")]
+    carried = [name for name in files.columns if name not in ("content", "segment", "header")]
     is_complete = " AND ".join(f"array_contains(header, '{name}')" for name in columns)
     positions = [f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in columns]
     values = [

@@ -1,8 +1,9 @@
 """A folder of CSV exports, laid out the way the source systems deliver it."""
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.model import INITIAL_DATE, Feed
@@ -12,11 +13,12 @@ from tarmac.sources.export_paths import (
     export_glob,
     export_stem,
     globbed_date,
+    named_date,
     relative_path,
 )
 from tarmac.sources.files import Folder
 
-# A file is the unit of reading, so batches are cut into chunks of some megabytes.
+# Chunks of some megabytes are landed without a shuffle, and streams read them side by side.
 ROWS_PER_CHUNK = 100_000
 
 
@@ -29,27 +31,27 @@ class ExportFolder:
         self.path = self._folder.path
 
     def files(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The export files of a date range as `file_path`, `delivered_at` and `content`.
+        """The export files of a date range: `file_path`, `delivered_at`, `file_size`, `content`.
 
-        The range is applied to the folder listing, so other files are never opened.
+        The range, like a filter on the size, is applied to the listing and opens no file.
         """
-        folders = self._folder.glob(f"{{init,{MONTH_GLOB}}}")
-        paths = [f"{self.path}/{name}" for name in folders] or [self.path]
-        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=bool(folders))
-        path = relative_path(F.col("_metadata.file_path"))
-        return listed.where(export_date(path).between(str(first), str(last))).select(
-            path.alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-            "content",
-        )
+        return self._read("binaryFile", first, last, F.col("content"))
+
+    def lines(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """As `files`, but a row per `line`, in order within each `split` that one task reads."""
+        split = F.col("_metadata.file_block_start").alias("split")
+        return self._read("text", first, last, F.col("value").alias("line"), split)
 
-    def stream(self, feed: Feed) -> DataFrame:
+    def stream(self, feed: Feed, max_bytes: int | None = None) -> DataFrame:
         """The records of a feed's files as they arrive, in the shape of `FeedSource.records`.
 
+        A micro-batch takes files of `max_bytes` in all, whatever their dates; by default all files.
         The layout is fixed here: a file whose header differs stops the stream.
         """
+        limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
         schema = ", ".join(f"{name} string" for name in (*feed.columns, "ragged_record"))
-        records = self.spark.readStream.schema(schema).csv(
+        reader = self.spark.readStream.schema(schema).options(**limits)
+        records = reader.csv(
             f"{self.path}/{export_glob(feed)}",
             header=True,
             enforceSchema=False,
@@ -65,11 +67,11 @@ class ExportFolder:
             "ragged_record",
         ).where("snapshot_date IS NOT NULL")
 
-    def write(self, feed: Feed, rows: DataFrame) -> None:
+    def write(self, feed: Feed, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Export a feed's rows as CSV files, one folder of chunks per `snapshot_date`.
 
         All days are written aside in one job and then renamed in date order, so that a reader sees
-        each batch appear as a whole.
+        each batch appear as a whole. Those of `days` that have no rows get a file with a header.
         """
         staging = self._folder.temporary_child("_writing")
         (
@@ -88,15 +90,39 @@ class ExportFolder:
         for batch in self._folder.glob(f"{staging}/chunks/snapshot_date=*"):
             day = date.fromisoformat(batch.rpartition("=")[2])
             self._folder.move(batch, f"{export_stem(feed, day)}.csv")
+        for day in days:
+            self._folder.touch(f"{export_stem(feed, day)}.csv", ",".join(feed.columns))
 
     def declare_complete(self, feed: Feed, day: date) -> None:
         """Tell readers that no further file of `feed` dated `day` or earlier will come."""
         self._folder.touch(f"{export_stem(feed, day)}.done")
 
     def complete_through(self, feed: Feed) -> date:
-        """The latest day declared complete, or `date.min` if there is none."""
-        markers = self._folder.glob(f"*/{feed.name}_????-??-??.done")
-        days = [date.fromisoformat(marker.removesuffix(".done")[-10:]) for marker in markers]
-        if self._folder.glob(f"{export_stem(feed, INITIAL_DATE)}.done"):
-            days.append(INITIAL_DATE)
-        return max(days, default=date.min)
+        """The day up to which a feed's batches are whole, or `date.min` if there is none.
+
+        Batches come in date order, so any file completes all earlier days. Its own day is whole if
+        it is not a chunk, or once that is declared.
+        """
+
+        def days(ending: str) -> list[date]:
+            daily = self._folder.glob(f"{MONTH_GLOB}/{feed.name}_????-??-??{ending}")
+            initial = self._folder.glob(f"init/{feed.name}{ending}")
+            named = (named_date(feed, path) for path in daily)
+            return [*filter(None, named), *[INITIAL_DATE] * bool(initial)]
+
+        being_written = days(".csv/_temporary")
+        whole = set(days(".csv")).difference(being_written).union(days(".done"))
+        before_begun = (day - timedelta(days=1) for day in being_written + days(".[0-9]*.csv"))
+        return max([*whole, *before_begun], default=date.min)
+
+    def _read(self, source: str, first: date, last: date, *columns: Column) -> DataFrame:
+        folders = self._folder.glob(f"{{init,{MONTH_GLOB}}}")
+        paths = [f"{self.path}/{name}" for name in folders] or [self.path]
+        listed = self.spark.read.load(paths, source, recursiveFileLookup=any(folders), lineSep="\n")
+        path = relative_path(F.col("_metadata.file_path"))
+        return listed.where(export_date(path).between(str(first), str(last))).select(
+            path.alias("file_path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            "_metadata.file_size",
+            *columns,
+        )

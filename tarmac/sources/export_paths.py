@@ -31,6 +31,15 @@ def export_stem(feed: Feed, day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}/{feed.name}_{day}"
 
 
+def named_date(feed: Feed, path: str) -> date | None:
+    """The day of the daily batch whose stem `path` starts with, if there is one."""
+    try:
+        day = date.fromisoformat(path.partition(f"/{feed.name}_")[2][:10])
+    except ValueError:
+        return None
+    return day if path.startswith(f"{day:%Y-%m}/") else None
+
+
 def export_path(feed: Column, day: Column) -> Column:
     """The path under which a batch is delivered when it comes as a single file."""
     daily = F.format_string("%s/%s_%s.csv", year_month(day), feed, day.cast("string"))

@@ -31,6 +31,10 @@ class FeedSource(ABC):
         the record's text, and the feed's columns are null.
         """
 
+    def frozen(self) -> "FeedSource":
+        """This source as it is now, for a job that reads it several times."""
+        return self
+
     def arrivals(self, feed: Feed) -> DataFrame:
         """One or more rows per `snapshot_date` on which a feed came, with `lacks_columns`."""
         return self.records(feed).select("snapshot_date", F.lit(False).alias("lacks_columns"))

@@ -19,15 +19,18 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file unless it exists."""
-        self._system.createNewFile(self._child(name))
-
-    def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new name. Nothing that exists is ever replaced."""
-        destination = self._child(target)
+    def touch(self, name: str, line: str = "") -> None:
+        """Create a file that holds `line` or nothing, unless it exists."""
+        if not self._system.exists(self._child(name)):
+            stream = self._system.create(self._child(name), False)
+            stream.write(line.encode())
+            stream.close()
+
+    def move(self, source: str, target: str, into: str | None = None) -> None:
+        """Rename a file or folder, here or `into` another folder. Nothing is ever replaced."""
+        destination = self._hadoop_path(f"{into or self.path}/{target}")
         if self._system.exists(destination):
-            raise FileExistsError(f"{self.path}/{target}")
+            raise FileExistsError(destination.toString())
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")

@@ -41,6 +41,7 @@ class Table:
     """A stored table with fixed `columns`, given as name and SQL type. It starts out empty.
 
     `sort_by` orders the rows within each file, so that a filter on it skips most of the pages.
+    With an `archive`, a replace moves earlier writes there: any tool can then read `path`.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class Table:
     sort_by: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    archive: str | None = None
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first. What a failed job left behind is not among them."""
@@ -65,7 +67,7 @@ class Table:
     def marked_day(self) -> date | None:
         """The mark of a table whose progress is counted in batch dates."""
         mark = self.mark()
-        return date.fromisoformat(mark) if mark else None
+        return date.fromisoformat(mark[:10]) if mark else None
 
     def writes_missing_from(self, follower: "Table") -> list[Write]:
         """The writes that `follower` lacks, whose mark is the number of the last one it took in."""
@@ -97,7 +99,10 @@ class Table:
 
     def replace(self, rows: DataFrame, mark: object = None) -> Write:
         """Make `rows` the whole table."""
-        return self._write(rows, "replace", mark)
+        write = self._write(rows, "replace", mark)
+        for old in self.writes()[:-1] if self.archive else ():
+            Folder(self.spark, self.path).move(old.folder, old.folder, into=self.archive)
+        return write
 
     def append(self, rows: DataFrame, mark: object = None) -> Write:
         """Add `rows` without touching the stored files."""
@@ -139,7 +144,7 @@ class Table:
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows` and return it, read back."""
-    table = Table(rows.sparkSession, path, dict(rows.dtypes), partition_by)
+    table = Table(rows.sparkSession, path, dict(rows.dtypes), partition_by, archive=f"{path}/_old")
     table.replace(rows)
     return table.read()
 

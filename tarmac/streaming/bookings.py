@@ -12,8 +12,9 @@ from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.feed_source import FeedFrames
+from tarmac.sources.files import Folder
 from tarmac.sources.tables import Table
-from tarmac.streaming.runs import drain
+from tarmac.streaming.runs import MICRO_BATCH_BYTES, drain
 
 
 class BookingView(ABC):
@@ -52,25 +53,31 @@ class BookingView(ABC):
 
 
 def ingest_bookings(
-    exports: ExportFolder, warehouse: Warehouse, views: Sequence[BookingView] = ()
+    exports: ExportFolder,
+    warehouse: Warehouse,
+    views: Sequence[BookingView] = (),
+    max_bytes: int = MICRO_BATCH_BYTES,
 ) -> None:
     """Append the unseen bookings of newly arrived files to silver, then update `views`.
 
-    The silver table itself tells which ids have been seen, so a repeated micro-batch adds nothing.
+    A micro-batch holds at most `max_bytes` of files, so it may end in the middle of a date. Its
+    records are therefore set aside until the stream has caught up, and are then loaded together.
+    The silver table itself tells which ids have been seen, so a repeated load adds nothing.
     """
-
-    def load(records: DataFrame, _batch_id: int) -> None:
-        records.persist()
-        try:
-            source = FeedFrames({BOOKING_FEED: records})
-            silver.apply(warehouse, source, BOOKINGS, Calendar.of(records), records.count())
-        finally:
-            records.unpersist()
-        update_views()
-
-    def update_views() -> None:
-        run_each(warehouse.spark, BookingView.catch_up, views)
-
+    spark, folder = warehouse.spark, f"{warehouse.folder}/streams/bookings"
+    stream = exports.stream(BOOKING_FEED, max_bytes)
+    arrived = Table(spark, f"{folder}/arrived", dict(stream.dtypes))
+    receipts = Folder(spark, f"{folder}/loaded")
+
+    def set_aside(records: DataFrame, batch_id: int) -> None:
+        if arrived.mark() != str(batch_id):
+            arrived.append(records, batch_id)
+
+    drain(stream, f"{folder}/checkpoint", set_aside)
+    loaded = max(map(int, receipts.glob("[0-9]*")), default=0)
+    if waiting := [write for write in arrived.writes() if write.number > loaded]:
+        records = arrived.read(waiting)
+        silver.apply(warehouse, FeedFrames({BOOKING_FEED: records}), BOOKINGS, Calendar.of(records))
+        receipts.touch(str(waiting[-1].number))
     # Other jobs may have added to silver since the last run, whether or not files have come.
-    update_views()
-    drain(exports.stream(BOOKING_FEED), f"{warehouse.folder}/streams/bookings/checkpoint", load)
+    run_each(spark, BookingView.catch_up, views)

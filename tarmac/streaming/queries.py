@@ -87,6 +87,7 @@ def stream_withdrawal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     first_ends = dict.fromkeys((FLIGHT_FEED, BOOKING_FEED), MID_MONTH)
     for exports in _instalments(FeedTables(spark, folder), first_ends):
         WithdrawalAlerts(warehouse).run(exports)
+    WithdrawalAlerts(warehouse).close()
     return WithdrawalAlerts(warehouse).read()
 
 
@@ -100,15 +101,12 @@ def _instalments(tables: FeedTables, first_ends: Mapping[Feed, date]) -> Iterato
     """Yield an export folder with each feed's batches up to its date, and then with all."""
     exports = ExportFolder(tables.spark, scratch_folder(tables.spark, "exports"))
     day = F.col("snapshot_date")
-    last_day = tables.latest_day(first_ends)
 
     def deliver_first(feed: Feed) -> None:
         exports.write(feed, tables.records(feed).where(day <= first_ends[feed]))
-        exports.declare_complete(feed, first_ends[feed])
 
     def deliver_rest(feed: Feed) -> None:
         exports.write(feed, tables.records(feed).where(day > first_ends[feed]))
-        exports.declare_complete(feed, last_day)
 
     for deliver in (deliver_first, deliver_rest):
         run_each(tables.spark, deliver, first_ends)

@@ -11,6 +11,9 @@ from tarmac.session import run_each
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.feed_source import FeedSource
 
+# A backlog is taken in steps of this size, so a crash repeats no more than one of them.
+MICRO_BATCH_BYTES = 64 << 30
+
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass all that is new in `stream` to `handle`. After a crash, a micro-batch comes again."""
@@ -21,8 +24,8 @@ class HeldFeeds(FeedSource):
     """Streamed snapshot rows that wait until their day is complete.
 
     A key can be called absent only from a whole snapshot, and a stream may stop in the middle of
-    one. Rows are therefore stored by day, exactly once, and read only after the source has declared
-    that day complete.
+    one. Rows are therefore stored by day, exactly once, and read only up to the day that
+    `ExportFolder.complete_through` gives.
     """
 
     def __init__(self, exports: ExportFolder, folder: str):
@@ -35,7 +38,7 @@ class HeldFeeds(FeedSource):
         complete_through = min(map(self.exports.complete_through, feeds))
 
         def hold(feed: Feed) -> None:
-            sink = self.exports.stream(feed).writeStream.format("parquet")
+            sink = self.exports.stream(feed, MICRO_BATCH_BYTES).writeStream.format("parquet")
             _catch_up(
                 sink.partitionBy("snapshot_date").option("path", self._path(feed)),
                 f"{self.folder}/checkpoints/{feed.name}",

@@ -2,17 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.history.changes import absences
 from tarmac.model import BOOKING_FEED, BOOKINGS, FLIGHTS
 from tarmac.operators import periods
+from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import lookup
 from tarmac.plans import conform
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
 from tarmac.sources.export_folder import ExportFolder
+from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Table
 from tarmac.streaming.bookings import ingest_bookings
 from tarmac.streaming.runs import HeldFeeds
@@ -44,6 +46,11 @@ class WithdrawalAlerts:
         followers = (self._follow_flights, self._follow_bookings)
         self._settle(min(run_each(exports.spark, lambda follow: follow(exports), followers)))
 
+    def close(self) -> None:
+        """Settle what waits for the slower feed, once both feeds have ended for good."""
+        reached = self._listings.marked_day(), self._warehouse.loaded_through(BOOKINGS)
+        self._settle(max(filter(None, reached), default=date.min))
+
     def read(self) -> DataFrame:
         return self._alerts.read()
 
@@ -65,17 +72,28 @@ class WithdrawalAlerts:
         return complete_through
 
     def _settle(self, horizon: date) -> None:
+        """Add the alerts up to `horizon`. Each has a booking or a withdrawal that is new."""
         settled_through = self._alerts.marked_day() or date.min
         if horizon <= settled_through:
             return
-        bookings = self._warehouse.silver(BOOKINGS).read()
+        batch_date, deleted_date = F.to_date("insert_timestamp"), F.col("deleted_date")
+        settled, bookings = F.lit(str(settled_through)), self._warehouse.silver(BOOKINGS)
+
+        def lasts_beyond(day: Column) -> Column:
+            return F.isnull("returned_date") | (F.col("returned_date") > day)
+
+        def affected(rows: DataFrame, absent: DataFrame) -> DataFrame:
+            return lookup(rows, absent, ["flight_id"], "inner", where=lasts_beyond(batch_date))
+
         withdrawals = absences(self._listings.read(), "flight_id")
-        batch_date, returned_date = F.to_date("insert_timestamp"), F.col("returned_date")
-        is_affected = returned_date.isNull() | (returned_date > batch_date)
-        alert_date = F.greatest("deleted_date", batch_date)
-        alerts = (
-            lookup(bookings, withdrawals, ["flight_id"], "inner", where=is_affected)
-            .where((alert_date > str(settled_through)) & (alert_date <= str(horizon)))
-            .withColumn("alert_date", alert_date)
-        )
-        self._alerts.append(alerts, horizon)
+        unsettled = materialize(withdrawals.where(lasts_beyond(settled)))
+        recent = [write for write in bookings.writes() if write.mark > str(settled_through)]
+        alerts = affected(bookings.read(recent).where(batch_date > settled), unsettled)
+
+        just_withdrawn = unsettled.where(deleted_date > settled)
+        if self._alerts.writes() and not just_withdrawn.isEmpty():
+            on_their_flights = KeyFilter(just_withdrawn, "flight_id").matches(bookings.read())
+            earlier = on_their_flights.where(batch_date <= settled)
+            alerts = alerts.union(affected(earlier, just_withdrawn))
+        dated = alerts.withColumn("alert_date", F.greatest(deleted_date, batch_date))
+        self._alerts.append(dated.where(F.col("alert_date") <= str(horizon)), horizon)

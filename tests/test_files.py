@@ -7,11 +7,10 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.model import AIRPORT_FEED, AIRPORTS, FLIGHT_FEED
 from tarmac.plans import conform, loads, quarantine
-from tarmac.sources import csv_text
+from tarmac.sources import csv_text, segments
 from tarmac.sources.export_folder import ExportFolder
 from tarmac.sources.export_paths import identify_exports, stray_files
 from tarmac.sources.feed_tables import SCHEMAS, FeedTables
@@ -24,8 +23,7 @@ AIRPORT_HEADER = ",".join(AIRPORT_FEED.columns)
 
 def read_csv(spark, contents: list[str], columns: list[str]):
     files = spark.createDataFrame([(text.encode(),) for text in contents], "content binary")
-    files = files.withColumn("header", csv_text.header_names(F.col("content")))
-    return csv_text.bind_columns(files, columns)
+    return csv_text.bind_columns(segments.whole_files(files), columns)
 
 
 def test_only_exact_export_paths_are_recognised(spark):
@@ -120,6 +118,27 @@ def test_a_landed_file_is_never_refreshed(warehouse, tmp_path):
     assert (landed.nb_bytes, landed.sha256) == (len(original), hashlib.sha256(original).hexdigest())
 
 
+def test_large_files_land_in_segments_byte_for_byte(warehouse, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", 200)
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    cities = ["plain", 'say "hi"', "two\r\nlines", "é" * 30, "many\n" * 60]
+    rows = [row("airports", f"A{number}", 1, city=cities[number % 5]) for number in range(40)]
+    columns = list(AIRPORT_FEED.columns)
+    mark, unix = "\N{BYTE ORDER MARK}", as_csv(columns[::-1], rows, lineterminator="\n")
+    texts = [mark + as_csv(columns, rows), unix + "\n", unix[:-1], mark + unix[:-1], AIRPORT_HEADER]
+    for chunk, text in enumerate(texts):
+        path = write_export(tmp_path / "exports", "airports", 1, [], f".{chunk}")
+        path.write_bytes(text.encode())
+    for _ in range(2):
+        loads.land(warehouse, str(tmp_path / "exports"))
+
+    stored = rows_of(warehouse.bronze.files.read().select("file_path", "segment", "content"))
+    assert b"".join(content for *_, content in stored) == "".join(texts).encode()
+    assert max(len(content) for *_, content in stored) < 600
+    records = warehouse.bronze.records(AIRPORT_FEED).select("airport_id", "city")
+    assert_same_rows(records, [(raw["airport_id"], raw["city"]) for raw in rows] * 4)
+
+
 def test_an_inbox_lands_first_deliveries_once_and_lists_what_is_wrong(spark, warehouse):
     files = inbox(
         ("init/airports.csv", "airport_id,iata_code,city\n"),
@@ -149,3 +168,12 @@ def test_completion_is_declared_per_feed(spark, tmp_path):
         exports.declare_complete(AIRPORT_FEED, day(number))
         assert exports.complete_through(AIRPORT_FEED) == day(number)
     assert exports.complete_through(FLIGHT_FEED) == date.min
+
+
+def test_a_whole_file_completes_its_day_and_a_chunk_only_the_earlier_ones(spark, tmp_path):
+    exports = ExportFolder(spark, str(tmp_path))
+    for number, chunk, complete in [(0, "", 0), (3, ".1", 2), (3, ".2", 2), (4, "", 4)]:
+        path = write_export(tmp_path, "airports", number, [], chunk)
+        path.with_name("airports_2025-09-31.csv").touch()
+        path.with_name("airports_2025-10-01.csv").touch()
+        assert exports.complete_through(AIRPORT_FEED) == day(complete)

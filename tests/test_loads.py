@@ -212,8 +212,9 @@ def test_an_interrupted_and_repeated_refresh_equals_a_full_rebuild(
     with monkeypatch.context() as broken, pytest.raises(OSError):
         failing_writes_to(broken, "dim_flight")
         refresh.refresh_revenue(warehouse)
+    writes = aggregate.writes()
     assert refresh.refresh_revenue(warehouse).isEmpty()
-    assert aggregate.read(aggregate.writes()[-1:]).isEmpty()
+    assert aggregate.writes() == writes
     revenue = aggregate.read().drop(*AUDIT_COLUMNS)
     assert_matches_statement(revenue, messy_folder, "daily_airline_revenue")
     for name in ("fact_booking", "dim_flight"):

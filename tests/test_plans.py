@@ -1,6 +1,7 @@
 """The physical plans have the properties that large and skewed inputs rely on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from tarmac.model import BOOKINGS, FLIGHTS
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
-from tarmac.plans import conform, loads, quarantine
+from tarmac.plans import conform, gold, loads, quarantine, refresh
 from tarmac.plans.star import Star
 from tarmac.reports import airlines, sales
-from tests.feeds import day, row, write_export
+from tarmac.sources.feed_tables import FeedTables
+from tarmac.sources.tables import Table
+from tests.feeds import day, row, write_export, write_tables
 
 # The JVM interprets any method with more bytecode than this instead of compiling it.
 JIT_LIMIT = 8000
@@ -94,3 +97,20 @@ def test_csv_parsing_stays_small_enough_to_be_compiled(bronze, configure, plan_o
     for rows in (conform.keyed_rows(bronze, FLIGHTS), quarantine.record_defects(bronze, FLIGHTS)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert 0 < max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_a_day_neither_shuffles_the_stored_ids_nor_reads_other_dates(warehouse, tmp_path, plan_of):
+    bookings = [row("bookings", f"B{n}", n, booking_date=str(day(n))) for n in (1, 2)]
+    source = FeedTables(warehouse.spark, write_tables(tmp_path / "tables", bookings=bookings))
+    loads.load_silver(warehouse, source, last=day(1), entities=[BOOKINGS])
+    gold.publish(warehouse, [BOOKINGS])
+
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        loads.load_silver(warehouse, source, entities=[BOOKINGS])
+    above_the_scan, _ = plan_of(append.call_args.args[1]).split("silver_bookings", 1)
+    assert re.search(r"filter_word.*LeftSemi", above_the_scan.rpartition("Exchange")[2])
+
+    with patch.object(gold, "daily_airline_revenue", wraps=gold.daily_airline_revenue) as revenue:
+        refresh.refresh_revenue(warehouse)
+    pushed = r"fact_booking.*PushedFilters: .*EqualTo\(booking_date,2025-09-02\)"
+    assert re.search(pushed, plan_of(revenue.call_args.args[0]))

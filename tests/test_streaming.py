@@ -1,18 +1,21 @@
 """The streaming jobs under restarts, late files and uneven feeds. All rows are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tarmac.model import BOOKINGS, PASSENGERS
+from tarmac.model import BOOKING_FEED, BOOKINGS, PASSENGERS
 from tarmac.plans import gold
 from tarmac.sources.export_folder import ExportFolder
+from tarmac.sources.feed_tables import FeedTables
 from tarmac.sources.tables import Table
 from tarmac.streaming.bookings import ingest_bookings
 from tarmac.streaming.departures import DepartureAlerts
 from tarmac.streaming.passengers import merge_passengers
 from tarmac.streaming.views import AirportDemand, BookingSessions
 from tarmac.streaming.withdrawals import WithdrawalAlerts
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_statement, rows_of
 from tests.feeds import FEED, day, row, write_export
 
 
@@ -24,10 +27,10 @@ def exports(spark, tmp_path) -> ExportFolder:
 
 @pytest.fixture
 def deliver(exports, tmp_path):
-    def write(feed: str, number: int, *keys: str, chunk: str = "", complete: bool = True, **values):
+    def write(feed: str, number: int, *keys: str, chunk: str = "", done: bool = False, **values):
         rows = [row(feed, key, number, **values) for key in keys]
         path = write_export(tmp_path / "exports", feed, number, rows, chunk)
-        if complete:
+        if done:
             exports.declare_complete(FEED[feed], day(number))
         return path
 
@@ -60,13 +63,13 @@ def test_runs_without_new_files_add_nothing(exports, deliver, warehouse):
     assert rows_of(reasons) == [("missing_key",), ("ragged_record",)]
 
 
-@pytest.mark.parametrize("crashed_table", ["silver_bookings", "airport_demand"])
+@pytest.mark.parametrize("crashed_table", ["arrived", "silver_bookings", "airport_demand"])
 def test_a_micro_batch_counts_once_wherever_it_crashed(
     exports, deliver, warehouse, monkeypatch, crashed_table
 ):
     demand = AirportDemand(warehouse)
     deliver("bookings", 1, "B1", "B2")
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="the machine is gone"):
         crash_after_writing(broken, crashed_table)
         ingest_bookings(exports, warehouse, [demand])
     deliver("bookings", 2, "B2", "B3")
@@ -74,6 +77,14 @@ def test_a_micro_batch_counts_once_wherever_it_crashed(
     assert rows_of(demand.read()) == [("A1", day(n), day(n + 7), 3) for n in range(-5, 2)]
 
 
+def test_many_micro_batches_give_the_table_of_one_load(spark, exports, warehouse, messy_folder):
+    records = FeedTables(spark, messy_folder).records(BOOKING_FEED)
+    exports.write(BOOKING_FEED, records.repartition(2))
+    ingest_bookings(exports, warehouse, max_bytes=8000)
+    assert len(list(Path(warehouse.folder, "streams/bookings/arrived").glob("write=*"))) > 4
+    assert_matches_statement(warehouse.silver(BOOKINGS).read(), messy_folder, "silver_bookings")
+
+
 def test_a_view_starts_anew_when_silver_is_rebuilt(exports, deliver, warehouse):
     demand = AirportDemand(warehouse)
     deliver("bookings", 1, "B1", "B2")
@@ -107,12 +118,17 @@ def test_a_passenger_day_waits_until_both_systems_have_completed_it(exports, del
     assert merged() == {}
 
     deliver("passengers_fr", 0, "F1", "F2")
-    deliver("passengers_fr", 2, "F1", chunk=".1", complete=False)
+    deliver("passengers_fr", 2, "F1", chunk=".1")
     assert merged() == dict.fromkeys(["E1", "E2", "F1", "F2"], True)
 
     deliver("passengers_fr", 2, "F2", chunk=".2")
+    deliver("passengers_fr", 3, "F1", chunk=".1")
+    deliver("passengers_en", 3, "E1")
     assert merged() == {"E1": True, "E2": False, "F1": True, "F2": True}
 
+    deliver("passengers_fr", 3, chunk=".2", done=True)
+    assert merged() == {"E1": True, "E2": False, "F1": True, "F2": False}
+
 
 def test_departure_alerts_survive_gaps_and_a_crash(exports, deliver, warehouse, monkeypatch):
     for number, clock in enumerate(["08:00", "08:00:30", "7h30", "09:00"]):
