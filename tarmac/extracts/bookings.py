@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import money
 from tarmac.model import FLIGHTS, MONTH_END, MONTH_START, ROUTE
+from tarmac.operators.keys import lookup
 from tarmac.plans.gold import with_flight
 from tarmac.plans.star import Star
 from tarmac.reports import sales
@@ -25,9 +26,11 @@ def month_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return booking_ledger(spark, folder).where(in_month)
 
 
-def foreign_currency_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The bookings that were not paid in euros; `amount_eur` is null where a rate is lacking."""
-    return booking_ledger(spark, folder).where(F.col("currency") != "EUR")
+def converted_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booking's amount with its rate and in euros, which are null where a rate is lacking."""
+    star = Star(spark, folder)
+    rated = lookup(star.fact_booking, star.dim_currency, ["currency"])
+    return rated.select("booking_id", "amount", "currency", "rate_to_eur", "amount_eur")
 
 
 def bookings_with_airline(spark: SparkSession, folder: str) -> DataFrame:

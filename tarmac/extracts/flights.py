@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import dates
 from tarmac.model import FLIGHTS, ROUTE
+from tarmac.operators.rollup import rollup
 from tarmac.plans.star import Star
 
 _SCHEDULE = ["flight_id", "flight_number", *ROUTE, "flight_date", "departure_time", "arrival_time"]
@@ -94,11 +95,8 @@ def overnight_flights_by_airline(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Active flights per airline and aircraft; `total_level` is 1 per airline and 3 for all."""
-    return (
-        _active(spark, folder)
-        .rollup("airline", "aircraft_type")
-        .agg(F.grouping_id().cast("int").alias("total_level"), F.count("*").alias("nb_flights"))
-    )
+    totals = rollup(_active(spark, folder), ["airline", "aircraft_type"])
+    return totals.withColumnRenamed("nb_rows", "nb_flights")
 
 
 def _active(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Extracts about the passengers, and about how the two systems export them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tarmac.functions import dates
 from tarmac.model import AUDIT_COLUMNS, FLIGHTS, PASSENGERS
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.keys import lookup
-from tarmac.plans import conform
+from tarmac.operators.snapshots import merge_current
+from tarmac.plans import conform, silver
 from tarmac.plans.gold import with_flight
 from tarmac.plans.star import Star
 from tarmac.sources.feed_tables import FeedTables
@@ -21,9 +24,22 @@ def contact_list(spark: SparkSession, folder: str) -> DataFrame:
     return reachable.select("passenger_id", "first_name", "last_name", "email", "source_system")
 
 
-def passenger_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """When each passenger was first seen, and when a load last touched their row."""
-    return Star(spark, folder).dim_passenger.select("passenger_id", "is_active", *AUDIT_COLUMNS)
+def passenger_audit_trail(
+    spark: SparkSession, folder: str, run_ts: datetime | None = None
+) -> DataFrame:
+    """When each passenger was first seen, and when a load last touched their row.
+
+    The latest snapshot is loaded at `run_ts`, by default at its midnight as the earlier ones were.
+    """
+    feeds = FeedTables(spark, folder)
+    days = feeds.calendar(PASSENGERS).days
+    earlier, latest = Calendar(days[:-1]), Calendar.at(days[-1:], run_ts)
+    stored, incoming = (
+        silver.current_dimension(feeds, PASSENGERS, calendar, repeats_are_copies=True)
+        for calendar in (earlier, latest)
+    )
+    merged = merge_current(stored, incoming, PASSENGERS.key, latest)
+    return merged.select("passenger_id", "is_active", *AUDIT_COLUMNS)
 
 
 def age_pyramid(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +62,11 @@ def minors_on_board(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_passenger_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The last day's rows of both systems in one list. An id that both export is there twice."""
-    feeds = FeedTables(spark, folder)
-    last_day = Calendar(feeds.calendar(PASSENGERS).days[-1:])
-    return conform.typed(conform.keyed_rows(feeds, PASSENGERS, last_day), PASSENGERS)
+def combined_passenger_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of both systems in one list, as text under the English names, repeats included."""
+    rows = conform.text_rows(FeedTables(spark, folder), PASSENGERS)
+    system = F.get(F.lit([feed.source_system for feed in PASSENGERS.feeds]), "feed_rank")
+    return rows.select(*PASSENGERS.exported, system.alias("source_system"), "snapshot_date")
 
 
 def passenger_rows_by_system(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,4 +6,3 @@ SELECT
 FROM dim_flight
 WHERE is_active
 GROUP BY ROLLUP (airline, aircraft_type)
-HAVING nb_flights > 0

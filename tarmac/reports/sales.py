@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import dates, money
 from tarmac.model import MONTH_END, MONTH_START
+from tarmac.operators.rollup import rollup
 
 
 def revenue_by_month_currency(fact_booking: DataFrame) -> DataFrame:
@@ -78,21 +79,11 @@ def daily_booking_trend(
 
 def revenue_currency_rollup(fact_booking: DataFrame) -> DataFrame:
     """Revenue per currency, in that currency and in euros, followed by a grand total."""
-    # Spark's rollup gives no total for an empty table. One blank row that counts nowhere does.
-    amounts = fact_booking.select("currency", "amount", "amount_eur", F.lit(1).alias("booking"))
-    blank = fact_booking.sparkSession.range(1).select(F.lit(None).cast("int").alias("booking"))
+    original = money.sum_amounts().alias("revenue_original_currency")
     return (
-        amounts.unionByName(blank, allowMissingColumns=True)
-        .rollup("currency")
-        .agg(
-            money.sum_amounts().alias("revenue_original_currency"),
-            money.sum_euros().alias("revenue_eur"),
-            F.count("booking").alias("nb_bookings"),
-            F.grouping("currency").alias("is_total"),
-        )
-        .where("nb_bookings > 0 OR is_total = 1")
-        .orderBy("is_total", F.asc_nulls_last("currency"))
-        .drop("nb_bookings", "is_total")
+        rollup(fact_booking, ["currency"], original, money.sum_euros().alias("revenue_eur"))
+        .orderBy("total_level", F.asc_nulls_last("currency"))
+        .drop("nb_rows", "total_level")
     )
 
 
