@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.model import BOOKINGS, FLIGHTS
+from tarmac.model import BOOKINGS, FLIGHTS, MID_MONTH
 from tarmac.models import TRAINING_END, queries, segments
 from tarmac.models.demand import forecast_demand
 from tarmac.models.fares import price_bookings
 from tarmac.models.propensity import premium_propensity
 from tarmac.models.recommendations import recommend_destinations
 from tarmac.plans.star import Star
-from tests.comparing import rows_of, stated
+from tests import feeds
+from tests.comparing import assert_same_rows, rows_of, stated
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,20 @@ def test_segments_are_tight_and_everyone_is_near_their_own(spark, gold_tables, t
     assert spark.read.parquet(f"{tmp_path}/segments").count() == 5
 
 
+def test_segment_features_count_positive_fares_and_exact_labels_only(spark):
+    bookings = [
+        ("P1", 10.0, "First", "Mobile"),
+        ("P1", 100.0, "business", "Web"),
+        ("P1", 1000.0, None, None),
+        ("P1", 0.0, "Business", "Web"),
+        ("P2", None, "First", "Web"),
+        (None, 5.0, "First", "Web"),
+    ]
+    columns = "passenger_id string, amount_eur double, seat_class string, booking_channel string"
+    habits = segments.booking_habits(spark.createDataFrame(bookings, columns))
+    assert_same_rows(habits, [("P1", np.log(3), np.log(100), 1 / 3, 2 / 3)])
+
+
 @pytest.mark.parametrize(("tables", "min_lift"), [("gold_tables", 1.1), ("messy_tables", 1)])
 def test_recommendations_are_new_and_beat_popularity(spark, request, tmp_path, tables, min_lift):
     tables = request.getfixturevalue(tables)
@@ -153,3 +168,20 @@ def test_predictions_on_messy_feeds_are_finite_and_blind_to_the_future(
     second = rows_of(model(altered, flights, f"{tmp_path}/second").drop(actual))
     assert first and all(0 <= row[-1] < np.inf for row in first)
     assert second == [(*row[:-1], pytest.approx(row[-1], rel=1e-6)) for row in first]
+
+
+def test_recommendations_are_blind_to_the_future(messy_tables, tmp_path):
+    facts, flights = messy_tables
+    history = facts.where(F.col("booking_date") <= TRAINING_END)
+    picks = rows_of(recommend_destinations(history, flights, f"{tmp_path}/history"))
+    assert picks and picks == rows_of(recommend_destinations(facts, flights, f"{tmp_path}/all"))
+
+
+def test_withdrawal_risk_is_blind_to_the_future(spark, messy_folder, tmp_path):
+    flights = feeds.messy_tables(seed=1)["flights"]
+    history = [raw for raw in flights if raw["snapshot_date"] <= MID_MONTH]
+    first, second = (
+        rows_of(queries.flight_withdrawal_risk(spark, folder).drop("withdrawn"))
+        for folder in (feeds.write_tables(tmp_path, flights=history), messy_folder)
+    )
+    assert first and second == [(key, pytest.approx(risk, rel=1e-6)) for key, risk in first]
