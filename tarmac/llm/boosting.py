@@ -1,17 +1,18 @@
 """Gradient-boosted trees for a yes-or-no label, trained by aggregation and applied as SQL.
 
-Features are small whole numbers. One level of a tree takes one aggregation, which sums the
+Features are small whole numbers. A level of a tree takes at most one aggregation, which sums the
 gradients of the logistic loss by node, feature and value; only these sums are collected. Splits and
 leaves follow the second-order rule of Chen and Guestrin (KDD 2016).
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.sources.scratch import materialize
@@ -19,6 +20,9 @@ from tarmac.sources.scratch import materialize
 # Gradients are summed as whole multiples of one over this, so that row order cannot tip a split.
 _FIXED_POINT = 1 << 20
 
+# The summed slope and curvature of the loss, by feature and value.
+_Histograms = dict[str, dict[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -40,10 +44,8 @@ class Ensemble(NamedTuple):
 
 class _Split(NamedTuple):
     gain: float
-    feature: str
-    bound: int
-    left_value: float
-    right_value: float
+    condition: str
+    values: tuple[float, float]
 
 
 def train_ensemble(
@@ -55,76 +57,87 @@ def train_ensemble(
     )
     seen, hits = (total or 0 for total in cells.agg(F.sum("seen"), F.sum("hits")).first())
     ensemble = Ensemble((_number(math.log((hits + 1) / (seen - hits + 1))),))
+    splits: dict[int, _Split] = {}
     for _ in range(settings.trees):
-        tree = _grow_tree(cells.withColumn("predicted", ensemble.probability()), features, settings)
-        if tree is None:
+        predicted = cells.withColumn("predicted", ensemble.probability())
+        splits = _grow_tree(predicted, features, settings, previous=splits)
+        if not splits:
             break
+        conditions = {node: split.condition for node, split in splits.items()}
+        tree = _tree_sql(conditions, lambda leaf: _number(splits[leaf // 2].values[leaf % 2]))
         ensemble = Ensemble((*ensemble.terms, tree))
     return ensemble
 
 
-def _grow_tree(cells: DataFrame, features: Sequence[str], settings: Boosting) -> str | None:
-    """One tree as SQL. Its root is node 1, and the children of node n are 2n and 2n + 1."""
+def _grow_tree(
+    cells: DataFrame, features: Sequence[str], settings: Boosting, previous: dict[int, _Split]
+) -> dict[int, _Split]:
+    """The splits of one tree. Its root is node 1, and the children of node n are 2n and 2n + 1.
+
+    Sums are taken per lowest node of the `previous` tree, so a level that splits as that one did
+    needs no aggregation of its own.
+    """
     splits: dict[int, _Split] = {}
-    for level in range(settings.depth):
-        at_level = cells.withColumn("node", F.expr(_tree_sql(splits, str)))
-        sums = [row for row in _gradient_sums(at_level, features) if row.node >= 2**level]
-        found = {
-            node: split
-            for node, rows in groupby(sums, lambda row: row.node)
-            if (split := _best_split(list(rows), features, settings))
+    routing, nodes = None, [1]
+    while nodes and nodes[0] < 2**settings.depth:
+        wanted = {
+            node: split.condition
+            for node, split in (previous | splits).items()
+            if node < 2 ** (settings.depth - 1)
         }
-        if not found:
-            break
+        if wanted != routing:
+            routing, sums = wanted, _gradient_sums(cells, features, wanted)
+        found = {node: split for node in nodes if (split := _best_split(sums[node], settings))}
         splits |= found
-
-    def leaf_value(node: int) -> str:
-        parent = splits[node // 2]
-        return _number(parent.right_value if node % 2 else parent.left_value)
-
-    return _tree_sql(splits, leaf_value) if splits else None
+        nodes = [child for node in found for child in (2 * node, 2 * node + 1)]
+    return splits
 
 
-def _gradient_sums(cells: DataFrame, features: Sequence[str]) -> list[Row]:
-    sums = (
+def _gradient_sums(
+    cells: DataFrame, features: Sequence[str], routing: dict[int, str]
+) -> dict[int, _Histograms]:
+    """The histograms of every node of the tree that has the conditions `routing`."""
+    rows = (
         cells.selectExpr(
-            "node",
+            f"{_tree_sql(routing, str)} AS node",
             f"array({', '.join(features)}) AS features",
             f"bigint((hits - seen * predicted) * {_FIXED_POINT}) AS slope",
             f"bigint(seen * predicted * (1 - predicted) * {_FIXED_POINT}) AS curvature",
         )
         .selectExpr("node", "slope", "curvature", "posexplode(features) AS (feature, value)")
         .groupBy("node", "feature", "value")
-        .agg(*((F.sum(name) / _FIXED_POINT).alias(name) for name in ("slope", "curvature")))
+        .sum("slope", "curvature")
     )
-    return sorted(sums.collect())
+    sums = defaultdict(lambda: {name: defaultdict(int) for name in features})
+    for leaf, feature, value, *gradients in rows.collect():
+        for height in range(leaf.bit_length()):
+            sums[leaf >> height][features[feature]][value] += np.array(gradients)
+    return sums
 
 
-def _best_split(sums: list[Row], features: Sequence[str], settings: Boosting) -> _Split | None:
-    def step(slope: float, curvature: float) -> float:
+def _best_split(histograms: _Histograms, settings: Boosting) -> _Split | None:
+    def step(sums: np.ndarray) -> float:
+        slope, curvature = sums
         return slope / (curvature + settings.regularisation)
 
     splits = []
-    for feature, group in groupby(sums, lambda row: row.feature):
-        rows = list(group)
-        slope, curvature = sum(row.slope for row in rows), sum(row.curvature for row in rows)
-        left_slope = left_curvature = 0.0
-        for row in rows[:-1]:
-            left_slope, left_curvature = left_slope + row.slope, left_curvature + row.curvature
-            left = step(left_slope, left_curvature)
-            right = step(slope - left_slope, curvature - left_curvature)
-            gain = left * left_slope + right * (slope - left_slope) - step(slope, curvature) * slope
-            values = (settings.learning_rate * left, settings.learning_rate * right)
+    for feature, histogram in histograms.items():
+        values = sorted(histogram)
+        running = np.cumsum([histogram[value] for value in values], axis=0) / _FIXED_POINT
+        for bound, left in zip(values[:-1], running):
+            whole, right = running[-1], running[-1] - left
+            gain = left[0] * step(left) + right[0] * step(right) - whole[0] * step(whole)
+            leaves = (settings.learning_rate * step(left), settings.learning_rate * step(right))
             if gain >= settings.min_gain:
-                splits.append(_Split(gain, features[feature], row.value, *values))
+                splits.append(_Split(gain, f"{feature} <= {bound}", leaves))
     return max(splits, default=None)
 
 
-def _tree_sql(splits: dict[int, _Split], leaf: Callable[[int], str], node: int = 1) -> str:
-    if node not in splits:
+def _tree_sql(conditions: dict[int, str], leaf: Callable[[int], str], node: int = 1) -> str:
+    if node not in conditions:
         return leaf(node)
-    left, right = (_tree_sql(splits, leaf, child) for child in (2 * node, 2 * node + 1))
-    return f"if({splits[node].feature} <= {splits[node].bound}, {left}, {right})"
+    left, right = (_tree_sql(conditions, leaf, child) for child in (2 * node, 2 * node + 1))
+    return f"if({conditions[node]}, {left}, {right})"
 
 
 def _number(value: float) -> str:
