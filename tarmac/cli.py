@@ -62,7 +62,7 @@ def _init(spark: SparkSession, args: Arguments) -> DataFrame:
 def _day(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply one day's exports, and count what happened to the keys."""
     warehouse = loads.load_day(spark, args.exports, args.warehouse, args.day, args.run_ts)
-    actions = load_reports.day_actions(warehouse, args.day)
+    actions = load_reports.day_actions(warehouse, args.day, args.run_ts)
     return actions.groupBy("entity", "action").count().orderBy("entity", "action")
 
 

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each step every node picks the first among itself and its neighbours as its representative, and
-the edges are rewritten between representatives. With a fresh order per step the graph shrinks by a
+the edges are rewritten between representatives. Under a fresh order per step the graph shrinks by a
 constant factor each time, so even one long chain takes only a logarithmic number of steps.
 """
 

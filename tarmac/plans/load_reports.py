@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.dates import midnight
 from tarmac.model import AUDIT_COLUMNS, DIMENSIONS, ENTITIES, LIFECYCLE_COLUMNS, Entity
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.key_filter import KeyFilter
@@ -19,13 +18,13 @@ from tarmac.sources.scratch import materialize
 from tarmac.sources.tables import Write
 
 
-def day_actions(warehouse: Warehouse, day: date) -> DataFrame:
-    """What loading `day`, the latest day, did to each key that it held or deactivated.
+def day_actions(warehouse: Warehouse, day: date, run_ts: datetime | None = None) -> DataFrame:
+    """What loading the latest `day` at `run_ts` did to each key that it held or deactivated.
 
     `action` is `inserted`, `updated`, `reactivated`, `deactivated` or, for a booking that was
     already stored, `ignored`.
     """
-    run_time = midnight(F.lit(day))
+    run_time = Calendar.at([day], run_ts).run_time(F.lit(day))
     inserted = F.when(F.col("insert_timestamp") == run_time, "inserted")
 
     def touched(entity: Entity) -> DataFrame:

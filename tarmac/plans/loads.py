@@ -7,7 +7,7 @@ at any point: finished batches are skipped and unfinished writes are invisible.
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -238,7 +238,8 @@ def backfill(
 def rebuild(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
     """Make silver and gold anew from bronze alone. This takes in files once refused as stale.
 
-    Streams do not pass through bronze, so `land` their files first.
+    Every row is stamped with the midnight of its batch. Streams do not pass through bronze, so
+    `land` their files first.
     """
     bronze = warehouse.bronze.frozen()
     run_each(warehouse.spark, partial(silver.rebuild, warehouse, bronze), entities)
@@ -256,11 +257,12 @@ def _unfinished(
 ) -> tuple[list[Batch], Calendar]:
     """The batches that are new or have gained a file, in their order of loading, and their runs."""
     newest = warehouse.loaded_through(entity) or date.min
-    problems = dict(source.batches(entity, first, last))
-    days = [day for day in problems if day > newest]
-    if isinstance(source, Bronze) and len(days) < len(problems):
+    first_new, late = max(first, newest + timedelta(days=1)), []
+    if isinstance(source, Bronze) and newest > date.min:
         unapplied = Calendar.of(ledger.unapplied(warehouse, source, entity))
-        days += unapplied.between(first, min(last, newest)).days
+        late = unapplied.between(first, min(last, newest)).days
+    problems = dict(source.batches(entity, min([first_new, *late]), last))
+    days = [day for day in problems if day >= first_new or day in late]
 
     runs, batches = _runs(entity, days, run_ts), []
     for day in runs.load_order:
