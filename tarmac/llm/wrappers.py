@@ -1,59 +1,59 @@
 """The main text of web pages, by inducing each host's wrapper from all of its pages.
 
 Every distinct page shape of a host is aligned with the host's most common one, which sorts the
-blocks of its pages into common slots. Text that stays the same in a slot is template; what varies
-is content. Alignment runs once per shape, and the rest is counting, so the pages of a large host
-never meet in one task. Only hashes of the texts are stored and shuffled for it.
+blocks of its pages into common slots. Text that stays the same in a slot is template. What varies
+is content, if it lies in the container where most of the host's varying text does; adverts and
+comments vary too, but elsewhere.
+
+Alignment runs once per shape, and the rest is counting, so the pages of a large host never meet in
+one task. Only hashes of the texts are stored and shuffled for it.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.dom import align, outline
+from tarmac.llm.dom import align, article_nodes, outline
 from tarmac.llm.rows import column, map_texts, packed, unpacked
 from tarmac.llm.urls import url_host
 from tarmac.operators.keys import lookup
 from tarmac.sources.scratch import materialize
 
+MIN_HOST_PAGES = 3
 # The pages, and the share of a host's distinct pages, that must have a text for it to be template.
 # Amid varying text it takes more evidence, since articles quote and repeat each other.
-IN_CONSTANT_SLOT = (3, 0.4)
+IN_CONSTANT_SLOT = (MIN_HOST_PAGES, 0.4)
 IN_VARYING_SLOT = (10, 0.8)
 
 
 def induce_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
-    """The `template` of each `host` and page `shape` that has one, as hashes of node and text.
+    """A wrapper for each `host` and page `shape` that has something to remove.
 
-    Pages of a host with the same blocks count once, so copies make no template. Pages without a
-    host belong to none. The result can be stored and applied to later pages of the same shapes.
+    `template` holds hashes of node and text, and `article` the first and last node to keep. Pages
+    of a host with the same blocks count once, so copies make no template. Pages without a host
+    belong to none. The result can be stored and applied to later pages of the same shapes.
     """
+
+    def summary(block: Column) -> Column:
+        text = F.concat_ws(" ", F.xxhash64(block.text), F.length(block.text))
+        return F.struct(block.node.alias("node"), text.alias("text"))
+
     parsed = pages.select(url_host(column(url)).alias("host"), _outline(html).alias("outline"))
-    hashed = F.transform(
-        "outline.blocks",
-        lambda block: F.struct(block.node.alias("node"), F.xxhash64(block.text).alias("text")),
-    )
     outlines = materialize(
         parsed.where("host != ''")
-        .select("host", "outline.shape", hashed.alias("blocks"))
+        .select("host", "outline.shape", F.transform("outline.blocks", summary).alias("blocks"))
         .distinct()
     ).where("size(blocks) > 0")
 
     shapes = outlines.groupBy("host", "shape").count()
+    most_common = F.max(F.struct("count", "shape"))["shape"]
     hosts = materialize(
-        shapes.groupBy("host").agg(
-            F.sum("count").alias("host_pages"),
-            F.max(F.struct("count", "shape"))["shape"].alias("model"),
-        )
-    )
-    slots = materialize(_slots(lookup(shapes, hosts, ["host"])))
-    constants = _constants(outlines, slots, hosts.drop("model"))
-    nodes = slots.select("host", "shape", F.posexplode("slots").alias("node", "slot"))
-    return materialize(
-        lookup(nodes, constants, ["host", "slot"], "inner")
-        .groupBy("host", "shape")
-        .agg(F.collect_set(F.xxhash64("node", "text")).alias("template"))
+        shapes.groupBy("host")
+        .agg(F.sum("count").alias("host_pages"), most_common.alias("model"))
+        .where(F.col("host_pages") >= MIN_HOST_PAGES)
     )
+    slots = materialize(_slots(lookup(shapes, hosts, ["host"], "inner")))
+    return materialize(_wrappers(slots, _slot_contents(outlines, slots)))
 
 
 def extract_main_text(
@@ -61,7 +61,7 @@ def extract_main_text(
 ) -> DataFrame:
     """`pages` with their main `text` in place of their `html`.
 
-    That is the blocks which are neither furniture nor template, in page order and one per line,
+    That is the article's blocks without furniture and template, in page order and one per line,
     with character references decoded and white space collapsed. `wrappers` are by default induced
     from these pages. A page that has none, because its host is small or its URL null, loses only
     its furniture. Null or empty HTML gives an empty text, and repeated rows each get theirs.
@@ -73,11 +73,12 @@ def extract_main_text(
         "row", "host", F.xxhash64("outline.shape").alias("shape"), "outline.blocks"
     )
 
-    def varies(block: Column) -> Column:
+    def is_content(block: Column) -> Column:
         constant = F.array_contains("template", F.xxhash64(block.node, F.xxhash64(block.text)))
-        return ~F.coalesce(constant, F.lit(False))
+        in_article = block.node.between(F.col("article.first"), F.col("article.last"))
+        return F.coalesce(in_article & ~constant, F.lit(True))
 
-    text = F.array_join(F.filter("blocks", varies)["text"], "\n")
+    text = F.array_join(F.filter("blocks", is_content)["text"], "\n")
     return unpacked(lookup(parsed, wrappers, ["host", "shape"]).withColumn("text", text), "text")
 
 
@@ -87,7 +88,7 @@ def _outline(html: str) -> Column:
 
 
 def _slots(shapes: DataFrame) -> DataFrame:
-    """Each `host` and hashed `shape` with the `slots` of its nodes."""
+    """Each `host` and hashed `shape` with its `tree`, the `slots` of its nodes and `host_pages`."""
 
     @F.arrow_udf("array<string>")
     def aligned(shapes: pa.Array, models: pa.Array) -> pa.Array:
@@ -97,29 +98,58 @@ def _slots(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("slots", aligned("shape", "model")).select(
         "host",
         F.xxhash64("shape").alias("shape"),
+        F.col("shape").alias("tree"),
         F.transform("slots", lambda name: F.xxhash64(name)).alias("slots"),
+        "host_pages",
     )
 
 
-def _constants(outlines: DataFrame, slots: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each `host`, `slot` and hashed `text` that is template."""
+def _slot_contents(outlines: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each `host` and `slot` with its `constants`, and the characters of its other texts."""
+
+    def reaches(least: int, share: float) -> Column:
+        return F.col("pages") >= F.greatest(F.lit(least), share * F.col("host_pages"))
+
+    def texts_that_reach(*evidence: float) -> Column:
+        return F.collect_list(F.when(reaches(*evidence), F.col("text")))
+
     # As strings, a page's blocks are made distinct by hashing. Structs would be compared in pairs.
     placed = F.transform(
         "blocks", lambda block: F.concat_ws(" ", F.col("slots")[block.node], block.text)
     )
-    slot, text = (F.substring_index("placed", " ", side).cast("long") for side in (1, -1))
-    texts = (
+    parts = F.split("placed", " ").cast("array<long>")
+    constants = F.when(F.every(reaches(*IN_CONSTANT_SLOT)), texts_that_reach(*IN_CONSTANT_SLOT))
+    return (
         lookup(outlines.withColumn("shape", F.xxhash64("shape")), slots, ["host", "shape"], "inner")
-        .select("host", F.explode(F.array_distinct(placed)).alias("placed"))
-        .groupBy("host", slot.alias("slot"), text.alias("text"))
+        .select("host", "host_pages", F.explode(F.array_distinct(placed)).alias("placed"))
+        .withColumns({"slot": parts[0], "text": parts[1], "characters": parts[2]})
+        .groupBy("host", "host_pages", "slot", "text", "characters")
         .agg(F.count("*").alias("pages"))
+        .groupBy("host", "slot")
+        .agg(
+            constants.otherwise(texts_that_reach(*IN_VARYING_SLOT)).alias("constants"),
+            F.sum(F.when(~reaches(*IN_CONSTANT_SLOT), F.col("characters"))).alias("weight"),
+        )
     )
-    rarest = texts.groupBy("host", "slot").agg(F.min("pages").alias("rarest"))
-    repeated = lookup(texts.where("pages > 1"), lookup(rarest, hosts, ["host"]), ["host", "slot"])
 
-    def reaches(pages: str, evidence: tuple[int, float]) -> Column:
-        least, share = evidence
-        return F.col(pages) >= F.greatest(F.lit(least), share * F.col("host_pages"))
 
-    constant = reaches("rarest", IN_CONSTANT_SLOT) | reaches("pages", IN_VARYING_SLOT)
-    return repeated.where(constant).select("host", "slot", "text")
+def _wrappers(slots: DataFrame, contents: DataFrame) -> DataFrame:
+    @F.arrow_udf("first int, last int")
+    def article(trees: pa.Array, weights: pa.Array) -> pa.Array:
+        ranges = [article_nodes(tree.as_py(), own.as_py()) for tree, own in zip(trees, weights)]
+        return pa.array(ranges, pa.struct({"first": pa.int32(), "last": pa.int32()}))
+
+    nodes = slots.select("host", "shape", F.posexplode("slots").alias("node", "slot"))
+    hashed = F.transform("constants", lambda text: F.xxhash64("node", text))
+    weighted = F.struct("node", F.coalesce("weight", F.lit(0)).alias("weight"))
+    return (
+        lookup(nodes, contents, ["host", "slot"])
+        .groupBy("host", "shape")
+        .agg(
+            F.flatten(F.collect_list(hashed)).alias("template"),
+            F.sort_array(F.collect_list(weighted))["weight"].alias("weights"),
+        )
+        .join(slots, ["host", "shape"])
+        .select("host", "shape", "template", article("tree", "weights").alias("article"))
+        .where("size(template) > 0 OR article.first IS NOT NULL")
+    )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tarmac.llm import queries
-from tarmac.llm.dom import align, outline
+from tarmac.llm.dom import align, article_nodes, outline
 from tarmac.llm.wrappers import extract_main_text, induce_wrappers
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, table, with_clashing_columns
@@ -42,6 +42,21 @@ def test_matching_follows_subtrees_past_an_inserted_element():
     assert align(model.shape, model.shape) == ["0", "1", "2", "3", "4"]
 
 
+@pytest.mark.parametrize(
+    "page, weights, nodes",
+    [
+        ("<div><p>a</div><div><p>no</div>", [0, 0, 9, 0, 1], (1, 2)),
+        ("<div><h1>a</h1><div><p>b</div><p>c</div><p>no", [0, 0, 1, 0, 9, 1, 1], (1, 5)),
+        ("<div><p>a</div><div><p>b</div><div><p>c</div>", [0, 0, 4, 0, 3, 0, 3], None),
+        ("<section><p>a</section><section><p>b</section>", [0, 0, 9, 0, 1], None),
+        ("<article><div><p>a</div><p>b</article>", [0, 0, 0, 9, 1], None),
+        ("<div><p>all constant</div>", [0, 0, 0], None),
+    ],
+)
+def test_the_article_is_narrowed_only_to_a_container_that_stands_out(page, weights, nodes):
+    assert article_nodes(outline(page).shape, weights) == nodes
+
+
 def unmarked_page(article: list[str], extra: str = "", last_line: str = "") -> str:
     """A page whose markup does not tell its template from its article."""
     paragraphs = "".join(f"<p>{line}</p>" for line in [*article[1:], last_line])
@@ -51,7 +66,7 @@ def unmarked_page(article: list[str], extra: str = "", last_line: str = "") -> s
     )
 
 
-def test_constant_nodes_go_and_varying_slots_stay(spark):
+def test_constant_nodes_go_and_the_varying_slots_of_the_article_stay(spark):
     rng = random.Random(1)
     cases = []
 
@@ -60,9 +75,10 @@ def test_constant_nodes_go_and_varying_slots_stay(spark):
 
     for at in range(30):
         lines = article() + ["A saying that many articles quote."] * (at % 3 == 0)
-        lead = [prose(rng, 5)] * (at % 4 == 0)
-        page = unmarked_page(lines, "".join(f"<div>{line}</div>" for line in lead), "Follow us!")
-        cases.append((f"https://{'LARGE' if at % 2 else 'large'}.example/{at}", page, lead + lines))
+        advert = f"<div>{prose(rng, 5)}</div>" * (at % 4 == 0)
+        comments = "".join(f"<div><p>{prose(rng, 12)}</p></div>" for _ in range(at % 3))
+        page = f"{unmarked_page(lines, advert, 'Follow us!')}<div>{comments}</div>"
+        cases.append((f"https://{'LARGE' if at % 2 else 'large'}.example/{at}", page, lines))
     for lines in (article() for _ in range(3)):
         cases.append(("http://small.example/", unmarked_page(lines), lines))
     lines = article()
