@@ -3,7 +3,8 @@
 The groups are exactly the connected components of all pairs that share a bucket and align. They
 are found without listing those pairs:
 
-1. Identical texts become one node.
+1. Identical texts become one node, named by a 64-bit hash. Among ten billion texts, about three
+   pairs share that by chance.
 2. Each node is aligned with its hub, the best connected node that it shares a bucket with. That
    takes one alignment per node, and settles most of a group of copies however large it is.
 3. Nodes of one bucket that the hubs did not join meet in tiles of bounded size. A task aligns only
@@ -22,7 +23,7 @@ from tarmac.llm.order_minhash import OrderMinHash, labelled
 from tarmac.llm.rows import column, map_texts, packed, text_or_empty
 from tarmac.operators.components import connected_components
 from tarmac.operators.key_filter import KeyFilter
-from tarmac.operators.keys import first_per_key, lookup
+from tarmac.operators.keys import lookup
 from tarmac.sources.scratch import materialize
 
 TILE_BYTES = 4 << 20
@@ -62,41 +63,34 @@ def drop_near_copies(
 def _copies(
     docs: DataFrame, method: OrderMinHash, key: str, text: str, carry: Sequence[str], tile: int
 ) -> Copies:
-    content = F.make_valid_utf8(text_or_empty(text))
-    digest = F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))
-    rows = packed(docs, carry, id=column(key), text=content, digest=digest)
-
+    content = text_or_empty(text)
+    rows = packed(
+        docs, carry, id=column(key), node=F.xxhash64(content), text=F.make_valid_utf8(content)
+    )
     nodes = materialize(_nodes(rows, method))
     members = materialize(_shared_buckets(nodes))
-    candidates = materialize(_with_texts(_hubs(members), nodes, rows))
-    placed = materialize(_aligned_with_hubs(candidates, method))
-    hub_links = placed.where("attached").selectExpr("node AS a", "hub AS b")
-    other_links = _tile_links(_meetings(members, placed, tile), candidates, method)
-    components = connected_components(hub_links.union(other_links))
-
-    groups = materialize(
-        lookup(nodes.select("node", "digest", "count"), components, ["node"]).select(
-            "digest",
-            F.coalesce("component", "node").alias("group"),
-            (F.isnotnull("component") | (F.col("count") > 1)).alias("has_copies"),
-        )
+    repeated = nodes.where("count > 1").select("node")
+    suspects = KeyFilter(members.select("node").union(repeated), "node")
+
+    texts = suspects.matches(rows.select("node", "text")).dropDuplicates(["node"])
+    candidates = materialize(
+        _hubs(members).join(texts, "node").join(suspects.matches(nodes.drop("count")), "node")
     )
-    suspects = KeyFilter(groups.where("has_copies"), "digest")
-    grouped = lookup(suspects.matches(rows), suspects.matches(groups), ["digest"], "inner")
-    return Copies(suspects.misses(rows), grouped)
+    placed = materialize(_aligned_with_hubs(candidates, method))
+    links = _tile_links(_meetings(members, placed, tile), candidates, method)
+    components = connected_components(links).withColumnRenamed("node", "label")
+    groups = lookup(placed, components, ["label"]).select("node", "label", "component")
+    grouped = lookup(suspects.matches(rows), groups, ["node"])
+    group = F.coalesce("component", "label", "node")
+    return Copies(suspects.misses(rows), grouped.withColumn("group", group))
 
 
 def _nodes(rows: DataFrame, method: OrderMinHash) -> DataFrame:
-    """One numbered `node` per distinct text, with its signature and its `count` of rows."""
+    """Each `node` with its signature and its `count` of rows."""
     signature = map_texts(
         F.col("text"), lambda texts: [method.signature(text) for text in texts], "array<long>"
     )
-    return (
-        rows.select("digest", signature.alias("signature"))
-        .groupBy("digest", "signature")
-        .count()
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    return rows.select("node", signature.alias("signature")).groupBy("node", "signature").count()
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -121,14 +115,12 @@ def _hubs(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(hubs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    wanted = materialize(hubs.join(nodes.drop("count"), "node"))
-    texts = KeyFilter(wanted, "digest").matches(rows.select("digest", "text"))
-    return wanted.join(first_per_key(texts, ["digest"], ["digest"]), "digest").drop("digest")
-
-
 def _aligned_with_hubs(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each `node` with its size in `bytes`, its `hub`, and whether it is `attached` to that."""
+    """Each `node` with its size in `bytes`, its `label` and its `family`.
+
+    The label is its hub if they align, and else itself. The nodes that align with one hub are a
+    family, and so are those that fail to.
+    """
 
     @F.arrow_udf("boolean")
     def attached(texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
@@ -140,65 +132,66 @@ def _aligned_with_hubs(candidates: DataFrame, method: OrderMinHash) -> DataFrame
         return pa.array(verdicts, pa.bool_())
 
     hub_texts = candidates.selectExpr("node AS hub", "text AS hub_text")
-    return lookup(candidates, hub_texts, ["hub"], where=F.col("node") != F.col("hub")).select(
-        "node",
-        "hub",
-        (F.octet_length("text") + _BYTES_BESIDE_TEXT).alias("bytes"),
-        attached("text", "hub_text").alias("attached"),
+    return (
+        lookup(candidates, hub_texts, ["hub"], where=F.col("node") != F.col("hub"))
+        .withColumn("attached", attached("text", "hub_text"))
+        .select(
+            "node",
+            (F.octet_length("text") + _BYTES_BESIDE_TEXT).alias("bytes"),
+            F.xxhash64("hub", "attached").alias("family"),
+            F.when(F.col("attached"), F.col("hub")).otherwise(F.col("node")).alias("label"),
+        )
     )
 
 
 def _meetings(members: DataFrame, placed: DataFrame, tile_bytes: int) -> DataFrame:
-    """Each `node` with its `tile`, once for every `other_tile` that it must be compared with.
+    """Each `node` with its `label`, its `tile`, and the families that it has to `visit`.
 
-    Nodes with the same `label` are known to be connected. The nodes attached to one hub are a
-    family, and so are those that failed to attach to it. Tiles are cut from families, so that
-    texts which share many buckets travel together, once.
+    Tiles are cut from families, so that texts which share many buckets travel together, once.
     """
-    placed = placed.select(
-        "node",
-        "bytes",
-        F.xxhash64("hub", "attached").alias("family"),
-        F.when(F.col("attached"), F.col("hub")).otherwise(F.col("node")).alias("label"),
-    )
     families = placed.groupBy("family").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("tiles"))
     seats = materialize(lookup(members, lookup(placed, families, ["family"]), ["node"]))
-    present = seats.groupBy(
-        "bucket", F.col("family").alias("other_family"), F.col("tiles").alias("other_tiles")
-    ).agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    present = seats.groupBy("bucket", F.struct("family", "tiles").alias("other")).agg(
+        F.min("label").alias("lowest"), F.max("label").alias("highest")
+    )
     has_stranger = (F.col("label") != F.col("lowest")) | (F.col("label") != F.col("highest"))
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    tile = F.xxhash64("family", F.pmod("node", "tiles"))
     return (
         lookup(seats, present, ["bucket"], "inner", where=has_stranger)
-        .select("node", "label", tile.alias("tile"), "other_family", "other_tiles")
-        .distinct()
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        .select("node", "label", "tile", F.xxhash64("other_family", "part").alias("other_tile"))
+        .groupBy("node")
+        .agg(
+            F.min("label").alias("label"),
+            F.min(tile).alias("tile"),
+            F.collect_set("other").alias("visit"),
+        )
     )
 
 
 def _tile_links(meetings: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links between labels `a` and `b`: at most one per label and pair of tiles."""
+
     def link(tiles: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sides = [np.flatnonzero(table["tile"].to_numpy() == tile.as_py()) for tile in tiles]
-        links = _connecting_links(table, *sorted(sides, key=len), method)
-        ends = table["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        merged = _merged_labels(table, *sorted(sides, key=len), method)
+        labels, firsts = np.unique(table["label"].to_numpy(), return_index=True)
+        return pa.table({"a": labels, "b": merged[firsts]}).filter(labels != merged[firsts])
 
-    pair = {"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")}
+    other_tile = F.xxhash64("family", "part")
+    pair = {"low": F.least("tile", other_tile), "high": F.greatest("tile", other_tile)}
     return (
-        lookup(meetings, candidates.select("node", "signature", "text"), ["node"], "inner")
+        meetings.join(candidates, "node")
+        .select("label", "tile", "signature", "text", F.inline("visit"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns(pair)
         .groupBy(*pair)
         .applyInArrow(link, "a long, b long")
     )
 
 
-def _connecting_links(
+def _merged_labels(
     table: pa.Table, left: np.ndarray, right: np.ndarray, method: OrderMinHash
-) -> list[tuple[int, int]]:
-    """Enough links between the `left` and `right` rows to connect all near copies among them."""
-    if not len(left):
-        return []
+) -> np.ndarray:
+    """The smallest label that each row reaches through near copies between `left` and `right`."""
     signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     labels = table["label"].to_numpy().copy()
     shingles = [method.shingles(text.as_py()) for text in table["text"]]
@@ -207,7 +200,6 @@ def _connecting_links(
     codes = np.split(coded.indices.to_numpy().astype(np.intp), lengths.cumsum()[:-1])
     in_this_text = np.zeros(len(coded.dictionary), bool)
 
-    links = []
     for row in left:
         right = right[right != row]
         others = right[labels[right] != labels[row]]
@@ -224,6 +216,6 @@ def _connecting_links(
 
         for other in others[longer - shared <= method.allowed_edits(longer)]:
             if labels[other] != labels[row] and method.aligns(shingles[row], shingles[other]):
-                labels[labels == labels[other]] = labels[row]
-                links.append((row, other))
-    return links
+                smaller, larger = sorted(labels[[row, other]])
+                labels[labels == larger] = smaller
+    return labels
