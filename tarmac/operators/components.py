@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.keys import lookup
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import LoopState, materialize
 
 # The first steps go by the ids. A component's smallest id then absorbs all its neighbours each
 # time, which folds a star in two steps, where a fresh order would only thin it out.
@@ -18,15 +18,16 @@ STEPS_BY_ID = 4
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a` to `b` with its `component`, which is one of its members."""
-    edges = materialize(edges.where("a != b").select("a", "b"))
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    stored = LoopState()
+    edges = stored.advance(edges.where("a != b").select("a", "b"))
     contractions = []
     while not edges.isEmpty():
         chosen = materialize(_representatives(edges, step=len(contractions)))
         contractions.append(chosen)
-        edges = materialize(_contracted(edges, chosen))
+        edges = stored.advance(_contracted(edges, chosen))
 
     # Going from the smallest graph back to the largest joins each node only once.
+    components = edges.toDF("node", "component").limit(0)
     for chosen in reversed(contractions):
         later = components.withColumnRenamed("node", "representative")
         components = lookup(chosen, later, ["representative"]).select(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.keys import lookup
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import LoopState, materialize
 
 STEPS_PER_BLEND = 8
 
@@ -35,10 +35,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     changes = [f"(rank{step + 1} - rank{step})" for step in range(STEPS_PER_BLEND)]
     ranks = nodes.withColumn("rank0", F.lit(1 / (1 - damping)))
+    stored = LoopState()
     while True:
         for _ in changes:
             ranks = _step(ranks, links)
-        ranks = materialize(ranks)
+        ranks = stored.advance(ranks)
         weights = _steadiest_blend(ranks, changes)
         # Keeping the last step when the blend is no better makes convergence certain.
         options = {

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.sources.scratch import materialize
+from tarmac.sources.scratch import LoopState
 
 # Every step reads the state twice, so the plan doubles with each step between two writes.
 STEPS_PER_WRITE = 2
@@ -31,9 +31,10 @@ def cheapest(
         )
 
     state = seeds.groupBy(*keys).agg(F.min("cost").alias("cost"), F.lit(True).alias("improved"))
+    stored = LoopState()
     while True:
         for _ in range(STEPS_PER_WRITE):
             state = step(state)
-        state = materialize(state)
+        state = stored.advance(state)
         if state.where("improved").isEmpty():
             return state.drop("improved")

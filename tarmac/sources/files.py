@@ -35,13 +35,19 @@ class Folder:
         if not self._system.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that lasts until the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._child(name)
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return name
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.files import Folder
+from tarmac.sources.files import TemporaryFolder
 
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -26,8 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder on shared storage. It lasts until the application ends."""
-    root = Folder(spark, shared_root(spark))
-    return f"{root.path}/{root.temporary_child(f'tarmac-{purpose}')}"
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +35,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint it
     also tells the planner the true size of the rows, so it broadcasts them only if they are small.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
+    return _stored(rows, _new_folder(rows.sparkSession, "rows"))
+
+
+class LoopState:
+    """Materializes the successive states of a loop, of which at most two take up storage."""
+
+    def __init__(self):
+        self._current: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the new state. The state before it can no longer be read afterwards."""
+        folder = _new_folder(rows.sparkSession, "state")
+        stored = _stored(rows, folder)
+        if self._current:
+            self._current.discard()
+        self._current = folder
+        return stored
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), f"tarmac-{purpose}")
+
+
+def _stored(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
