@@ -16,7 +16,7 @@ from tarmac.sources.export_paths import (
     named_date,
     relative_path,
 )
-from tarmac.sources.files import Folder
+from tarmac.sources.files import Folder, TemporaryFolder
 
 # Chunks of some megabytes are landed without a shuffle, and streams read them side by side.
 ROWS_PER_CHUNK = 100_000
@@ -73,7 +73,7 @@ class ExportFolder:
         All days are written aside in one job and then renamed in date order, so that a reader sees
         each batch appear as a whole. Those of `days` that have no rows get a file with a header.
         """
-        staging = self._folder.temporary_child("_writing")
+        staging = TemporaryFolder(self.spark, self._folder.path, "_writing").name
         (
             rows.select(*feed.columns, "snapshot_date")
             .write.partitionBy("snapshot_date")

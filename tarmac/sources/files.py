@@ -43,7 +43,8 @@ class TemporaryFolder(Folder):
     """A new, uniquely named folder that lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._made = self._hadoop_path(self.path)
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
