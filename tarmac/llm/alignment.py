@@ -2,12 +2,21 @@
 
 A column of the distance table is held as two integers whose bits say where it rises and falls, so
 one step covers the whole band (Myers, JACM 1999).
+
+A straight band must be as wide as the longest insertion, which is quadratic work for a book that
+lost a chapter. A narrow band is therefore first led through items that both sequences hold once.
 """
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Hashable, Sequence
+from itertools import pairwise
 
 STRIP = 256
 FIRST_REACH = 32
+# Up to this many edits, the straight band costs less than looking for anchors.
+CHEAP_LIMIT = 1024
+ANCHOR_SPACING = 1024
 
 
 def within_edits(first: Sequence[Hashable], second: Sequence[Hashable], limit: int) -> bool:
@@ -19,6 +28,12 @@ def within_edits(first: Sequence[Hashable], second: Sequence[Hashable], limit: i
     widest = (limit - (len(longer) - len(shorter))) // 2
     if widest < 0:
         return False
+    if limit > CHEAP_LIMIT:
+        anchors, repeats = _anchors(longer, shorter)
+        if len(longer) - len(anchors) - repeats > limit:
+            return False
+        if _guided_distance(longer, shorter, anchors[::ANCHOR_SPACING]) <= limit:
+            return True
     reach = min(FIRST_REACH, widest)
     while banded_distance(longer, shorter, reach) > limit:
         if reach == widest:
@@ -56,5 +71,39 @@ def banded_distance(longer: Sequence[Hashable], shorter: Sequence[Hashable], rea
     return corner + rises.bit_count() - falls.bit_count() + len(longer) - bottom
 
 
+def _anchors(
+    first: Sequence[Hashable], second: Sequence[Hashable]
+) -> tuple[list[tuple[int, int]], int]:
+    """The places of the most items that both hold once and in one order, and the shared repeats.
+
+    No alignment can match more items than these two together.
+    """
+    here, there = Counter(first), Counter(second)
+    once = {item: place for place, item in enumerate(second) if here[item] == there[item] == 1}
+    matches = [(place, once[item]) for place, item in enumerate(first) if item in once]
+    lowest_ends, predecessors = [], []
+    for _, other in matches:
+        count = bisect_left(lowest_ends, other)
+        lowest_ends[count : count + 1] = [other]
+        predecessors.append(count)
+    chain = []
+    for match, count in zip(reversed(matches), reversed(predecessors)):
+        if count + len(chain) + 1 == len(lowest_ends):
+            chain.append(match)
+    return chain[::-1], (here & there).total() - len(once)
+
+
+def _guided_distance(
+    first: Sequence[Hashable], second: Sequence[Hashable], anchors: list[tuple[int, int]]
+) -> int:
+    """An upper bound of the edit distance, from a narrow band between each two anchors."""
+    corners = [(0, 0), *anchors, (len(first), len(second))]
+    pieces = (
+        sorted((first[top:bottom], second[left:right]), key=len, reverse=True)
+        for (top, left), (bottom, right) in pairwise(corners)
+    )
+    return sum(banded_distance(longer, shorter, FIRST_REACH) for longer, shorter in pieces)
+
+
 def _ones(count: int) -> int:
     return (1 << count) - 1

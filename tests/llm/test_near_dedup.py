@@ -43,6 +43,31 @@ def test_the_band_decides_as_the_full_table_does(first, second, strip):
         assert not alignment.within_edits(first, second, distance - 1)
 
 
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.integers(0, 25), max_size=30)] * 2, st.integers(1, 4))
+def test_anchors_never_change_the_decision(first, second, spacing):
+    distance = edit_distance(first, second)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "CHEAP_LIMIT", -1)
+        patch.setattr(alignment, "ANCHOR_SPACING", spacing)
+        assert alignment.within_edits(first, second, distance)
+        assert not alignment.within_edits(first, second, distance - 1)
+
+
+def test_a_book_that_lost_or_moved_a_chapter_needs_no_wide_band(monkeypatch):
+    cells, banded_distance = [], alignment.banded_distance
+
+    def measured(longer, shorter, reach):
+        cells.append(len(shorter) * (len(longer) - len(shorter) + 2 * reach))
+        return banded_distance(longer, shorter, reach)
+
+    monkeypatch.setattr(alignment, "banded_distance", measured)
+    book, appendix = list(range(100_000)), list(range(-8000, 0))
+    assert alignment.within_edits(book, book[:30_000] + book[40_000:] + appendix, 20_000)
+    assert not alignment.within_edits(book, book[30_000:] + book[:30_000], 20_000)
+    assert sum(cells) < 300 * len(book)
+
+
 def test_repeated_shingles_get_labels_of_their_own():
     twice, thrice = (labelled(METHOD.shingles("a b c d e " * times)) for times in (2, 3))
     assert len(set(thrice)) == len(thrice) and set(twice) < set(thrice)
