@@ -42,7 +42,9 @@ _HARMLESS = re.compile(
     | (.*[-_/])?[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}([-_/].*)?    # UUIDs
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                           # ULIDs
     | [-+/_0-9TZ]+                                          # numbers and timestamps
-    | [-+/_]*+(([A-Z]?[a-z]++|[A-Z]++|[0-9]++)([-+/_]++|$))++     # words, names and paths
+    | [-+/_]*+(                                             # names and paths made of short words
+        (([A-Z]?[a-z]{1,19}+|[A-Z]{1,19}+)[0-9]{0,4}+|[0-9]++)([-+/_]++|$)
+      )++
     """,
     re.VERBOSE,
 )
@@ -103,7 +105,9 @@ class _Scanner:
             start, string = match.start(), match[0]
             if _HARMLESS.fullmatch(string) or _ANNOUNCED.search(text, max(0, start - 16), start):
                 continue
-            if len(string) <= self.max_chars_per_token * len(self._bpe.encode_ordinary(string)):
+            # Even a real word takes many tokens when it is written in capitals.
+            tokens = self._bpe.encode_ordinary(string.lower() if string.isupper() else string)
+            if len(string) <= self.max_chars_per_token * len(tokens):
                 yield match.span()
 
     @cached_property

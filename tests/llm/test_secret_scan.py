@@ -58,6 +58,7 @@ def test_digests_identifiers_and_long_words_are_not_random(spark, vocabulary):
         "AbstractSingletonProxyFactoryBean getElementsByTagName parseUtf8ToBase64String",
         "MAX_RETRY_COUNT_PER_HOST /usr/share/doc/libxml2/examples/index",
         "Donaudampfschifffahrtsgesellschaft internationalization",
+        "RECHTSSCHUTZVERSICHERUNG anticonstitutionnellement x86_64-linux-gnu-gcc",
     ]
     assert found(spark, vocabulary, harmless) == [[]] * len(harmless)
 
@@ -75,6 +76,14 @@ def test_random_keys_are_found_without_any_keyword(spark, vocabulary):
     assert sum(span == [("random", key)] for span, key in zip(spans, keys)) >= 0.97 * len(keys)
 
 
+def test_random_letters_of_one_case_are_not_taken_for_words(spark, vocabulary):
+    rng = random.Random(3)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase]
+    keys = ["".join(rng.choices(letters, k=rng.randint(20, 64))) for letters in alphabets * 100]
+    spans = found(spark, vocabulary, [f"Connect with {key}, please." for key in keys])
+    assert sum(span == [("random", key)] for span, key in zip(spans, keys)) >= 0.9 * len(keys)
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert found(spark, vocabulary, []) == []
 
