@@ -4,13 +4,16 @@ Nothing is shuffled. A task takes some megabytes of text at a time, merges each
 among them once, and assembles the texts' ids from the results.
 """
 
+import sys
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +57,38 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(vocabulary.pattern)
         self._merger = Merger(vocabulary.ranks)
+        self._masks = dict.fromkeys(map(ord, _newer_than_tiktoken()), "\N{REPLACEMENT CHARACTER}")
 
     def __call__(self, texts: list[str]) -> pa.ListArray:
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        pieces = [
-            np.fromiter(map(numbers.__getitem__, self._pattern.findall(text)), np.int32)
-            for text in texts
-        ]
-        ids = self._merger.merge([piece.encode() for piece in numbers]).take(np.concatenate(pieces))
+        distinct, pieces = _numbered(map(self._pattern.findall, texts))
+        if any(ord(character) in self._masks for character in set("".join(distinct))):
+            distinct, pieces = _numbered(map(self._split_masked, texts))
+        merged = self._merger.merge([piece.encode() for piece in distinct])
+        ids = merged.take(np.concatenate(pieces))
         first_pieces = np.cumsum([0, *map(len, pieces)])
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def _split_masked(self, text: str) -> list[str]:
+        matches = self._pattern.finditer(text.translate(self._masks))
+        return [text[match.start() : match.end()] for match in matches]
+
+
+def _numbered(splits: Iterable[list[str]]) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct pre-tokens, and those of each text as places among them."""
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    pieces = [np.fromiter(map(numbers.__getitem__, split), np.int32) for split in splits]
+    return list(numbers), pieces
+
+
+def _newer_than_tiktoken() -> set[str]:
+    """Letters and digits that tiktoken splits as symbols, because its Unicode tables are older."""
+    pattern = r"[\p{L}\p{N}]{1,16}"
+    points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    characters = "".join(regex.findall(pattern, points))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return set(characters).difference(bytes(probe.encode_ordinary(characters)).decode())
+
 
 class _Decoder:
     def __init__(self, vocabulary: Vocabulary):

@@ -62,6 +62,13 @@ def test_odd_texts_encode_as_tiktoken_does_and_come_back(spark, vocabulary, tikt
         assert [(row.token_ids, row.decoded) for row in sorted(result.collect())] == expected
 
 
+def test_recently_added_letters_split_as_in_tiktoken(spark, vocabulary, tiktoken_encoding):
+    points = [*range(0x500, 0xD00), *range(0x10900, 0x10A00), *range(0x323A0, 0x32400)]
+    text = " ".join(f"{chr(point)}'s" for point in points)
+    encoded = bpe.encode(table(spark, SCHEMA, [(1, text)]), vocabulary)
+    assert encoded.first().token_ids == tiktoken_encoding.encode_ordinary(text)
+
+
 def test_a_pre_token_of_megabytes_merges_completely(vocabulary, tiktoken_encoding):
     piece = prose(random.Random(2), 400_000).replace(" ", "").encode()
     (ids,) = Merger(vocabulary.ranks).merge([piece]).to_pylist()
