@@ -4,6 +4,10 @@ Spark counts the n-grams of all texts and derives the continuation counts and di
 model is two sorted hash arrays: the discounted probability of each n-gram, and the weight that each
 context leaves to the next shorter one.
 
+Every n-gram is kept, in a table that is loaded one shard at a time. A character's probability needs
+only the unigrams and the n-grams with the same last but one character. A model can therefore be
+split by that character, and the bits that its parts give a text add up to those of the whole.
+
 A model sees lower-cased letters and marks, and a single space for each run of anything else.
 """
 
@@ -23,6 +27,12 @@ from tarmac.sources.scratch import materialize
 
 # Texts are read this many characters at a time. A longer one is scored as several in a row.
 PIECE_CHARS = 1 << 20
+# The n-grams that are in memory at a time, at up to 24 bytes each. Results do not depend on it.
+SHARD_NGRAMS = 1_000_000
+# An n-gram's bucket is its last but one code point modulo this. A bucket is never split.
+_BUCKETS = 1024
+# Costs are multiples of this, so that their sums are exact in any order and ties stay ties.
+_BIT_STEP = 2.0**-24
 _SPACE = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,8 +49,32 @@ class HashArray(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
+    """The part of a language's model that scores the n-grams in `buckets`."""
+
     discounted: HashArray
     backoff: HashArray
+    buckets: range
+
+
+class StoredModels(NamedTuple):
+    """The n-grams of all languages. Each shard names its languages, in order, and their buckets."""
+
+    order: int
+    entries: DataFrame
+    shards: list[dict[str, range]]
+
+    def load(self, shard: dict[str, range]) -> list[CharacterModel]:
+        """A model for each language of one of the `shards`."""
+        wanted = self.entries.where(F.col("lang").isin(list(shard)))
+        for lang, buckets in shard.items():
+            if len(buckets) < _BUCKETS:
+                held = F.isnull("bucket") | F.col("bucket").between(buckets[0], buckets[-1])
+                wanted = wanted.where((F.col("lang") != lang) | held)
+        entries = wanted.drop("bucket").toArrow()
+        return [
+            _model(entries.filter(pc.field("lang") == lang), self.order, buckets)
+            for lang, buckets in shard.items()
+        ]
 
 
 def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
@@ -68,11 +102,8 @@ def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame
     )
 
 
-def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model per `lang` of `counts`. All together keep the `max_ngrams` most frequent n-grams.
-
-    The probability of an n-gram that is left out goes to its context's backoff weight.
-    """
+def estimate(counts: DataFrame, order: int) -> StoredModels:
+    """A model per `lang` of `counts`, with all of its n-grams."""
     longest = counts.groupBy("lang", "gram").agg(F.sum("frequency").alias("frequency"))
     suffixes = F.array(*(F.substring("gram", start, order) for start in range(1, order)))
     # A shorter n-gram counts once for each character that was seen before it.
@@ -89,17 +120,14 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
     )
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
-    kept = (
+    bucket = F.when(F.col("length") > 1, F.ascii(F.substring("gram", -2, 1)) % _BUCKETS)
+    entries = materialize(
         lookup(grams, discounts, ["lang", "length"])
-        .orderBy(F.desc("frequency"), "length", "lang", "gram")
-        .limit(max_ngrams)
-        .selectExpr("lang", "gram", "(count - discount) / context_count AS probability")
-        .toArrow()
+        .withColumn("bucket", bucket)
+        .selectExpr("lang", "bucket", "gram", "(count - discount) / context_count AS probability")
+        .sortWithinPartitions("lang", "bucket")
     )
-    return {
-        lang: _model(kept.filter(pc.field("lang") == lang), order)
-        for lang in sorted(kept["lang"].unique().to_pylist())
-    }
+    return StoredModels(order, entries, _shards(entries))
 
 
 def code_lengths(
@@ -115,18 +143,37 @@ def code_lengths(
             [np.unique(_hash(part), return_inverse=True) for part in (end, end[:, :-1])]
             for end in ends
         ]
+        buckets = grams[:, -2] % _BUCKETS
         np.add.at(lengths, owners, sizes)
         for model, total in zip(models, bits.T):
             probability = np.full(len(grams), 1 / (sys.maxunicode + 1))
             for (hashes, gram_of), (contexts, context_of) in levels:
                 probability *= model.backoff.get(contexts, 1)[context_of]
                 probability += model.discounted.get(hashes, 0)[gram_of]
-            costs = -np.log2(probability)[occurrences]
+            held = (buckets >= model.buckets.start) & (buckets < model.buckets.stop)
+            costs = (np.rint(-np.log2(probability) / _BIT_STEP) * _BIT_STEP * held)[occurrences]
             np.add.at(total, owners, np.add.reduceat(costs, sizes.cumsum() - sizes))
     return bits, lengths
 
 
-def _model(entries: pa.Table, order: int) -> CharacterModel:
+def _shards(entries: DataFrame) -> list[dict[str, range]]:
+    """Deal out each language's buckets in order, to shards of `SHARD_NGRAMS` besides unigrams."""
+    sizes = entries.where("bucket IS NOT NULL").groupBy("lang", "bucket").count()
+    shards, filled = [{}], 0
+    for lang, bucket, size in sorted(sizes.collect()):
+        first = 0
+        if filled and filled + size > SHARD_NGRAMS:
+            if lang in shards[-1]:
+                first = bucket
+                shards[-1][lang] = range(shards[-1][lang].start, first)
+            shards.append({})
+            filled = 0
+        shards[-1].setdefault(lang, range(first, _BUCKETS))
+        filled += size
+    return shards
+
+
+def _model(entries: pa.Table, order: int, buckets: range) -> CharacterModel:
     padded = "".join(gram.rjust(order, "\0") for gram in entries["gram"].to_pylist())
     grams = _code_points(padded).reshape(-1, order)
     probabilities = entries["probability"].to_numpy()
@@ -136,6 +183,7 @@ def _model(entries: pa.Table, order: int) -> CharacterModel:
     return CharacterModel(
         HashArray(hashes, probabilities[firsts].astype(np.float32)),
         HashArray(contexts, left_over.astype(np.float32)),
+        buckets,
     )
 
 

@@ -8,14 +8,18 @@ calibrated on labelled texts that the models have not seen, and short texts get
 import math
 from statistics import NormalDist
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tarmac.llm.kneser_ney import CharacterModel, code_lengths, count_ngrams, estimate
+from tarmac.llm.kneser_ney import StoredModels, code_lengths, count_ngrams, estimate
 from tarmac.llm.rows import column, map_texts, text_or_empty, with_fields
-from tarmac.operators.keys import lookup
+from tarmac.operators.keys import lookup, stack
 from tarmac.session import run_each
 from tarmac.sources.scratch import materialize
 
@@ -24,6 +28,9 @@ CALIBRATION_FOLDS = 5
 MIN_CALIBRATION_TEXTS = 10
 # From about this length on, the cross-entropy of texts varies by subject more than by chance.
 STEADY_CHARS = 200
+_VERDICT = (
+    "lang_pred string, score double, cross_entropy double, scored_chars long, rejected boolean"
+)
 
 
 class Calibration(NamedTuple):
@@ -34,8 +41,7 @@ class Calibration(NamedTuple):
 
 
 class LanguageIdentifier(NamedTuple):
-    order: int
-    models: dict[str, CharacterModel]
+    models: StoredModels
     calibrations: dict[str, Calibration]
 
 
@@ -46,15 +52,14 @@ def train_identifier(
     lang: str = "lang",
     order: int = 4,
     false_rejections: float = 0.001,
-    max_ngrams: int = 1_000_000,
 ) -> LanguageIdentifier:
     """Learn from all rows that have a `lang` and a letter in their `text`.
 
-    The models together hold at most `max_ngrams` n-grams, or 24 bytes times that, which bounds what
-    is collected and sent to the tasks. Rejection is set to hit the share `false_rejections` of a
-    language's texts. It is calibrated on a fifth of the distinct texts, under models made from the
-    rest; a language with under `MIN_CALIBRATION_TEXTS` of them rejects nothing. Repeated rows count
-    as often as they occur in the models, and once in the calibration.
+    The models keep every n-gram, so none depends on the other languages. They are stored until the
+    application ends. Rejection is set to hit the share `false_rejections` of a language's texts. It
+    is calibrated on a fifth of the distinct texts, under models made from the rest; a language with
+    under `MIN_CALIBRATION_TEXTS` of them rejects nothing. Repeated rows count as often as they
+    occur in the models, and once in the calibration.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -70,12 +75,12 @@ def train_identifier(
     counts = materialize(count_ngrams(labelled, ["lang", "set_aside"], order))
     models, trial_models = run_each(
         docs.sparkSession,
-        lambda rows: estimate(rows, order, max_ngrams),
+        lambda rows: estimate(rows, order),
         [counts, counts.where("NOT set_aside")],
     )
-    trial = LanguageIdentifier(order, trial_models, {})
+    trial = LanguageIdentifier(trial_models, {})
     unseen = identify_languages(labelled.where("set_aside"), trial)
-    return LanguageIdentifier(order, models, _calibrate(unseen, false_rejections))
+    return LanguageIdentifier(models, _calibrate(unseen, false_rejections))
 
 
 def identify_languages(
@@ -87,17 +92,72 @@ def identify_languages(
     bits per character. A rejected text still names its best language, and a tie goes to the first
     by code point. A text that is null or has no letter is `und` with score 0 and rejected. If no
     language was learned, the others are `und` too, but not rejected. Only the text is looked at.
+
+    Models of several shards scan `docs` once for each shard, and the verdicts are joined back.
     """
-    fields = "lang_pred string, score double, cross_entropy double, scored_chars long"
-    verdicts = map_texts(
-        column(text), lambda texts: _verdicts(identifier, texts), f"{fields}, rejected boolean"
+    models, calibrations = identifier
+    if len(models.shards) > 1:
+        return _identify_by_shards(docs, identifier, text)
+    (shard,) = models.shards
+    loaded, order = models.load(shard), models.order
+
+    def judge(texts: list[str]) -> list[tuple]:
+        return _verdicts(list(shard), calibrations, *code_lengths(loaded, order, texts))
+
+    return with_fields(docs, map_texts(column(text), judge, _VERDICT))
+
+
+def _identify_by_shards(docs: DataFrame, identifier: LanguageIdentifier, text: str) -> DataFrame:
+    models, calibrations = identifier
+    owners = [lang for shard in models.shards for lang in shard]
+    languages = list(dict.fromkeys(owners))
+    starts = [owners.index(lang) for lang in languages]
+    verdict_type = to_arrow_type(DataType.fromDDL(_VERDICT))
+
+    @F.arrow_udf(_VERDICT)
+    def judge(parts: pa.Array, lengths: pa.Array) -> pa.Array:
+        bits = np.add.reduceat(parts.flatten().to_numpy().reshape(-1, len(owners)), starts, axis=1)
+        return pa.array(_verdicts(languages, calibrations, bits, lengths.to_numpy()), verdict_type)
+
+    key, verdict = f"digest_{uuid4().hex}", f"verdict_{uuid4().hex}"
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shard", "bits")))["bits"])
+    verdicts = (
+        stack(_shard_bits(docs, text, models, number) for number in range(len(models.shards)))
+        .groupBy("digest", "length")
+        .agg(in_order.alias("bits"))
+        .select(F.col("digest").alias(key), judge("bits", "length").alias(verdict))
     )
-    return with_fields(docs, verdicts)
+    judged = lookup(docs.withColumn(key, _digest(text)), verdicts, [key])
+    return with_fields(judged, F.col(verdict)).drop(key, verdict)
+
+
+def _shard_bits(docs: DataFrame, text: str, models: StoredModels, number: int) -> DataFrame:
+    """Each distinct text's `digest`, `length` and `bits` under one `shard`.
+
+    They are stored, so that no task needs two shards at once.
+    """
+    loaded, order = models.load(models.shards[number]), models.order
+
+    def measure(texts: list[str]) -> list[tuple]:
+        bits, lengths = code_lengths(loaded, order, texts)
+        return list(zip(bits.tolist(), lengths.tolist()))
+
+    measures = map_texts(column(text), measure, "bits array<double>, length long")
+    measured = docs.select(_digest(text).alias("digest"), measures.alias("measures"))
+    distinct = measured.select("digest", "measures.*").dropDuplicates(["digest"])
+    return materialize(distinct).withColumn("shard", F.lit(number))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_or_empty(text), 256))
 
 
-def _verdicts(identifier: LanguageIdentifier, texts: list[str]) -> list[tuple]:
-    languages = list(identifier.models)
-    all_bits, lengths = code_lengths(list(identifier.models.values()), identifier.order, texts)
+def _verdicts(
+    languages: list[str],
+    calibrations: dict[str, Calibration],
+    all_bits: np.ndarray,
+    lengths: np.ndarray,
+) -> list[tuple]:
     verdicts = []
     for bits, length in zip(all_bits, lengths.tolist()):
         if not length or not languages:
@@ -105,7 +165,7 @@ def _verdicts(identifier: LanguageIdentifier, texts: list[str]) -> list[tuple]:
             continue
         best = bits.argmin()
         entropy = float(bits[best] / length)
-        usual, tolerance = identifier.calibrations.get(languages[best], (0, math.inf))
+        usual, tolerance = calibrations.get(languages[best], (0, math.inf))
         rejected = entropy > usual + tolerance * math.sqrt(1 + STEADY_CHARS / length)
         score = 1 / np.exp2(bits[best] - bits).sum()
         verdicts.append((languages[best], score, entropy, length, rejected))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tarmac.llm import queries
+from tarmac.llm import kneser_ney, queries
 from tarmac.llm.kneser_ney import code_lengths, count_ngrams, estimate
 from tarmac.llm.language_id import identify_languages, train_identifier
 from tests.llm.corpus import prose, sample_rows, table, with_clashing_columns
@@ -55,7 +55,8 @@ def test_code_lengths_follow_the_definition(spark, order):
     rng = random.Random(2)
     training = [prose(rng, 30).title() + ", 12 é!" for _ in range(5)]
     docs = table(spark, SCHEMA, [(0, text, "aa") for text in training])
-    (model,) = estimate(count_ngrams(docs, ["lang"], order), order, 10_000).values()
+    models = estimate(count_ngrams(docs, ["lang"], order), order)
+    (model,) = models.load(*models.shards)
     texts = [prose(rng, 20), "  Zürich -- kata 7 да", "k"]
     bits, lengths = code_lengths([model], order, texts)
     assert bits[:, 0] == pytest.approx([plain_bits(training, text, order) for text in texts])
@@ -87,18 +88,43 @@ def test_odd_rows_get_their_stated_results(spark, identifier):
     assert results[-1].scored_chars == pytest.approx(len(long), abs=10)
 
 
-def test_the_bound_on_the_models_holds_and_ties_go_to_the_first_language(spark):
+def test_ties_go_to_the_first_language(spark):
     rng = random.Random(5)
     twin, other = prose(rng, 500, "aa"), prose(rng, 500, "bb")
     docs = table(spark, SCHEMA, [(1, twin, "y"), (2, twin, "x"), (3, other, "z")])
-    whole = train_identifier(docs)
-    pruned = train_identifier(docs.where("doc_id > 1"), max_ngrams=200)
-    assert sum(len(model.discounted.hashes) for model in pruned.models.values()) == 200
-    for identifier, score in ((whole, 0.5), (pruned, 1)):
-        results = sorted(identify_languages(docs, identifier).collect())
+    for training, score in ((docs, 0.5), (docs.where("doc_id > 1"), 1)):
+        results = sorted(identify_languages(docs, train_identifier(training)).collect())
         assert [(row.lang_pred, row.score) for row in results] == [("x", score)] * 2 + [("z", 1)]
 
 
+def test_a_small_language_keeps_its_whole_model_beside_a_much_larger_one(spark):
+    rng = random.Random(6)
+    # Random ideographs, made up for the test: over a million n-grams, each seen at least twice.
+    large = "".join(map(chr, rng.choices(range(0x4E00, 0x6000), k=360_000)))
+    small, unseen = prose(rng, 30), prose(rng, 20)
+    docs = table(spark, SCHEMA, [(1, large, "large"), (2, large, "large"), (3, small, "small")])
+    texts = table(spark, SCHEMA, [(1, large[:99], None), (2, unseen, None)])
+    results = sorted(identify_languages(texts, train_identifier(docs)).collect())
+    assert [row.lang_pred for row in results] == ["large", "small"]
+    bits = results[1].cross_entropy * results[1].scored_chars
+    assert bits == pytest.approx(plain_bits([small], unseen, 4))
+
+
+def test_results_do_not_depend_on_the_size_of_the_shards(spark, monkeypatch):
+    rng = random.Random(7)
+    twins = [prose(rng, 30) + " \U00020001\U00020302é" for _ in range(80)]
+    rows = [(text, lang) for text in twins for lang in "xy"] + [(prose(rng, 20, "bb"), "z")]
+    rows += [(text, None) for text in (None, "", "12", prose(rng, 50, "cc"))]
+    docs = table(spark, SCHEMA, [(at, *row) for at, row in enumerate(rows)] * 2)
+    docs = with_clashing_columns(docs, "digest bits length shard score")
+    whole = train_identifier(docs)
+    monkeypatch.setattr(kneser_ney, "SHARD_NGRAMS", whole.models.entries.count() * 2 // 5)
+    split = train_identifier(docs)
+    assert len(whole.models.shards) == 1 < sum("y" in shard for shard in split.models.shards)
+    expected = sorted(identify_languages(docs, whole).collect())
+    assert sorted(identify_languages(docs, split).collect()) == expected
+
+
 def test_an_empty_table_teaches_no_language(spark):
     empty = table(spark, SCHEMA, [])
     identifier = train_identifier(empty)
