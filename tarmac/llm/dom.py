@@ -14,8 +14,6 @@ from typing import NamedTuple
 # Elements beyond these bounds share the node of their parent. Their text is kept all the same.
 MAX_NODES = 1000
 MAX_DEPTH = 100
-# The least share of a page's varying text that its article holds.
-MIN_ARTICLE_SHARE = 0.5
 
 # HTML elements by how they are laid out. Like siblings of a flow element are one repeating node.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -152,34 +150,6 @@ def align(shape: str, model: str) -> list[str]:
     return slots
 
 
-def article_nodes(shape: str, weights: list[int]) -> tuple[int, int] | None:
-    """The first and last node of the article, given how much varying text each node stands for.
-
-    The article is the smallest container of the heaviest node and the headline before it that holds
-    enough of all weight and is not one of a series. None means the whole shape.
-    """
-    labels, parents, children = _tree(shape)
-    if labels[0] == "article":
-        return None
-    tags = [label.partition(".")[0] for label in labels]
-    totals, ends = list(weights), list(range(len(labels)))
-    for node in reversed(range(1, len(labels))):
-        totals[parents[node]] += totals[node]
-        ends[parents[node]] = max(ends[parents[node]], ends[node])
-
-    def is_in_series(node: int) -> bool:
-        alike = sum(labels[other] == labels[node] for other in children[parents[node]])
-        return tags[node] in FLOW or alike > 1 and labels[node] not in ("div", "td")
-
-    heaviest = weights.index(max(weights))
-    headlines = (node for node in range(heaviest) if tags[node] == "h1" and weights[node])
-    start, node = max(headlines, default=heaviest), parents[heaviest]
-    enough = MIN_ARTICLE_SHARE * totals[0]
-    while node and (node > start or totals[node] < enough or is_in_series(node)):
-        node = parents[node]
-    return (node, ends[node]) if totals[node] < totals[0] else None
-
-
 def _tree(shape: str) -> tuple[list[str], list[int], list[list[int]]]:
     """The label, parent and children of each node."""
     lines = [line.split(" ", 1) for line in shape.split("\n")]

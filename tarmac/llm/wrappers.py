@@ -2,8 +2,8 @@
 
 Every distinct page shape of a host is aligned with the host's most common one, which sorts the
 blocks of its pages into common slots. Text that stays the same in a slot is template. What varies
-is content, if it lies in the container where most of the host's varying text does; adverts and
-comments vary too, but elsewhere.
+is content, wherever it lies, since an article may span several containers. Adverts and comments
+vary too, and go only where the markup names them as such.
 
 Alignment runs once per shape, and the rest is counting, so the pages of a large host never meet in
 one task. Only hashes of the texts are stored and shuffled for it.
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.dom import align, article_nodes, outline
+from tarmac.llm.dom import align, outline
 from tarmac.llm.rows import column, map_texts, packed, unpacked
 from tarmac.llm.urls import url_host
 from tarmac.operators.keys import lookup
@@ -29,14 +29,13 @@ IN_VARYING_SLOT = (10, 0.8)
 def induce_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """A wrapper for each `host` and page `shape` that has something to remove.
 
-    `template` holds hashes of node and text, and `article` the first and last node to keep. Pages
-    of a host with the same blocks count once, so copies make no template. Pages without a host
-    belong to none. The result can be stored and applied to later pages of the same shapes.
+    `template` holds hashes of node and text. Pages of a host with the same blocks count once, so
+    copies make no template. Pages without a host belong to none. The result can be stored and
+    applied to later pages of the same shapes.
     """
 
     def summary(block: Column) -> Column:
-        text = F.concat_ws(" ", F.xxhash64(block.text), F.length(block.text))
-        return F.struct(block.node.alias("node"), text.alias("text"))
+        return F.struct(block.node.alias("node"), F.xxhash64(block.text).alias("text"))
 
     parsed = pages.select(url_host(column(url)).alias("host"), _outline(html).alias("outline"))
     outlines = materialize(
@@ -75,8 +74,7 @@ def extract_main_text(
 
     def is_content(block: Column) -> Column:
         constant = F.array_contains("template", F.xxhash64(block.node, F.xxhash64(block.text)))
-        in_article = block.node.between(F.col("article.first"), F.col("article.last"))
-        return F.coalesce(in_article & ~constant, F.lit(True))
+        return F.coalesce(~constant, F.lit(True))
 
     text = F.array_join(F.filter("blocks", is_content)["text"], "\n")
     return unpacked(lookup(parsed, wrappers, ["host", "shape"]).withColumn("text", text), "text")
@@ -88,7 +86,7 @@ def _outline(html: str) -> Column:
 
 
 def _slots(shapes: DataFrame) -> DataFrame:
-    """Each `host` and hashed `shape` with its `tree`, the `slots` of its nodes and `host_pages`."""
+    """Each `host` and hashed `shape` with the `slots` of its nodes and `host_pages`."""
 
     @F.arrow_udf("array<string>")
     def aligned(shapes: pa.Array, models: pa.Array) -> pa.Array:
@@ -98,14 +96,13 @@ def _slots(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("slots", aligned("shape", "model")).select(
         "host",
         F.xxhash64("shape").alias("shape"),
-        F.col("shape").alias("tree"),
         F.transform("slots", lambda name: F.xxhash64(name)).alias("slots"),
         "host_pages",
     )
 
 
 def _slot_contents(outlines: DataFrame, slots: DataFrame) -> DataFrame:
-    """Each `host` and `slot` with its `constants`, and the characters of its other texts."""
+    """Each `host` and `slot` with its `constants`."""
 
     def reaches(least: int, share: float) -> Column:
         return F.col("pages") >= F.greatest(F.lit(least), share * F.col("host_pages"))
@@ -122,34 +119,20 @@ def _slot_contents(outlines: DataFrame, slots: DataFrame) -> DataFrame:
     return (
         lookup(outlines.withColumn("shape", F.xxhash64("shape")), slots, ["host", "shape"], "inner")
         .select("host", "host_pages", F.explode(F.array_distinct(placed)).alias("placed"))
-        .withColumns({"slot": parts[0], "text": parts[1], "characters": parts[2]})
-        .groupBy("host", "host_pages", "slot", "text", "characters")
+        .withColumns({"slot": parts[0], "text": parts[1]})
+        .groupBy("host", "host_pages", "slot", "text")
         .agg(F.count("*").alias("pages"))
         .groupBy("host", "slot")
-        .agg(
-            constants.otherwise(texts_that_reach(*IN_VARYING_SLOT)).alias("constants"),
-            F.sum(F.when(~reaches(*IN_CONSTANT_SLOT), F.col("characters"))).alias("weight"),
-        )
+        .agg(constants.otherwise(texts_that_reach(*IN_VARYING_SLOT)).alias("constants"))
     )
 
 
 def _wrappers(slots: DataFrame, contents: DataFrame) -> DataFrame:
-    @F.arrow_udf("first int, last int")
-    def article(trees: pa.Array, weights: pa.Array) -> pa.Array:
-        ranges = [article_nodes(tree.as_py(), own.as_py()) for tree, own in zip(trees, weights)]
-        return pa.array(ranges, pa.struct({"first": pa.int32(), "last": pa.int32()}))
-
     nodes = slots.select("host", "shape", F.posexplode("slots").alias("node", "slot"))
     hashed = F.transform("constants", lambda text: F.xxhash64("node", text))
-    weighted = F.struct("node", F.coalesce("weight", F.lit(0)).alias("weight"))
     return (
         lookup(nodes, contents, ["host", "slot"])
         .groupBy("host", "shape")
-        .agg(
-            F.flatten(F.collect_list(hashed)).alias("template"),
-            F.sort_array(F.collect_list(weighted))["weight"].alias("weights"),
-        )
-        .join(slots, ["host", "shape"])
-        .select("host", "shape", "template", article("tree", "weights").alias("article"))
-        .where("size(template) > 0 OR article.first IS NOT NULL")
+        .agg(F.flatten(F.collect_list(hashed)).alias("template"))
+        .where("size(template) > 0")
     )

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tarmac.llm import queries
-from tarmac.llm.dom import align, article_nodes, outline
+from tarmac.llm.dom import align, outline
 from tarmac.llm.wrappers import extract_main_text, induce_wrappers
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, table, with_clashing_columns
@@ -42,19 +42,24 @@ def test_matching_follows_subtrees_past_an_inserted_element():
     assert align(model.shape, model.shape) == ["0", "1", "2", "3", "4"]
 
 
-@pytest.mark.parametrize(
-    "page, weights, nodes",
-    [
-        ("<div><p>a</div><div><p>no</div>", [0, 0, 9, 0, 1], (1, 2)),
-        ("<div><h1>a</h1><div><p>b</div><p>c</div><p>no", [0, 0, 1, 0, 9, 1, 1], (1, 5)),
-        ("<div><p>a</div><div><p>b</div><div><p>c</div>", [0, 0, 4, 0, 3, 0, 3], None),
-        ("<section><p>a</section><section><p>b</section>", [0, 0, 9, 0, 1], None),
-        ("<article><div><p>a</div><p>b</article>", [0, 0, 0, 9, 1], None),
-        ("<div><p>all constant</div>", [0, 0, 0], None),
-    ],
-)
-def test_the_article_is_narrowed_only_to_a_container_that_stands_out(page, weights, nodes):
-    assert article_nodes(outline(page).shape, weights) == nodes
+def test_an_article_stays_whole_however_it_is_split_over_containers(spark):
+    rng = random.Random(2)
+    layouts = [
+        ("<main><div><p>{}</div><div><p>{}</div></main>", [60, 40]),
+        ("<div><p>{}</div><div><p>{}</div>", [90, 10]),
+        ("<div><p>{}</div><div><div><p>{}</div></div><div>{}</div>", [90, 10, 5]),
+        ("<div><h1>{}</h1><div><p>{}</div><p>{}</div><p>{}", [10, 90, 10, 10]),
+        ("<div><p>{}</div><div><p>{}</div><div><p>{}</div>", [40, 30, 30]),
+        ("<section><p>{}</section><section><p>{}</section>", [90, 10]),
+        ("<article><div><p>{}</div><p>{}</article>", [90, 10]),
+    ]
+    rows, expected = [], []
+    for host, (layout, sizes) in enumerate(layouts):
+        for at in range(3):
+            url, parts = f"http://host{host}.example/{at}", [prose(rng, size) for size in sizes]
+            rows.append((at, url, layout.format(*parts)))
+            expected.append((at, url, "\n".join(parts)))
+    assert_same_rows(extract_main_text(table(spark, SCHEMA, rows)), expected)
 
 
 def unmarked_page(article: list[str], extra: str = "", last_line: str = "") -> str:
@@ -66,7 +71,9 @@ def unmarked_page(article: list[str], extra: str = "", last_line: str = "") -> s
     )
 
 
-def test_constant_nodes_go_and_the_varying_slots_of_the_article_stay(spark):
+@pytest.mark.parametrize("marked", [True, False])
+def test_constant_nodes_go_and_varying_slots_stay_unless_marked(spark, marked):
+    ad, comment = (' class="advert"', ' class="comment"') if marked else ("", "")
     rng = random.Random(1)
     cases = []
 
@@ -75,9 +82,12 @@ def test_constant_nodes_go_and_the_varying_slots_of_the_article_stay(spark):
 
     for at in range(30):
         lines = article() + ["A saying that many articles quote."] * (at % 3 == 0)
-        advert = f"<div>{prose(rng, 5)}</div>" * (at % 4 == 0)
-        comments = "".join(f"<div><p>{prose(rng, 12)}</p></div>" for _ in range(at % 3))
+        slogans = [prose(rng, 5)] * (at % 4 == 0)
+        remarks = [prose(rng, 12) for _ in range(at % 3)]
+        advert = "".join(f"<div{ad}>{slogan}</div>" for slogan in slogans)
+        comments = "".join(f"<div{comment}><p>{remark}</p></div>" for remark in remarks)
         page = f"{unmarked_page(lines, advert, 'Follow us!')}<div>{comments}</div>"
+        lines = lines if marked else [*slogans, *lines, *remarks]
         cases.append((f"https://{'LARGE' if at % 2 else 'large'}.example/{at}", page, lines))
     for lines in (article() for _ in range(3)):
         cases.append(("http://small.example/", unmarked_page(lines), lines))
