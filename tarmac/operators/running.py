@@ -41,13 +41,15 @@ def running(
     order: Sequence[Column | str],
     folds: Mapping[str, Fold],
     overall: Mapping[str, str] | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add one column per fold, taken over the rows of the same `keys` up to this one in `order`.
 
     `block` cuts each group into pieces and must not decrease along `order`. Pieces are folded in
     parallel, and only their results, one row per piece, are folded across the group. Without
     `keys` the whole table is one group. `overall` names further columns, each holding the final
-    value that one of the folds reaches in the row's group.
+    value that one of the folds reaches in the row's group. Unless `inclusive`, a fold stops before
+    its own row, and is null in the first.
     """
     overall = overall or {}
     blocked = rows.withColumn("_block", block)
@@ -67,6 +69,8 @@ def running(
         *(folds[of].aggregate(of).over(all_blocks).alias(name) for name, of in overall.items()),
     )
     within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    if not inclusive:
+        within_block = within_block.rowsBetween(Window.unboundedPreceding, -1)
     partial = blocked.withColumns(
         {name: fold.aggregate(fold.column).over(within_block) for name, fold in folds.items()}
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:(?<![^,\n])"{_INSIDE_QUOTES}"|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf'"?((?<="){_INSIDE_QUOTES}(?=",)|[^,]*+)"?,'
+_LEFT_OPEN = rf'\A(?:[^"]++|(?<=[^,])"|"{_INSIDE_QUOTES}")*+"'
 
 
 def header_names(content: Column) -> Column:
@@ -28,6 +29,16 @@ def header_names(content: Column) -> Column:
     return F.transform(names, lambda name: F.replace(name, F.lit('""'), F.lit('"')))
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of a line."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_LEFT_OPEN)
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line has a quote that would end a quoted field begun on an earlier line."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"')
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record after the header, with its text as `record`, its `fields` and `is_ragged`.
 

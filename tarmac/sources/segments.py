@@ -1,16 +1,16 @@
 """Cuts CSV files of any size into segments that one task can hold and parse alone.
 
 A segment ends where a record does, and a file's segments in order are its bytes. Whether a line
-break lies inside a field follows from the number of quotes before it, so in a file of several
-segments every quote must belong to a quoted field, as RFC 4180 has it.
+break lies inside a field is decided by the rules of `csv_text`, so a file gives the same records
+whether or not it is cut, stray quotes included.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import running
 from tarmac.operators.keys import lookup
-from tarmac.sources.csv_text import header_names
+from tarmac.sources.csv_text import closes_quotes, ends_in_quotes, header_names
 from tarmac.sources.scratch import materialize
 
 SEGMENT_BYTES = 16 << 20
@@ -24,21 +24,28 @@ def whole_files(files: DataFrame) -> DataFrame:
 
 def cut_files(lines: DataFrame) -> DataFrame:
     """The numbered segments of the files that `ExportFolder.lines` reads, with their `header`."""
-    size = F.octet_length("line")
+    line = F.col("line")
     measures = {
         "serial": F.monotonically_increasing_id(),
-        "size": size + 1,
-        "quotes": size - F.octet_length(F.replace("line", F.lit('"'))),
+        "size": F.octet_length(line) + 1,
+        "opens": ends_in_quotes(line, starts_in_quotes=False),
+        "stays_open": ends_in_quotes(line, starts_in_quotes=True),
+        "closes": closes_quotes(line).cast("int"),
+    }
+    flips = (F.col("opens") & ~F.col("stays_open")).cast("int")
+    sums = {
+        "end": running.total("size"),
+        "flips_so_far": running.total("flips"),
+        "closes_so_far": running.total("closes"),
     }
-    sums = {"end": running.total("size"), "quotes_so_far": running.total("quotes")}
     placed = materialize(
         running.running(
-            lines.withColumns(measures),
+            lines.withColumns(measures).withColumn("flips", flips),
             ["file_path"],
             F.col("split"),
             ["serial"],
             sums,
-            overall={"last_end": "end"},
+            overall={"last_end": "end", "all_closes": "closes_so_far"},
         )
     )
 
@@ -52,9 +59,9 @@ def cut_files(lines: DataFrame) -> DataFrame:
         F.when(is_last & unread.isin(-1, 2), "").otherwise("\n"),
     )
     stretch = F.floor((F.col("end") - F.col("size")) / SEGMENT_BYTES)
-    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    starts = _record_starts(placed, stretch)
     numbered = running.running(
-        placed.withColumns({"segment": F.when(starts_record, stretch), "line": text}),
+        starts.withColumns({"segment": F.when(F.col("starts_record"), stretch), "line": text}),
         ["file_path"],
         stretch,
         ["end"],
@@ -68,3 +75,26 @@ def cut_files(lines: DataFrame) -> DataFrame:
     )
     headers = whole_files(segments.where("segment = 0")).select("file_path", "header")
     return lookup(segments, headers, ["file_path"])
+
+
+def _record_starts(placed: DataFrame, stretch: Column) -> DataFrame:
+    """`placed` with `starts_record`, which is false for a line that continues a quoted field.
+
+    A line keeps the state of being in quotes, flips it, or settles it whatever it was. The state
+    before a line thus follows from the last line that settled it and the flips since. A quote that
+    nothing closes is plain text.
+    """
+    offset = (F.col("opens").cast("int") + F.col("flips_so_far")) % 2
+    # The position in the higher bits makes the latest offset the largest.
+    settled = F.when(F.col("opens") == F.col("stays_open"), 2 * F.col("end") + offset)
+    lines = running.running(
+        placed.withColumn("settled", settled),
+        ["file_path"],
+        stretch,
+        ["end"],
+        {"settled": running.maximum("settled")},
+        inclusive=False,
+    )
+    in_quotes = (F.coalesce("settled", F.lit(0)) + F.col("flips_so_far") - F.col("flips")) % 2 == 1
+    can_close = F.col("closes_so_far") - F.col("closes") < F.col("all_closes")
+    return lines.withColumn("starts_record", ~(in_quotes & can_close))

@@ -2,6 +2,7 @@
 
 import csv
 import hashlib
+import random
 from datetime import date
 
 import pytest
@@ -139,6 +140,30 @@ def test_large_files_land_in_segments_byte_for_byte(warehouse, tmp_path, monkeyp
     assert_same_rows(records, [(raw["airport_id"], raw["city"]) for raw in rows] * 4)
 
 
+def test_stray_quotes_do_not_change_how_a_large_file_is_read(
+    spark, warehouse, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", 100)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    # Misplaced quotes, made up for the test.
+    strays = ['5\'9"', '"a"b"', '"never closed']
+    cities = [[stray, *[rest] * 60] for stray in strays for rest in ("plain", '"two\nlines"')]
+    bodies = ["".join(f"A,B,C,{city},D\n" for city in file) for file in cities]
+    rng = random.Random(1)
+    bodies += ["".join(rng.choices('"",,\n\n\ra', k=3000)) for _ in range(4)]
+    texts = [f"{AIRPORT_HEADER}\n{body}" for body in bodies]
+    for chunk, text in enumerate(texts):
+        path = write_export(tmp_path / "exports", "airports", 1, [], f".{chunk}")
+        path.write_bytes(text.encode())
+    loads.land(warehouse, str(tmp_path / "exports"))
+
+    uncut = read_csv(spark, texts, list(AIRPORT_FEED.columns))
+    assert_same_rows(warehouse.bronze.records(AIRPORT_FEED).select(uncut.columns), uncut)
+    stored = rows_of(warehouse.bronze.files.read().select("file_path", "segment", "content"))
+    assert b"".join(content for *_, content in stored) == "".join(texts).encode()
+    assert max(len(content) for *_, content in stored) < 200
+
+
 def test_an_inbox_lands_first_deliveries_once_and_lists_what_is_wrong(spark, warehouse):
     files = inbox(
         ("init/airports.csv", "airport_id,iata_code,city\n"),
