@@ -18,15 +18,12 @@ from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.sources.files import Folder
 
-_FINISHED_WRITE = re.compile(r"(write=(\d+)_(replace|append|upsert)_(.*)_[0-9a-f]+)/_SUCCESS")
-
-# An upsert rewrites the whole table once this many have piled up, which keeps reads cheap.
-MAX_PENDING_UPSERTS = 16
+_FINISHED_WRITE = re.compile(r"(write=(\d+)_(replace|append)_(.*)_[0-9a-f]+)/_SUCCESS")
 
 
 class Write(NamedTuple):
@@ -86,10 +83,6 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in live))
-        if any(write.mode == "upsert" for write in live[1:]):
-            number = F.substring_index("write", "_", 1).cast("bigint")
-            is_latest = number == F.max(number).over(Window.partitionBy(*self.upsert_key))
-            rows = rows.withColumn("is_latest", is_latest).where("is_latest")
         return rows.select(*self.columns)
 
     def create_if_missing(self) -> None:
@@ -112,9 +105,6 @@ class Table:
         """Make `rows` the only rows of each `upsert_key` that they hold; other keys stay."""
         if not self.upsert_key:
             raise ValueError(f"{self.path} has no upsert key")
-        nb_pending = sum(write.mode == "upsert" for write in _since_last_replace(self.writes()))
-        if nb_pending < MAX_PENDING_UPSERTS:
-            return self._write(rows, "upsert", mark)
         key = F.struct(*self.upsert_key)
         upserted = rows.select(key.alias("upserted"))
         others = self.read().join(upserted, key == F.col("upserted"), "left_anti")

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tarmac.sources import tables
 from tarmac.sources.scratch import shared_root
 from tarmac.sources.tables import Table
 from tests.comparing import rows_of
@@ -55,13 +54,17 @@ def test_data_files_of_an_unfinished_write_are_ignored(table, frame):
     assert rows_of(table.read()) == [("a", 1), ("c", 3)]
 
 
-@pytest.mark.parametrize("max_pending", [1, 16])
-def test_an_upsert_replaces_all_rows_of_its_keys(table, frame, monkeypatch, max_pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", max_pending)
+def test_an_upsert_replaces_all_rows_of_its_keys(table, frame):
     table.upsert(frame(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     table.upsert(frame(("a", 5), (None, 6), (None, 7)))
     assert rows_of(table.read()) == [("a", 5), ("b", 3), (None, 6), (None, 7)]
-    assert table.writes()[-1].mode == ("replace" if max_pending == 1 else "upsert")
+    assert table.writes()[-1].mode == "replace"
+
+
+def test_the_folder_of_an_upsert_holds_the_whole_table_as_plain_parquet(spark, table, frame):
+    table.upsert(frame(("a", 1), ("b", 2)))
+    write = table.upsert(frame(("a", 3)))
+    assert rows_of(spark.read.parquet(f"{table.path}/{write.folder}")) == [("a", 3), ("b", 2)]
 
 
 def test_partition_values_keep_their_type_and_nulls(table, frame):
