@@ -67,8 +67,9 @@ def scan_secrets(
 
     The kinds are those of `FORMS`, each matched leftmost and without overlap, and `random`: a run
     of `min_length` or more key characters that is not harmless, lies in no other span, and has at
-    most `max_chars_per_token`. An `assign` span covers the value only. Spans are ordered by start
-    and then by kind as listed. A null or empty text has none; rows never affect each other.
+    most `max_chars_per_token`. A span covers its whole match, so that of an `assign` runs from the
+    name to the end of the value. Spans are ordered by start and then by kind as listed. A null or
+    empty text has none; rows never affect each other.
     """
     scanner = _Scanner(vocabulary, min_length, max_chars_per_token)
     secrets = map_texts(
@@ -87,7 +88,7 @@ class _Scanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         spans = [
-            (kind, *match.span("secret"))
+            (kind, *match.span())
             for kind, (pattern, shortest) in FORMS.items()
             for match in pattern.finditer(text)
             if len(match["secret"]) >= shortest

@@ -29,15 +29,15 @@ def test_forms_and_odd_texts_give_their_stated_spans(spark, vocabulary):
     cases = [
         (None, []),
         ("", []),
-        ("👩‍👧 é PassWord' :  \"abc.12\" ", [("assign", "abc.12")]),
-        ("apikey=abcde api_key=abcdef", [("assign", "abcdef")]),
+        ("👩‍👧 é PassWord' :  \"abc.12\" ", [("assign", "PassWord' :  \"abc.12")]),
+        ("apikey=abcde api_key=abcdef", [("assign", "api_key=abcdef")]),
         ("token=token: abcdefgh", []),
         ("to\u212aen=abcdefgh secret\t=abcdefgh", []),
-        (f"token = '{HEX}'", [("assign", HEX), ("hex", HEX)]),
-        (f"secret:{ACCESS}", [("assign", ACCESS), ("access", ACCESS)]),
+        (f"token = '{HEX}'", [("assign", f"token = '{HEX}"), ("hex", HEX)]),
+        (f"secret:{ACCESS}", [("assign", f"secret:{ACCESS}"), ("access", ACCESS)]),
         (f"{'a' * 23} {'a' * 24}", [("hex", "a" * 24)]),
-        (f"passwd={KEY} or {KEY}", [("assign", KEY), ("random", KEY)]),
-        (f"passwd={KEY} or {KEY}", [("assign", KEY), ("random", KEY)]),
+        (f"passwd={KEY} or {KEY}", [("assign", f"passwd={KEY}"), ("random", KEY)]),
+        (f"passwd={KEY} or {KEY}", [("assign", f"passwd={KEY}"), ("random", KEY)]),
         (f"{prose(random.Random(1), 300_000)} {KEY}", [("random", KEY)]),
         ("x-" * 500_000 + "Aa", []),
     ]
@@ -84,6 +84,14 @@ def test_random_letters_of_one_case_are_not_taken_for_words(spark, vocabulary):
     assert sum(span == [("random", key)] for span, key in zip(spans, keys)) >= 0.9 * len(keys)
 
 
+def test_the_digest_takes_an_assignment_from_its_name(spark, vocabulary, tmp_path):
+    docs = table(spark, SCHEMA, [(1, f"👩 token={HEX}")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:48,hex:8:48"
+    expected = [(1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert found(spark, vocabulary, []) == []
 
@@ -98,7 +106,7 @@ def test_the_query_matches_plain_patterns_and_spares_prose(spark, sample_folder,
 
     def summary(doc: dict) -> tuple:
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, shortest) in enumerate(forms)
             for match in re.finditer(pattern, doc["text"])
             if len(match[group]) >= shortest
