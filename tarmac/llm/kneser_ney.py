@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.rows import release_memory
 from tarmac.operators.keys import lookup
 from tarmac.sources.scratch import materialize
 
@@ -92,6 +93,7 @@ def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame
                         | {"gram": grams.view(f"U{order}").ravel()}
                         | {"frequency": np.bincount(occurrences)}
                     )
+        release_memory()
 
     schema = texts.select(*keys, F.lit("").alias("gram"), F.lit(0).cast("long").alias("frequency"))
     return (

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.copies import Copies
 from tarmac.llm.order_minhash import OrderMinHash, labelled
-from tarmac.llm.rows import column, map_texts, packed, text_or_empty
+from tarmac.llm.rows import column, map_texts, packed, release_memory, text_or_empty
 from tarmac.operators.components import connected_components
 from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import lookup
@@ -28,6 +28,7 @@ from tarmac.sources.scratch import materialize
 
 TILE_BYTES = 4 << 20
 _BYTES_BESIDE_TEXT = 1024
+_LARGE_PAIR_BYTES = 1 << 20
 
 
 def find_near_copies(
@@ -173,6 +174,8 @@ def _tile_links(meetings: DataFrame, candidates: DataFrame, method: OrderMinHash
     def link(tiles: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sides = [np.flatnonzero(table["tile"].to_numpy() == tile.as_py()) for tile in tiles]
         merged = _merged_labels(table, *sorted(sides, key=len), method)
+        if table.nbytes > _LARGE_PAIR_BYTES:
+            release_memory()
         labels, firsts = np.unique(table["label"].to_numpy(), return_index=True)
         return pa.table({"a": labels, "b": merged[firsts]}).filter(labels != merged[firsts])
 

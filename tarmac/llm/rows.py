@@ -1,5 +1,6 @@
 """Keeping a caller's columns apart from working columns, and handing texts to Python."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from uuid import uuid4
@@ -7,12 +8,14 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES = 2 << 20
+TRANSFER_BYTES = 8 << 20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -44,6 +47,22 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session hand Python `TRANSFER_BYTES` at a time, unless it has a limit of its own.
+
+    By default, thousands of documents travel at once, and lie in several buffers outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what this worker has freed. Spark keeps idle workers, each at its largest size."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     text: Column,
     compute: Callable[[list[str]], pa.Array | list],
@@ -65,5 +84,6 @@ def map_texts(
             for start, stop in pairwise([*starts, len(batch)]):
                 result = compute(batch[start:stop].to_pylist())
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        release_memory()
 
     return over_texts(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))

@@ -2,6 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tarmac.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, table, with_clashing_columns
@@ -50,3 +53,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tiktoken_en
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path, vocabulary):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark, vocabulary):
+    @F.arrow_udf("long")
+    def batch_size(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    docs = session.range(300, numPartitions=1).selectExpr("id doc_id", "repeat(id, 50000) text")
+    corpus_pipeline.tokenize(session, docs, "")
+    assert docs.select(F.max(batch_size("text"))).first()[0] < 10 << 20
