@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.dates import year_month
 from tarmac.operators.keys import lookup
+from tarmac.session import tasks_for
 from tarmac.sources.tables import publish
 
+ROWS_PER_TASK = 500_000
+
 EXPORT_COLUMNS = [
     "booking_id",
     "booking_date",
@@ -57,6 +60,13 @@ def wide_bookings(
     return rows.withColumn("booking_month", year_month("booking_date")).select(*EXPORT_COLUMNS)
 
 
-def publish_export(bookings: DataFrame, path: str) -> DataFrame:
-    """Replace the export at `path`, with one folder per booking month, and return it read back."""
-    return publish(bookings, path, partition_by=["booking_month"])
+def publish_export(bookings: DataFrame, path: str, nb_rows: int | None = None) -> DataFrame:
+    """Replace the export at `path`, with one folder per booking month, and return it read back.
+
+    A writer sorts its rows by month, so they are dealt out in portions of `ROWS_PER_TASK`. Giving
+    `nb_rows` saves counting them.
+    """
+    nb_rows = bookings.count() if nb_rows is None else nb_rows
+    nb_tasks = tasks_for(bookings.sparkSession, nb_rows, ROWS_PER_TASK)
+    portions = bookings.repartition(nb_tasks, "booking_id")
+    return publish(portions, path, partition_by=["booking_month"])

@@ -113,8 +113,9 @@ def dated_rate_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def booking_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """The published wide table of bookings with their flight, passenger and airports."""
-    tables = Star(spark, folder).stored(BOOKINGS, FLIGHTS, PASSENGERS, AIRPORTS)
-    return export.publish_export(export.wide_bookings(*tables), scratch_folder(spark, "export"))
+    facts, *dimensions = Star(spark, folder).stored(BOOKINGS, FLIGHTS, PASSENGERS, AIRPORTS)
+    bookings = export.wide_bookings(facts, *dimensions)
+    return export.publish_export(bookings, scratch_folder(spark, "export"), facts.count())
 
 
 def approx_distinct_passengers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,6 +34,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, nb_rows: int, rows_per_task: int) -> int:
+    """How many tasks keep every core busy and give none much more than `rows_per_task`.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that their rows take.
+    """
+    return max(math.ceil(nb_rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def run_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.extracts.flights import departure_board, flights_by_withdrawal_date
 from tarmac.model import BOOKINGS, FLIGHTS, PASSENGERS
 from tarmac.plans.star import Star
-from tarmac.reports import airlines, sales
+from tarmac.reports import airlines, export, sales
 from tests.comparing import rows_of
 
 
@@ -92,3 +92,12 @@ def test_reports_without_bookings(warehouse):
     assert [tuple(row) for row in sales.revenue_currency_rollup(facts).collect()] == [(None,) * 3]
     assert sales.seat_class_share(facts).isEmpty()
     assert airlines.revenue_cube(facts, flights).isEmpty()
+
+
+def test_a_busy_month_is_exported_in_bounded_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_TASK", 100)
+    ids = spark.range(3000, numPartitions=1)
+    bookings = ids.selectExpr("string(id) AS booking_id", "'2025-09' AS booking_month")
+    exported = export.publish_export(bookings, str(tmp_path / "export"))
+    assert sorted(exported.collect()) == sorted(bookings.collect())
+    assert max(column(exported.groupBy(F.input_file_name()).count(), "count")) < 150
