@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tarmac.functions import dates, money
 from tarmac.model import ROUTE
 from tarmac.plans.gold import with_flight
-from tarmac.session import shuffle_partitions
+from tarmac.session import tasks_for
 from tarmac.sources.scratch import materialize
 
 _CUBE_AXES = ["month", "airline", "seat_class", "booking_channel"]
+# The pairs of passenger and cell that one task copies to all levels of the cube.
+CUBE_ROWS_PER_TASK = 200_000
 
 
 def top_routes_per_airline(
@@ -141,15 +143,16 @@ def _passenger_masks(bookings: DataFrame) -> DataFrame:
     """Totals per cell and set of 64 passengers, with a bit in `passengers` for each who booked.
 
     Passengers are hashed into shards and numbered within them; a set is one `word` of one `shard`.
-    Adding up per cell first keeps the busiest passenger from swelling their shard.
+    Adding up per cell first keeps the busiest passenger from swelling their shard. These sums are
+    stored and counted, so that more of them make more tasks instead of larger ones.
     """
-    nb_shards = 16 * shuffle_partitions(bookings.sparkSession)
+    sums = materialize(bookings.groupBy("passenger_id", *_CUBE_AXES).agg(*money.additive_totals()))
+    nb_tasks = tasks_for(bookings.sparkSession, sums.count(), CUBE_ROWS_PER_TASK)
     number = F.dense_rank().over(Window.partitionBy("shard").orderBy("passenger_id"))
     bit = F.expr("if(passenger_id IS NULL, 0, shiftleft(1L, number % 64))")
     return (
-        bookings.groupBy("passenger_id", *_CUBE_AXES)
-        .agg(*money.additive_totals())
-        .withColumn("shard", F.pmod(F.xxhash64("passenger_id"), nb_shards))
+        sums.withColumn("shard", F.pmod(F.xxhash64("passenger_id"), 16 * nb_tasks))
+        .repartition(nb_tasks, "shard")
         .withColumn("number", number)
         .groupBy("shard", F.expr("number DIV 64").alias("word"), *_CUBE_AXES)
         .agg(F.bit_or(bit).alias("passengers"), *money.summed_totals())
