@@ -18,6 +18,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.calendar import Calendar
+from tarmac.operators.key_filter import KeyFilter
+from tarmac.sources.scratch import materialize
+
+
+def deciding_rows(
+    snapshots: DataFrame, sightings: DataFrame, key: str, calendar: Calendar
+) -> DataFrame:
+    """About two rows per key that give the same `current_rows` as all of `snapshots`.
+
+    These are the rows of a key's last day, and a blank one that dates its first. The days are found
+    in `sightings`, which needs only the key and `snapshot_date` of each row, so no attribute is
+    shuffled. The few other rows that pass the filter are older than the last and lose to it.
+    """
+    if len(calendar) < 2:
+        return snapshots
+    day, is_earlier = F.col("snapshot_date"), calendar.before(calendar.last).holds()
+    ends = F.min(day).alias("first_seen"), F.max(day).alias("snapshot_date")
+    spans = materialize(sightings.groupBy(key).agg(*ends))
+    gone = KeyFilter(spans.where(is_earlier), key, "snapshot_date")
+    lasts = snapshots.where(~is_earlier).unionByName(gone.matches(snapshots.where(is_earlier)))
+    first_seen = F.col("first_seen")
+    firsts = spans.where(first_seen < day).select(key, first_seen.alias("snapshot_date"))
+    return lasts.unionByName(firsts, allowMissingColumns=True)
 
 
 def current_rows(

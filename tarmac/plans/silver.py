@@ -15,7 +15,7 @@ from tarmac.model import AUDIT_COLUMNS, Entity, Feed
 from tarmac.operators.calendar import Calendar
 from tarmac.operators.key_filter import KeyFilter
 from tarmac.operators.keys import first_per_key
-from tarmac.operators.snapshots import current_rows, merge_current
+from tarmac.operators.snapshots import current_rows, deciding_rows, merge_current
 from tarmac.plans import conform, ledger, quarantine
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import run_each
@@ -37,6 +37,20 @@ def current_dimension(
     return conform.typed(current_rows(snapshots, entity.key, calendar, tie_break(entity)), entity)
 
 
+def sifted_dimension(
+    source: FeedSource, entity: Entity, calendar: Calendar, keys: FeedSource | None = None
+) -> DataFrame:
+    """The `current_dimension`, after a pass over the keys that spares shuffling superseded rows.
+
+    That pass runs at once. It reads `keys`, if the records' keys are cheaper to get from there.
+    """
+    snapshots = conform.keyed_rows(source, entity, calendar)
+    sightings = conform.keyed_rows(keys, entity, calendar) if keys else snapshots
+    deciding = deciding_rows(snapshots, sightings, entity.key, calendar)
+    current = current_rows(deciding, entity.key, calendar, conform.text_attributes(entity))
+    return conform.typed(current, entity)
+
+
 def first_sightings(
     source: FeedSource, entity: Entity, calendar: Calendar | None = None
 ) -> DataFrame:
@@ -69,14 +83,15 @@ def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Ca
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
 
     batches, mark = _take_in(warehouse, source, entity, calendar)
-    stored, incoming = table.read(), derive(batches, entity, calendar)
+    stored = table.read()
     if entity.is_snapshot:
+        incoming = sifted_dimension(batches, entity, calendar)
         table.replace(merge_current(stored, incoming, entity.key, calendar), mark)
         return
     if loaded_through:
         sent = conform.keyed_rows(batches, entity, calendar)
         stored = KeyFilter(sent, entity.key).matches(stored)
-    table.append(incoming.join(stored, entity.key, "left_anti"), mark)
+    table.append(derive(batches, entity, calendar).join(stored, entity.key, "left_anti"), mark)
 
 
 def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:

@@ -69,7 +69,7 @@ class Star:
         def store(entity: Entity) -> DataFrame:
             table = warehouse.gold(gold.GOLD_NAMES[entity])
             if entity.is_snapshot:
-                rows = silver.current_dimension(self.feeds, entity, self.feeds.calendar(entity))
+                rows = silver.sifted_dimension(self.feeds, entity, self.feeds.calendar(entity))
                 table.replace(gold.dimension(entity, rows))
             else:
                 table.replace(self.fact_booking)

@@ -14,7 +14,7 @@ from tarmac.operators.calendar import Calendar
 from tarmac.operators.components import connected_components
 from tarmac.operators.pagerank import pagerank
 from tarmac.operators.similarity import close_texts
-from tarmac.operators.snapshots import current_rows, merge_current
+from tarmac.operators.snapshots import current_rows, deciding_rows, merge_current
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.feeds import at_midnight, day
@@ -47,6 +47,17 @@ def test_merging_in_two_steps_equals_applying_one_snapshot_at_a_time(spark, snap
     assert_same_rows(merged, [(key, *state) for key, state in expected.items()])
 
 
+def test_only_the_last_day_of_each_key_keeps_its_attributes(spark):
+    days = {"stays": range(9), "leaves": range(5), "returns": [1, 2, 8], "once": [3], "new": [8]}
+    snapshots = {n: {key: f"v{n}" for key in days if n in days[key]} for n in range(9)}
+    rows, calendar = snapshot_rows(spark, snapshots), Calendar(map(day, snapshots))
+    deciding = deciding_rows(rows, rows.drop("value"), "key", calendar)
+    lasts = [(key, f"v{max(seen)}", day(max(seen))) for key, seen in days.items()]
+    assert_same_rows(deciding.dropna().distinct(), lasts)
+    expected = map(tuple, current_rows(rows, "key", calendar, ["value"]).collect())
+    assert_same_rows(current_rows(deciding, "key", calendar, ["value"]), expected)
+
+
 @pytest.fixture(scope="module")
 def long_history() -> dict[int, dict]:
     """More snapshots than fit in two masks, with keys that change at very different rates."""
