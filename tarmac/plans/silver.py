@@ -55,11 +55,31 @@ def first_sightings(
     source: FeedSource, entity: Entity, calendar: Calendar | None = None
 ) -> DataFrame:
     """One silver row per key of an append-only entity: the smallest of the first batch loaded."""
-    sent = conform.keyed_rows(source, entity, calendar)
-    runs, day = calendar or Calendar([]), F.col("snapshot_date")
-    first = first_per_key(sent, [entity.key], [runs.turn(day), *conform.text_attributes(entity)])
-    stamped = first.withColumns(dict.fromkeys(AUDIT_COLUMNS, runs.run_time(day)))
-    return conform.typed(stamped.drop("snapshot_date"), entity)
+    sent, runs = conform.keyed_rows(source, entity, calendar), calendar or Calendar([])
+    return _stamped(_first_sent(sent, entity, runs), entity, runs)
+
+
+def new_sightings(
+    source: FeedSource,
+    entity: Entity,
+    calendar: Calendar | None = None,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """The `first_sightings` whose key is not `stored`.
+
+    A pass over the keys, which runs at once, finds those that come twice or are stored already.
+    Only their rows are shuffled, and all others go straight through.
+    """
+    sent, runs = conform.keyed_rows(source, entity, calendar), calendar or Calendar([])
+    key = entity.key
+    ids = sent.select(key)
+    if stored is not None:
+        ids = ids.union(KeyFilter(sent, key).matches(stored.select(key)))
+    repeated = KeyFilter(ids.groupBy(key).count().where("count > 1"), key)
+    winners = _first_sent(repeated.matches(sent), entity, runs)
+    if stored is not None:
+        winners = winners.join(repeated.matches(stored), key, "left_anti")
+    return _stamped(repeated.misses(sent).unionByName(winners), entity, runs)
 
 
 def derive(source: FeedSource, entity: Entity, calendar: Calendar) -> DataFrame:
@@ -83,15 +103,12 @@ def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Ca
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
 
     batches, mark = _take_in(warehouse, source, entity, calendar)
-    stored = table.read()
     if entity.is_snapshot:
         incoming = sifted_dimension(batches, entity, calendar)
-        table.replace(merge_current(stored, incoming, entity.key, calendar), mark)
+        table.replace(merge_current(table.read(), incoming, entity.key, calendar), mark)
         return
-    if loaded_through:
-        sent = conform.keyed_rows(batches, entity, calendar)
-        stored = KeyFilter(sent, entity.key).matches(stored)
-    table.append(derive(batches, entity, calendar).join(stored, entity.key, "left_anti"), mark)
+    stored = table.read() if table.writes() else None
+    table.append(new_sightings(batches, entity, calendar, stored), mark)
 
 
 def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
@@ -101,7 +118,11 @@ def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
     if loaded_through and loaded_through not in calendar.days:
         raise ValueError(f"a rebuild would lose the {entity.name} of {loaded_through}")
     batches, mark = _take_in(warehouse, source, entity, calendar)
-    warehouse.silver(entity).replace(derive(batches, entity, calendar), mark)
+    if entity.is_snapshot:
+        rows = sifted_dimension(batches, entity, calendar)
+    else:
+        rows = new_sightings(batches, entity, calendar)
+    warehouse.silver(entity).replace(rows, mark)
 
 
 def _take_in(
@@ -124,3 +145,13 @@ def _take_in(
         source = FeedFrames(dict(zip(entity.feeds, records)))
     quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
     return source, mark
+
+
+def _first_sent(sent: DataFrame, entity: Entity, runs: Calendar) -> DataFrame:
+    turn = runs.turn(F.col("snapshot_date"))
+    return first_per_key(sent, [entity.key], [turn, *conform.text_attributes(entity)])
+
+
+def _stamped(sent: DataFrame, entity: Entity, runs: Calendar) -> DataFrame:
+    stamps = dict.fromkeys(AUDIT_COLUMNS, runs.run_time(F.col("snapshot_date")))
+    return conform.typed(sent.withColumns(stamps).drop("snapshot_date"), entity)

@@ -72,7 +72,8 @@ class Star:
                 rows = silver.sifted_dimension(self.feeds, entity, self.feeds.calendar(entity))
                 table.replace(gold.dimension(entity, rows))
             else:
-                table.replace(self.fact_booking)
+                rows = silver.new_sightings(self.feeds, entity)
+                table.replace(gold.fact_booking(rows, self.dim_currency))
             return table.read()
 
         return run_each(self.spark, store, entities)
