@@ -71,10 +71,17 @@ def keep(warehouse: Warehouse, entity: Entity, found: DataFrame) -> None:
     table.append(new.withColumns(not_applicable))
 
 
-def _defects_in(records: DataFrame, feed: Feed) -> DataFrame:
+def outline(records: DataFrame, feed: Feed) -> DataFrame:
+    """`records` with the same keys and defects, but with null in all other fields of sound ones."""
+    judged = records.withColumn("has_defect", F.coalesce(*_checks(feed)).isNotNull())
+    blanked = {name: F.when(F.col("has_defect"), F.col(name)) for name in feed.columns[1:]}
+    return judged.withColumns(blanked).drop("has_defect")
+
+
+def _checks(feed: Feed) -> list[Column]:
     key = empty_to_null(F.col(feed.key))
     is_ragged = F.col("ragged_record").isNotNull()
-    checks = [
+    return [
         F.when(is_ragged, _defect("ragged_record")).when(key.isNull(), _defect("missing_key")),
         *(
             F.when(
@@ -83,6 +90,10 @@ def _defects_in(records: DataFrame, feed: Feed) -> DataFrame:
             for name, parse in feed.parsers.items()
         ),
     ]
+
+
+def _defects_in(records: DataFrame, feed: Feed) -> DataFrame:
+    key, checks = empty_to_null(F.col(feed.key)), _checks(feed)
     return records.where(F.coalesce(*checks).isNotNull()).select(
         F.lit(feed.name).alias("feed"),
         "snapshot_date",

@@ -102,9 +102,9 @@ def apply(warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Ca
     if entity.is_snapshot and loaded_through and calendar.first < loaded_through:
         raise ValueError(f"{entity.name} of {calendar.first} would overwrite {loaded_through}")
 
-    batches, mark = _take_in(warehouse, source, entity, calendar)
+    batches, keys, mark = _take_in(warehouse, source, entity, calendar)
     if entity.is_snapshot:
-        incoming = sifted_dimension(batches, entity, calendar)
+        incoming = sifted_dimension(batches, entity, calendar, keys)
         table.replace(merge_current(table.read(), incoming, entity.key, calendar), mark)
         return
     stored = table.read() if table.writes() else None
@@ -117,9 +117,9 @@ def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
     loaded_through = warehouse.loaded_through(entity)
     if loaded_through and loaded_through not in calendar.days:
         raise ValueError(f"a rebuild would lose the {entity.name} of {loaded_through}")
-    batches, mark = _take_in(warehouse, source, entity, calendar)
+    batches, keys, mark = _take_in(warehouse, source, entity, calendar)
     if entity.is_snapshot:
-        rows = sifted_dimension(batches, entity, calendar)
+        rows = sifted_dimension(batches, entity, calendar, keys)
     else:
         rows = new_sightings(batches, entity, calendar)
     warehouse.silver(entity).replace(rows, mark)
@@ -127,24 +127,28 @@ def rebuild(warehouse: Warehouse, source: FeedSource, entity: Entity) -> None:
 
 def _take_in(
     warehouse: Warehouse, source: FeedSource, entity: Entity, calendar: Calendar
-) -> tuple[FeedSource, object]:
-    """Quarantine the defects of the batches; returns their records and the mark that commits them.
+) -> tuple[FeedSource, FeedSource, object]:
+    """Quarantine the batches' defects; returns their records, their keys and the mark to commit.
 
-    Landed files are listed in the ledger, and parsed once for everything that reads their records.
+    Landed files are listed in the ledger, and parsed into a working copy. Of several snapshots that
+    holds only the keys and defects, since nearly all of their records are superseded.
     """
+    keys = source
     mark = max(filter(None, (calendar.last, warehouse.loaded_through(entity))), default=None)
     if isinstance(source, Bronze) and calendar:
-        bronze = source.frozen()
+        bronze, in_outline = source.frozen(), entity.is_snapshot and len(calendar) > 1
 
         def parse(feed: Feed) -> DataFrame:
-            return materialize(bronze.records(feed).where(calendar.holds()))
+            rows = bronze.records(feed).where(calendar.holds())
+            return materialize(quarantine.outline(rows, feed) if in_outline else rows)
 
         jobs = [partial(ledger.enter, warehouse, bronze, entity, calendar, mark)]
         jobs += [partial(parse, feed) for feed in entity.feeds]
         mark, *records = run_each(warehouse.spark, call, jobs)
-        source = FeedFrames(dict(zip(entity.feeds, records)))
-    quarantine.keep(warehouse, entity, quarantine.defects(source, entity, calendar))
-    return source, mark
+        keys = FeedFrames(dict(zip(entity.feeds, records)))
+        source = bronze if in_outline else keys
+    quarantine.keep(warehouse, entity, quarantine.defects(keys, entity, calendar))
+    return source, keys, mark
 
 
 def _first_sent(sent: DataFrame, entity: Entity, runs: Calendar) -> DataFrame:
