@@ -22,6 +22,7 @@ from tarmac.session import run_each
 from tarmac.sources.bronze import Bronze
 from tarmac.sources.feed_source import FeedFrames, FeedSource
 from tarmac.sources.scratch import materialize
+from tarmac.sources.tables import COMPRESSION
 
 
 def current_dimension(
@@ -140,7 +141,7 @@ def _take_in(
 
         def parse(feed: Feed) -> DataFrame:
             rows = bronze.records(feed).where(calendar.holds())
-            return materialize(quarantine.outline(rows, feed) if in_outline else rows)
+            return materialize(quarantine.outline(rows, feed) if in_outline else rows, COMPRESSION)
 
         jobs = [partial(ledger.enter, warehouse, bronze, entity, calendar, mark)]
         jobs += [partial(parse, feed) for feed in entity.feeds]

@@ -42,6 +42,8 @@ _LARGE_ROW_OPTIONS = {
     "parquet.page.size.row.check.max": "8",
     "parquet.enable.dictionary": "false",
 }
+# Bronze is the largest layer and is written once, which repays compressing it harder.
+_ARCHIVE_OPTIONS = {"parquet.compression.codec.zstd.level": "7"}
 
 
 class Bronze(FeedSource):
@@ -55,7 +57,7 @@ class Bronze(FeedSource):
             f"{folder}/files",
             _FILE_COLUMNS,
             partition_by=("feed", "snapshot_date"),
-            write_options=_LARGE_ROW_OPTIONS,
+            write_options=_LARGE_ROW_OPTIONS | _ARCHIVE_OPTIONS,
         )
         self.strays = Table(spark, f"{folder}/strays", _STRAY_COLUMNS)
         self._snapshot: DataFrame | None = None

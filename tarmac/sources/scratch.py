@@ -29,13 +29,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, write them to shared storage and return them read back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint it
     also tells the planner the true size of the rows, so it broadcasts them only if they are small.
+    `compression` names a Parquet codec to use instead of the session's.
     """
-    return _stored(rows, _new_folder(rows.sparkSession, "rows"))
+    return _stored(rows, _new_folder(rows.sparkSession, "rows"), compression)
 
 
 class LoopState:
@@ -58,7 +59,7 @@ def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_root(spark), f"tarmac-{purpose}")
 
 
-def _stored(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _stored(rows: DataFrame, folder: TemporaryFolder, compression: str | None = None) -> DataFrame:
     path = f"{folder.path}/data"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 from tarmac.sources.files import Folder
 
+COMPRESSION = "zstd"
+# A reader cannot split a row group, and well compressed rows would fit millions into one.
+_WRITE_OPTIONS = {"compression": COMPRESSION, "parquet.block.row.count.limit": "500000"}
+
 _FINISHED_WRITE = re.compile(r"(write=(\d+)_(replace|append)_(.*)_[0-9a-f]+)/_SUCCESS")
 
 
@@ -124,7 +128,7 @@ class Table:
         typed = rows.selectExpr(*casts)
         ordered = typed.sortWithinPartitions(*self.sort_by) if self.sort_by else typed
         (
-            ordered.write.options(**self.write_options)
+            ordered.write.options(**{**_WRITE_OPTIONS, **self.write_options})
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
             .parquet(f"{self.path}/{write.folder}")

@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -98,3 +99,12 @@ def test_scratch_storage_is_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session_with(master, None))
+
+
+def test_rows_are_stored_compactly_in_groups_that_readers_can_share(spark, table):
+    table.replace(spark.range(600_000, numPartitions=1).selectExpr("'a' AS key", "id AS n"))
+    (file,) = Path(table.path).glob("*/*.parquet")
+    footer = pq.read_metadata(file)
+    groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
+    assert [group.num_rows for group in groups] == [500_000, 100_000]
+    assert {group.column(1).compression for group in groups} == {"ZSTD"}
